@@ -51,16 +51,23 @@ def fan_out_join(
         lane_count = F.coalesce("_lanes", F.lit(1))
         lanes = F.when(F.col("_largest") == number, F.array(F.pmod("_turn", lane_count)))
         lanes = lanes.otherwise(F.sequence(F.lit(0), lane_count - 1))
+        # A key's lanes lie in consecutive partitions, so no two of them share a task.
+        partition = F.pmod(F.hash(key).cast("long") + F.col("_lane"), partitions).cast("int")
         return (
             dealt.join(heavy, key, "left")
-            .select(*side.columns, F.explode(lanes).alias("_lane"))
-            .repartition(partitions, key, "_lane")
+            .select(*side.columns, "_largest", F.explode(lanes).alias("_lane"))
+            .withColumn("_lane", partition)
+            .repartitionById(partitions, "_lane")
         )
 
     joined = in_lanes(first, 0)
     for number, (side, how) in enumerate(others, start=1):
-        joined = joined.join(in_lanes(side, number).hint("merge"), [key, "_lane"], how)
-    return joined.drop("_lane")
+        partners = in_lanes(side, number).drop("_largest").withColumn("_matched", F.lit(True))
+        joined = joined.join(partners.hint("merge"), [key, "_lane"], how)
+        # A lane that was dealt none of this side's rows does not make a row unmatched.
+        was_dealt = F.col("_largest").eqNullSafe(number)
+        joined = joined.where(F.col("_matched") | ~was_dealt).drop("_matched")
+    return joined.drop("_lane", "_largest")
 
 
 def _heavy_keys(
@@ -83,7 +90,7 @@ def _heavy_keys(
         .where(F.col("tasks") > 1)
         .orderBy(F.desc("tasks"), key)
         .limit(partitions)
-        .select(key, "_largest", F.least("tasks", F.lit(4 * partitions)).alias("_lanes"))
+        .select(key, "_largest", F.least("tasks", F.lit(partitions)).alias("_lanes"))
     )
 
 

@@ -20,9 +20,8 @@ from pyspark.sql.types import ArrayType
 from ledgermill.scratch import snapshot
 from ledgermill.session import rows_per_task, shuffle_partitions
 
-_SLICES_PER_PARTITION = 4
 _MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -85,11 +84,8 @@ def running(
     """
     spark = rows.sparkSession
     stored = snapshot(rows)
-    slices = min(
-        math.ceil(stored.count / rows_per_task(spark)),
-        _SLICES_PER_PARTITION * shuffle_partitions(spark),
-        _MAX_SLICES,
-    )
+    wanted = math.ceil(stored.count / rows_per_task(spark))
+    slices = min(wanted, shuffle_partitions(spark), _MAX_SLICES)
     if slices <= 1:
         return stored.rows.withColumns(_within(keys, order, measures))
 
@@ -105,7 +101,9 @@ def running(
         for name, measure in measures.items()
     }
     return (
-        sliced.withColumns(_within([*keys, "_slice"], order, measures))
+        sliced.drop("_position", "_group")
+        .repartitionById(slices, "_slice")
+        .withColumns(_within([*keys, "_slice"], order, measures))
         .withColumn("_group", group)
         .join(beyond, ["_group", "_slice"], "left")
         .withColumns(whole)

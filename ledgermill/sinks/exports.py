@@ -27,7 +27,9 @@ def export_csv(
     fields = [_csv_field(field) for field in rows.schema]
     fields += [F.lit(None).cast("string")] * (ShardFormat(rows.schema).width - len(fields))
     writer = _overwriter(rows.select(*fields), folder, ".csv", max_records)
-    writer.options(**DIALECT, **_CSV_TIMES).csv(str(folder))
+    # The writer quotes a record that starts with the comment character. Naming the byte order mark
+    # as that keeps one at the start of a shard from being dropped by the reader.
+    writer.options(**DIALECT, **_CSV_TIMES, comment="\N{BYTE ORDER MARK}").csv(str(folder))
     return Export(folder)
 
 

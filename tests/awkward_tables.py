@@ -48,7 +48,7 @@ SETTINGS = [
             OrderedDict(root_dag_id="job"),
             {"root_dag_id": "job", "country_region": "Île", "banner": None},
             {"root_dag_id": "gone", "banner": [1, {"z": True, "a": None}], "big": 10**40},
-            {"root_dag_id": 7, "text": 'q"\\\n\x1f\x7f🜁', "￿": 1.0, "🜁": 1e-7},
+            {"root_dag_id": 7, "text": 'q"\\\n\x1f\x7f🜁', "\uffff": 1.0, "🜁": 1e-7},
             {"root_dag_id": "", "pair": (1, 2)},
         ],
     ),
@@ -240,7 +240,7 @@ def _scheduler(dice: _Dice) -> dict[str, list[dict]]:
                 "conf": dice.pick(SETTINGS),
             }
         )
-    names = ["daily", "Daily", "a,b", " pad", "", "￿", "🜁"]
+    names = ["daily", "Daily", "a,b", " pad", "", "\uffff", "🜁"]
     tags = [
         {"dag_id": job, "name": name}
         for job in [*jobs[:-1], "never ran"]

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from ledgermill.files import SharedPath
@@ -12,6 +13,18 @@ from ledgermill.session import ROWS_PER_TASK, create_session
 from tests import awkward_tables
 from tests.support import session_settings, write_tables
 
+# Every example runs Spark jobs, so there are few of them, and each holds many cases.
+settings.register_profile(
+    "spark",
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -42,6 +55,11 @@ def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     }
 
 
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, datasets: dict[str, str]) -> str:
+    return datasets[request.param]
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> SharedPath:
     return SharedPath(spark, str(tmp_path))

@@ -6,8 +6,10 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,8 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgermill.files import SharedPath
 from ledgermill.sources.schemas import SCHEMAS
 
+Result = DataFrame | pa.Table | Iterable[tuple]
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -39,6 +44,10 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def records(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -47,7 +56,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
+def tuples(result: Result) -> list[tuple]:
     """The rows in a fixed order that does not hinge on the last digits of floats."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -64,7 +73,7 @@ def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(plain, row)) for row in result), key=order)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_rows(actual: Result, expected: Result) -> None:
     """The same rows, as often each, in any order. Floats may differ by rounding."""
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     for got, wanted in zip(actual_rows, expected_rows):
@@ -104,3 +113,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def data_files(table: Path) -> set[Path]:
+    """The Parquet files in a table's partitions."""
+    return set(table.glob("*=*/*.parquet"))
+
+
+class Stopped(Exception):
+    """Stands in for a killed process."""
+
+
+@contextmanager
+def stop_at_move(step: int) -> Iterator[None]:
+    """Let `step` renames succeed, and stop the job at the next."""
+    move, moves = SharedPath.move_to, count()
+
+    def move_or_stop(source: SharedPath, destination: SharedPath) -> None:
+        if next(moves) == step:
+            raise Stopped
+        move(source, destination)
+
+    with patch.object(SharedPath, "move_to", move_or_stop):
+        yield
