@@ -11,6 +11,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A write option for folders that nobody watches for completion.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Entry:

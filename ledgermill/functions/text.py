@@ -18,8 +18,8 @@ def row_id(*content: Column | str) -> Column:
     order. If a shuffle follows, output of both attempts can survive, and two rows would share an
     id. With the columns that route a row as `content`, they cannot.
     """
-    tail = F.substring(F.lpad(F.lower(F.hex(F.xxhash64(*content))), 16, "0"), 5, 12)
-    return F.concat(F.substring(F.expr("uuid()"), 1, 24), tail)
+    twelve_digits = F.pmod(F.xxhash64(*content), 9 * 10**11) + 10**11
+    return F.concat(F.substring(F.expr("uuid()"), 1, 24), twelve_digits.cast("string"))
 
 
 def form_encode(text: Column | str) -> Column:

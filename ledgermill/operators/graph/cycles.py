@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from ledgermill.operators.graph.edges import name_groups, reversed_edges, without_loops
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.scratch import snapshot
-from ledgermill.session import rows_per_task
+from ledgermill.session import rows_per_task, shuffle_partitions
 
 # Trimming is repeated, instead of the dearer split, while it keeps less than this share of edges.
 _WORTH_TRIMMING = 0.8
+_PART = ["graph", "part"]
+
+# A graph's name and one of its nodes.
+_Node = tuple[str, str]
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -30,26 +34,25 @@ def strong_components(edges: DataFrame) -> DataFrame:
     finished there. A larger one is trimmed and split by joins, until its pieces fit.
     """
     is_small = F.col("edges") <= rows_per_task(edges.sparkSession)
-    part = ["graph", "part"]
     pending = without_loops(edges).select("graph", F.lit(0).alias("part"), "src", "dst").distinct()
     found: list[DataFrame] = []
     while True:
-        sizes = pending.groupBy(*part).agg(F.count("*").alias("edges"))
-        sized = snapshot(lookup(pending, sizes, part), large=F.count_if(~is_small))
-        small_parts = sized.rows.where(is_small & (F.col("edges") > 1)).groupBy(*part)
-        found.append(small_parts.applyInArrow(_solve, "graph string, node string, label string"))
-        if not sized.totals["large"]:
+        sizes = pending.groupBy(*_PART).agg(F.count("*").alias("edges"))
+        sized = snapshot(lookup(pending, sizes, _PART), large=F.count_if(~is_small))
+        large = sized.totals["large"]
+        found.append(_finish(sized.rows.where(is_small), sized.count - large))
+        if not large:
             return name_groups(union_all(*found), ["graph"]).where(F.col("size") > 1)
 
         trimmed = snapshot(_trim(sized.rows.where(~is_small).drop("edges")))
         pending = trimmed.rows
-        if trimmed.count >= _WORTH_TRIMMING * sized.totals["large"]:
-            components, pending = _split(trimmed.rows, seed=len(found))
+        if trimmed.count >= _WORTH_TRIMMING * large:
+            components, pending = _split(trimmed.rows.drop("part"), seed=len(found))
             found.append(components)
 
 
 def _trim(edges: DataFrame) -> DataFrame:
-    """Without the edges that come from a node that nothing enters, or go to one that nothing leaves."""
+    """Without the edges from nodes that nothing enters, and to nodes that nothing leaves."""
     entered = edges.select("graph", F.col("dst").alias("src")).distinct()
     left = edges.select("graph", F.col("src").alias("dst")).distinct()
     edges = lookup(edges, entered, ["graph", "src"], "left_semi")
@@ -62,20 +65,23 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     Nodes draw lots. Those of one component agree on the lowest lot that reaches them and on the
     lowest that they reach. Where these are the same lot, they are its owner's whole component.
     """
-    marks = (
-        _lowest_reaching(edges, seed)
-        .withColumnRenamed("lot", "behind")
-        .join(_lowest_reaching(reversed_edges(edges), seed), ["graph", "node"])
-    )
-    is_finished = F.col("behind") == F.col("lot")
-    components = marks.where(is_finished).select("graph", "node", F.col("lot.owner").alias("label"))
-    parts = marks.where(~is_finished).select("graph", "node", F.xxhash64("behind", "lot"))
-    remaining = (
-        edges.drop("part")
-        .join(parts.toDF("graph", "src", "part"), ["graph", "src"])
-        .join(parts.toDF("graph", "dst", "part"), ["graph", "dst", "part"])
+    # Searching each graph and its mirror image side by side halves the number of steps.
+    mirrored = [
+        rows.withColumn("graph", F.struct(F.col("graph").alias("name"), F.lit(way).alias("way")))
+        for way, rows in (("behind", edges), ("ahead", reversed_edges(edges)))
+    ]
+    lowest = _lowest_reaching(union_all(*mirrored), seed)
+    behind, ahead = (
+        lowest.where(F.col("graph.way") == way)
+        .select("graph.name", "node", "lot.owner")
+        .toDF("graph", "node", way)
+        for way in ("behind", "ahead")
     )
-    return components, remaining
+    marks, is_finished = behind.join(ahead, ["graph", "node"]), F.col("behind") == F.col("ahead")
+    components = marks.where(is_finished).select("graph", "node", F.col("ahead").alias("label"))
+    parts = marks.where(~is_finished).select("graph", "node", F.xxhash64("behind", "ahead"))
+    starts, ends = (parts.toDF("graph", end, "part") for end in ("src", "dst"))
+    return components, edges.join(starts, ["graph", "src"]).join(ends, ["graph", "dst", "part"])
 
 
 def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
@@ -86,18 +92,16 @@ def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
     state = snapshot(nodes.withColumns({"lot": own, "changed": F.lit(True)}), moving=moving)
     while state.totals["moving"]:
         known = state.rows
-        sources = known.select("graph", F.col("node").alias("src"), "lot", "changed")
-        along_edges = edges.join(sources.where("changed"), ["graph", "src"])
+        sources = known.withColumnRenamed("node", "src")
         # What reaches the owner of a node's lot reaches the node too, a shortcut on long paths.
         shortcuts = known.select("graph", "lot.owner", "node").toDF("graph", "src", "dst")
-        offers = [
-            offer.select("graph", "dst", "lot", F.lit(None))
-            for offer in (along_edges, shortcuts.join(sources, ["graph", "src"]))
-        ]
+        offers = union_all(
+            edges.join(sources.where("changed"), ["graph", "src"]),
+            shortcuts.join(sources, ["graph", "src"]),
+        )
         lowest = (
             known.select("graph", "node", "lot", F.col("lot").alias("before"))
-            .union(offers[0])
-            .union(offers[1])
+            .union(offers.select("graph", "dst", "lot", F.lit(None)))
             .groupBy("graph", "node")
             .agg(F.min("lot").alias("lot"), (F.min("lot") < F.min("before")).alias("changed"))
         )
@@ -105,36 +109,42 @@ def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
     return state.rows.drop("changed")
 
 
-def _solve(part: pa.Table) -> pa.Table:
-    """Label the components of one small part, by Kosaraju's two searches."""
+def _finish(small_parts: DataFrame, edge_count: int) -> DataFrame:
+    """The components of small parts, which go to tasks in hashed batches of about a task's size."""
+    spark = small_parts.sparkSession
+    batches = max(shuffle_partitions(spark), edge_count // rows_per_task(spark))
+    batched = small_parts.groupBy(F.pmod(F.xxhash64(*_PART), batches))
+    return batched.applyInArrow(_label_batch, "graph string, node string, label string")
+
+
+def _label_batch(batch: pa.Table) -> pa.Table:
+    """Kosaraju's algorithm: search backwards, from the nodes that a forward search leaves last."""
     forward, backward = defaultdict(list), defaultdict(list)
-    for source, target in zip(part["src"].to_pylist(), part["dst"].to_pylist()):
-        forward[source].append(target)
-        backward[target].append(source)
+    for graph, src, dst in zip(*(batch[name].to_pylist() for name in ("graph", "src", "dst"))):
+        forward[graph, src].append((graph, dst))
+        backward[graph, dst].append((graph, src))
 
-    visited: set[str] = set()
+    visited: set[_Node] = set()
     finished = [node for start in list(forward) for node in _search(start, forward, visited)]
     visited.clear()
-    nodes, labels = [], []
+    rows = []
     for start in reversed(finished):
-        component = list(_search(start, backward, visited))
-        if len(component) > 1:
-            nodes += component
-            labels += [start] * len(component)
-    columns = {"graph": [part["graph"][0].as_py()] * len(nodes), "node": nodes, "label": labels}
-    return pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
+        if len(component := list(_search(start, backward, visited))) > 1:
+            rows += [{"graph": graph, "node": node, "label": start[1]} for graph, node in component]
+    schema = pa.schema(dict.fromkeys(("graph", "node", "label"), pa.string()))
+    return pa.Table.from_pylist(rows, schema)
 
 
-def _search(start: str, neighbours: dict[str, list[str]], visited: set[str]) -> Iterator[str]:
+def _search(start: _Node, onward: dict[_Node, list[_Node]], visited: set[_Node]) -> Iterator[_Node]:
     """The unvisited nodes that `start` reaches, in the order a depth-first search leaves them."""
     if start in visited:
         return
     visited.add(start)
-    path = [(start, iter(neighbours[start]))]
+    path = [(start, iter(onward[start]))]
     while path:
         following = next((node for node in path[-1][1] if node not in visited), None)
         if following is None:
             yield path.pop()[0]
         else:
             visited.add(following)
-            path.append((following, iter(neighbours[following])))
+            path.append((following, iter(onward[following])))

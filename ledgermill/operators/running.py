@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -90,22 +90,21 @@ def running(
         return stored.rows.withColumns(_within(keys, order, measures))
 
     group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("group"), *order)
-    cuts = _cut_points(stored.rows.select(position.alias("position")), stored.count, slices)
-    sliced = stored.rows.withColumn("_position", position).withColumns(
-        {"_group": group, "_slice": _slice_number(F.col("_position"), cuts, slices)}
-    )
-    beyond = F.broadcast(_beyond_each_slice(sliced, cuts, measures))
+    placed = stored.rows.withColumn("_position", F.struct(group.alias("group"), *order))
+    cuts = _cut_points(placed, stored.count, slices)
+    sliced = _with_slice_numbers(placed, [cut["position"] for cut in cuts])
+    was_cut = F.xxhash64(group).isin(*{cut["group_hash"] for cut in cuts})
+    beyond = _beyond_each_slice(sliced.where(was_cut).withColumn("_group", group), measures)
     whole = {
         name: measure.combine(F.col(name), F.col("_beyond")[name])
         for name, measure in measures.items()
     }
     return (
-        sliced.drop("_position", "_group")
+        sliced.drop("_position")
         .repartitionById(slices, "_slice")
         .withColumns(_within([*keys, "_slice"], order, measures))
         .withColumn("_group", group)
-        .join(beyond, ["_group", "_slice"], "left")
+        .join(F.broadcast(beyond), ["_group", "_slice"], "left")
         .withColumns(whole)
         .select(*rows.columns, *measures)
     )
@@ -120,39 +119,39 @@ def _within(
     }
 
 
-def _cut_points(positions: DataFrame, count: int, slices: int) -> Column:
-    """A constant, sorted array of fewer than `slices` positions that divide the rows evenly."""
+def _cut_points(placed: DataFrame, count: int, slices: int) -> list[Row]:
+    """The `slices - 1` ascending positions that divide the rows evenly, each as JSON."""
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / count)
-    sample = positions.sample(fraction, seed=0).agg(
-        F.sort_array(F.collect_list("position")).alias("sample")
-    )
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(slices - 1)),
-        lambda cut: F.get("sample", (cut / slices * F.size("sample")).cast("int")),
+    sample = placed.sample(fraction, seed=0).agg(
+        F.sort_array(F.collect_list("_position")).alias("sample")
     )
-    text = sample.select(F.to_json(evenly_spaced, _EXACT_JSON)).first()[0]
-    return F.from_json(F.lit(text), ArrayType(positions.schema[0].dataType), _EXACT_JSON)
 
+    def cut(number: Column) -> Column:
+        position = F.get("sample", (number / slices * F.size("sample")).cast("int"))
+        return F.struct(
+            F.to_json(position, _EXACT_JSON).alias("position"),
+            F.xxhash64(position["group"]).alias("group_hash"),
+        )
 
-def _slice_number(position: Column, cuts: Column, slices: int) -> Column:
-    """How many cuts lie at or before the position, by binary search."""
-    strides = [2**power for power in reversed(range((slices - 1).bit_length()))]
+    return sample.select(F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), cut)).first()[0]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _with_slice_numbers(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before the row, by a binary search bit by bit."""
+    kind = ArrayType(placed.schema["_position"].dataType)
+    placed, so_far = placed.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(len(cuts).bit_length())):
+        deciding = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        cut = F.get(F.from_json(F.lit(f"[{deciding}]"), kind, _EXACT_JSON), so_far)
+        has_passed = F.when(cut <= F.col("_position"), 1).otherwise(0)
+        placed = placed.withColumn("_slice", so_far * 2 + has_passed)
+    return placed
 
 
-def _beyond_each_slice(sliced: DataFrame, cuts: Column, measures: dict[str, Measure]) -> DataFrame:
-    """For each slice of a group that was cut, the measures over the group's other slices."""
-    group, number = F.col("_group"), F.col("_slice")
-    at_a_cut = (F.get(cuts, number - 1)["group"] == group) | (F.get(cuts, number)["group"] == group)
-    summaries = (
-        sliced.where(at_a_cut)
-        .groupBy("_group", "_slice")
-        .agg(*[each.summarise(F.col("_position")).alias(name) for name, each in measures.items()])
+def _beyond_each_slice(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """For each slice of a group, the measures over the group's other slices."""
+    summaries = sliced.groupBy("_group", "_slice").agg(
+        *[measure.summarise(F.col("_position")).alias(name) for name, measure in measures.items()]
     )
     others = []
     for name, measure in measures.items():

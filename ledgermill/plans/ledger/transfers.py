@@ -53,14 +53,22 @@ def token_entries(
 ) -> DataFrame:
     """Token transfers, once for each deployment at the token's address, or once if there is none.
 
-    An NFT's value is its item id, and it counts as one. Any other value is an amount, which becomes
-    null if it is unusable. Contracts grow with the chain, so a broadcast is left to Spark's size
-    check; in a shuffle join, adaptive execution splits a hot token.
+    Contracts grow with the chain, so a broadcast is left to Spark's size check. In a shuffle join,
+    adaptive execution splits a hot token.
     """
     flags = contracts.select(F.col("address").alias("token_address"), "is_erc721")
+    return flagged_token_entries(transfers.join(flags, "token_address", "left"), decimals)
+
+
+def flagged_token_entries(transfers: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
+    """Token transfers that already carry their `is_erc721`.
+
+    An NFT's value is its item id, and it counts as one. Any other value is an amount, which becomes
+    null if it is unusable.
+    """
     is_nft, value = F.col("is_erc721"), F.col("value")
     return _in_ledger_layout(
-        transfers.join(flags, "token_address", "left"),
+        transfers,
         transfer_type=F.when(is_nft, NFT).otherwise(FUNGIBLE),
         ref_index=F.col("log_index"),
         contract_address=F.col("token_address"),

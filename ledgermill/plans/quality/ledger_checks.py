@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.amounts import amount_fault
 from ledgermill.functions.times import utc_day
 from ledgermill.operators.joins import lookup
+from ledgermill.plans.ledger.enrichment import enrich_by_block
 from ledgermill.plans.selections import of_fungible_tokens, payments, value_calls
 from ledgermill.scratch import scratch_folder
 from ledgermill.sinks.parquet import ParquetTable
@@ -94,6 +95,34 @@ def reconcile(served: DataFrame, transactions: DataFrame, contracts: DataFrame)
     )
 
 
+def differing_days(stored: DataFrame, expected: DataFrame, time_column: str) -> DataFrame:
+    """The days on which two tables do not hold the same rows equally often, with their counts.
+
+    Each side is reduced to a count and a sum of 64-bit row hashes for each day, so no row is
+    shuffled. Rows without a time fall under a null day.
+    """
+    # Spark's hash passes over nulls, so their places are hashed too.
+    cells = [cell for name in expected.columns for cell in (F.isnull(name), F.col(name))]
+    row_hash = F.xxhash64(*cells).cast("decimal(28,0)")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        day = utc_day(time_column).alias("ds")
+        return rows.select(day, F.lit(sign).alias("sign"), (row_hash * sign).alias("hash"))
+
+    return (
+        signed(stored, 1)
+        .union(signed(expected, -1))
+        .groupBy("ds")
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("stored_rows"),
+            F.count_if(F.col("sign") < 0).alias("expected_rows"),
+            F.sum("hash").alias("imbalance"),
+        )
+        .where((F.col("stored_rows") != F.col("expected_rows")) | (F.col("imbalance") != 0))
+        .drop("imbalance")
+    )
+
+
 def quarantine_token_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fungible transfers with an unusable amount, as written to a quarantine table."""
     tables = FolderTables(spark, data_dir)
@@ -112,3 +141,9 @@ def reconcile_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the serving table lacks, should not have, or has with a wrong amount."""
     tables = FolderTables(spark, data_dir)
     return reconcile(tables.served, tables.transactions, tables.contracts)
+
+
+def stale_served_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a refresh would change the serving table."""
+    tables = FolderTables(spark, data_dir)
+    return differing_days(tables.served, enrich_by_block(tables, require_token=True), "txn_ts")

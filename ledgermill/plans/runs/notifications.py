@@ -1,16 +1,17 @@
-"""The fields of the notice for each finished run. Sending them is left to the caller."""
+"""The fields of notices about finished and overdue runs. Sending them is left to the caller."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.run_settings import settings_entries
 from ledgermill.functions.text import fill_template, form_encode, or_missing
-from ledgermill.functions.times import clock_text
+from ledgermill.functions.times import clock_text, seconds_between
 from ledgermill.plans.selections import has_failed, has_outcome
 from ledgermill.sources.tables import FolderTables
 
@@ -38,6 +39,11 @@ class NoticeSettings:
     country_banner: str | None = None
     constants: Mapping[str, str | None] = field(default_factory=dict)
 
+    def run_url(self) -> Column:
+        """The link to each run in the scheduler's web interface."""
+        query = F.lit(f"/{self.view.lower()}?dag_run_id=")
+        return F.concat(F.lit(f"{self.base_url}/dags/"), "dag_id", query, form_encode("run_id"))
+
 
 def notices(runs: DataFrame, settings: NoticeSettings | None = None) -> DataFrame:
     """The link, trigger time, trigger type, subject and message of each run with an outcome."""
@@ -55,12 +61,7 @@ def notices(runs: DataFrame, settings: NoticeSettings | None = None) -> DataFram
         **{name: F.col(name) for name in ("id", "dag_id", "run_id")},
         "root_dag_id": root,
         "country_banner": F.lit(settings.country_banner) if settings.country_banner else own_banner,
-        "run_url": F.concat(
-            F.lit(f"{settings.base_url}/dags/"),
-            "dag_id",
-            F.lit(f"/{settings.view.lower()}?dag_run_id="),
-            form_encode("run_id"),
-        ),
+        "run_url": settings.run_url(),
         "trigger_time": by_outcome(
             clock_text("execution_date", success.time_zone),
             clock_text("execution_date", failure.time_zone),
@@ -84,6 +85,37 @@ def notices(runs: DataFrame, settings: NoticeSettings | None = None) -> DataFram
     )
 
 
+def overdue_runs(
+    runs: DataFrame,
+    allowance: timedelta = timedelta(hours=1),
+    now: datetime | None = None,
+    settings: NoticeSettings | None = None,
+) -> DataFrame:
+    """The scheduled runs that had not succeeded within `allowance` of their data interval's end.
+
+    `late_seconds` is null for a run that has not succeeded at all. Such a run counts only once its
+    deadline lies before `now`, which by default is the latest update in the table.
+    """
+    present = F.lit(now) if now else runs.agg(F.max("updated_at")).scalar()
+    delay = allowance // timedelta(microseconds=1)
+    due = F.timestamp_micros(F.unix_micros("data_interval_end") + delay)
+    succeeded_at = F.when(F.col("state") == "success", F.col("end_date"))
+    is_overdue = (F.col("run_type") == "scheduled") & (F.coalesce(succeeded_at, present) > due)
+    return runs.where(is_overdue).select(
+        "id",
+        "dag_id",
+        "state",
+        due.alias("due_at"),
+        seconds_between(due, succeeded_at).alias("late_seconds"),
+        (settings or NoticeSettings()).run_url().alias("run_url"),
+    )
+
+
 def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notification fields of every finished run."""
     return notices(FolderTables(spark, data_dir).runs)
+
+
+def missed_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled runs that had not succeeded an hour after their data interval ended."""
+    return overdue_runs(FolderTables(spark, data_dir).runs)

@@ -28,21 +28,20 @@ def version_history(contracts: DataFrame) -> DataFrame:
     return versions.select("address", "valid_from", "valid_to", "version_no", "is_erc721")
 
 
+def with_deployment(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Add the `deployed_block` and `is_erc721` of the token's last deployment up to each block."""
+    deployments = _deployments(contracts).withColumnRenamed("address", "token_address")
+    return as_of_join(transfers, deployments, ["token_address"], "block_number").select(
+        *transfers.columns, F.col("match.block_number").alias("deployed_block"), "match.is_erc721"
+    )
+
+
 def classify_as_of(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each transfer once, typed by the latest deployment of its token up to its own block."""
+    """Each transfer once, typed by the deployment that was in force at its block."""
     identity = ["transaction_hash", "log_index", "token_address"]
-    matched = as_of_join(
-        transfers.select(*identity, "block_number").distinct(),
-        _deployments(contracts).withColumnRenamed("address", "token_address"),
-        ["token_address"],
-        "block_number",
-    )
-    kind = F.when(F.col("match.is_erc721"), NFT).otherwise(FUNGIBLE)
-    return matched.select(
-        *identity,
-        F.col("match.block_number").alias("deployed_block"),
-        kind.cast("long").alias("transfer_type"),
-    )
+    placed = with_deployment(transfers.select(*identity, "block_number").distinct(), contracts)
+    kind = F.when(F.col("is_erc721"), NFT).otherwise(FUNGIBLE).cast("long")
+    return placed.select(*identity, "deployed_block", kind.alias("transfer_type"))
 
 
 def contract_versions(spark: SparkSession, data_dir: str) -> DataFrame:

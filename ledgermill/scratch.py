@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.files import SharedPath, WorkFolder
+from ledgermill.files import NO_SUCCESS_MARKER, SharedPath, WorkFolder
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -64,7 +64,8 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
     table = folder.path / "rows"
     seen = Observation()
     measures = [total.alias(name) for name, total in totals.items()]
-    rows.observe(seen, F.count("*").alias("_rows"), *measures).write.parquet(str(table))
+    writer = rows.observe(seen, F.count("*").alias("_rows"), *measures).write
+    writer.options(**NO_SUCCESS_MARKER).parquet(str(table))
     measured = seen.get
     stored = spark.read.schema(rows.schema).parquet(table.pattern)
     return Snapshot(stored, measured.pop("_rows"), measured, folder)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from ledgermill.days import DAY_COLUMN, DayRange, midnight
-from ledgermill.files import SharedPath, WorkFolder
+from ledgermill.files import NO_SUCCESS_MARKER, SharedPath, WorkFolder
 from ledgermill.functions.times import utc_day
 from ledgermill.sinks.table import RowsOutsideRange, Table, TimedTable
 from ledgermill.sources.schemas import bind_by_name
@@ -140,7 +140,7 @@ class ParquetTable(Table):
     def _stage(self, rows: DataFrame, folder: SharedPath) -> int:
         written = Observation()
         writer = self._arranged(rows).observe(written, F.count("*").alias("rows")).write
-        writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
+        writer.options(**NO_SUCCESS_MARKER, maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(
             str(folder), partitionBy=list(self.partition_by)
         )
         return written.get["rows"]

@@ -69,9 +69,10 @@ def test_only_the_runs_of_the_range_leave_the_database(spark, tables, capsys):
     stored = DatabaseTable(rehearsal_database(spark), "runs to filter")
     stored.write(tables.runs)
     ended = read_ended_runs(stored, DAYS)
-    # Only this form of the plan prints a database scan's filters in full.
     ended.explain("formatted")
-    assert len(PUSHED_RANGE.findall(capsys.readouterr().out)) == stored.database.max_connections
+    statements = re.findall("External engine query: (.*)", capsys.readouterr().out)
+    assert len(statements) == stored.database.max_connections
+    assert all('"end_date" >= ' in sent and '"end_date" < ' in sent for sent in statements)
     assert_rows(ended, within(tables.runs, "end_date", DAYS))
 
 
