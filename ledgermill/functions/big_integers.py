@@ -1,43 +1,43 @@
 """Exact sums of token amounts, which have up to 78 digits where Spark's decimals have 38.
 
-An amount is cut into limbs of 18 digits. Each limb is summed on its own by the ordinary `sum`, so
+An amount is cut into limbs of 26 digits. Each limb is summed on its own by the ordinary `sum`, so
 partial aggregation and windows work as usual, and the carries are settled once, at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_DIGITS = 78
-LIMB_COUNT = 5
+LIMB_COUNT = 3
 
-_LIMB_DIGITS = 18
-_BASE = 10**_LIMB_DIGITS
-# The sum of this type is a decimal(38,0), which has room for the limbs of 10^20 rows.
-_LIMB_TYPE = "decimal(28,0)"
+# A sum of limbs has 38 digits, which leaves room for 10^12 of the greatest amounts.
+_LIMB_DIGITS = MAX_DIGITS // LIMB_COUNT
+_LIMB_TYPE = "decimal(38,0)"
+_BASE = Decimal(10**_LIMB_DIGITS)
 
 
 def limbs(digits: Column) -> list[Column]:
     """The limbs of a whole number written as digits, least significant first."""
-    padded = F.lpad(digits, LIMB_COUNT * _LIMB_DIGITS, "0")
+    padded = F.lpad(digits, MAX_DIGITS, "0")
     return [
-        F.substring(padded, place * _LIMB_DIGITS + 1, _LIMB_DIGITS).cast("long").cast(_LIMB_TYPE)
+        F.substring(padded, place * _LIMB_DIGITS + 1, _LIMB_DIGITS).cast(_LIMB_TYPE)
         for place in reversed(range(LIMB_COUNT))
     ]
 
 
 def to_text(sums: Sequence[Column]) -> Column:
     """The number that signed sums of limbs stand for, as decimal text without leading zeros."""
-    low, high, *upper = sums
+    low, middle, high = sums
     # Nearly all totals fit a decimal(38,0), and skip the slower carrying below.
-    is_short = F.greatest(*map(F.abs, upper)) == 0
-    short = F.when(is_short, F.try_add(F.try_multiply(high, F.lit(_BASE)), low).cast("string"))
+    short = F.when(high == 0, F.try_add(F.try_multiply(middle, F.lit(_BASE)), low).cast("string"))
 
     carried = _carry(sums)
-    negated = F.concat(F.lit("-"), _carry([-limb for limb in sums]))
+    negated = F.concat(F.lit("-"), _carry([0 - limb for limb in sums]))
     return F.coalesce(short, F.when(carried.startswith("-"), negated).otherwise(carried))
 
 

@@ -9,6 +9,7 @@ import io
 import json
 import pickle
 import pickletools
+import re
 from collections.abc import Callable, Sequence
 from typing import Any, NoReturn
 
@@ -17,11 +18,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A pickle can refer to its own parts again, and so stand for a value of any size. It may grow by
-# this many characters when it is written out, with each list item or entry counted as _ITEM_SIZE.
+# this many characters when it is written out, with each item, key or value as _ITEM_SIZE.
 _MAX_GROWTH = 64 * 1024 * 1024
 _ITEM_SIZE = 64
 # Hashing a tuple that is nested deeply enough overflows the stack of the interpreter itself.
 _MAX_TUPLES = 10_000
+# Spark's JSON reader refuses values a little beyond these limits, so they could not be exported.
+_MAX_DEPTH = 900
+_MAX_KEY_LENGTH = 12_000
+_MAX_NUMBER = 10**990
+# Half of a surrogate pair is legal in a Python string, but has no UTF-8 form.
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 class _PlainDataUnpickler(pickle.Unpickler):
@@ -51,33 +58,37 @@ def load_settings(data: bytes | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
+def _is_json(value: Any, room: int) -> bool:
+    """Whether the value is made of JSON's types, within `room` and the limits of Spark's reader."""
+    level = [value]
+    for _ in range(_MAX_DEPTH):
+        inner = []
+        for item in level:
+            if isinstance(item, dict):
+                if not all(isinstance(key, str) and len(key) <= _MAX_KEY_LENGTH for key in item):
+                    return False
+                item = [*item, *item.values()]
+            if isinstance(item, list):
+                room -= _ITEM_SIZE * len(item)
+                inner += item
+            elif isinstance(item, str):
+                room -= len(item)
+            elif not (item is None or (isinstance(item, (int, float)) and abs(item) < _MAX_NUMBER)):
+                return False
+            if room < 0:
+                return False
+        if not inner:
+            return True
+        level = inner
+    return False
+
+
 def compact_json(value: Any, pickled_size: int) -> str | None:
     """The value as JSON with sorted keys and no spare white space; None if JSON cannot hold it."""
-    room = _MAX_GROWTH + _ITEM_SIZE * pickled_size
-    unchecked = [value]
-    while unchecked and room >= 0:
-        item = unchecked.pop()
-        if isinstance(item, str):
-            room -= len(item)
-        elif isinstance(item, list):
-            room -= _ITEM_SIZE * len(item)
-            unchecked += item
-        elif isinstance(item, dict) and all(isinstance(key, str) for key in item):
-            room -= _ITEM_SIZE * len(item)
-            unchecked += [*item, *item.values()]
-        elif not (item is None or isinstance(item, (int, float))):
-            return None
-    if room < 0:
-        return None
-    try:
-        text = json.dumps(
-            value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
-        )
-        # Half of a surrogate pair is a legal Python string, but has no UTF-8 form.
-        text.encode()
-    except (ValueError, RecursionError):
+    if not _is_json(value, room=_MAX_GROWTH + _ITEM_SIZE * pickled_size):
         return None
-    return text
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return None if _LONE_SURROGATE.search(text) else text
 
 
 def _decoded(conf: Column, decode: Callable[[bytes], Any], ddl: str, kind: pa.DataType) -> Column:

@@ -28,16 +28,18 @@ _FAVOURITES = 2
 # Added to the size of every circle, so that a share among a handful of wallets counts for less.
 _SMALL_CIRCLE = 10
 _PAIR = ["address", "token_address"]
+_BEST_FIRST = ["by_share", "by_popularity", "token_address"]
 
 
 def recommend_tokens(history: DataFrame, contracts: DataFrame, places: int = 5) -> DataFrame:
     """For each wallet, the likeliest tokens of the history that it has not received there."""
-    received = snapshot(
+    receipts = (
         history.where(is_party("to_address"))
         .groupBy(F.col("to_address").alias("address"), "token_address")
         .agg(F.count("*").alias("times"))
-        .join(contracts, "address", "left_anti")
-    ).rows
+    )
+    deployed = contracts.select("address").distinct()
+    received = snapshot(lookup(receipts, deployed, "address", "left_anti")).rows
     favourites = top_per_group(
         received, ["address"], [F.desc("times"), "token_address"], _FAVOURITES
     )
@@ -60,8 +62,7 @@ def recommend_tokens(history: DataFrame, contracts: DataFrame, places: int = 5)
         .agg(F.min("by_share").alias("by_share"), F.min("by_popularity").alias("by_popularity"))
         .join(received, _PAIR, "left_anti")
     )
-    order = ["by_share", "by_popularity", "token_address"]
-    best = top_per_group(nominated, ["address"], order, places)
+    best = top_per_group(nominated, ["address"], _BEST_FIRST, places)
     return best.select("address", "place", "token_address")
 
 
@@ -76,12 +77,12 @@ def _rankings(history: DataFrame, received: DataFrame, circles: DataFrame) -> Da
     members = circles.where(F.size("circle") > 0)
     sizes = members.groupBy("circle").agg((F.count("*") + _SMALL_CIRCLE).alias("size"))
     counts = members.join(received, "address").groupBy("circle", "token_address").count()
+    by_share = (-F.col("count") / F.col("size")).alias("by_share")
     scores = lookup(lookup(counts, sizes, "circle"), popularity, "token_address").select(
-        "circle", "token_address", (-F.col("count") / F.col("size")).alias("by_share"), "by_popularity"
+        "circle", "token_address", by_share, "by_popularity"
     )
     overall = popularity.select(F.array(), "token_address", F.lit(0.0), "by_popularity")
-    order = ["by_share", "by_popularity", "token_address"]
-    return running(scores.union(overall), ["circle"], order, rank=total(F.lit(1)))
+    return running(scores.union(overall), ["circle"], _BEST_FIRST, rank=total(F.lit(1)))
 
 
 def hit_rate(recommended: DataFrame, history: DataFrame, later: DataFrame) -> dict[str, Any]:
@@ -96,12 +97,11 @@ def hit_rate(recommended: DataFrame, history: DataFrame, later: DataFrame) -> di
         "token_address",
         "left_semi",
     )
-    lists = recommended.groupBy("address").agg(F.collect_list("token_address").alias("tokens"))
-    is_hit = F.array_contains("tokens", F.col("token_address"))
     return (
-        lookup(first_receipts, lists, "address", "inner")
+        first_receipts.join(recommended, _PAIR, "left")
         .groupBy("address")
-        .agg(F.bool_or(is_hit).alias("hit"))
+        .agg((F.count("place") > 0).alias("hit"))
+        .join(recommended, "address", "left_semi")
         .agg(
             F.count("*").alias("wallets"),
             F.count_if("hit").alias("hits"),

@@ -67,7 +67,8 @@ def predict_failures(runs: DataFrame, training_end: datetime, folder: SharedPath
         F.col("external_trigger"),
         *_run_types(),
     )
-    rows = snapshot(with_job_history(taken, "queued_at", F.col("failed")).select("*", features)).rows
+    informed = with_job_history(taken, "queued_at", F.col("failed"))
+    rows = snapshot(informed.select("*", features)).rows
 
     earlier = rows.where(F.greatest("queued_at", "end_date") < F.lit(training_end))
     model = fit_classifier(earlier, F.col("failed"))

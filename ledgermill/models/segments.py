@@ -19,7 +19,8 @@ def activity_counts(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
     """How many distinct transactions and token transfers each address sent and received."""
 
     def roles(rows: DataFrame, kind: str, *key: str) -> DataFrame:
-        sides = F.create_map(F.lit(f"{kind}_out"), "from_address", F.lit(f"{kind}_in"), "to_address")
+        sent, received = F.lit(f"{kind}_out"), F.lit(f"{kind}_in")
+        sides = F.create_map(sent, "from_address", received, "to_address")
         each_once = rows.select(*key, "from_address", "to_address").distinct()
         return each_once.select(F.explode(sides).alias("role", "address"))
 

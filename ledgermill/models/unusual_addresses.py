@@ -31,7 +31,7 @@ _STEPS_PER_DOUBLING = 4
 
 
 def _events(tables: Tables) -> DataFrame:
-    """Each transaction, token transfer and inner call with value, as seen by each of its parties."""
+    """Each transaction, token transfer and inner call with value, as each party sees it."""
 
     def each_once(rows: DataFrame, native: Column, *key: str) -> DataFrame:
         hour = period_number("block_timestamp", SECONDS_PER_HOUR).alias("hour")
@@ -48,13 +48,17 @@ def _events(tables: Tables) -> DataFrame:
         each_once(tables.token_transfers, F.lit(None), "transaction_hash", "log_index"),
         each_once(inner_calls, F.col("value"), "transaction_hash", "trace_address"),
     )
-    sides = F.array(side("from_address", "to_address", True), side("to_address", "from_address", False))
+    sides = F.array(
+        side("from_address", "to_address", sent=True),
+        side("to_address", "from_address", sent=False),
+    )
     return dealings.select("hour", "amount", F.inline(sides)).where(is_party("address"))
 
 
 def address_traits(tables: Tables) -> DataFrame:
     """Each address's number of `events`, and the traits named in `ASPECTS`."""
-    events, sent, count = snapshot(_events(tables)).rows, F.col("sent"), F.count("*").alias("events")
+    events = snapshot(_events(tables)).rows
+    sent, count = F.col("sent"), F.count("*").alias("events")
     timing = (
         events.groupBy("address", "hour")
         .agg(count)
@@ -88,7 +92,7 @@ def address_traits(tables: Tables) -> DataFrame:
 
 
 def score_traits(traits: DataFrame) -> DataFrame:
-    """Each address's greatest surprise in each aspect, their sum as `score`, and the top `reason`."""
+    """Each address's greatest surprise by aspect, their sum as `score`, and the top `reason`."""
     names = [name for members in ASPECTS.values() for name in members]
     peers = F.least(F.floor(F.log2("events")), F.lit(_TOP_PEER_GROUP)).alias("peers")
     steps = [
@@ -103,8 +107,8 @@ def score_traits(traits: DataFrame) -> DataFrame:
     # A value below 10^38 has at most 505 steps, so this table has under 30,000 rows at any scale.
     among_peers = Window.partitionBy("peers", "trait")
     at_least = F.sum("count").over(among_peers.orderBy(F.desc("step")))
-    surprises = observed.groupBy("peers", "trait", "step").count()
-    surprises = surprises.withColumn("surprise", F.log2(F.sum("count").over(among_peers) / at_least))
+    surprise = F.log2(F.sum("count").over(among_peers) / at_least)
+    surprises = observed.groupBy("peers", "trait", "step").count().withColumn("surprise", surprise)
 
     by_aspect = {
         aspect: F.max(F.when(F.col("trait").isin(*members), F.col("surprise")))

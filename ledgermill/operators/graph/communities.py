@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Graph:
-    """Weighted edges in both directions, and nodes with their `volume`: the sum of those weights."""
+    """Weighted edges in both directions, and nodes whose `volume` sums their edges' weights."""
 
     edges: DataFrame
     nodes: DataFrame

@@ -42,7 +42,7 @@ def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
 
 
 def name_groups(labels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each `node` with the least node that shares its `label`, as `group`, and the group's `size`."""
+    """Each `node` with the least node that shares its `label`, as `group`, and their `size`."""
     members, key = snapshot(labels).rows, [*scope, "label"]
     groups = members.groupBy(*key).agg(F.min("node").alias("group"), F.count("*").alias("size"))
     return lookup(members, groups, key, "inner").select(*scope, "node", "group", "size")

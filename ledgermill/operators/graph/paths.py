@@ -5,35 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.joins import as_of_join
 from ledgermill.scratch import snapshot
 
+# A search that has not ended after this many steps is on a long trail, and starts to leap.
+_STEPS_BEFORE_LEAPING = 16
+
 
 def earliest_arrivals(edges: DataFrame, origin: str | None) -> DataFrame:
     """Each `node` that a trail from `origin` reaches, when it is first `reached`, and `via` what.
 
     Edges also have a time `at` and an `id`. Along a trail the times strictly increase. Of the last
-    edges of equally early trails, `via` is the least id. Only nodes whose time has just improved
-    are followed further, so later iterations join the edges to a small frontier.
-    """
-    onward = snapshot(edges.where(F.col("dst") != F.lit(origin)).select("src", "dst", "at", "id"))
-    steps = onward.rows.withColumnRenamed("src", "node")
-    first_steps = steps.where(F.col("node") == F.lit(origin))
+    edges of equally early trails, `via` is the least id.
 
-    def steps_from(nodes: DataFrame) -> DataFrame:
-        return steps.join(nodes, "node").where(F.col("at") > F.col("reached")).select(*steps.columns)
+    Only nodes whose time has just improved are followed further, so later steps join the edges to
+    a small frontier. A long chain of relays is crossed in leaps that double in length.
+    """
+    onward = edges.where(F.col("dst") != F.lit(origin)).select("src", "dst", "at", "id")
+    hops = snapshot(onward).rows.withColumn("departs", F.col("at"))
+    first_hops = hops.where(F.col("src") == F.lit(origin))
 
     improved = F.count_if("improved")
     state = snapshot(
-        first_steps.groupBy(F.col("dst").alias("node")).agg(
+        first_hops.groupBy(F.col("dst").alias("node")).agg(
             F.min("at").alias("reached"), F.lit(True).alias("improved")
         ),
         frontier=improved,
     )
+    leaps, steps = hops, 0
     while state.totals["frontier"]:
-        offers = steps_from(state.rows.where("improved")).select("dst", "at", F.lit(None))
+        offers = _open_to(state.rows.where("improved"), hops)
+        if (steps := steps + 1) > _STEPS_BEFORE_LEAPING:
+            leaps = snapshot(_doubled(leaps)).rows
+            offers = offers.unionByName(_open_to(state.rows, leaps))
         best = (
             state.rows.select("node", "reached", F.col("reached").alias("before"))
-            .union(offers)
+            .union(offers.select("dst", "at", F.lit(None)))
             .groupBy("node")
             .agg(
                 F.min("reached").alias("reached"),
@@ -44,12 +51,27 @@ def earliest_arrivals(edges: DataFrame, origin: str | None) -> DataFrame:
 
     arrival = F.min(F.struct("at", "id"))
     return (
-        first_steps.union(steps_from(state.rows))
+        first_hops.unionByName(_open_to(state.rows, hops))
         .groupBy(F.col("dst").alias("node"))
         .agg(arrival["at"].alias("reached"), arrival["id"].alias("via"))
     )
 
 
+def _open_to(nodes: DataFrame, trails: DataFrame) -> DataFrame:
+    """The trails that leave one of the nodes after it was reached."""
+    started = trails.join(nodes.withColumnRenamed("node", "src"), "src")
+    return started.where(F.col("departs") > F.col("reached")).select(*trails.columns)
+
+
+def _doubled(trails: DataFrame) -> DataFrame:
+    """Each trail, led into by the last one to arrive at its start before it. Others drop out."""
+    arrivals = trails.groupBy("dst", "at").agg(F.max(F.struct("departs", "src")))
+    joined = as_of_join(
+        trails, arrivals.toDF("src", "departs", "start"), ["src"], "departs", strict=True
+    )
+    return joined.where(F.col("match").isNotNull()).select("match.start.*", "dst", "at", "id")
+
+
 def find_roots(parents: DataFrame) -> DataFrame:
     """Each `node` and its one `parent`, with its `root` and `depth`; both null if it meets a cycle.
 

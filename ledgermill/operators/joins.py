@@ -22,13 +22,16 @@ def union_all(*frames: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows that may have a hot key to a summary that was just grouped by that key.
+    """Join rows that may have a hot key to a summary with one row for each key.
 
-    Spark broadcasts the summary if it measures small enough. If not, adaptive execution splits a
-    hot key only where both sides come straight from a shuffle, and a summary that is still
-    partitioned by its grouping does not. Rebalancing it, the small side, makes the split possible.
+    Spark broadcasts the summary if it measures small enough, and otherwise splits a hot key at run
+    time. But it forgoes the split if the join shares a shuffle with a grouping before or after it,
+    and then leaves the whole key to one task. Joining on the key's hash as well gives the join
+    shuffles of its own, so the split is always open.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    rows, summary = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return rows.join(summary, ["_hash", *keys], how).drop("_hash")
 
 
 def fan_out_join(

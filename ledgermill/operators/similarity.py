@@ -79,7 +79,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
         .where(F.col("count") >= needed)
     )
     in_order = small["set"] < large["set"]
-    first, second = F.when(in_order, small).otherwise(large), F.when(in_order, large).otherwise(small)
+    first = F.when(in_order, small).otherwise(large)
+    second = F.when(in_order, large).otherwise(small)
     return measured.select(
         first["set"].alias("set_a"),
         second["set"].alias("set_b"),

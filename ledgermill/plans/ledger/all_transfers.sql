@@ -5,7 +5,8 @@ SELECT t.transaction_hash AS txn_hash, t.block_hash,
        t.token_address AS contract_address, t.from_address, t.to_address,
        if(c.is_erc721, t.value, '0') AS token_id,
        if(c.is_erc721, 1,
-          CASE WHEN regexp_full_match(t.value, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+          CASE WHEN regexp_full_match(t.value,
+                                      ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                 AND abs(TRY_CAST(t.value AS DOUBLE)) <= 5.7896044618658097e38
                THEN TRY_CAST(t.value AS DOUBLE) / 1e6 END) AS quantity,
        '0x' || repeat('0', 40) AS operator_address

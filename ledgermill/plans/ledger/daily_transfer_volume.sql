@@ -18,7 +18,8 @@ SELECT CAST(block_timestamp AS DATE) AS ds, transfer_type,
        coalesce(asset, '0x' || repeat('0', 40)) AS contract_address,
        count(*) AS transfers, count(DISTINCT to_address) AS receivers,
        sum(if(transfer_type = 200, 1,
-           CASE WHEN regexp_full_match(amount, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+           CASE WHEN regexp_full_match(amount,
+                                       ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                  AND abs(TRY_CAST(amount AS DOUBLE)) <= 5.7896044618658097e38
                 THEN TRY_CAST(amount AS DOUBLE) / 1e6 END)) AS total_quantity
 FROM ledger

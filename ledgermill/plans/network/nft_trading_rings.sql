@@ -7,7 +7,8 @@ WITH RECURSIVE edges AS (
     UNION
     SELECT paths.token_address, paths.from_address, edges.to_address
     FROM paths
-    JOIN edges ON edges.token_address = paths.token_address AND edges.from_address = paths.to_address
+    JOIN edges ON edges.token_address = paths.token_address
+              AND edges.from_address = paths.to_address
 )
 SELECT there.token_address, there.from_address AS address, min(there.to_address) AS ring_id,
        count(*) AS ring_size

@@ -41,7 +41,7 @@ def address_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities of addresses that deal mostly with each other, each named by its least address."""
+    """Communities of addresses that deal mostly with each other, named by their least address."""
     tables = FolderTables(spark, data_dir)
     edges = transfer_edges(tables.transactions, tables.token_transfers)
     return find_communities(edges).toDF("address", "community_id", "community_size")

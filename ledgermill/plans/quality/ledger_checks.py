@@ -138,7 +138,7 @@ def internal_transfer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_served(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that the serving table lacks, should not have, or has with a wrong amount."""
+    """Transactions that the serving table lacks, should not have, or has with a wrong amount."""
     tables = FolderTables(spark, data_dir)
     return reconcile(tables.served, tables.transactions, tables.contracts)
 

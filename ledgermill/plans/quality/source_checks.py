@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.addresses import is_well_formed
@@ -10,6 +10,7 @@ from ledgermill.functions.times import utc_day
 from ledgermill.operators.gaps import find_gaps
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.operators.ranking import top_per_group
+from ledgermill.sources.schemas import COPY_KEYS
 from ledgermill.sources.tables import FolderTables, Tables
 
 CHECKED_TABLES = ("chain_transactions", "chain_token_transfers", "chain_traces")
@@ -40,7 +41,7 @@ def count_faults(tables: Tables) -> DataFrame:
     faults = fold(count_unknown(faults, hashes, "unknown_transaction"), "block_number")
     faults = count_unknown(faults, numbers, "unknown_block")
 
-    def summed(name: str, column: str):
+    def summed(name: str, column: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("table_name") == name, F.col(column))), F.lit(0))
 
     # One overall aggregate, so that an empty table still gets its lines.
@@ -64,19 +65,23 @@ def _own_faults(rows: DataFrame, name: str) -> DataFrame:
     receiver_ok = F.coalesce(is_well_formed("to_address"), F.lit(is_transactions))
     addresses_ok = is_well_formed("from_address").eqNullSafe(True) & receiver_ok
     link = F.lit(None).cast("string") if is_transactions else F.col("transaction_hash")
-    copies = F.count("*")
+    described = rows.withColumns(
+        {"transaction_hash": link, "has_value": F.isnotnull("value"), "addresses_ok": addresses_ok}
+    )
+    identity = COPY_KEYS.get(name, rows.columns)
+    needed = ["transaction_hash", "block_number", "has_value", "addresses_ok"]
+    copies = F.col("count")
     return (
-        rows.groupBy(*rows.columns)
-        .agg(
-            copies.alias("rows"),
-            (copies - 1).alias("repeated"),
-            F.when(F.isnull("value"), copies).alias("null_value"),
-            F.when(~addresses_ok, copies).alias("bad_address"),
-        )
+        described.groupBy(*dict.fromkeys([*identity, *needed]))
+        .count()
         .select(
             F.lit(name).alias("table_name"),
-            link.alias("transaction_hash"),
-            *("block_number", "rows", "repeated", "null_value", "bad_address"),
+            "transaction_hash",
+            "block_number",
+            copies.alias("rows"),
+            (copies - 1).alias("repeated"),
+            F.when(~F.col("has_value"), copies).alias("null_value"),
+            F.when(~F.col("addresses_ok"), copies).alias("bad_address"),
         )
     )
 

@@ -15,7 +15,8 @@ WITH checked AS (
 SELECT table_name, rule_name, CAST(coalesce(sum(copies), 0) AS BIGINT) AS row_count,
        CAST(coalesce(sum(CASE rule_name
            WHEN 'repeated' THEN copies - 1
-           WHEN 'unknown_block' THEN if(block_number IN (SELECT number FROM chain_blocks), 0, copies)
+           WHEN 'unknown_block'
+               THEN if(block_number IN (SELECT number FROM chain_blocks), 0, copies)
            WHEN 'unknown_transaction'
                THEN if(link IS NULL OR link IN (SELECT hash FROM chain_transactions), 0, copies)
            WHEN 'null_value' THEN if(no_value, copies, 0)

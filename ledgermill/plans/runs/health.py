@@ -15,33 +15,35 @@ from ledgermill.sources.tables import FolderTables
 
 
 def health_by_tag(runs: DataFrame, tags: DataFrame) -> DataFrame:
-    """For each tag and day: finished runs, failures, the median run time and the mean queue wait."""
+    """For each tag and day: finished runs, failures, median run time and mean queue wait."""
 
     def elapsed(start: str, end: str) -> Column:
         return F.when(F.col(end) >= F.col(start), seconds_between(start, end))
 
-    tagged = (
-        finished_runs(runs)
-        .join(tags, "dag_id")
-        .select(
-            F.col("name").alias("tag"),
-            utc_day("end_date").alias("ds"),
-            has_failed().alias("failed"),
-            elapsed("start_date", "end_date").alias("seconds"),
-            elapsed("queued_at", "start_date").alias("wait"),
+    finished = finished_runs(runs).withColumn("ds", utc_day("end_date"))
+    named, keys = tags.select("dag_id", F.col("name").alias("tag")), ["tag", "ds"]
+    wait = elapsed("queued_at", "start_date")
+    totals = (
+        finished.groupBy("dag_id", "ds")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(has_failed()).alias("failures"),
+            F.sum(wait).alias("waited"),
+            F.count(wait).alias("waits"),
         )
-    )
-    keys = ["tag", "ds"]
-    medians = exact_median(tagged, keys, "seconds").withColumnRenamed("median", "median_seconds")
-    return (
-        tagged.groupBy(*keys)
+        .join(named, "dag_id")
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("run_count"),
-            F.count_if("failed").alias("failed_runs"),
-            F.avg("wait").alias("mean_wait_seconds"),
+            F.sum("runs").alias("run_count"),
+            F.sum("failures").alias("failed_runs"),
+            F.try_divide(F.sum("waited"), F.sum("waits")).alias("mean_wait_seconds"),
         )
-        .join(medians, keys, "left")
-        .select(*keys, "run_count", "failed_runs", "median_seconds", "mean_wait_seconds")
+    )
+    timed = finished.select("dag_id", "ds", elapsed("start_date", "end_date").alias("seconds"))
+    medians = exact_median(timed.join(named, "dag_id"), keys, "seconds")
+    median = F.col("median").alias("median_seconds")
+    return totals.join(medians, keys, "left").select(
+        *keys, "run_count", "failed_runs", median, "mean_wait_seconds"
     )
 
 

@@ -1,4 +1,4 @@
-"""Definitions that several queries share: what counts as a payment, a collection, a finished run."""
+"""Definitions that queries share: what counts as a payment, a collection or a finished run."""
 
 from __future__ import annotations
 
@@ -33,17 +33,17 @@ def value_calls(traces: DataFrame) -> DataFrame:
 
 
 def withdrawals(blocks: DataFrame) -> DataFrame:
-    """One row for each withdrawal in a block, at its `position` in the block's list."""
+    """One row for each withdrawal in a block. Null and empty lists give nothing."""
     return blocks.select(
         F.col("hash").alias("block_hash"),
         F.col("number").alias("block_number"),
         F.col("timestamp").alias("block_timestamp"),
-        F.posexplode("withdrawals").alias("position", "withdrawal"),
-    ).select("block_hash", "block_number", "block_timestamp", "position", "withdrawal.*")
+        F.inline("withdrawals"),
+    )
 
 
 def payouts(blocks: DataFrame) -> DataFrame:
-    """Each withdrawal that has a receiver and a 64-bit amount, once, with the amount as a number."""
+    """Each withdrawal with a receiver and an amount of up to 19 digits, once."""
     usable = F.col("address").isNotNull() & is_digits(F.col("amount"), at_most=19)
     return (
         withdrawals(blocks.distinct())

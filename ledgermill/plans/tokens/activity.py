@@ -73,7 +73,7 @@ def find_swaps(transactions: DataFrame, transfers: DataFrame) -> DataFrame:
 def shared_audiences(
     transfers: DataFrame, threshold: float = 0.3, min_audience: int = 10
 ) -> DataFrame:
-    """All pairs of tokens whose sets of receivers have a Jaccard similarity of `threshold` or more."""
+    """The pairs of tokens whose receivers have a Jaccard similarity of `threshold` or more."""
     audiences = transfers.where(is_party("to_address")).select(
         F.col("token_address").alias("set"), F.col("to_address").alias("member")
     )

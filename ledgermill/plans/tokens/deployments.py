@@ -50,6 +50,6 @@ def contract_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_transfers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token transfers typed by the deployment in force, so that redeployments do not double them."""
+    """Token transfers typed by the deployment in force, so that redeployments double nothing."""
     tables = FolderTables(spark, data_dir)
     return classify_as_of(tables.token_transfers, tables.contracts)

@@ -91,9 +91,12 @@ class ParquetTable(Table):
         return self.path / "_loads" / f"{quote(load_id, safe='')}.json"
 
     def _write(self, rows: DataFrame, replace: bool, load_id: str | None) -> int:
-        if replace:
-            return self._change(rows, lambda _: self._parts(), load_id, rows.schema)
-        return self._change(rows, lambda _: set(), load_id)
+        if not replace:
+            return self._change(rows, lambda _: set(), load_id)
+        if self.exists():
+            # This refuses a folder that holds anything but a table of this layout.
+            self.schema()
+        return self._change(rows, lambda _: self._parts(), load_id, rows.schema)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The rows as they go to the writer."""

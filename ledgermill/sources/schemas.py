@@ -128,6 +128,13 @@ SCHEMAS = {
     "dag_tag": columns(dag_id=TEXT, name=TEXT),
 }
 
+# Rows that agree in these columns are deliveries of the same row.
+COPY_KEYS = {
+    "chain_blocks": ["hash"],
+    "chain_transactions": ["hash"],
+    "chain_token_transfers": ["transaction_hash", "log_index"],
+}
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns or types that are declared for them."""

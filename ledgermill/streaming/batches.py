@@ -77,6 +77,6 @@ def fold_into(
     combine: Callable[[DataFrame], DataFrame],
     load_id: str,
 ) -> None:
-    """Merge a batch's rows into a table of the same columns; `combine` makes one row of each key's."""
+    """Merge a batch's rows into a table of the same columns; `combine` leaves one for each key."""
     merged = combine(summary.unionByName(table.read_alongside(summary)))
     table.replace_partitions(merged, load_id=load_id)

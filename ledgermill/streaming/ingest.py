@@ -52,7 +52,7 @@ def start_shard_import(
     quarantine: Table,
     progress: Progress,
 ) -> StreamingQuery:
-    """Import files as they land below a root: good records to `target`, bad ones to `quarantine`."""
+    """Import files as they land: good records to `target`, and bad ones to `quarantine`."""
     reader = staging_root.spark.readStream.options(
         recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH
     )

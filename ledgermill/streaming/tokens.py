@@ -15,10 +15,11 @@ from ledgermill.scratch import scratch_folder
 from ledgermill.session import shuffle_partitions
 from ledgermill.sinks.parquet import BucketTable, DayTable
 from ledgermill.sinks.table import Table
+from ledgermill.sources.schemas import COPY_KEYS
 from ledgermill.streaming.batches import Progress, fold_into
 from ledgermill.streaming.feeds import Feeds
 
-TRANSFER_KEY = ["transaction_hash", "log_index"]
+TRANSFER_KEY = COPY_KEYS["chain_token_transfers"]
 
 
 def start_hourly_activity(

@@ -19,7 +19,8 @@ from tests.support import at
 WALLETS = [f"0x{n * 0x1F3D5B79 % 16**8:08x}{n:032x}" for n in range(1, 25)]
 TOKENS = [f"0x{0xC0:038x}{n:02x}" for n in range(12)]
 ADDRESSES = [*WALLETS, *TOKENS[:3], ZERO_ADDRESS, WALLETS[0].upper(), WALLETS[1] + "\n", "", "é"]
-TEXTS = ["ABC", None, "", " pad ", "a,b", 'q"uote', "two\nlines", "cr\r\nlf", "\r", "\\N", "雾🜁", "x\\"]
+TEXTS = ["ABC", None, "", " pad ", "a,b", 'q"uote', "two\nlines", "cr\r\nlf", "\r"]
+TEXTS += ["\\N", "雾🜁", "x\\"]
 AMOUNTS = [
     *("1000000", "0", "7", "007", "42", "9" * 18, "1" + "0" * 18, "5" + "0" * 38, "6" + "0" * 38),
     *("9" * 78, "9" * 79, None, "", "  ", " 12 ", "12\n", "-5", "+5", "1.5", ".5", "5.", "2e6"),

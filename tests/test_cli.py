@@ -89,4 +89,4 @@ def test_named_queries_are_listed_shown_and_stored(run, data, folder):
 
 def test_a_malformed_date_is_refused(run, data, folder):
     with pytest.raises(SystemExit):
-        run("refresh-served", data=data, from_date="17.12.2023", to_date="2023-12-18", target=folder)
+        run("refresh-served", data=data, **DAYS | {"from_date": "17.12.2023"}, target=folder)

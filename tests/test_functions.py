@@ -20,7 +20,7 @@ from tests.support import assert_rows, at, frame, session_settings
 USABLE = {"12": 12.0, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "2E6": 2e6, "5" + "0" * 38: 5e38}
 UNUSABLE = {
     "missing": [None, "", "   "],
-    "malformed": ["NaN", "Infinity", "0x1f", "1d", "1,000", "١٢", "12\n", "\t1", ".", "1e", "- 1"],
+    "malformed": [*"NaN Infinity 0x1f 1d 1,000 ١٢ . 1e".split(), "12\n", "\t1", "- 1"],
     "out_of_range": ["6" + "0" * 38, "-6e38", "9" * 78, "1e999"],
 }
 
@@ -40,7 +40,7 @@ def test_a_strict_amount_fails_the_job(spark, text):
         frame(spark, "text string", [(text,)]).select(strict_amount(F.col("text"))).collect()
 
 
-_near_a_power = st.builds(lambda power, off: 10**power - off, st.integers(1, 77), st.integers(-1, 1))
+_near_a_power = st.builds(lambda n, off: 10**n - off, st.integers(1, 77), st.integers(-1, 1))
 _term = st.tuples(st.sampled_from([1, -1]), st.integers(0, 10**78 - 1) | _near_a_power)
 
 
@@ -50,13 +50,13 @@ def test_sums_of_78_digit_amounts_are_exact(spark, groups):
     rows = [(n, sign, str(size)) for n, terms in enumerate(groups) for sign, size in terms]
     sums = [F.sum(limb * F.col("sign")) for limb in big_integers.limbs(F.col("digits"))]
     totals = frame(spark, "n int, sign int, digits string", rows).groupBy("n")
-    expected = [(n, str(sum(sign * size for sign, size in terms))) for n, terms in enumerate(groups)]
+    expected = enumerate(str(sum(sign * size for sign, size in terms)) for terms in groups)
     assert_rows(totals.agg(big_integers.to_text(sums)), expected)
 
 
 def test_calendar_fields_ignore_the_sessions_zone(spark):
-    texts = ["2023-12-17", "2023-12-17 23:59:59.999999", "1969-12-31 23:59:59.5", "2023-03-12 02:30"]
-    instants = [*map(at, texts), at("1979-07-01 16:00")]
+    texts = ["2023-12-17", "2023-12-17 23:59:59.999999", "1969-12-31 23:59:59.5"]
+    instants = [*map(at, texts), at("2023-03-12 02:30"), at("1979-07-01 16:00")]
     fields = frame(spark, "t timestamp", zip(instants)).select(
         utc_day("t"),
         utc_hour("t"),

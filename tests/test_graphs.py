@@ -15,10 +15,13 @@ from ledgermill.operators.graph.page_rank import page_rank
 from ledgermill.operators.graph.paths import earliest_arrivals, find_roots
 from ledgermill.plans.network.payment_graph import address_clusters, payment_core
 from ledgermill.plans.network.transfer_graph import address_communities, address_influence
+from ledgermill.scratch import Snapshot
 from tests.support import assert_rows, frame, records
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["sf0.01", "awkward", "empty"], indirect=True)
 
+TIMED_EDGES = "src string, dst string, at int, id int"
+
 
 def payment_edges(data_dir):
     return {
@@ -117,10 +120,26 @@ def test_a_long_early_trail_opens_edges_that_a_short_late_one_misses(spark):
     edges = [("o", "x", 9), ("o", "a", 1), ("a", "b", 2), ("b", "x", 3), ("x", "y", 5)]
     edges += [("y", "same time", 5), ("y", "o", 6), ("a", "too early", 0), ("b", "x", 3)]
     numbered = [(*edge, number) for number, edge in enumerate(edges)]
-    arrivals = earliest_arrivals(frame(spark, "src string, dst string, at int, id int", numbered), "o")
+    arrivals = earliest_arrivals(frame(spark, TIMED_EDGES, numbered), "o")
     assert_rows(arrivals, [("a", 1, 1), ("b", 2, 2), ("x", 3, 3), ("y", 5, 4)])
 
 
+def test_a_long_peel_chain_is_followed_in_few_steps_and_not_past_a_break(spark, monkeypatch):
+    def time(hop):
+        return hop if hop <= 400 else hop - 1
+
+    edges = [
+        (f"relay{hop - 1}", f"{kind}{hop}", time(hop), hop)
+        for hop in range(1, 500)
+        for kind in ("relay", "peel")
+    ]
+    advance, steps = Snapshot.advance, []
+    monkeypatch.setattr(Snapshot, "advance", lambda *a, **k: steps.append(1) or advance(*a, **k))
+    arrivals = earliest_arrivals(frame(spark, TIMED_EDGES, edges), "relay0")
+    assert_rows(arrivals, [edge[1:] for edge in edges if edge[3] <= 400])
+    assert len(steps) < 30
+
+
 def test_roots_of_a_deep_line_and_of_lines_that_run_into_cycles(spark):
     line, looping = [(n, n - 1) for n in range(1, 700)], [(-1, -1), (-2, -3), (-3, -2), (-4, -3)]
     expected = [(n, parent, 0, n) for n, parent in line] + [(*row, None, None) for row in looping]
@@ -157,7 +176,9 @@ def test_planted_communities_are_found_despite_a_hub(spark, tiny_tasks):
 
 
 @pytest.mark.parametrize(
-    ("data_dir", "least"), [("sf0.01", 0.42), ("awkward", 0), ("empty", None)], indirect=["data_dir"]
+    ("data_dir", "least"),
+    [("sf0.01", 0.42), ("awkward", 0), ("empty", None)],
+    indirect=["data_dir"],
 )
 def test_address_communities_cover_every_address_and_are_modular(spark, data_dir, least):
     edges, rows = transfer_edges(data_dir), address_communities(spark, data_dir).collect()

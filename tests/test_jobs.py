@@ -99,7 +99,7 @@ def test_an_import_carries_on_past_files_that_cannot_be_read_at_all(folder, deli
 
 def test_an_import_that_stops_at_any_step_loads_each_good_shard_once(folder, delivery):
     for step in count():
-        stores = [ParquetTable(folder / f"{name}{step}") for name in ("target", "journal", "rejects")]
+        stores = [ParquetTable(folder / f"{n}{step}") for n in ("target", "journal", "rejects")]
         with suppress(Stopped), stop_at_move(step):
             import_new_shards(Shards.find(delivery), PAIRS, *stores)
             break
@@ -153,7 +153,8 @@ def test_a_bad_withdrawal_amount_fails_the_ledger(spark, tmp_path):
 
 
 def test_a_merge_moves_keys_between_days_and_rewrites_no_other_day(spark, folder, tmp_path):
-    schema, (first, second, third) = "key string, txn_ts timestamp", (at(f"2023-12-0{n}") for n in "123")
+    schema = "key string, txn_ts timestamp"
+    first, second, third = at("2023-12-01"), at("2023-12-02"), at("2023-12-03")
     target = DayTable(folder)
     target.write(frame(spark, schema, [("other", third)]))
     untouched = data_files(tmp_path)
@@ -184,7 +185,9 @@ def test_rolling_balances_forward_in_parts_and_again_equals_rolling_once(tables,
 
 def test_a_migration_reports_true_counts(tables, folder):
     targets = [ParquetTable(folder / name) for name in ("balances", "ledger", "hashes")]
-    sql = "SELECT hash FROM chain_blocks WHERE timestamp >= :range_start AND timestamp < :range_stop"
+    sql = """
+        SELECT hash FROM chain_blocks WHERE timestamp >= :range_start AND timestamp < :range_stop
+    """
     profiles = [*standard_profiles(*targets[:2]), Profile(sql, targets[2])]
     for report, target in zip(migrate(tables, "2023-12-20", "2023-12-20", profiles), targets):
         assert (report.target, report.rows) == (str(target), target.read().count())
@@ -198,7 +201,7 @@ def test_a_failed_profile_is_logged_and_fails_the_migration(tables, folder, capl
     assert f"loading {folder} failed" in caplog.text
 
 
-def test_exporting_runs_again_spares_days_without_runs_and_reports_bad_settings(spark, folder, tmp_path):
+def test_a_run_export_spares_days_without_runs_and_reports_bad_settings(spark, folder, tmp_path):
     def export(name, *runs):
         source = FolderTables(spark, write_tables(tmp_path / name, dag_run=list(runs)))
         days = DayRange.parse("2023-12-01", "2023-12-02")

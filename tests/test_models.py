@@ -1,4 +1,4 @@
-"""The models beat simple baselines on held-out rows, see nothing they should not, and never fail."""
+"""The models beat simple baselines on held-out rows, and see nothing that they should not."""
 
 import json
 import math
@@ -41,14 +41,14 @@ def test_nft_flags_are_learned_stored_and_reported(spark, datasets, folder):
     assert area >= 0.9
     reported = json.loads((folder / "quality.json").read_text())
     assert reported["area_under_roc"] == pytest.approx(area, abs=0.005)
-    assert_rows(score_tokens(tables.token_transfers, folder), scored.select("token_address", "score"))
+    assert_rows(score_tokens(tables.token_transfers, folder), scored.drop("known_flag", "split"))
 
 
 def test_held_out_flags_do_not_move_any_score(spark, datasets, folder):
     tables = FolderTables(spark, datasets["sf0.01"])
     flipped = F.col("is_erc721") != F.col("address").rlike("[0-3]$")
     scores = [
-        learn_flags(tables.token_transfers, contracts, folder / name).select("token_address", "score")
+        learn_flags(tables.token_transfers, contracts, folder / name).drop("known_flag")
         for name, contracts in (
             ("true", tables.contracts),
             ("flipped", tables.contracts.withColumn("is_erc721", flipped)),
@@ -89,7 +89,8 @@ def test_run_failures_are_predicted(spark, data_dir):
     predicted = predict_run_failure(spark, data_dir)
     later = f"""
         SELECT id, dag_id, state = 'failed', true FROM dag_run
-        WHERE state IN ('success', 'failed') AND end_date IS NOT NULL AND queued_at >= '{TRAINING_END}'
+        WHERE state IN ('success', 'failed') AND end_date IS NOT NULL
+          AND queued_at >= '{TRAINING_END}'
     """
     assert_rows(predicted.withColumn("risk", F.col("risk").between(0, 1)), run_sql(data_dir, later))
     if data_dir.endswith("sf0.1"):

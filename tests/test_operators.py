@@ -53,7 +53,8 @@ def test_running_measures_equal_plain_windows(spark, keys):
     measures, plain = {}, {}
     for side, window in frames.items():
         closest = (F.first if side is Rows.AFTER else F.last)(value, ignorenulls=True)
-        for measure, aggregate in ((total, F.sum(value)), (greatest, F.max(value)), (nearest, closest)):
+        equivalents = {total: F.sum(value), greatest: F.max(value), nearest: closest}
+        for measure, aggregate in equivalents.items():
             name = f"{measure.__name__}_{side.name}"
             measures[name], plain[name] = measure(value, side), aggregate.over(window)
     assert_rows(running(rows, keys, order, **measures), rows.withColumns(plain))
@@ -115,7 +116,8 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_fan_out_join_equals_the_plain_joins(spark, how):
-    sizes = {1: (40, 3, 2), 2: (2, 30, 0), 3: (1, 2, 50), 4: (5, 0, 5), 5: (1, 1, 1), None: (9, 9, 9)}
+    sizes = {1: (40, 3, 2), 2: (2, 30, 0), 3: (1, 2, 50), 4: (5, 0, 5), 5: (1, 1, 1)}
+    sizes[None] = (9, 9, 9)
     first, second, third = (
         frame(
             spark,
@@ -145,8 +147,9 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
     }
     with session_settings(spark, small_thresholds):
-        assert "skew=true" not in final_plan(rows.join(summary, "key", "left"))
-        assert "skew=true" in final_plan(lookup(rows, summary, "key"))
+        for join, is_split in ((type(rows).join, False), (lookup, True)):
+            totals = join(rows, summary, "key", "left").groupBy("key").sum("id", "count")
+            assert ("skew=true" in final_plan(totals)) == is_split
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.3, 0.5, 1.0])

@@ -19,7 +19,7 @@ from ledgermill.plans.runs.health import root_job_rollup
 from ledgermill.plans.runs.history import decode_conf, run_history
 from ledgermill.plans.runs.notifications import NoticeSettings, Wording, notices, run_status_report
 from ledgermill.sources.tables import FolderTables
-from tests.support import assert_rows, at, records
+from tests.support import assert_rows, at, records, write_tables
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["sf0.01", "awkward", "empty"], indirect=True)
 
@@ -126,6 +126,13 @@ def test_export_run_history(spark, data_dir):
     assert_rows(export_run_history(spark, data_dir), expected)
 
 
+def test_extreme_settings_do_not_fail_the_export(spark, tmp_path):
+    deep = b"\x80\x03}X\x01\x00\x00\x00k" + b"]" * 1200 + b"a" * 1199 + b"s."
+    confs = [deep, pickle.dumps({"k": 10**2000}), pickle.dumps({"k" * 60_000: 1})]
+    runs = [{"id": n, "end_date": at("2023-12-01"), "conf": conf} for n, conf in enumerate(confs)]
+    assert export_run_history(spark, write_tables(tmp_path, dag_run=runs)).count() == len(runs)
+
+
 @on_all_tables
 def test_run_status_report(spark, data_dir):
     expected = []
@@ -153,12 +160,11 @@ def test_run_status_report(spark, data_dir):
 
 def test_notices_follow_their_settings(spark, datasets):
     wording = Wording("[{priority}] {country_banner}", "{analyst}")
-    chosen = NoticeSettings(
-        "https://scheduler.example", "Graph", wording, wording, "n/b", {"priority": "P1", "analyst": None}
-    )
+    constants = {"priority": "P1", "analyst": None}
+    chosen = NoticeSettings("https://jobs.example", "Graph", wording, wording, "n/b", constants)
     for notice in notices(FolderTables(spark, datasets["sf0.001"]).runs, chosen).collect():
         assert (notice.subject, notice.message, notice.priority) == ("[P1] n/b", "None", "P1")
-        assert notice.run_url.startswith(f"https://scheduler.example/dags/{notice.dag_id}/graph?")
+        assert notice.run_url.startswith(f"https://jobs.example/dags/{notice.dag_id}/graph?")
 
 
 @on_all_tables

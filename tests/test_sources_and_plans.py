@@ -53,7 +53,7 @@ def test_a_bound_range_reaches_the_scans(spark, data):
 
 
 def test_adjacent_ranges_add_up_to_the_joined_range(spark, data):
-    first, second = (bound_range_query(spark, data, day, day) for day in ("2023-12-17", "2023-12-18"))
+    first, second = (bound_range_query(spark, data, d, d) for d in ("2023-12-17", "2023-12-18"))
     assert_rows(first.union(second), bound_range_query(spark, data))
 
 

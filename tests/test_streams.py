@@ -80,8 +80,8 @@ def test_the_ledger_keeps_written_rows_when_a_batch_is_run_again(
     deliver(2)
     final = ledger()
     assert early < set(final.collect()) and final.select("id").distinct().count() == final.count()
-    keys = final.select("txn_hash", "transfer_type", "ref_index", "block_number", "txn_ts", "to_address")
-    assert_matches_sql(keys, source, stated_sql(ingest.stream_ledger))
+    keys = ["txn_hash", "transfer_type", "ref_index", "block_number", "txn_ts", "to_address"]
+    assert_matches_sql(final.select(keys), source, stated_sql(ingest.stream_ledger))
 
 
 def test_transactions(source, feeds, folder, progress, run_roughly):
