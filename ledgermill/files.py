@@ -119,6 +119,7 @@ class WorkFolder:
 
     def remove(self) -> None:
         self.path._system.delete(self.path._path, True)
+        self.path._system.cancelDeleteOnExit(self.path._path)
 
     def remove_on_exit(self) -> None:
         self.path._system.deleteOnExit(self.path._path)

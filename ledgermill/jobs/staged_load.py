@@ -9,7 +9,7 @@ import re
 
 from ledgermill.days import DayRange
 from ledgermill.files import Export, SharedPath
-from ledgermill.jobs.shard_import import ImportResult, import_shards
+from ledgermill.jobs.shard_import import ImportResult, import_trusted_shards
 from ledgermill.plans.ledger.enrichment import enrich_by_block
 from ledgermill.sinks.exports import SHARD_PREFIX, export_csv
 from ledgermill.sinks.table import Table
@@ -72,4 +72,4 @@ def _export(
 
 def _import(export: Export, target: Table) -> ImportResult:
     shards = Shards.find(export.folder, SHARD_PREFIX)
-    return import_shards(shards, ShardFormat(SERVED_TRANSFERS), target)
+    return import_trusted_shards(shards, ShardFormat(SERVED_TRANSFERS), target)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.scratch import snapshot
-from ledgermill.session import rows_per_task, shuffle_partitions
+from ledgermill.session import rows_per_task, tasks_for
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -17,10 +17,11 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     are divided into lanes, each of which gets a copy of its score.
     """
     spark = edges.sparkSession
-    links = snapshot(edges.select("src", "dst").distinct()).rows
+    links = snapshot(edges.select("src", "dst").distinct())
+    tasks = tasks_for(spark, links.count)
     outgoing = F.col("outgoing")
     state = snapshot(
-        links.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+        links.rows.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
         .groupBy("node")
         .agg(F.count_if(F.col("end") == 0).alias("outgoing"), F.lit(1.0).alias("weight")),
         stranded=F.count_if(outgoing == 0),
@@ -29,10 +30,10 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     nodes = max(state.count, 1)
     lanes = F.ceil(outgoing / rows_per_task(spark))
     routes = (
-        links.withColumnRenamed("src", "node")
+        links.rows.withColumnRenamed("src", "node")
         .join(state.rows, "node")
         .select("node", F.pmod(F.xxhash64("dst"), lanes).alias("lane"), "dst")
-        .repartition(shuffle_partitions(spark), "node", "lane")
+        .repartition(tasks, "node", "lane")
         .sortWithinPartitions("node", "lane")
         .persist()
     )

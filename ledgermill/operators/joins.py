@@ -40,56 +40,42 @@ def fan_out_join(
     """A many-to-many join of several tables on one key, balanced by the size of its output.
 
     Spark judges skew by input bytes, and cannot see that a few rows on each side multiply into
-    millions. So the output of each key is forecast from counts, and a heavy key is spread over
+    millions. So the work of each key is first forecast from counts. A heavy key is spread over
     lanes: its largest side is dealt out among them, and the other sides are copied to each.
     """
-    partitions = shuffle_partitions(first.sparkSession)
-    heavy = F.broadcast(_heavy_keys(first, key, others, partitions))
-
-    def in_lanes(side: DataFrame, number: int) -> DataFrame:
-        # Dealing by position spreads even identical rows. The sort makes a retry deal the same way.
-        dealt = side.sortWithinPartitions(F.xxhash64(*side.columns)).withColumn(
-            "_turn", F.xxhash64(F.monotonically_increasing_id())
-        )
-        lane_count = F.coalesce("_lanes", F.lit(1))
-        lanes = F.when(F.col("_largest") == number, F.array(F.pmod("_turn", lane_count)))
-        lanes = lanes.otherwise(F.sequence(F.lit(0), lane_count - 1))
-        # A key's lanes lie in consecutive partitions, so no two of them share a task.
-        partition = F.pmod(F.hash(key).cast("long") + F.col("_lane"), partitions).cast("int")
-        return (
-            dealt.join(heavy, key, "left")
-            .select(*side.columns, "_largest", F.explode(lanes).alias("_lane"))
-            .withColumn("_lane", partition)
-            .repartitionById(partitions, "_lane")
-        )
-
-    joined = in_lanes(first, 0)
+    heavy_keys = _heavy_keys([(first, "inner"), *others], key).toArrow()
+    if not len(heavy_keys):
+        for side, how in others:
+            first = first.join(side, key, how)
+        return first
+
+    heavy = F.broadcast(first.sparkSession.createDataFrame(heavy_keys))
+    joined = _in_lanes(first, 0, key, heavy)
     for number, (side, how) in enumerate(others, start=1):
-        partners = in_lanes(side, number).drop("_largest").withColumn("_matched", F.lit(True))
-        joined = joined.join(partners.hint("merge"), [key, "_lane"], how)
+        partners = _in_lanes(side, number, key, heavy).withColumn("_matched", F.lit(True))
+        joined = joined.join(partners.drop("_largest").hint("merge"), [key, "_lane"], how)
         # A lane that was dealt none of this side's rows does not make a row unmatched.
         was_dealt = F.col("_largest").eqNullSafe(number)
         joined = joined.where(F.col("_matched") | ~was_dealt).drop("_matched")
     return joined.drop("_lane", "_largest")
 
 
-def _heavy_keys(
-    first: DataFrame, key: str, others: Sequence[tuple[DataFrame, str]], partitions: int
-) -> DataFrame:
-    """At most `partitions` keys; any key left out makes less than one partition's fair share."""
-    sides = [(first, "inner"), *others]
+def _heavy_keys(sides: Sequence[tuple[DataFrame, str]], key: str) -> DataFrame:
+    """No more keys than partitions; any key left out is less than one partition's fair share."""
+    spark = sides[0][0].sparkSession
+    partitions = shuffle_partitions(spark)
     marked = [side.select(key, F.lit(n).alias("side")) for n, (side, _) in enumerate(sides)]
     sizes = [F.count_if(F.col("side") == n) for n in range(len(sides))]
     factors = [
         F.greatest(size, F.lit(int(how == "left"))).cast("double")
         for size, (_, how) in zip(sizes, sides)
     ]
-    tasks = F.ceil(reduce(operator.mul, factors) / rows_per_task(first.sparkSession))
+    work = F.greatest(reduce(operator.mul, factors), *sizes)
     largest = F.array_position(F.array(*sizes), F.greatest(*sizes)) - 1
     return (
         union_all(*marked)
         .groupBy(key)
-        .agg(tasks.alias("tasks"), largest.alias("_largest"))
+        .agg(F.ceil(work / rows_per_task(spark)).alias("tasks"), largest.alias("_largest"))
         .where(F.col("tasks") > 1)
         .orderBy(F.desc("tasks"), key)
         .limit(partitions)
@@ -97,6 +83,26 @@ def _heavy_keys(
     )
 
 
+def _in_lanes(side: DataFrame, number: int, key: str, heavy: DataFrame) -> DataFrame:
+    """One side of the join, with each row in the lanes that it belongs in."""
+    partitions = shuffle_partitions(side.sparkSession)
+    # Dealing by position spreads even identical rows. The sort makes a retry deal the same way.
+    dealt = side.sortWithinPartitions(F.xxhash64(*side.columns), *side.columns).withColumn(
+        "_turn", F.xxhash64(F.monotonically_increasing_id())
+    )
+    lane_count = F.coalesce("_lanes", F.lit(1))
+    lanes = F.when(F.col("_largest") == number, F.array(F.pmod("_turn", lane_count)))
+    lanes = lanes.otherwise(F.sequence(F.lit(0), lane_count - 1))
+    # A key's lanes lie in consecutive partitions, so no two of them share a task.
+    partition = F.pmod(F.hash(key).cast("long") + F.col("_lane"), partitions).cast("int")
+    return (
+        dealt.join(heavy, key, "left")
+        .select(*side.columns, "_largest", F.explode(lanes).alias("_lane"))
+        .withColumn("_lane", partition)
+        .repartitionById(partitions, "_lane")
+    )
+
+
 def as_of_join(
     rows: DataFrame,
     candidates: DataFrame,

@@ -8,7 +8,6 @@ at most two rows for each cut.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ledgermill.scratch import snapshot
-from ledgermill.session import rows_per_task, shuffle_partitions
+from ledgermill.session import tasks_for
 
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 32
@@ -82,11 +81,9 @@ def running(
     Without keys the whole table is one group. Rows that tie in `order` stay in one slice and come
     in any order. The input is computed once, at the time of the call.
     """
-    spark = rows.sparkSession
     stored = snapshot(rows)
-    wanted = math.ceil(stored.count / rows_per_task(spark))
-    slices = min(wanted, shuffle_partitions(spark), _MAX_SLICES)
-    if slices <= 1:
+    slices = min(tasks_for(rows.sparkSession, stored.count), _MAX_SLICES)
+    if slices == 1:
         return stored.rows.withColumns(_within(keys, order, measures))
 
     group = F.struct(*keys) if keys else F.lit(0)

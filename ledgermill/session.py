@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds, which is also the most that a hot key can usefully get."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks that many rows are worth: at least one, and at most those of a shuffle."""
+    return max(1, min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark)))

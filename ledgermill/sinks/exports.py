@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def _overwriter(
     if max_records < 1:
         raise ValueError(f"a shard must hold at least one record, not {max_records}")
     for entry in folder.entries():
-        is_shard = not entry.is_folder and entry.name.endswith(suffix)
+        is_shard = not entry.is_folder and fnmatchcase(entry.name, f"{SHARD_PREFIX}*{suffix}")
         if not is_shard and entry.name not in ("_SUCCESS", "_temporary"):
             raise FileExistsError(f"{folder} holds {entry.name}, which is no part of an export")
     return rows.write.mode("overwrite").option("maxRecordsPerFile", max_records)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,6 @@ from ledgermill.functions.times import utc_day
 from ledgermill.jobs.rehearsals.staging import staging_area
 from ledgermill.plans.ledger.transfers import unified_ledger
 from ledgermill.scratch import scratch_folder
-from ledgermill.session import shuffle_partitions
 from ledgermill.sinks.line_files import with_original_paths
 from ledgermill.sinks.parquet import DayTable, ParquetTable
 from ledgermill.sinks.table import Table
@@ -79,7 +80,8 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Each transaction once, after the table is replayed out of order in several batches."""
-    work, files = scratch_folder(spark, "stream"), -(-shuffle_partitions(spark) // batches)
+    work = scratch_folder(spark, "stream")
+    files = math.ceil(spark.sparkContext.defaultParallelism / batches)
     feeds = Feeds(spark, str(work / "feed"), files_per_batch=files)
     shuffled = FolderTables(spark, data_dir).transactions.repartition(files * batches)
     shuffled.write.parquet(str(feeds.location("chain_transactions")))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermill.plans.runs.history import with_tags
 from ledgermill.plans.selections import finished_runs, has_failed
 from ledgermill.scratch import scratch_folder
-from ledgermill.session import shuffle_partitions
 from ledgermill.sinks.parquet import BucketTable
 from ledgermill.streaming.batches import Progress, fold_into
 from ledgermill.streaming.feeds import Feeds
@@ -48,6 +47,6 @@ def start_status_board(
 def stream_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board of every job with a finished run, maintained from the feed of runs."""
     feeds, work = Feeds(spark, data_dir), scratch_folder(spark, "stream")
-    target = BucketTable(work / "status", ["dag_id"], shuffle_partitions(spark))
+    target = BucketTable(work / "status", ["dag_id"], spark.sparkContext.defaultParallelism)
     start_status_board(feeds.runs, feeds.tags, target, Progress(work)).awaitTermination()
     return target.read()

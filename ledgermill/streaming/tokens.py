@@ -12,7 +12,6 @@ from ledgermill.operators.joins import union_all
 from ledgermill.plans.selections import TRANSFER_ORDER
 from ledgermill.plans.tokens.nfts import ITEM, item_transfers
 from ledgermill.scratch import scratch_folder
-from ledgermill.session import shuffle_partitions
 from ledgermill.sinks.parquet import BucketTable, DayTable
 from ledgermill.sinks.table import Table
 from ledgermill.sources.schemas import COPY_KEYS
@@ -113,7 +112,7 @@ def stream_hourly_token_activity(spark: SparkSession, data_dir: str) -> DataFram
 def stream_nft_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current owner of each NFT, maintained from transfers that arrive out of order."""
     feeds, work = Feeds(spark, data_dir), scratch_folder(spark, "stream")
-    target = BucketTable(work / "owners", ITEM, shuffle_partitions(spark))
+    target = BucketTable(work / "owners", ITEM, spark.sparkContext.defaultParallelism)
     stream = start_nft_owners(feeds.token_transfers, feeds.contracts, target, Progress(work))
     stream.awaitTermination()
     return current_owners(target)

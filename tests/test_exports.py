@@ -70,7 +70,7 @@ def test_nested_columns_are_refused(spark, folder):
         export_csv(frame(spark, schema_of("chain_blocks"), []), folder)
 
 
-@pytest.mark.parametrize("name", ["notes.md", "older/part-0.csv"])
+@pytest.mark.parametrize("name", ["notes.csv", "older/part-0.csv"])
 def test_an_export_never_overwrites_a_folder_that_holds_something_else(spark, folder, name):
     (folder / name).create("precious")
     with pytest.raises(FileExistsError):
