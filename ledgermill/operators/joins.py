@@ -30,7 +30,9 @@ def lookup(
     shuffles of its own, so the split is always open.
     """
     keys = [on] if isinstance(on, str) else on
-    rows, summary = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    # Equal values hash alike only if they have the same type.
+    hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    rows, summary = rows.withColumn("_hash", hashed), summary.withColumn("_hash", hashed)
     return rows.join(summary, ["_hash", *keys], how).drop("_hash")
 
 
@@ -94,7 +96,8 @@ def _in_lanes(side: DataFrame, number: int, key: str, heavy: DataFrame) -> DataF
     lanes = F.when(F.col("_largest") == number, F.array(F.pmod("_turn", lane_count)))
     lanes = lanes.otherwise(F.sequence(F.lit(0), lane_count - 1))
     # A key's lanes lie in consecutive partitions, so no two of them share a task.
-    partition = F.pmod(F.hash(key).cast("long") + F.col("_lane"), partitions).cast("int")
+    first = F.hash(F.col(key).cast(heavy.schema[key].dataType)).cast("long")
+    partition = F.pmod(first + F.col("_lane"), partitions).cast("int")
     return (
         dealt.join(heavy, key, "left")
         .select(*side.columns, "_largest", F.explode(lanes).alias("_lane"))

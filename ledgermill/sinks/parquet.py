@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from abc import abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 from urllib.parse import quote
 
@@ -37,6 +38,17 @@ _NOTE = "_publishing.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class _Swap:
+    """A staged change: the parts that move into the table, and those that first leave it."""
+
+    stage: str
+    load_id: str
+    rows: int
+    added: list[str]
+    retired: list[str]
+
+
 class ParquetTable(Table):
     """A table without partitions."""
 
@@ -123,15 +135,15 @@ class ParquetTable(Table):
         folder = stage.path / "rows"
         try:
             count = 0 if rows is None else self._stage(rows, folder)
-            staged = {entry.name for entry in folder.entries() if not entry.is_hidden}
-            retired = outdated(staged) & self._parts()
+            added = {entry.name for entry in folder.entries() if not entry.is_hidden}
+            retired = outdated(added)
             if schema is not None:
                 description = {"layout": self.layout, "schema": schema.jsonValue()}
                 (folder / _DESCRIPTION).create(json.dumps(description))
-                retired |= {_DESCRIPTION} if (self.path / _DESCRIPTION).exists() else set()
+                added, retired = added | {_DESCRIPTION}, retired | {_DESCRIPTION}
             name = stage.path.name
-            note = {"stage": name, "load_id": load_id or name, "retired": sorted(retired)}
-            (stage.path / _NOTE).create(json.dumps(note | {"rows": count}))
+            swap = _Swap(name, load_id or name, count, sorted(added), sorted(retired))
+            (stage.path / _NOTE).create(json.dumps(asdict(swap)))
         except Exception:
             stage.remove()
             raise
@@ -152,29 +164,33 @@ class ParquetTable(Table):
         """Carry out the noted change, if there is one. Every step can be repeated after a stop."""
         if not (self.path / _NOTE).exists():
             return
-        note = json.loads((self.path / _NOTE).read_text())
-        replaced = self.path / "_replaced" / note["stage"]
-        for name in note["retired"]:
-            if not (replaced / name).exists():
-                (self.path / name).move_to(replaced / name)
-
-        staged = self.path / "_staged" / note["stage"] / "rows"
-        for entry in staged.entries():
-            source, destination = staged / entry.name, self.path / entry.name
-            if entry.is_folder and destination.exists():
+        swap = _Swap(**json.loads((self.path / _NOTE).read_text()))
+        staged = self.path / "_staged" / swap.stage / "rows"
+        waiting = [name for name in swap.added if (staged / name).exists()]
+        moved_in = set(swap.added).difference(waiting)
+        for name in swap.retired:
+            if name not in moved_in and (self.path / name).exists():
+                (self.path / name).move_to(self.path / "_replaced" / swap.stage / name)
+        for name in waiting:
+            source, destination = staged / name, self.path / name
+            if destination.exists():
                 for file in source.data_files():
                     (source / file.name).move_to(destination / file.name)
-            elif entry.name == _DESCRIPTION or not entry.is_hidden:
+            else:
                 source.move_to(destination)
-        (self.path / _NOTE).move_to(self._load_record(note["load_id"]))
+        (self.path / _NOTE).move_to(self._load_record(swap.load_id))
 
 
 class PartitionedTable(ParquetTable):
-    """A table partitioned by a value derived from each row, so that a change touches only a part.
+    """A table partitioned by a value derived from its `key`, so a change touches only a part.
 
     Partitions go by the names of their folders, such as `ds=2023-12-17`.
     """
 
+    def __init__(self, path: SharedPath, key: Sequence[str]) -> None:
+        super().__init__(path)
+        self.key = list(key)
+
     @abstractmethod
     def _partition_value(self, rows: DataFrame) -> Column: ...
 
@@ -212,8 +228,8 @@ class PartitionedTable(ParquetTable):
         (name,) = self.partition_by
         if any(not part.startswith(f"{name}=") for part in self._parts()):
             raise ValueError(f"{self} holds files outside its {name}= partitions")
-        derived = name != getattr(self, "time_column", None)
-        return StructType([f for f in super()._found_schema() if not (derived and f.name == name)])
+        fields = super()._found_schema()
+        return StructType([field for field in fields if field.name != name or name in self.key])
 
 
 class DayTable(PartitionedTable, TimedTable):
@@ -222,7 +238,7 @@ class DayTable(PartitionedTable, TimedTable):
     partition_by = (DAY_COLUMN,)
 
     def __init__(self, path: SharedPath, time_column: str = "txn_ts") -> None:
-        super().__init__(path)
+        super().__init__(path, [time_column])
         self.time_column = time_column
         self.layout = f"partitioned by the day of {time_column}"
 
@@ -262,8 +278,8 @@ class BucketTable(PartitionedTable):
     partition_by = ("bucket",)
 
     def __init__(self, path: SharedPath, key: Sequence[str], buckets: int) -> None:
-        super().__init__(path)
-        self.key, self.buckets = list(key), buckets
+        super().__init__(path, key)
+        self.buckets = buckets
         self.layout = f"partitioned into {buckets} buckets of {', '.join(key)}"
 
     def _partition_value(self, rows: DataFrame) -> Column:

@@ -9,9 +9,9 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from ledgermill.files import SharedPath
-from ledgermill.session import ROWS_PER_TASK, create_session
+from ledgermill.session import create_session
 from tests import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import TINY_TASKS, session_settings, write_tables
 
 # Every example runs Spark jobs, so there are few of them, and each holds many cases.
 settings.register_profile(
@@ -71,6 +71,5 @@ def folder(spark: SparkSession, tmp_path: Path) -> SharedPath:
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: slices, lanes and shuffle joins."""
-    with session_settings(spark, {ROWS_PER_TASK: 7, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, TINY_TASKS):
         yield

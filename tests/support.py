@@ -19,10 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgermill.files import SharedPath
+from ledgermill.session import ROWS_PER_TASK
 from ledgermill.sources.schemas import SCHEMAS
 
 Result = DataFrame | pa.Table | Iterable[tuple]
 
+# These make small inputs take the paths of large ones: slices, lanes and shuffle joins.
+TINY_TASKS = {ROWS_PER_TASK: 7, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

@@ -137,6 +137,13 @@ def test_a_fan_out_join_spreads_even_identical_rows_of_one_key(spark):
     assert largest_task_share(fan_out_join(copies, "key", (partners, "inner"))) < 0.3
 
 
+def test_keys_of_different_widths_still_match(spark):
+    wide = spark.range(30).withColumn("key", F.col("id") % 2)
+    narrow = frame(spark, "key int, name string", [(0, "even"), (1, "odd")])
+    assert_rows(lookup(wide, narrow, "key"), wide.join(narrow, "key"))
+    assert_rows(fan_out_join(wide, "key", (narrow, "inner")), wide.join(narrow, "key"))
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.least("id", F.lit(30_000)))
     summary = spark.range(40_000).groupBy((F.col("id") + 1).alias("key")).count()

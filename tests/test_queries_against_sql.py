@@ -1,34 +1,48 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgermill.catalog import named_queries, stated_sql
-from tests.support import assert_matches_sql
+from tests.support import TINY_TASKS, assert_matches_sql, session_settings
 
 QUERIES = {name: query for name, query in named_queries().items() if stated_sql(query)}
+SETTINGS = {"sf0.01": {}, "awkward": TINY_TASKS, "empty": {}}
 UUID = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 
-pytestmark = pytest.mark.parametrize("name", QUERIES)
 
-
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    if ("id", "string") in result.dtypes:
-        ids = result.select("id").toArrow()["id"].to_pylist()
-        assert len(set(ids)) == len(ids) and all(map(UUID.fullmatch, ids))
-        result = result.drop("id")
-    assert_matches_sql(result, data_dir, stated_sql(QUERIES[name]))
-
-
-def test_on_supplied_tables(spark, datasets, name):
-    check(spark, name, datasets["sf0.01"])
-
-
-def test_on_awkward_tables_split_into_tiny_tasks(spark, datasets, tiny_tasks, name):
-    check(spark, name, datasets["awkward"])
-
-
-def test_on_empty_tables(spark, datasets, name):
-    check(spark, name, datasets["empty"])
+def compare(spark, name, data_dir, settings):
+    session = spark.newSession()
+    with session_settings(session, settings):
+        result = QUERIES[name](session, data_dir)
+        if ("id", "string") in result.dtypes:
+            ids = result.select("id").toArrow()["id"].to_pylist()
+            assert len(set(ids)) == len(ids) and all(map(UUID.fullmatch, ids))
+            result = result.drop("id")
+        assert_matches_sql(result, data_dir, stated_sql(QUERIES[name]))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, datasets):
+    """The selected comparisons, run several at a time, since each leaves most cores idle."""
+    # The queries that create database tables take turns, so as not to lock each other's catalog.
+    shared, single = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    running = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, dataset = item.callspec.params["name"], item.callspec.params["dataset"]
+            pool = single if name.startswith("database_") else shared
+            running[name, dataset] = pool.submit(
+                compare, spark, name, datasets[dataset], SETTINGS[dataset]
+            )
+    yield running
+    for pool in (shared, single):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("dataset", SETTINGS)
+def test_query_matches_its_sql(comparisons, name, dataset):
+    comparisons[name, dataset].result()
