@@ -16,6 +16,7 @@ _PACKAGES = ("plans", "jobs.rehearsals", "streaming", "models")
 
 
 def named_queries() -> dict[str, Query]:
+    """Every named query, under the name of its function."""
     found = {}
     for name in _PACKAGES:
         package = importlib.import_module(f"ledgermill.{name}")

@@ -11,7 +11,6 @@ from typing import Any, get_args
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from ledgermill.catalog import named_queries
 from ledgermill.days import DayRange, parse_day
@@ -19,7 +18,7 @@ from ledgermill.files import SharedPath
 from ledgermill.jobs import maintenance, migration, refresh, run_export, shard_import, staged_load
 from ledgermill.plans.tokens.nfts import ITEM
 from ledgermill.session import create_session
-from ledgermill.sinks.database import BATCH_SIZE, REFRESH_BATCH_SIZE, DatabaseTable
+from ledgermill.sinks.database import BATCH_SIZE, REFRESH_BATCH_SIZE, SERVED_CHUNKS, DatabaseTable
 from ledgermill.sinks.parquet import BucketTable, DayTable, ParquetTable
 from ledgermill.sinks.table import Bounds, IfExists, Table
 from ledgermill.sources.csv_shards import DELIVERED_TRANSFERS, Shards
@@ -57,25 +56,21 @@ class Invocation(Namespace):
     def path(self, location: str) -> SharedPath:
         return SharedPath(self.spark, location)
 
-    def table(
-        self,
-        name: str,
-        time_column: str | None = None,
-        schema: StructType | None = None,
-        batch_size: int = BATCH_SIZE,
-    ) -> Table:
+    def table(self, name: str, time_column: str | None = None, **database_options: Any) -> Table:
         """A table of the database if there is one, and otherwise a folder of Parquet files."""
         if self.jdbc_url:
             timed = {"time_column": time_column} if time_column else {}
-            return DatabaseTable(self.database, name, schema, batch_size=batch_size, **timed)
+            return DatabaseTable(self.database, name, **timed, **database_options)
         path = self.path(name)
         return DayTable(path, time_column) if time_column else ParquetTable(path)
 
     def served(self, batch_size: int = BATCH_SIZE) -> Table:
-        return self.table(self.target, self.time_column, SERVED_TRANSFERS, batch_size)
+        options = {"schema": SERVED_TRANSFERS, "chunks": SERVED_CHUNKS, "batch_size": batch_size}
+        return self.table(self.target, self.time_column, **options)
 
 
 def day(text: str) -> str:
+    """An argument that must be a date written YYYY-MM-DD."""
     return parse_day(text).isoformat()
 
 
@@ -175,8 +170,8 @@ def merge_served(run: Invocation) -> maintenance.MergeReport:
 
 @command(*_SERVED)
 def remove_repeats(run: Invocation) -> None:
-    """Rewrite a table with each of its rows once."""
-    maintenance.remove_repeats(run.table(run.target, run.time_column))
+    """Rewrite the serving table with each of its rows once."""
+    maintenance.remove_repeats(run.served())
 
 
 @command(*_RANGE, "target")
@@ -298,6 +293,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and print what it reports."""
     run = _parser().parse_args(arguments, Invocation())
     if run.handler is None:
         for name, function in sorted(named_queries().items()):

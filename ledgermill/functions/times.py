@@ -16,6 +16,7 @@ def period_number(instant: Column | str, seconds: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date of the instant; midnight belongs to the day that it starts."""
     return F.date_from_unix_date(period_number(instant, SECONDS_PER_DAY).cast("int"))
 
 
@@ -25,6 +26,7 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def hour_start(instant: Column | str) -> Column:
+    """The first instant of the clock hour."""
     return F.timestamp_seconds(period_number(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 

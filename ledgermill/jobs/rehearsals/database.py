@@ -23,19 +23,20 @@ from ledgermill.jobs.rehearsals.serving import FROM_DATE, TO_DATE
 from ledgermill.jobs.run_export import read_ended_runs
 from ledgermill.plans.runs.history import with_tags
 from ledgermill.scratch import runs_in_one_process, snapshot
-from ledgermill.sinks.database import REFRESH_BATCH_SIZE, DatabaseTable
-from ledgermill.sources.database import Database, in_chunks
+from ledgermill.sinks.database import REFRESH_BATCH_SIZE, SERVED_CHUNKS, DatabaseTable
+from ledgermill.sources.database import Database
 from ledgermill.sources.tables import FolderTables
 
 JDBC_URL = "spark.ledgermill.rehearsal.jdbcUrl"
 
 # Addresses are hashes, so cuts by their first digit give chunks of even size.
-ADDRESS_CUTS = ("0x2", "0x4", "0x6", "0x8", "0xa", "0xc", "0xe")
+BALANCE_CHUNKS = ("address", ["0x2", "0x4", "0x6", "0x8", "0xa", "0xc", "0xe"])
 
 log = logging.getLogger(__name__)
 
 
 def rehearsal_database(spark: SparkSession) -> Database:
+    """The database that the session names, or else one in memory."""
     if url := spark.conf.get(JDBC_URL, None):
         return Database(spark, url)
     if not runs_in_one_process(spark):
@@ -69,8 +70,8 @@ def database_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balances, loaded into a database in batches and read back in chunks."""
     with _scratch_tables(spark) as load:
         balances = FolderTables(spark, data_dir).balances
-        table = load(balances, column_types={"address": "VARCHAR(1024)"})
-        return snapshot(in_chunks(table.read(), "address", ADDRESS_CUTS)).rows
+        table = load(balances, column_types={"address": "VARCHAR(1024)"}, chunks=BALANCE_CHUNKS)
+        return snapshot(table.read()).rows
 
 
 def database_range_refresh(
@@ -79,10 +80,10 @@ def database_range_refresh(
     """Daily totals of a serving table in a database, after one transaction refreshes a range."""
     tables = FolderTables(spark, data_dir)
     with _scratch_tables(spark) as load:
-        target = load(tables.served, batch_size=REFRESH_BATCH_SIZE)
+        target = load(tables.served, batch_size=REFRESH_BATCH_SIZE, chunks=SERVED_CHUNKS)
         refresh_served(tables, from_date, to_date, target)
-        chunks = in_chunks(target.read(), "update_time", range(3, 24, 3))
-        totals = chunks.groupBy(F.coalesce(day_key("txn_ts"), F.lit("none")).alias("day_key")).agg(
+        stored, day = target.read(), F.coalesce(day_key("txn_ts"), F.lit("none"))
+        totals = stored.groupBy(day.alias("day_key")).agg(
             F.count("*").alias("row_count"),
             F.count_distinct("txn_hash").alias("txn_count"),
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_quantity"),

@@ -27,6 +27,7 @@ def feature_array(*features: Column) -> Column:
 
 
 def with_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with `features` as the vectors that Spark's learners take."""
     return rows.withColumn("features", array_to_vector("features"))
 
 
@@ -39,11 +40,13 @@ def _examples(rows: DataFrame, label: Column) -> DataFrame:
 
 
 def fit_classifier(rows: DataFrame, label: Column) -> LogisticRegressionModel:
+    """A logistic regression of a true-or-false label on the features."""
     learner = LogisticRegression(weightCol="weight", regParam=_REGULARISATION, tol=1e-4)
     return learner.fit(_examples(rows, label))
 
 
 def fit_regression(rows: DataFrame, label: Column) -> LinearRegressionModel:
+    """A ridge regression of a number on the features, solved in one pass."""
     learner = LinearRegression(weightCol="weight", regParam=_REGULARISATION, solver="normal")
     return learner.fit(_examples(rows, label))
 
@@ -55,6 +58,7 @@ def linear_prediction(model: LinearRegressionModel | LogisticRegressionModel) ->
 
 
 def probability(model: LogisticRegressionModel) -> Column:
+    """The model's chance that a row's label is true."""
     return 1 / (1 + F.exp(-linear_prediction(model)))
 
 

@@ -114,13 +114,14 @@ def score_traits(traits: DataFrame) -> DataFrame:
         aspect: F.max(F.when(F.col("trait").isin(*members), F.col("surprise")))
         for aspect, members in ASPECTS.items()
     }
+    notable = F.when(F.col("surprise") > 0, F.struct("surprise", "trait"))
     return (
         observed.join(F.broadcast(surprises), ["peers", "trait", "step"])
         .groupBy("address", "events")
         .agg(
             *[score.alias(aspect) for aspect, score in by_aspect.items()],
             sum(by_aspect.values()).alias("score"),
-            F.max(F.struct("surprise", "trait"))["trait"].alias("reason"),
+            F.max(notable)["trait"].alias("reason"),
         )
     )
 

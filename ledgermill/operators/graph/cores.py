@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.graph.edges import both_ways, undirected, without_loops
+from ledgermill.operators.joins import broadcast_if_few
 from ledgermill.scratch import snapshot
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set in which every `node` has `k` neighbours `inside`, of `overall` neighbours.
 
-    Nodes with too few are peeled off until none is left. Only the edges of the nodes that leave
-    are shuffled, and the edges themselves are never rewritten.
+    Nodes with too few are peeled off until none is left. The edges are never rewritten, and once
+    few nodes leave at a time, only the edges of those are shuffled.
     """
     links = snapshot(undirected(without_loops(edges)))
     neighbours = both_ways(links.rows).withColumnRenamed("src", "node")
@@ -22,10 +23,9 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         neighbours.groupBy("node").agg(F.count("*").alias("inside"), F.count("*").alias("overall")),
         weak=F.count_if(is_weak),
     )
-    while state.totals["weak"]:
-        losses = neighbours.join(state.rows.where(is_weak), "node", "left_semi").select(
-            "dst", F.lit(-1), F.lit(None)
-        )
+    while weak := state.totals["weak"]:
+        leaving = broadcast_if_few(state.rows.where(is_weak), weak)
+        losses = neighbours.join(leaving, "node", "left_semi").select("dst", F.lit(-1), F.lit(None))
         remaining = (
             state.rows.where(~is_weak)
             .union(losses)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.graph.edges import name_groups, reversed_edges, without_loops
-from ledgermill.operators.joins import lookup, union_all
+from ledgermill.operators.joins import broadcast_if_few, lookup, union_all
 from ledgermill.scratch import snapshot
 from ledgermill.session import rows_per_task, shuffle_partitions
 
@@ -95,9 +95,9 @@ def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
         sources = known.withColumnRenamed("node", "src")
         # What reaches the owner of a node's lot reaches the node too, a shortcut on long paths.
         shortcuts = known.select("graph", "lot.owner", "node").toDF("graph", "src", "dst")
+        changed = broadcast_if_few(sources.where("changed"), state.totals["moving"])
         offers = union_all(
-            edges.join(sources.where("changed"), ["graph", "src"]),
-            shortcuts.join(sources, ["graph", "src"]),
+            edges.join(changed, ["graph", "src"]), shortcuts.join(sources, ["graph", "src"])
         )
         lowest = (
             known.select("graph", "node", "lot", F.col("lot").alias("before"))

@@ -12,6 +12,7 @@ from ledgermill.scratch import snapshot
 
 
 def without_loops(edges: DataFrame) -> DataFrame:
+    """The edges between two different nodes."""
     return edges.where(F.col("src") != F.col("dst"))
 
 
@@ -22,10 +23,12 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
+    """Each edge turned around, with its other columns unchanged."""
     return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge once in each direction."""
     return edges.unionByName(reversed_edges(edges))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.scratch import snapshot
@@ -16,48 +16,51 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     The edges are partitioned once and cached, so an iteration shuffles only scores. A hub's edges
     are divided into lanes, each of which gets a copy of its score.
     """
-    spark = edges.sparkSession
     links = snapshot(edges.select("src", "dst").distinct())
-    tasks = tasks_for(spark, links.count)
-    outgoing = F.col("outgoing")
+    stranded = F.sum(F.when(F.col("outgoing") == 0, F.col("weight")))
+    # A node's weight is its score times the number of nodes.
     state = snapshot(
         links.rows.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
         .groupBy("node")
         .agg(F.count_if(F.col("end") == 0).alias("outgoing"), F.lit(1.0).alias("weight")),
-        stranded=F.count_if(outgoing == 0),
+        stranded=stranded,
     )
-    # A node's weight is its score times the number of nodes.
     nodes = max(state.count, 1)
-    lanes = F.ceil(outgoing / rows_per_task(spark))
     routes = (
         links.rows.withColumnRenamed("src", "node")
         .join(state.rows, "node")
-        .select("node", F.pmod(F.xxhash64("dst"), lanes).alias("lane"), "dst")
-        .repartition(tasks, "node", "lane")
+        .select("node", F.pmod(F.xxhash64("dst"), _lanes(edges.sparkSession)).alias("lane"), "dst")
+        .repartition(tasks_for(edges.sparkSession, links.count), "node", "lane")
         .sortWithinPartitions("node", "lane")
         .persist()
     )
     try:
         for iteration in range(iterations):
-            shares = state.rows.where(outgoing > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-                (F.col("weight") / outgoing).alias("share"),
-            )
             base = 1 - damping + damping * (state.totals["stranded"] or 0) / nodes
-            weights = (
-                routes.join(shares, ["node", "lane"])
-                .select(F.col("dst").alias("node"), F.lit(0).alias("outgoing"), "share")
-                .union(state.rows.select("node", "outgoing", F.lit(0.0)))
-                .groupBy("node")
-                .agg(
-                    F.max(outgoing).alias("outgoing"),
-                    (F.sum("share") * damping + base).alias("weight"),
-                )
-            )
+            weight = (F.col("received") * damping + base).alias("weight")
+            weights = _pass_on(state.rows, routes).select("node", "outgoing", weight)
             # The first state stays, since a lost part of the cache is rebuilt from it.
-            store = state.advance if iteration else snapshot
-            state = store(weights, stranded=F.sum(F.when(outgoing == 0, F.col("weight"))))
+            state = (state.advance if iteration else snapshot)(weights, stranded=stranded)
     finally:
         routes.unpersist()
     return state.rows.select("node", (F.col("weight") / nodes).alias("score"))
+
+
+def _lanes(spark: SparkSession) -> Column:
+    return F.ceil(F.col("outgoing") / rows_per_task(spark))
+
+
+def _pass_on(nodes: DataFrame, routes: DataFrame) -> DataFrame:
+    """What each node has `received` after all have shared their weight among their edges."""
+    shares = nodes.where(F.col("outgoing") > 0).select(
+        "node",
+        F.explode(F.sequence(F.lit(0), _lanes(nodes.sparkSession) - 1)).alias("lane"),
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    return (
+        routes.join(shares, ["node", "lane"])
+        .select(F.col("dst").alias("node"), F.lit(0).alias("outgoing"), "share")
+        .union(nodes.select("node", "outgoing", F.lit(0.0)))
+        .groupBy("node")
+        .agg(F.max("outgoing").alias("outgoing"), F.sum("share").alias("received"))
+    )

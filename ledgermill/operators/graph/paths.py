@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import as_of_join
+from ledgermill.operators.joins import as_of_join, broadcast_if_few
 from ledgermill.scratch import snapshot
 
 # A search that has not ended after this many steps is on a long trail, and starts to leap.
@@ -33,8 +33,8 @@ def earliest_arrivals(edges: DataFrame, origin: str | None) -> DataFrame:
         frontier=improved,
     )
     leaps, steps = hops, 0
-    while state.totals["frontier"]:
-        offers = _open_to(state.rows.where("improved"), hops)
+    while frontier := state.totals["frontier"]:
+        offers = _open_to(broadcast_if_few(state.rows.where("improved"), frontier), hops)
         if (steps := steps + 1) > _STEPS_BEFORE_LEAPING:
             leaps = snapshot(_doubled(leaps)).rows
             offers = offers.unionByName(_open_to(state.rows, leaps))

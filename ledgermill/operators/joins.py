@@ -19,6 +19,14 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known `count` is no more than a few tasks' worth.
+
+    Spark sizes a filtered table as if it were whole, and would shuffle the other side to find out.
+    """
+    return F.broadcast(rows) if count <= 4 * rows_per_task(rows.sparkSession) else rows
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:

@@ -58,6 +58,7 @@ def total(value: Column, rows: Rows = Rows.SO_FAR) -> Measure:
 
 
 def greatest(value: Column, rows: Rows = Rows.SO_FAR) -> Measure:
+    """The maximum of the value."""
     return Measure(value, rows, F.max, lambda _: F.max(value), F.greatest)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import fan_out_join, lookup
 from ledgermill.operators.running import Rows, running, total
 from ledgermill.scratch import snapshot
 
@@ -32,59 +32,72 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
+    shared = snapshot(_shared_members(members, min_size)).rows
+    belongs = shared.select("set", "member")
+    small, large, overlap = F.col("small"), F.col("large"), F.col("count")
+    measured = (
+        _candidates(shared, threshold)
+        .withColumn("set", small["set"])
+        .join(belongs, "set")
+        .withColumn("set", large["set"])
+        .join(belongs, ["set", "member"], "left_semi")
+        .groupBy("small", "large")
+        .count()
+        .where(overlap >= _needed_overlap(threshold))
+    )
+    in_order = small["set"] < large["set"]
+    first = F.when(in_order, small).otherwise(large)
+    second = F.when(in_order, large).otherwise(small)
+    return measured.select(
+        first["set"].alias("set_a"),
+        second["set"].alias("set_b"),
+        (overlap / (small["size"] + large["size"] - overlap)).alias("similarity"),
+        first["size"].alias("size_a"),
+        second["size"].alias("size_b"),
+    )
+
+
+def _shared_members(members: DataFrame, min_size: int) -> DataFrame:
+    """The members of more than one set, with each set's `size` and how many lie `behind` them."""
     members = members.select("set", "member").distinct()
+    commonness = members.groupBy("member").agg(F.count("*").alias("sets"))
     ordered = running(
-        lookup(members, members.groupBy("member").agg(F.count("*").alias("sets")), "member"),
+        lookup(members, commonness, "member"),
         ["set"],
         ["sets", "member"],
         place=total(F.lit(1)),
         behind=total(F.lit(1), Rows.AFTER),
-    ).fillna(0, ["behind"])
-    shared = snapshot(
-        ordered.withColumn("size", F.col("place") + F.col("behind"))
+    )
+    return (
+        ordered.fillna(0, ["behind"])
+        .withColumn("size", F.col("place") + F.col("behind"))
         .where((F.col("size") >= min_size) & (F.col("sets") > 1))
         .select("set", "member", "size", "behind")
-    ).rows
+    )
 
-    def tail_length(size: str, least_overlap: float) -> Column:
-        longest = F.ceil(F.col(size) * (least_overlap * _SLACK)) - 1
-        return F.ceil(longest * _TAIL_USE)
+
+def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a `small` and a `large` set whose heads overlap enough for them to match."""
 
     def heads(side: str, least_overlap: float) -> DataFrame:
-        tail = tail_length("size", least_overlap)
-        return shared.where(F.col("behind") >= tail).select(
-            "member", F.struct("size", "set", tail.alias("tail")).alias(side)
-        )
+        longest_tail = F.ceil(F.col("size") * (least_overlap * _SLACK)) - 1
+        tail = F.ceil(longest_tail * _TAIL_USE)
+        described = F.struct("size", "set", tail.alias("tail")).alias(side)
+        return shared.where(F.col("behind") >= tail).select("member", described)
 
-    small, large = F.col("small"), F.col("large")
-    needed = (small["size"] + large["size"]) * (threshold / (1 + threshold) * _SLACK)
     # A match covers more of the smaller set than of the larger, so the smaller has a longer tail.
-    candidates = (
-        heads("small", 2 * threshold / (1 + threshold))
-        .join(heads("large", threshold), "member")
+    as_smaller = heads("small", 2 * threshold / (1 + threshold))
+    small, large = F.col("small"), F.col("large")
+    at_best = F.col("count") + F.greatest(small["tail"], large["tail"])
+    return (
+        fan_out_join(as_smaller, "member", (heads("large", threshold), "inner"))
         .where((small < large) & (small["size"] >= large["size"] * (threshold * _SLACK)))
         .groupBy("small", "large")
         .count()
-        .where(F.col("count") + F.greatest(small["tail"], large["tail"]) >= needed)
+        .where(at_best >= _needed_overlap(threshold))
+        .drop("count")
     )
 
-    belongs = shared.select("set", "member")
-    measured = (
-        candidates.select("small", "large", small["set"].alias("set"))
-        .join(belongs, "set")
-        .withColumn("set", large["set"])
-        .join(belongs, ["set", "member"], "left_semi")
-        .groupBy("small", "large")
-        .count()
-        .where(F.col("count") >= needed)
-    )
-    in_order = small["set"] < large["set"]
-    first = F.when(in_order, small).otherwise(large)
-    second = F.when(in_order, large).otherwise(small)
-    return measured.select(
-        first["set"].alias("set_a"),
-        second["set"].alias("set_b"),
-        (F.col("count") / (small["size"] + large["size"] - F.col("count"))).alias("similarity"),
-        first["size"].alias("size_a"),
-        second["size"].alias("size_b"),
-    )
+
+def _needed_overlap(threshold: float) -> Column:
+    return (F.col("small.size") + F.col("large.size")) * (threshold / (1 + threshold) * _SLACK)

@@ -12,6 +12,7 @@ from ledgermill.functions.times import utc_day
 from ledgermill.operators.joins import union_all
 from ledgermill.plans.ledger.transfers import external_entries, internal_entries
 from ledgermill.scratch import scratch_folder
+from ledgermill.session import shuffle_partitions
 from ledgermill.sinks.parquet import DayTable
 from ledgermill.sources.tables import FolderTables
 
@@ -19,7 +20,6 @@ from ledgermill.sources.tables import FolderTables
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows over this.
 _QUANTILE_ACCURACY = 2_000
-_MERGE_TASKS = 512
 
 
 def _address_sketch(address: str) -> Column:
@@ -91,20 +91,14 @@ def frequent_callees(traces: DataFrame, share: float = 0.002) -> DataFrame:
     The frequent-items sketch miscounts by at most 3.5 / tracked of all calls, which here is under
     a quarter of `share`. Cutting at three quarters of `share` therefore keeps both promises.
     """
-    kept, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("to_address"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    frequent = F.call_function("approx_top_k_estimate", merged, kept)
-    # Spark cannot merge no sketches at all, so one null joins the calls.
-    nobody = traces.sparkSession.range(0, 1, 1, 1).select(F.lit(None))
-    callees = traces.select("to_address").dropna().union(nobody)
-    # Merging in two steps keeps the sketches of all scan tasks from meeting in one.
+    kept, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    frequent = F.call_function("approx_top_k", F.col("to_address"), F.lit(kept), F.lit(tracked))
     return (
-        callees.groupBy(F.spark_partition_id() % _MERGE_TASKS)
-        .agg(sketch.alias("sketch"), F.count("to_address").alias("calls"))
-        .agg(frequent.alias("frequent"), F.sum("calls").alias("total_calls"))
+        traces.where(F.col("to_address").isNotNull())
+        # One task merges the sketches, so their number must not grow with the files.
+        .coalesce(shuffle_partitions(traces.sparkSession))
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_calls"))
         .select(F.inline("frequent").alias("address", "call_count"), "total_calls")
-        .where(F.col("address").isNotNull())
         .where(F.col("call_count") >= F.col("total_calls") * (0.75 * share))
     )
 

@@ -73,10 +73,12 @@ def of_fungible_tokens(rows: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def has_failed() -> Column:
+    """Whether a run ended in failure."""
     return F.col("state") == "failed"
 
 
 def has_outcome() -> Column:
+    """Whether a run is neither waiting nor still running."""
     return F.col("state").isin("success", "failed")
 
 

@@ -13,6 +13,7 @@ from ledgermill.files import NO_SUCCESS_MARKER, SharedPath, WorkFolder
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks share the application's process, and with it its disk and memory."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 

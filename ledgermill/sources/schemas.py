@@ -141,6 +141,7 @@ class SchemaMismatch(ValueError):
 
 
 def schema_of(table: str) -> StructType:
+    """The declared schema of a source table; any other name is refused."""
     if table not in SCHEMAS:
         raise ValueError(f"unknown table {table!r}; the tables are {', '.join(SCHEMAS)}")
     return SCHEMAS[table]
