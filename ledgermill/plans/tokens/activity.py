@@ -18,6 +18,8 @@ def busiest_tokens(transfers: DataFrame, places: int = 10) -> DataFrame:
     day = utc_day("block_timestamp").alias("ds")
     counts = (
         transfers.select("transaction_hash", "log_index", "token_address", day)
+        # With this filter on both uses of the counts, Spark computes them once.
+        .where(F.col("ds").isNotNull())
         .distinct()
         .groupBy("ds", "token_address")
         .agg(F.count("*").alias("transfers"))

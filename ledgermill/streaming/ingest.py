@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,12 +77,13 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Each transaction once, after the table is replayed out of order in several batches."""
-    work = scratch_folder(spark, "stream")
-    files = math.ceil(spark.sparkContext.defaultParallelism / batches)
-    feeds = Feeds(spark, str(work / "feed"), files_per_batch=files)
-    shuffled = FolderTables(spark, data_dir).transactions.repartition(files * batches)
-    shuffled.write.parquet(str(feeds.location("chain_transactions")))
+    """Each transaction once, after the table is read as a stream in several batches."""
+    work, transactions = scratch_folder(spark, "stream"), FolderTables(spark, data_dir).transactions
+    feeds = Feeds(spark, data_dir, files_per_batch=len(transactions.inputFiles()) // batches)
+    if not feeds.files_per_batch:
+        # A batch takes whole files, so a table of too few is first dealt out into more.
+        feeds = Feeds(spark, str(work / "feed"), files_per_batch=1)
+        transactions.repartition(batches).write.parquet(str(feeds.location("chain_transactions")))
 
     target = DayTable(work / "transactions", "block_timestamp")
     start_transactions(feeds.transactions, target, Progress(work)).awaitTermination()

@@ -42,6 +42,17 @@ def test_text_survives_at_the_very_start_and_end_of_a_shard(spark, folder):
     assert len(Shards.find(folder).files) == len(rows)
 
 
+def test_records_are_judged_whole_wherever_the_parsers_buffer_ends(folder):
+    ending, buffer_size = ',0\n"a,""\nb",12\nx,3\n', 2**20
+    # The padding moves the buffer's end across every character, and across the end of the file.
+    paddings = range(buffer_size - len(ending) - 1, buffer_size + 1)
+    for padding in paddings:
+        (folder / f"{padding}.csv").create("p" * padding + ending)
+    records = Shards.find(folder).records(ShardFormat(columns(name=TEXT, number=WHOLE)))
+    expected = [(True, number, len(paddings)) for number in (0, 12, 3)]
+    assert_rows(records.groupBy("is_good", "row.number").count(), expected)
+
+
 def test_a_lone_column_keeps_its_nulls(spark, folder):
     rows = [(None,), ("",), (" ",), (None,)]
     assert_rows(round_trip(frame(spark, "a string", rows), folder), rows)

@@ -175,6 +175,13 @@ def test_planted_communities_are_found_despite_a_hub(spark, tiny_tasks):
     assert_rows(found.drop("size"), [(node, clique[0]) for clique in cliques for node in clique])
 
 
+def test_large_dense_communities_are_found(spark):
+    cliques = [range(300), range(300, 600)]
+    edges = [edge for clique in cliques for edge in combinations(clique, 2)] + [(0, 300)]
+    found = find_communities(frame(spark, "src int, dst int", edges))
+    assert_rows(found, [(node, clique[0], 300) for clique in cliques for node in clique])
+
+
 @pytest.mark.parametrize(
     ("data_dir", "least"),
     [("sf0.01", 0.42), ("awkward", 0), ("empty", None)],

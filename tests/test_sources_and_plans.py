@@ -12,9 +12,11 @@ from ledgermill.jobs.rehearsals.database import rehearsal_database
 from ledgermill.jobs.run_export import read_ended_runs
 from ledgermill.plans.ledger.summaries import DAILY_ROWS_TEMPLATE, bound_range_query
 from ledgermill.plans.ledger.transfers import external_entries, unified_ledger
+from ledgermill.plans.quality.source_checks import daily_audit_sample
 from ledgermill.plans.runs.health import root_job_rollup
 from ledgermill.plans.runs.history import decode_conf
 from ledgermill.plans.runs.notifications import run_status_report
+from ledgermill.plans.tokens.activity import top_tokens_daily
 from ledgermill.sinks.database import DatabaseTable
 from ledgermill.sinks.parquet import DayTable
 from ledgermill.sources.schemas import SchemaMismatch
@@ -81,6 +83,11 @@ def test_settings_are_decoded_once(spark, data, query):
     assert final_plan(query(spark, data)).count("decode_settings(") == 1
 
 
+@pytest.mark.parametrize("query", [top_tokens_daily, daily_audit_sample])
+def test_a_top_list_and_its_totals_share_one_scan(spark, data, query):
+    assert final_plan(query(spark, data)).count("FileScan") == 1
+
+
 def test_a_value_cannot_change_a_templates_meaning(tables):
     text = "SELECT count(*), :tag FROM dag_tag WHERE name = :tag"
     hostile = "x' OR '1' = '1' -- ${spark.app.name}"

@@ -90,6 +90,13 @@ def test_transactions(source, feeds, folder, progress, run_roughly):
     assert_matches_sql(target.read(), source, stated_sql(ingest.stream_dedupe_transactions))
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, source, feeds, deliver):
+    for number in range(DELIVERIES):
+        deliver(number)
+    query = ingest.stream_dedupe_transactions
+    assert_matches_sql(query(spark, str(feeds.folder)), source, stated_sql(query))
+
+
 def test_hourly_activity(source, feeds, folder, progress, run_roughly):
     target = DayTable(folder / "target", "hour_start")
     run_roughly(lambda: tokens.start_hourly_activity(feeds.token_transfers, target, progress))
