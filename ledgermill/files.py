@@ -6,6 +6,7 @@ import copy
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +43,11 @@ class SharedPath:
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._system.makeQualified(path).toString()
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
+        """The location of a file as Spark reports it, which is percent-encoded."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self._location
 
@@ -58,6 +64,10 @@ class SharedPath:
     def name(self) -> str:
         return self._location.rpartition("/")[2]
 
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._path.getParent().toString())
+
     @property
     def pattern(self) -> str:
         """The location for Spark's readers, which would take some characters as wildcards."""

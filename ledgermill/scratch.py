@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.files import NO_SUCCESS_MARKER, SharedPath, WorkFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks share the application's process, and with it its disk and memory."""
@@ -47,6 +51,11 @@ class Snapshot:
         """Free the space now. `rows` cannot be read afterwards."""
         self._folder.remove()
 
+    def in_session(self, spark: SparkSession) -> Snapshot:
+        """The same rows, to be worked on under another session's settings."""
+        stored = spark.read.schema(self.rows.schema).parquet((self._folder.path / "rows").pattern)
+        return replace(self, rows=stored)
+
     def advance(self, rows: DataFrame, **totals: Column) -> Snapshot:
         """Store the next state of an iteration, and then discard this one."""
         following = snapshot(rows, **totals)
@@ -70,3 +79,14 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
     measured = seen.get
     stored = spark.read.schema(rows.schema).parquet(table.pattern)
     return Snapshot(stored, measured.pop("_rows"), measured, folder)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

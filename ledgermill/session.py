@@ -28,6 +28,16 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, so that they affect nobody else's queries."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which the rows of one key are spread over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

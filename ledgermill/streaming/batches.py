@@ -33,13 +33,15 @@ class Progress:
         checkpoint = str(self.folder / "checkpoint")
         return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
-    def start(self, stream: DataFrame, apply: ApplyBatch) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, apply: ApplyBatch, output_mode: str = "append"
+    ) -> StreamingQuery:
         def apply_under_id(batch: DataFrame, number: int) -> None:
             # Spark's id for the stream survives restarts, but differs for a new checkpoint.
             stream_id = json.loads((self.folder / "checkpoint" / "metadata").read_text())["id"]
             apply(batch, f"stream-{stream_id}-{number}")
 
-        return self.writer(stream).foreachBatch(apply_under_id).start()
+        return self.writer(stream).outputMode(output_mode).foreachBatch(apply_under_id).start()
 
     @property
     def seen(self) -> DayTable:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ledgermill.files import SharedPath
 from ledgermill.sources.schemas import schema_of
 from ledgermill.sources.tables import FolderTables
 
@@ -25,7 +27,15 @@ class Feeds(FolderTables):
     def read(self, name: str) -> DataFrame:
         if name not in ARRIVING_TABLES:
             return super().read(name)
-        reader = self.spark.readStream.schema(schema_of(name))
-        # A stream reads folders and patterns. As a pattern, the table may also be a single file.
-        pattern = f"{self.folder.pattern}/{{{self.location(name).name}}}"
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern)
+        location = self.location(name)
+        return arriving_files(self.spark, location, schema_of(name), self.files_per_batch)
+
+
+def arriving_files(
+    spark: SparkSession, table: SharedPath, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """A Parquet table as a stream. It may be one file, a folder, or folders of partitions."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # A stream reads folders and patterns. As a pattern, the table may also be a single file.
+    folder, _, name = table.pattern.rpartition("/")
+    return reader.option("recursiveFileLookup", True).parquet(f"{folder}/{{{name}}}")
