@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import io
 import json
+import math
 import pickle
 import pickletools
 import re
 from collections.abc import Callable, Sequence
+from decimal import Decimal
+from itertools import pairwise
 from typing import Any, NoReturn
 
 import pyarrow as pa
@@ -21,14 +24,15 @@ from pyspark.sql import functions as F
 # this many characters when it is written out, with each item, key or value as _ITEM_SIZE.
 _MAX_GROWTH = 64 * 1024 * 1024
 _ITEM_SIZE = 64
-# Hashing a tuple that is nested deeply enough overflows the stack of the interpreter itself.
-_MAX_TUPLES = 10_000
-# Spark's JSON reader refuses values a little beyond these limits, so they could not be exported.
-_MAX_DEPTH = 900
-_MAX_KEY_LENGTH = 12_000
-_MAX_NUMBER = 10**990
+# Opcodes that leave an empty tuple in place of any other. Frames go, as their lengths then change.
+_REPLACED_OPCODES = {
+    "TUPLE": pickle.POP_MARK + pickle.EMPTY_TUPLE,
+    **{f"TUPLE{size}": pickle.POP * size + pickle.EMPTY_TUPLE for size in (1, 2, 3)},
+    "FRAME": b"",
+}
 # Half of a surrogate pair is legal in a Python string, but has no UTF-8 form.
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_SCALARS = json.JSONEncoder(ensure_ascii=False)
 
 
 class _PlainDataUnpickler(pickle.Unpickler):
@@ -36,13 +40,23 @@ class _PlainDataUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError(f"the settings name {module}.{name}")
 
 
-def _check_demands(data: bytes) -> None:
-    """Refuse bytes that would make the unpickler exhaust its memory or its stack."""
-    tuples = 0
-    for opcode, argument, _ in pickletools.genops(data):
-        tuples += opcode.name.startswith("TUPLE")
-        if tuples > _MAX_TUPLES or (opcode.name.endswith("PUT") and argument > len(data) + 255):
+class _Syntax(str):
+    """Text that goes into the JSON as it is."""
+
+
+def _defused(data: bytes) -> bytes:
+    """The pickle without what could exhaust the unpickler's memory, stack or time.
+
+    Hashing a nested tuple can do the last two. No tuple is a JSON value, so none needs its items.
+    """
+    parts = []
+    for (opcode, argument, start), (_, _, end) in pairwise(pickletools.genops(data)):
+        if (opcode.name.endswith("PUT") and argument > len(data) + 255) or (
+            opcode.name == "FRAME" and end + argument > len(data)
+        ):
             raise pickle.UnpicklingError("the settings ask for more than their size accounts for")
+        parts.append(_REPLACED_OPCODES.get(opcode.name, data[start:end]))
+    return b"".join(parts) + pickle.STOP
 
 
 def load_settings(data: bytes | None) -> dict | None:
@@ -50,45 +64,46 @@ def load_settings(data: bytes | None) -> dict | None:
     if not data:
         return None
     try:
-        _check_demands(data)
-        value = _PlainDataUnpickler(io.BytesIO(data)).load()
+        value = _PlainDataUnpickler(io.BytesIO(_defused(data))).load()
     except Exception:
         # Damaged pickles raise almost any kind of error, and all of them mean the same here.
         return None
     return value if isinstance(value, dict) else None
 
 
-def _is_json(value: Any, room: int) -> bool:
-    """Whether the value is made of JSON's types, within `room` and the limits of Spark's reader."""
-    level = [value]
-    for _ in range(_MAX_DEPTH):
-        inner = []
-        for item in level:
-            if isinstance(item, dict):
-                if not all(isinstance(key, str) and len(key) <= _MAX_KEY_LENGTH for key in item):
-                    return False
-                item = [*item, *item.values()]
-            if isinstance(item, list):
-                room -= _ITEM_SIZE * len(item)
-                inner += item
-            elif isinstance(item, str):
-                room -= len(item)
-            elif not (item is None or (isinstance(item, (int, float)) and abs(item) < _MAX_NUMBER)):
-                return False
+def compact_json(value: Any, pickled_size: int) -> str | None:
+    """The value as JSON with sorted keys and no spare white space; None if JSON cannot hold it.
+
+    Unlike `json.dumps`, this has no limit on depth or digits.
+    """
+    room, written, pending = _MAX_GROWTH + _ITEM_SIZE * pickled_size, [], [value]
+    while pending:
+        item = pending.pop()
+        if isinstance(item, _Syntax):
+            written.append(item)
+        elif (parts := _spelled_out(item)) is None:
+            return None
+        else:
+            pending += reversed(parts)
+            room -= _ITEM_SIZE * len(item) if isinstance(item, (dict, list)) else len(parts[0])
             if room < 0:
-                return False
-        if not inner:
-            return True
-        level = inner
-    return False
+                return None
+    text = "".join(written)
+    return None if _LONE_SURROGATE.search(text) else text
 
 
-def compact_json(value: Any, pickled_size: int) -> str | None:
-    """The value as JSON with sorted keys and no spare white space; None if JSON cannot hold it."""
-    if not _is_json(value, room=_MAX_GROWTH + _ITEM_SIZE * pickled_size):
-        return None
-    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    return None if _LONE_SURROGATE.search(text) else text
+def _spelled_out(item: Any) -> list | None:
+    """The syntax of one value around the values inside it, or None if it has no JSON form."""
+    if isinstance(item, dict) and all(isinstance(key, str) for key in item):
+        members = [(_Syntax(","), key, _Syntax(":"), item[key]) for key in sorted(item)]
+        return [_Syntax("{"), *[part for member in members for part in member][1:], _Syntax("}")]
+    if isinstance(item, list):
+        return [_Syntax("["), *[p for each in item for p in (_Syntax(","), each)][1:], _Syntax("]")]
+    if type(item) is int:
+        return [_Syntax(Decimal(item))]
+    if item is None or isinstance(item, (bool, str)) or type(item) is float and math.isfinite(item):
+        return [_Syntax(_SCALARS.encode(item))]
+    return None
 
 
 def _decoded(conf: Column, decode: Callable[[bytes], Any], ddl: str, kind: pa.DataType) -> Column:

@@ -13,11 +13,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgermill.days import DayRange
 from ledgermill.functions.run_settings import compact_json, load_settings
 from ledgermill.jobs.rehearsals.run_history import export_run_history
 from ledgermill.plans.runs.health import root_job_rollup
 from ledgermill.plans.runs.history import decode_conf, run_history
 from ledgermill.plans.runs.notifications import NoticeSettings, Wording, notices, run_status_report
+from ledgermill.sources.schemas import schema_of
 from ledgermill.sources.tables import FolderTables
 from tests.support import assert_rows, at, records, write_tables
 
@@ -44,10 +46,12 @@ def test_nothing_that_a_pickle_names_is_run_or_imported(tmp_path):
         pytest.param(b"\x80\x03}r\xff\xff\xff\x7f.", id="huge memo index"),
         pytest.param(b"\x80\x04\x8e" + (2**50).to_bytes(8, "little"), id="huge declared length"),
         pytest.param(b"\x80\x03})" + b"\x85" * 1_000_000 + b"Ns.", id="deeply nested key"),
+        pytest.param(b"\x80\x03})" + b"2\x86" * 80 + b"Ns.", id="key that doubles 80 times"),
     ],
 )
 def test_pickles_that_would_exhaust_the_worker_are_rejected(data):
-    assert load_settings(data) is None
+    loaded = load_settings(data)
+    assert loaded is None or compact_json(loaded, len(data)) is None
 
 
 def test_values_without_a_json_form_are_rejected():
@@ -108,8 +112,15 @@ def test_decode_conf(spark, data_dir):
 
 @on_all_tables
 def test_run_history(spark, data_dir):
-    expected = [tuple(run.values()) for run in described_runs(data_dir, None)]
-    assert_rows(run_history(spark, data_dir).drop("conf_status"), expected)
+    history = run_history(spark, data_dir)
+    assert history.columns == [*schema_of("dag_run").names, "tags", "project_id"]
+    assert_rows(history, [tuple(run.values()) for run in described_runs(data_dir, "demo")])
+
+
+def test_run_history_takes_days_and_a_project(spark, tmp_path):
+    runs = [{"id": day, "end_date": at(f"2023-12-0{day}")} for day in (1, 2)]
+    data_dir, days = write_tables(tmp_path, dag_run=runs), DayRange.parse("2023-12-02")
+    assert_rows(run_history(spark, data_dir, days, "p").select("id", "project_id"), [(2, "p")])
 
 
 @on_all_tables
@@ -126,11 +137,26 @@ def test_export_run_history(spark, data_dir):
     assert_rows(export_run_history(spark, data_dir), expected)
 
 
-def test_extreme_settings_do_not_fail_the_export(spark, tmp_path):
-    deep = b"\x80\x03}X\x01\x00\x00\x00k" + b"]" * 1200 + b"a" * 1199 + b"s."
-    confs = [deep, pickle.dumps({"k": 10**2000}), pickle.dumps({"k" * 60_000: 1})]
-    runs = [{"id": n, "end_date": at("2023-12-01"), "conf": conf} for n, conf in enumerate(confs)]
-    assert export_run_history(spark, write_tables(tmp_path, dag_run=runs)).count() == len(runs)
+def test_extreme_settings_are_decoded_and_exported_unchanged(spark, tmp_path):
+    deep = b"\x80\x03}X\x01\x00\x00\x00k" + b"]" * 20_000 + b"a" * 19_999 + b"s."
+    confs = {
+        deep: '{"k":' + "[" * 20_000 + "]" * 20_000 + "}",
+        pickle.dumps({"k": -(10**5_000)}): '{"k":-1' + "0" * 5_000 + "}",
+        pickle.dumps({"k" * 60_000: 1}): '{"' + "k" * 60_000 + '":1}',
+        pickle.dumps({"a": 1, "id": 2}): '{"a":1,"id":2}',
+    }
+    runs = [
+        {"id": n, "run_id": ',"id":', "end_date": at("2023-12-01"), "conf": conf}
+        for n, conf in enumerate(confs)
+    ]
+    data_dir, expected = write_tables(tmp_path, dag_run=runs), list(enumerate(confs.values()))
+    assert_rows(decode_conf(spark, data_dir), [(n, "ok", text) for n, text in expected])
+    assert_rows(export_run_history(spark, data_dir).select("id", "conf"), expected)
+
+
+def test_no_number_of_tuples_hides_the_other_entries():
+    conf = {"root_dag_id": "job", "pairs": [(n, n + 1) for n in range(20_000)]}
+    assert load_settings(pickle.dumps(conf))["root_dag_id"] == "job"
 
 
 @on_all_tables
