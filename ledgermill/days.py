@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 DAY_COLUMN = "ds"
 
+_DAY_OF = "day_of"
+
 
 def parse_day(text: str) -> date:
     """The date written as YYYY-MM-DD; any other text is refused."""
@@ -56,6 +58,15 @@ class DayRange:
         """The range as part of a folder name."""
         return f"from_{self.first}" + (f"_to_{self.last}" if self.last else "")
 
+    @classmethod
+    def of_label(cls, label: str) -> DayRange | None:
+        """The range with that label, if it is one."""
+        found = re.fullmatch(r"from_([0-9-]{10})(?:_to_([0-9-]{10}))?", label)
+        return found and cls.parse(*found.groups())
+
+    def overlaps(self, other: DayRange) -> bool:
+        return self.first in other or other.first in self
+
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.first <= day <= (self.last or date.max)
 
@@ -69,13 +80,19 @@ class DayRange:
         return day.between(F.lit(self.first), F.lit(self.last or date.max))
 
 
+def with_day_of(rows: DataFrame, time_column: str) -> DataFrame:
+    """Declare that the table's `ds` is the UTC day of that column."""
+    return rows.withMetadata(DAY_COLUMN, {_DAY_OF: time_column})
+
+
 def within(rows: DataFrame, time_column: str, days: DayRange | None) -> DataFrame:
     """The rows whose time lies in `days`, or all rows without a range.
 
-    In a table partitioned by day, the partitions outside the range are not even listed.
+    If `ds` is declared to be the day of that very column, other partitions are not read. Any other
+    `ds`, such as the day of arrival, says nothing about where the rows are.
     """
     if days is None:
         return rows
-    if DAY_COLUMN in rows.columns:
+    if DAY_COLUMN in rows.columns and rows.schema[DAY_COLUMN].metadata.get(_DAY_OF) == time_column:
         rows = rows.where(days.holds_day(F.col(DAY_COLUMN)))
     return rows.where(days.holds(F.col(time_column)))

@@ -8,10 +8,13 @@ selecting such a key along with the few columns it needs, and shuffles no more t
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.days import DAY_COLUMN, with_day_of
 from ledgermill.files import SharedPath
+from ledgermill.sinks.parquet import DayTable
 from ledgermill.sources.schemas import require_columns, schema_of
 
 
@@ -20,10 +23,14 @@ def _table(name: str) -> property:
 
 
 class Tables(ABC):
-    """The ledger's tables and the scheduler's, by name."""
+    """The ledger's tables and the scheduler's, by name.
 
-    def __init__(self, spark: SparkSession) -> None:
+    `day_columns` tells, for tables in `ds=` partitions, the column of which `ds` is the UTC day.
+    """
+
+    def __init__(self, spark: SparkSession, day_columns: Mapping[str, str] | None = None) -> None:
         self.spark = spark
+        self.day_columns = dict(day_columns or {})
 
     @abstractmethod
     def as_stored(self, name: str) -> DataFrame:
@@ -31,8 +38,16 @@ class Tables(ABC):
 
     def read(self, name: str) -> DataFrame:
         """A table with at least its declared columns."""
+        rows = self._scan(name)
+        time_column = self._day_column(name) if DAY_COLUMN in rows.columns else None
+        return with_day_of(rows, time_column) if time_column else rows
+
+    def _scan(self, name: str) -> DataFrame:
         return self.as_stored(name)
 
+    def _day_column(self, name: str) -> str | None:
+        return self.day_columns.get(name)
+
     def check_schema(self, name: str) -> None:
         """Raise unless the stored table has every declared column, with its declared type."""
         require_columns(self.as_stored(name).schema, schema_of(name), name)
@@ -53,8 +68,10 @@ class Tables(ABC):
 class FolderTables(Tables):
     """Tables kept as `<folder>/<name>.parquet`: each a file, a folder, or day partitions."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark)
+    def __init__(
+        self, spark: SparkSession, folder: str, day_columns: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, day_columns)
         self.folder = SharedPath(spark, folder)
 
     def location(self, name: str) -> SharedPath:
@@ -63,15 +80,20 @@ class FolderTables(Tables):
     def as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name).pattern)
 
-    def read(self, name: str) -> DataFrame:
+    def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(schema_of(name)).parquet(self.location(name).pattern)
 
+    def _day_column(self, name: str) -> str | None:
+        return super()._day_column(name) or DayTable.stored_time_column(self.location(name))
+
 
 class CatalogTables(Tables):
     """Tables in a namespace of Spark's catalog, which may be backed by any connector."""
 
-    def __init__(self, spark: SparkSession, namespace: str) -> None:
-        super().__init__(spark)
+    def __init__(
+        self, spark: SparkSession, namespace: str, day_columns: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, day_columns)
         self.namespace = namespace
 
     def as_stored(self, name: str) -> DataFrame:

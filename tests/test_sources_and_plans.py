@@ -22,7 +22,7 @@ from ledgermill.sinks.parquet import DayTable
 from ledgermill.sources.schemas import SchemaMismatch
 from ledgermill.sources.tables import CatalogTables, FolderTables
 from ledgermill.sources.templates import run_template
-from tests.support import assert_rows, final_plan, session_settings
+from tests.support import assert_rows, at, final_plan, session_settings
 
 DAYS = DayRange.parse("2023-12-17", "2023-12-18")
 PUSHED_RANGE = re.compile(r"PushedFilters: \[[^\]\n]*GreaterThanOrEqual\([^\]\n]*LessThan\(")
@@ -67,15 +67,30 @@ def test_a_source_in_day_partitions_is_pruned(spark, tables, folder):
     assert_rows(pruned.drop("ds"), plain)
 
 
+@pytest.mark.parametrize("declared", [{}, {"dag_run": "execution_date"}])
+def test_partitions_by_another_day_hide_no_row(spark, tables, folder, declared):
+    early = tables.runs.withColumn("execution_date", F.lit(at("2020-01-01")))
+    partitioned = FolderTables(spark, str(folder), declared)
+    early.withColumn("ds", F.lit("2020-01-01")).write.parquet(
+        str(partitioned.location("dag_run")), partitionBy="ds"
+    )
+    expected = within(early, "end_date", DAYS)
+    assert not expected.isEmpty()
+    assert_rows(within(partitioned.runs, "end_date", DAYS).drop("ds"), expected)
+    plan = final_plan(within(partitioned.runs, "execution_date", DAYS))
+    assert ("PartitionFilters: []" not in plan) == bool(declared)
+
+
 def test_only_the_runs_of_the_range_leave_the_database(spark, tables, capsys):
     stored = DatabaseTable(rehearsal_database(spark), "runs to filter")
     stored.write(tables.runs)
-    ended = read_ended_runs(stored, DAYS)
+    days = DayRange.parse("2023-11-01", "2023-11-30")
+    ended = read_ended_runs(stored, days, chunk_rows=2)
     ended.explain("formatted")
-    statements = re.findall("External engine query: (.*)", capsys.readouterr().out)
-    assert len(statements) == stored.database.max_connections
-    assert all('"end_date" >= ' in sent and '"end_date" < ' in sent for sent in statements)
-    assert_rows(ended, within(tables.runs, "end_date", DAYS))
+    (sent,) = re.findall("External engine query: (.*)", capsys.readouterr().out)
+    assert '"end_date" >= ' in sent and '"end_date" < ' in sent
+    assert ended.rdd.getNumPartitions() == stored.database.max_connections
+    assert_rows(ended, within(tables.runs, "end_date", days))
 
 
 @pytest.mark.parametrize("query", [decode_conf, run_status_report, root_job_rollup])
