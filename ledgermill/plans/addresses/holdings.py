@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.times import utc_day
 from ledgermill.operators.joins import lookup, union_all
 from ledgermill.operators.running import Rows, running, total
-from ledgermill.plans.selections import payouts, with_value
+from ledgermill.plans.selections import flows, payouts
 from ledgermill.sources.tables import FolderTables
 
 # Withdrawals are counted in units of this many smallest units.
@@ -57,15 +57,13 @@ def income_by_day(blocks: DataFrame) -> DataFrame:
 
 def net_flows(traces: DataFrame, blocks: DataFrame) -> DataFrame:
     """The exact `change` in each address's balance through successful traces and withdrawals."""
-    moves_value = F.coalesce("call_type", F.lit("call")) == "call"
-    flows = with_value(traces).where((F.col("status") == 1) & moves_value).distinct()
     sides = F.array(
         F.struct(F.col("to_address").alias("address"), F.col("value").alias("change")),
         F.struct(F.col("from_address").alias("address"), (0 - F.col("value")).alias("change")),
     )
     earned = payouts(blocks).select("address", (F.col("amount") * WITHDRAWAL_UNIT).alias("change"))
     return (
-        union_all(flows.select(F.inline(sides)), earned)
+        union_all(flows(traces).select(F.inline(sides)), earned)
         .where(F.col("address").isNotNull())
         .groupBy("address")
         .agg(F.sum("change").alias("change"))

@@ -10,9 +10,10 @@ from ledgermill.operators.joins import union_all
 from ledgermill.plans.ledger.transfers import (
     external_entries,
     flagged_token_entries,
-    internal_entries,
+    trace_entries,
     withdrawal_entries,
 )
+from ledgermill.plans.selections import flows
 from ledgermill.plans.tokens.deployments import with_deployment
 from ledgermill.sources.tables import FolderTables, Tables
 
@@ -22,19 +23,26 @@ def settled_ledger(tables: Tables, decimals: int = DEFAULT_DECIMALS) -> DataFram
 
     Repeated deliveries count once, and a token transfer is typed only by the deployment in force.
     A top-level call repeats its transaction and is left out; if it failed, so is the transaction.
-    Of the other calls, only successful plain ones move value.
+    The other traces count if they are flows, rewards and the payouts of removed contracts among
+    them, unless a call above them failed and so undid them.
     """
-    traces, is_top_level = tables.traces, F.col("trace_address").isNull()
-    reverted = traces.where(is_top_level & (F.col("status") == 0))
+    path, is_top_level = F.col("trace_address"), F.col("failed_path").isNull()
+    failed = tables.traces.where(F.col("status") == 0).select("transaction_hash", path)
+    failed = failed.distinct().toDF("failed_hash", "failed_path")
     succeeded = tables.transactions.distinct().join(
-        reverted.select(F.col("transaction_hash").alias("hash")), "hash", "left_anti"
+        failed.where(is_top_level), F.col("hash") == F.col("failed_hash"), "left_anti"
+    )
+    is_below = is_top_level | path.startswith(F.concat("failed_path", F.lit(",")))
+    inner = (
+        flows(tables.traces)
+        .where(path.isNotNull() | F.col("transaction_hash").isNull())
+        .join(failed, (F.col("transaction_hash") == F.col("failed_hash")) & is_below, "left_anti")
     )
-    inner = traces.where(~is_top_level & (F.col("status") == 1) & (F.col("call_type") == "call"))
     transfers = with_deployment(tables.token_transfers.distinct(), tables.contracts)
     return union_all(
         flagged_token_entries(transfers, decimals),
         external_entries(succeeded, decimals),
-        internal_entries(inner.distinct(), decimals),
+        trace_entries(inner, decimals),
         withdrawal_entries(tables.blocks.distinct(), decimals),
     )
 

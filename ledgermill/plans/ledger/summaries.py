@@ -74,8 +74,8 @@ def _depth(path: Column) -> Column:
 
 
 def daily_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unified ledger summarised by day, kind of transfer and asset."""
-    return volume_by_day(unified_ledger(FolderTables(spark, data_dir)))
+    """The ledger summarised by day, kind of transfer and asset. Bad amounts add nothing."""
+    return volume_by_day(unified_ledger(FolderTables(spark, data_dir), strict=False))
 
 
 def bound_range_query(

@@ -89,15 +89,26 @@ def external_entries(transactions: DataFrame, decimals: int = DEFAULT_DECIMALS)
 
 def internal_entries(traces: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
     """Native value sent by traced calls, top-level and failed ones included."""
+    return trace_entries(value_calls(traces), decimals)
+
+
+def trace_entries(traces: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
+    """All of these traces as internal transfers."""
     return _in_ledger_layout(
-        value_calls(traces),
+        traces,
         transfer_type=F.lit(INTERNAL),
         quantity=scale_amount(F.col("value"), decimals),
     )
 
 
-def withdrawal_entries(blocks: DataFrame, decimals: int = DEFAULT_DECIMALS) -> DataFrame:
-    """Withdrawals, known by their index. The chain sets their amounts, so a bad one is an error."""
+def withdrawal_entries(
+    blocks: DataFrame, decimals: int = DEFAULT_DECIMALS, strict: bool = True
+) -> DataFrame:
+    """Withdrawals, known by their index.
+
+    The chain sets their amounts, so a bad one is an error. Without `strict`, it becomes null.
+    """
+    parse = strict_amount if strict else safe_amount
     return _in_ledger_layout(
         withdrawals(blocks),
         txn_hash=F.col("index").cast("string"),
@@ -105,12 +116,15 @@ def withdrawal_entries(blocks: DataFrame, decimals: int = DEFAULT_DECIMALS) -> D
         ref_index=F.col("index"),
         from_address=F.lit(ZERO_ADDRESS),
         to_address=F.col("address"),
-        quantity=scale_amount(strict_amount(F.col("amount")), decimals),
+        quantity=scale_amount(parse(F.col("amount")), decimals),
     )
 
 
 def unified_ledger(
-    tables: Tables, days: DayRange | None = None, decimals: int = DEFAULT_DECIMALS
+    tables: Tables,
+    days: DayRange | None = None,
+    decimals: int = DEFAULT_DECIMALS,
+    strict: bool = True,
 ) -> DataFrame:
     """All four kinds of transfer whose block lies in `days`, with amounts over 10^decimals."""
     transfers, transactions, traces = (
@@ -121,7 +135,7 @@ def unified_ledger(
         token_entries(transfers, tables.contracts, decimals),
         external_entries(transactions, decimals),
         internal_entries(traces, decimals),
-        withdrawal_entries(within(tables.blocks, "timestamp", days), decimals),
+        withdrawal_entries(within(tables.blocks, "timestamp", days), decimals, strict),
     )
 
 

@@ -32,6 +32,12 @@ def value_calls(traces: DataFrame) -> DataFrame:
     return calls.where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
 
 
+def flows(traces: DataFrame) -> DataFrame:
+    """Each trace that succeeded in moving value, once: calls, creations, payouts and rewards."""
+    moves_value = F.coalesce("call_type", F.lit("call")) == "call"
+    return with_value(traces).where((F.col("status") == 1) & moves_value).distinct()
+
+
 def withdrawals(blocks: DataFrame) -> DataFrame:
     """One row for each withdrawal in a block. Null and empty lists give nothing."""
     return blocks.select(
