@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 # A write option for folders that nobody watches for completion.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# The hidden folder that takes in what a job replaces.
+REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -68,14 +70,25 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._path.getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        return self._path.toUri().toASCIIString()
+
     @property
     def pattern(self) -> str:
         """The location for Spark's readers, which would take some characters as wildcards."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self._location)
+        return re.sub(r"([\\*?\[\]{},])", r"\\\1", self._location)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def usage(self) -> tuple[int, int]:
+        """How many files and bytes lie below. A missing folder has none."""
+        if not self.exists():
+            return 0, 0
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def entries(self) -> list[Entry]:
         """What lies directly inside, by name. A missing folder holds nothing."""
         if not self.exists():
@@ -104,6 +117,11 @@ class SharedPath:
         if self._system.exists(target) or not self._system.rename(self._path, target):
             raise OSError(f"could not move {self} to {destination}")
 
+    def set_aside(self) -> None:
+        """Clear this folder without deleting anything: it moves into `_replaced/` beside it."""
+        if self.exists() and len(self._system.listStatus(self._path)):
+            self.move_to(self.parent / REPLACED / f"{self.name}-{uuid4().hex}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -148,3 +166,29 @@ class Export:
             file._system.delete(file._path, False)
         if not self.folder.entries():
             self.folder._system.delete(self.folder._path, False)
+
+
+class OwnFiles:
+    """The files that this run's writes made, known by the id that Spark puts into their names."""
+
+    def __init__(self) -> None:
+        self._writes: set[str] = set()
+
+    def claim(self, folder: SharedPath) -> None:
+        """Take note of the one write that has just filled this folder."""
+        if first := next(folder.data_files(recursive=True), None):
+            self._writes.update(self._write_ids(first.name))
+
+    def remove_from(self, folder: SharedPath) -> None:
+        """Remove those of them that lie below a folder, and the folders that this leaves empty."""
+        for entry in folder.entries():
+            if entry.is_folder:
+                self.remove_from(folder / entry.name)
+            elif self._writes.intersection(self._write_ids(entry.name)):
+                folder._system.delete((folder / entry.name)._path, False)
+        if folder.exists() and not folder.entries():
+            folder._system.delete(folder._path, False)
+
+    @staticmethod
+    def _write_ids(name: str) -> list[str]:
+        return re.findall(r"part-\d+-([0-9a-f-]{36})", name)

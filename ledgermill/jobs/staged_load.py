@@ -32,7 +32,8 @@ def load_range(
 ) -> ImportResult:
     """Append a range of days through `<table_name>_from_<from>_to_<to>`, leaving the shards there.
 
-    The export first clears exactly that folder. A failed shard is reported, and the others load.
+    The export first clears exactly that folder, into `_replaced/` of the staging root. A failed
+    shard is reported, and the others load.
     """
     export = _export(tables, DayRange.parse(from_date, to_date), staging_root, target, table_name)
     return _import(export, target)
@@ -52,7 +53,7 @@ def backfill(
     """
     export = _export(tables, DayRange.parse(from_date), staging_root, target, table_name)
     result = _import(export, target)
-    if not result.failed:
+    if not result.failed_shards:
         export.remove()
     return result
 
@@ -67,9 +68,11 @@ def _export(
         raise ValueError(f"the staging folder {folder} and the target {target} overlap")
     if target.exists():
         require_columns(target.read().schema, SERVED_TRANSFERS, str(target))
+    # The job chose this folder's name, so whatever lies in it is left from an earlier load.
+    folder.set_aside()
     return export_csv(enrich_by_block(tables, days), folder)
 
 
 def _import(export: Export, target: Table) -> ImportResult:
-    shards = Shards.find(export.folder, SHARD_PREFIX)
+    shards = Shards(export.folder, SHARD_PREFIX)
     return import_trusted_shards(shards, ShardFormat(SERVED_TRANSFERS), target)

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampType
 
 from ledgermill.files import Export, SharedPath
-from ledgermill.sources.csv_shards import DIALECT, ShardFormat
+from ledgermill.sources.csv_shards import ShardFormat
 
 # Spark names the files it writes. A shard is read by one task, so this size also bounds that task.
 SHARD_PREFIX = "part-"
 MAX_RECORDS_PER_SHARD = 1_000_000
 
+_DIALECT = {
+    "escape": '"',
+    # Left at its default, this drops the NUL characters of any field that also holds a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _CSV_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS 'UTC'"}
 _JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 
@@ -30,7 +38,7 @@ def export_csv(
     writer = _overwriter(rows.select(*fields), folder, ".csv", max_records)
     # The writer quotes a record that starts with the comment character. Naming the byte order mark
     # as that keeps one at the start of a shard from being dropped by the reader.
-    writer.options(**DIALECT, **_CSV_TIMES, comment="\N{BYTE ORDER MARK}").csv(str(folder))
+    writer.options(**_DIALECT, **_CSV_TIMES, comment="\N{BYTE ORDER MARK}").csv(str(folder))
     return Export(folder)
 
 
@@ -56,10 +64,27 @@ def export_json_lines(
     return Export(folder)
 
 
-def read_json_lines(folder: SharedPath, schema: StructType) -> DataFrame:
-    """Read such an export. A nested value that is declared as text comes back as its JSON."""
-    reader = folder.spark.read.schema(schema).options(**_JSON_TIMES, mode="FAILFAST")
-    return reader.json(folder.pattern)
+def read_json_lines(folder: SharedPath, schema: StructType, nested: str | None = None) -> DataFrame:
+    """Read such an export. A nested value that is declared as text comes back as its JSON.
+
+    Spark's parser limits depth, digits and the length of keys. So if a flat table was written with
+    one `nested` column, that is cut from the start of the line as text, and only the rest parsed.
+    """
+    options = _JSON_TIMES | {"mode": "FAILFAST"}
+    if nested is None:
+        return folder.spark.read.schema(schema).options(**options).json(folder.pattern)
+    plain = StructType([field for field in schema if field.name != nested])
+    opening, next_key = (f"{json.dumps(name)}:" for name in (nested, plain.names[0]))
+    # Quotes within texts are escaped, so the last time that this key occurs, it is the key.
+    rest = F.concat(F.lit("{" + next_key), F.substring_index("value", f",{next_key}", -1))
+    length = F.length("value") - F.length("rest") - len(opening) - 1
+    cut = F.nullif(F.substr("value", F.lit(len(opening) + 2), length), F.lit("null"))
+    return (
+        folder.spark.read.text(folder.pattern, lineSep="\n")
+        .withColumn("rest", rest)
+        .select(cut.alias(nested), F.inline(F.array(F.from_json("rest", plain, options))))
+        .select(*schema.names)
+    )
 
 
 def _csv_field(field: StructField) -> Column:
@@ -79,4 +104,5 @@ def _overwriter(
         is_shard = not entry.is_folder and fnmatchcase(entry.name, f"{SHARD_PREFIX}*{suffix}")
         if not is_shard and entry.name not in ("_SUCCESS", "_temporary"):
             raise FileExistsError(f"{folder} holds {entry.name}, which is no part of an export")
-    return rows.write.mode("overwrite").option("maxRecordsPerFile", max_records)
+    folder.set_aside()
+    return rows.write.mode("append").option("maxRecordsPerFile", max_records)

@@ -69,8 +69,11 @@ BAD_RECORDS = [
     "," * 11,
     "," * 13,
     "," * 14,
+    "," * 30_000,
+    "",
+    '0xa,"too\nshort"',
     "txn_hash,block_hash,transfer_type,ref_index,n,f,t,c,quantity,txn_ts,s,o,update_time",
-    *[_RECORD.format(**_USUAL | {"symbol": text}) for text in ('a"b', '"a"b', ' "a"')],
+    *[_RECORD.format(**_USUAL | {"symbol": text}) for text in ('a"b', '"a"b', ' "a"', '"open')],
     *[
         _RECORD.format(**_USUAL | {"quantity": text})
         for text in ("n/a", "1.5", "1e3", " 5", '""', "1" + "0" * 38)
@@ -81,6 +84,14 @@ BAD_RECORDS = [
     ],
     _RECORD.format(**_USUAL).replace(",100,", f",{2**63},"),
 ]
+# Shards of a name and a number that a plain CSV reader would miscount.
+UNRULY_SHARDS = {
+    "blank.csv": "a,1\n\na,1\n",
+    "only blank.csv": "\n",
+    "open.csv": 'b,1\n"b,2\nb,3\nb,4\nb,5\n',
+    "wide.csv": f"c,1\n{',' * 30_000}\nc,1\n",
+    "quoted.csv": '"two\n\nlines",1\n',
+}
 
 
 class _Dice(Random):

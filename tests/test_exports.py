@@ -12,17 +12,17 @@ from pyspark.errors import PySparkException
 
 from ledgermill.sinks.exports import export_csv, export_json_lines, read_json_lines
 from ledgermill.sinks.line_files import write_line_files
-from ledgermill.sources.csv_shards import ShardFormat, Shards
+from ledgermill.sources.csv_shards import ShardFormat, Shards, frame_records
 from ledgermill.sources.schemas import TEXT, WHOLE, columns, schema_of
 from tests.awkward_tables import TEXTS
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, session_settings
 
 _any_text = st.none() | st.text()
 
 
 def round_trip(rows, folder, **options):
     export_csv(rows, folder, **options)
-    return Shards.find(folder).rows(ShardFormat(rows.schema))
+    return Shards(folder).rows(ShardFormat(rows.schema))
 
 
 @given(st.lists(st.tuples(_any_text, _any_text), min_size=100, max_size=100))
@@ -39,7 +39,7 @@ def test_every_short_mix_of_special_characters_survives(spark, folder):
 def test_text_survives_at_the_very_start_and_end_of_a_shard(spark, folder):
     rows = [(text, text) for text in [*TEXTS, "\ufeffmark", "#", "\n", "\0", '"', "NULL", " "]]
     assert_rows(round_trip(frame(spark, "a string, b string", rows), folder, max_records=1), rows)
-    assert len(Shards.find(folder).files) == len(rows)
+    assert Shards(folder).manifest().count() == len(rows)
 
 
 def test_records_are_judged_whole_wherever_the_parsers_buffer_ends(folder):
@@ -48,11 +48,32 @@ def test_records_are_judged_whole_wherever_the_parsers_buffer_ends(folder):
     paddings = range(buffer_size - len(ending) - 1, buffer_size + 1)
     for padding in paddings:
         (folder / f"{padding}.csv").create("p" * padding + ending)
-    records = Shards.find(folder).records(ShardFormat(columns(name=TEXT, number=WHOLE)))
+    records = Shards(folder).records(ShardFormat(columns(name=TEXT, number=WHOLE)))
     expected = [(True, number, len(paddings)) for number in (0, 12, 3)]
     assert_rows(records.groupBy("is_good", "row.number").count(), expected)
 
 
+@pytest.mark.parametrize(
+    "records",
+    [
+        ["a,1", "", "a,1"],
+        ['"open,1', "a,1", '"b,c",2', '"",3'],
+        ['"open,1', '"two\nlines",2'],
+        ['"open,1', "a,1", '"\nleading break",2'],
+        ['"a\n\nb,1\n""c""","d\ne"', '"too\nshort"', 'stray"quote,1', 'last,"open'],
+    ],
+)
+def test_lines_are_joined_only_by_a_quote_that_closes_properly(records):
+    lines = "\n".join(records).encode().split(b"\n")
+    assert [record.decode() for record in frame_records(lines, width=2)] == records
+
+
+def test_a_shard_is_not_split_between_tasks(spark, folder):
+    rows = [("line\n" * 50, number) for number in range(400)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        assert_rows(round_trip(frame(spark, "a string, b int", rows).coalesce(1), folder), rows)
+
+
 def test_a_lone_column_keeps_its_nulls(spark, folder):
     rows = [(None,), ("",), (" ",), (None,)]
     assert_rows(round_trip(frame(spark, "a string", rows), folder), rows)
@@ -99,13 +120,13 @@ def test_removing_an_export_spares_what_arrived_since(spark, folder):
 def test_a_listing_is_literal_and_flat_and_includes_empty_files(folder):
     for name in ("t*_1.csv", "tx_2.csv", "T*_3.csv", "t*_dir/t*_4.csv", "_SUCCESS"):
         (folder / name).create()
-    assert_rows(Shards.find(folder, "t*_").manifest().drop("modified"), [("t*_1.csv", 0)])
+    assert_rows(Shards(folder, "t*_").manifest().drop("modified"), [("t*_1.csv", 0)])
 
 
 def test_reading_rows_fails_on_a_bad_record(folder):
     (folder / "a+b %41.csv").create("x,1\ny,1.5\n")
     with pytest.raises(PySparkException, match=r"bad record in a\+b %41.csv: y,1.5"):
-        Shards.find(folder).rows(ShardFormat(columns(name=TEXT, number=WHOLE))).collect()
+        Shards(folder).rows(ShardFormat(columns(name=TEXT, number=WHOLE))).collect()
 
 
 def test_line_files_keep_their_order_and_stay_below_the_root(spark, folder):
@@ -124,4 +145,6 @@ def test_json_lines_have_iso_times_explicit_nulls_and_nested_objects(spark, fold
     (file,) = folder.data_files()
     written = json.loads((folder / file.name).read_text())
     assert written == {"t": "2023-12-17T23:59:59.999Z", "note": None, "conf": json.loads(conf)}
-    assert_rows(read_json_lines(folder, rows.schema), [(at("2023-12-17 23:59:59.999"), None, conf)])
+    for nested in (None, "conf"):
+        read = read_json_lines(folder, rows.schema, nested)
+        assert_rows(read, [(at("2023-12-17 23:59:59.999"), None, conf)])
