@@ -8,25 +8,30 @@ from itself stops while it commits. So each change takes three steps inside the
    whoever uses the table next completes it.
 3. The old partitions move to `_replaced/`, the new ones move in, and the note moves to `_loads/`.
 
-Old rows are never deleted here; expire `_replaced/` at will. Any Parquet reader can read the table,
-but only one job at a time may use it through these classes.
+With a `retention`, a table object deletes replaced files after that long if it wrote them itself.
+Those of earlier runs are never deleted here; expire `_replaced/` at will. Any Parquet reader can
+read the table, but only one job at a time may use it through these classes.
 """
 
 from __future__ import annotations
 
+import copy
 import json
+import time
 from abc import abstractmethod
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
-from urllib.parse import quote
+from datetime import date, timedelta
+from typing import Self
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from ledgermill.days import DAY_COLUMN, DayRange, midnight
-from ledgermill.files import NO_SUCCESS_MARKER, SharedPath, WorkFolder
+from ledgermill.files import NO_SUCCESS_MARKER, REPLACED, OwnFiles, SharedPath, WorkFolder
 from ledgermill.functions.times import utc_day
 from ledgermill.sinks.table import RowsOutsideRange, Table, TimedTable
 from ledgermill.sources.schemas import bind_by_name
@@ -35,6 +40,7 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 _DESCRIPTION = "_table.json"
 _NOTE = "_publishing.json"
+_BY_DAY = "partitioned by the day of "
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -55,8 +61,12 @@ class ParquetTable(Table):
     partition_by: Sequence[str] = ()
     layout = "unpartitioned"
 
-    def __init__(self, path: SharedPath) -> None:
+    def __init__(self, path: SharedPath, retention: timedelta | None = None) -> None:
         self.path = path
+        self.retention = retention
+        self._rows_per_file = MAX_ROWS_PER_FILE
+        self._own_files = OwnFiles()
+        self._replacements: deque[tuple[float, str]] = deque()
 
     def __str__(self) -> str:
         return str(self.path)
@@ -69,6 +79,12 @@ class ParquetTable(Table):
         self._publish()
         return self._load_record(load_id).exists()
 
+    def loads(self) -> list[str]:
+        """The ids of all changes that have taken effect."""
+        self._publish()
+        records = (self.path / "_loads").data_files()
+        return [unquote(record.name.removesuffix(".json")) for record in records]
+
     def read(self) -> DataFrame:
         return self._read([self.path])
 
@@ -120,6 +136,7 @@ class ParquetTable(Table):
         outdated: Callable[[set[str]], set[str]],
         load_id: str | None = None,
         schema: StructType | None = None,
+        expected_rows: int | None = None,
     ) -> int:
         """Stage `rows`, ask `outdated` which parts the staged ones supersede, and swap them.
 
@@ -135,6 +152,10 @@ class ParquetTable(Table):
         folder = stage.path / "rows"
         try:
             count = 0 if rows is None else self._stage(rows, folder)
+            if expected_rows not in (None, count):
+                raise RuntimeError(f"{count} rows were staged for {self}, not {expected_rows}")
+            if self.retention is not None:
+                self._own_files.claim(folder)
             added = {entry.name for entry in folder.entries() if not entry.is_hidden}
             retired = outdated(added)
             if schema is not None:
@@ -150,12 +171,16 @@ class ParquetTable(Table):
         (stage.path / _NOTE).move_to(self.path / _NOTE)
         self._publish()
         stage.remove()
+        if self.retention is not None:
+            self._replacements.append((time.monotonic() + self.retention.total_seconds(), name))
+            while self._replacements and self._replacements[0][0] <= time.monotonic():
+                self._own_files.remove_from(self.path / REPLACED / self._replacements.popleft()[1])
         return count
 
     def _stage(self, rows: DataFrame, folder: SharedPath) -> int:
         written = Observation()
         writer = self._arranged(rows).observe(written, F.count("*").alias("rows")).write
-        writer.options(**NO_SUCCESS_MARKER, maxRecordsPerFile=MAX_ROWS_PER_FILE).parquet(
+        writer.options(**NO_SUCCESS_MARKER, maxRecordsPerFile=self._rows_per_file).parquet(
             str(folder), partitionBy=list(self.partition_by)
         )
         return written.get["rows"]
@@ -170,7 +195,7 @@ class ParquetTable(Table):
         moved_in = set(swap.added).difference(waiting)
         for name in swap.retired:
             if name not in moved_in and (self.path / name).exists():
-                (self.path / name).move_to(self.path / "_replaced" / swap.stage / name)
+                (self.path / name).move_to(self.path / REPLACED / swap.stage / name)
         for name in waiting:
             source, destination = staged / name, self.path / name
             if destination.exists():
@@ -187,9 +212,21 @@ class PartitionedTable(ParquetTable):
     Partitions go by the names of their folders, such as `ds=2023-12-17`.
     """
 
-    def __init__(self, path: SharedPath, key: Sequence[str]) -> None:
-        super().__init__(path)
+    def __init__(
+        self, path: SharedPath, key: Sequence[str], retention: timedelta | None = None
+    ) -> None:
+        super().__init__(path, retention)
         self.key = list(key)
+        # Rebalancing gives a small partition one file, and splits a hot one among many tasks.
+        self._deal = lambda rows: rows.hint("rebalance", *self.partition_by)
+
+    def with_files(
+        self, deal: Callable[[DataFrame], DataFrame], rows_per_file: int = MAX_ROWS_PER_FILE
+    ) -> Self:
+        """The same table, written in the tasks that `deal` gives the rows and in smaller files."""
+        arranged = copy.copy(self)
+        arranged._deal, arranged._rows_per_file = deal, rows_per_file
+        return arranged
 
     @abstractmethod
     def _partition_value(self, rows: DataFrame) -> Column: ...
@@ -212,17 +249,23 @@ class PartitionedTable(ParquetTable):
         return self.read_partitions(names)
 
     def replace_partitions(
-        self, rows: DataFrame, also: Collection[str] = (), load_id: str | None = None
+        self,
+        rows: DataFrame,
+        also: Collection[str] = (),
+        load_id: str | None = None,
+        expected_rows: int | None = None,
     ) -> int:
-        """Replace the partitions that get rows, empty those named in `also`, and keep the rest."""
+        """Replace the partitions that get rows, empty those named in `also`, and keep the rest.
+
+        If the rows turn out not to number `expected_rows`, nothing changes.
+        """
         if load_id is not None and self.has_load(load_id):
             return 0
-        return self._change(rows, lambda staged: staged | set(also), load_id)
+        return self._change(rows, lambda staged: staged | set(also), load_id, None, expected_rows)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file, and splits a hot one among many tasks.
         (name,) = self.partition_by
-        return rows.withColumn(name, self._partition_value(rows)).hint("rebalance", name)
+        return self._deal(rows.withColumn(name, self._partition_value(rows)))
 
     def _found_schema(self) -> StructType:
         (name,) = self.partition_by
@@ -237,18 +280,27 @@ class DayTable(PartitionedTable, TimedTable):
 
     partition_by = (DAY_COLUMN,)
 
-    def __init__(self, path: SharedPath, time_column: str = "txn_ts") -> None:
-        super().__init__(path, [time_column])
+    def __init__(
+        self, path: SharedPath, time_column: str = "txn_ts", retention: timedelta | None = None
+    ) -> None:
+        super().__init__(path, [time_column], retention)
         self.time_column = time_column
-        self.layout = f"partitioned by the day of {time_column}"
+        self.layout = _BY_DAY + time_column
+
+    @staticmethod
+    def stored_time_column(path: SharedPath) -> str | None:
+        """The time column of the table in a folder, if this class wrote it."""
+        if not (path / _DESCRIPTION).exists():
+            return None
+        return json.loads((path / _DESCRIPTION).read_text())["layout"].partition(_BY_DAY)[2] or None
 
     def _partition_value(self, rows: DataFrame) -> Column:
         if self.time_column not in rows.columns:
             raise ValueError(f"the rows have no time column {self.time_column!r}")
-        kind, time = rows.schema[self.time_column].dataType, F.col(self.time_column)
+        kind, value = rows.schema[self.time_column].dataType, F.col(self.time_column)
         if isinstance(kind, DateType):
-            return time
-        return utc_day(F.timestamp_seconds(time) if isinstance(kind, LongType) else time)
+            return value
+        return utc_day(F.timestamp_seconds(value) if isinstance(kind, LongType) else value)
 
     def partitions_in(self, days: DayRange) -> set[str]:
         return {name for name in self._parts() if _day_of(name) in days}

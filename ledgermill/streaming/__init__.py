@@ -2,7 +2,7 @@
 
 Rows come again and days late, and none may be lost, so there is no watermark. Without one, Spark's
 state store would have to hold every key for ever. These jobs keep their state in partitioned tables
-instead, and a batch reads only the partitions that its rows fall in.
+instead. A batch reads only the partitions that its rows fall in, or appends the keys it changes.
 
 Each job is a function that starts a stream. Beside it stands a named query of `(spark, data_dir)`,
 which runs that stream over the files in a folder and returns the table that it leaves.

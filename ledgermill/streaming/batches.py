@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermill.files import SharedPath
-from ledgermill.scratch import snapshot
+from ledgermill.scratch import Snapshot, snapshot
 from ledgermill.sinks.parquet import DayTable, PartitionedTable
 
 # Takes a batch and its load id. After a stop, the last batch comes again under the same id.
@@ -60,7 +61,7 @@ class Progress:
         seen.create(stream.select(*remembered).schema)
 
         def apply_to_new_rows(batch: DataFrame, load_id: str) -> None:
-            new = snapshot(not_yet_in(seen, batch, key))
+            new = not_yet_in(seen, batch, key)
             apply(new.rows, load_id)
             seen.write(new.rows.select(*remembered), load_id=load_id)
             new.discard()
@@ -68,17 +69,10 @@ class Progress:
         return self.start(stream, apply_to_new_rows)
 
 
-def not_yet_in(table: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def not_yet_in(table: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> Snapshot:
     """Each row whose key the table lacks, once. Copies of a row all fall in the same partition."""
-    return rows.distinct().join(table.read_alongside(rows), list(key), "left_anti")
-
-
-def fold_into(
-    table: PartitionedTable,
-    summary: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    load_id: str,
-) -> None:
-    """Merge a batch's rows into a table of the same columns; `combine` leaves one for each key."""
-    merged = combine(summary.unionByName(table.read_alongside(summary)))
-    table.replace_partitions(merged, load_id=load_id)
+    arrived = snapshot(rows.distinct(), partitions=F.collect_set(table.partition_name(rows)))
+    stored = table.read_partitions(arrived.totals["partitions"])
+    if stored.isEmpty():
+        return arrived
+    return arrived.advance(arrived.rows.join(stored, list(key), "left_anti"))

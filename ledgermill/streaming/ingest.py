@@ -5,30 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from ledgermill.days import DAY_COLUMN
 from ledgermill.files import SharedPath
+from ledgermill.functions.amounts import DEFAULT_DECIMALS
 from ledgermill.functions.times import utc_day
 from ledgermill.jobs.rehearsals.staging import staging_area
 from ledgermill.plans.ledger.transfers import unified_ledger
-from ledgermill.scratch import scratch_folder
+from ledgermill.scratch import scratch_folder, snapshot
 from ledgermill.sinks.line_files import with_original_paths
 from ledgermill.sinks.parquet import DayTable, ParquetTable
 from ledgermill.sinks.table import Table
-from ledgermill.sources.csv_shards import DELIVERED_TRANSFERS, ShardFormat
-from ledgermill.sources.schemas import LEDGER
+from ledgermill.sources.csv_shards import DELIVERED_TRANSFERS, ShardFormat, Shards, path_below
+from ledgermill.sources.schemas import LEDGER, TEXT
 from ledgermill.sources.tables import FolderTables
 from ledgermill.streaming.batches import Progress, not_yet_in
 from ledgermill.streaming.feeds import MAX_FILES_PER_BATCH, Feeds
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
-def start_ledger(feeds: Feeds, target: SharedPath, progress: Progress) -> StreamingQuery:
+
+def start_ledger(
+    feeds: Feeds, target: SharedPath, progress: Progress, decimals: int = DEFAULT_DECIMALS
+) -> StreamingQuery:
     """Append the unified ledger of four arriving sources to Parquet files in day partitions.
 
     Spark's file sink logs the files of each batch, so a restart neither loses nor doubles a row,
     and written ids stay. Contracts are read as they are when the stream starts.
     """
-    ledger = unified_ledger(feeds).withColumn(DAY_COLUMN, utc_day(F.timestamp_seconds("txn_ts")))
+    day = utc_day(F.timestamp_seconds("txn_ts"))
+    ledger = unified_ledger(feeds, decimals=decimals).withColumn(DAY_COLUMN, day)
     return progress.writer(ledger).partitionBy(DAY_COLUMN).start(str(target), format="parquet")
 
 
@@ -39,7 +46,9 @@ def start_transactions(
     target.create(transactions.schema)
 
     def append_new(batch: DataFrame, load_id: str) -> None:
-        target.write(not_yet_in(target, batch, ["hash"]), load_id=load_id)
+        new = not_yet_in(target, batch, ["hash"])
+        target.write(new.rows, load_id=load_id)
+        new.discard()
 
     return progress.start(transactions, append_new)
 
@@ -51,19 +60,28 @@ def start_shard_import(
     quarantine: Table,
     progress: Progress,
 ) -> StreamingQuery:
-    """Import files as they land: good records to `target`, and bad ones to `quarantine`."""
-    reader = staging_root.spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH
-    )
-    records = shard_format.records(reader, staging_root.pattern, staging_root)
-    target.create(records.select("row.*", "file_path").schema)
+    """Import files as they land: good records to `target`, and bad ones to `quarantine`.
+
+    A file that cannot be read to its end loads nothing, and is quarantined with a null record.
+    """
+    reader = staging_root.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    landed = reader.load(staging_root.pattern).select(path_below(staging_root))
+    target.create(StructType([*shard_format.schema, StructField("file_path", TEXT)]))
 
     def sort_out(batch: DataFrame, load_id: str) -> None:
-        is_good = F.col("is_good")
-        quarantine.write(batch.where(~is_good).select("file_path", "record"), load_id=load_id)
-        target.write(batch.where(is_good).select("row.*", "file_path"), load_id=load_id)
+        # A batch names at most MAX_FILES_PER_BATCH files.
+        shards = Shards(staging_root, recursive=True).only([path for (path,) in batch.collect()])
+        parsed = snapshot(shards.records(shard_format, past_damage=True))
+        damaged = snapshot(shards.tally(parsed.rows).where(~F.col("is_whole")).select("file_path"))
+        records = parsed.rows.join(F.broadcast(damaged.rows), "file_path", "left_anti")
+        bad = records.where(~F.col("is_good")).select("file_path", "record")
+        quarantine.write(bad.unionByName(damaged.rows, allowMissingColumns=True), load_id=load_id)
+        target.write(records.where("is_good").select("row.*", "file_path"), load_id=load_id)
+        parsed.discard()
+        damaged.discard()
 
-    return progress.start(records, sort_out)
+    return progress.start(landed, sort_out)
 
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +95,10 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_transactions(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Each transaction once, after the table is read as a stream in several batches."""
+    """Each transaction once, after the table is read as a stream in at least that many batches."""
     work, transactions = scratch_folder(spark, "stream"), FolderTables(spark, data_dir).transactions
-    feeds = Feeds(spark, data_dir, files_per_batch=len(transactions.inputFiles()) // batches)
+    share = len(transactions.inputFiles()) // batches
+    feeds = Feeds(spark, data_dir, files_per_batch=min(share, MAX_FILES_PER_BATCH))
     if not feeds.files_per_batch:
         # A batch takes whole files, so a table of too few is first dealt out into more.
         feeds = Feeds(spark, str(work / "feed"), files_per_batch=1)

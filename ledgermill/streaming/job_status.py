@@ -2,51 +2,59 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermill.files import SharedPath
 from ledgermill.plans.runs.history import with_tags
 from ledgermill.plans.selections import finished_runs, has_failed
 from ledgermill.scratch import scratch_folder
-from ledgermill.sinks.parquet import BucketTable
-from ledgermill.streaming.batches import Progress, fold_into
+from ledgermill.sinks.folded import FoldedTable
+from ledgermill.streaming.batches import Progress
 from ledgermill.streaming.feeds import Feeds
 
 
-def start_status_board(
-    runs: DataFrame, tags: DataFrame, target: BucketTable, progress: Progress
-) -> StreamingQuery:
-    """Keep each job's latest finished run, its counts of runs and failures, and its tags."""
-
-    def each_alone(rows: DataFrame) -> DataFrame:
-        return finished_runs(rows).select(
-            "dag_id",
-            F.col("id").alias("last_run"),
-            F.col("state").alias("last_state"),
-            F.col("end_date").alias("last_end"),
-            F.lit(1).cast("long").alias("run_count"),
-            has_failed().cast("long").alias("failed_runs"),
-            F.lit(None).cast("string").alias("tags"),
-        )
+def status_table(path: SharedPath, retention: timedelta | None = None) -> FoldedTable:
+    """Each job's latest finished run, its counts of runs and failures, and its tags at that run."""
 
     def combine(statuses: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_end", "last_run", "last_state"))
-        board = statuses.groupBy("dag_id").agg(
+        latest = F.max(F.struct("last_end", "last_run", "last_state", "tags"))
+        return statuses.groupBy("dag_id").agg(
             *[latest[name].alias(name) for name in ("last_run", "last_state", "last_end")],
             *[F.sum(name).alias(name) for name in ("run_count", "failed_runs")],
+            latest["tags"].alias("tags"),
         )
-        return with_tags(board, tags)
 
-    target.create(each_alone(runs).schema)
-    return progress.start(
-        each_alone(runs), lambda batch, load_id: fold_into(target, batch, combine, load_id)
+    return FoldedTable(path, combine, retention)
+
+
+def start_status_board(
+    runs: DataFrame, tags: DataFrame, target: FoldedTable, progress: Progress
+) -> StreamingQuery:
+    """Upsert the jobs whose runs finish in each batch into a `status_table`."""
+    each_alone = finished_runs(runs).select(
+        "dag_id",
+        F.col("id").alias("last_run"),
+        F.col("state").alias("last_state"),
+        F.col("end_date").alias("last_end"),
+        F.lit(1).cast("long").alias("run_count"),
+        has_failed().cast("long").alias("failed_runs"),
+        F.lit(None).cast("string").alias("tags"),
     )
 
+    def upsert(batch: DataFrame, load_id: str) -> None:
+        target.upsert(with_tags(target.combine(batch).drop("tags"), tags), load_id)
+
+    target.create(each_alone.schema)
+    return progress.start(each_alone, upsert)
+
 
 def stream_job_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board of every job with a finished run, maintained from the feed of runs."""
     feeds, work = Feeds(spark, data_dir), scratch_folder(spark, "stream")
-    target = BucketTable(work / "status", ["dag_id"], spark.sparkContext.defaultParallelism)
+    target = status_table(work / "status")
     start_status_board(feeds.runs, feeds.tags, target, Progress(work)).awaitTermination()
     return target.read()

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.days import DayRange
 from ledgermill.functions.times import MICROS_PER_SECOND, period_number
-from ledgermill.scratch import scratch_folder
+from ledgermill.operators.joins import lookup, union_all
+from ledgermill.scratch import scratch_folder, snapshot
 from ledgermill.sinks.parquet import DayTable
 from ledgermill.streaming.batches import Progress
 from ledgermill.streaming.feeds import Feeds
@@ -48,7 +49,10 @@ def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 def start_sessions(
     transactions: DataFrame, target: DayTable, progress: Progress, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep all sessions, open ones too, in a table by day of `last_ts`. A late row may join two."""
+    """Keep all sessions, open ones too, in a table by day of `last_ts`. A late row may join two.
+
+    A batch merges only its own senders' sessions, and rewrites only the days on which one changed.
+    """
     if target.time_column != "last_ts":
         raise ValueError("sessions must be partitioned by last_ts")
 
@@ -67,9 +71,20 @@ def start_sessions(
             return
         # A session that ended more than the gap before every new row cannot change.
         within_reach = DayRange((datetime.fromtimestamp(earliest, UTC) - gap).date())
-        open_days = target.partitions_in(within_reach)
-        merged = merge_sessions(each_alone(new).unionByName(target.read_partitions(open_days)), gap)
-        target.replace_partitions(merged, also=open_days, load_id=load_id)
+        recent = target.read_partitions(target.partitions_in(within_reach))
+        own = lookup(recent, new.select("from_address").distinct(), "from_address", "left_semi")
+        merged = merge_sessions(union_all(each_alone(new), own), gap)
+        # A session that comes out as it went in cancels itself.
+        signed = union_all(merged.withColumn("sign", F.lit(1)), own.withColumn("sign", F.lit(-1)))
+        changes = snapshot(
+            signed.groupBy(*own.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"),
+            days=F.collect_set(target.partition_name(own)),
+        )
+        days, ended = changes.totals["days"], changes.rows.where("sign < 0")
+        kept = target.read_partitions(days).join(ended, ["from_address", "first_ts"], "left_anti")
+        begun = changes.rows.where("sign > 0").drop("sign")
+        target.replace_partitions(union_all(kept, begun), also=days, load_id=load_id)
+        changes.discard()
 
     target.create(each_alone(transactions).schema)
     needed = transactions.select("hash", "block_timestamp", "from_address", "value")

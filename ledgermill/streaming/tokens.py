@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgermill.files import SharedPath
 from ledgermill.functions.addresses import is_zero_address
 from ledgermill.functions.times import hour_start
 from ledgermill.operators.joins import union_all
 from ledgermill.plans.selections import TRANSFER_ORDER
 from ledgermill.plans.tokens.nfts import ITEM, item_transfers
 from ledgermill.scratch import scratch_folder
-from ledgermill.sinks.parquet import BucketTable, DayTable
+from ledgermill.sinks.folded import FoldedTable
+from ledgermill.sinks.parquet import DayTable
 from ledgermill.sinks.table import Table
 from ledgermill.sources.schemas import COPY_KEYS
-from ledgermill.streaming.batches import Progress, fold_into
+from ledgermill.streaming.batches import Progress
 from ledgermill.streaming.feeds import Feeds
 
 TRANSFER_KEY = COPY_KEYS["chain_token_transfers"]
@@ -41,29 +45,32 @@ def start_hourly_activity(
         last_block = F.max("last_block").alias("last_block")
         return counts.groupBy("token_address", "hour_start").agg(*sums, last_block)
 
+    def add(new: DataFrame, load_id: str) -> None:
+        merged = combine(union_all(counted(new), target.read_alongside(counted(new))))
+        target.replace_partitions(merged, load_id=load_id)
+
     target.create(counted(transfers).schema)
-    return progress.start_on_first_deliveries(
-        transfers.drop("block_hash", "value"),
-        TRANSFER_KEY,
-        lambda new, load_id: fold_into(target, counted(new), combine, load_id),
-    )
+    needed = transfers.drop("block_hash", "value")
+    return progress.start_on_first_deliveries(needed, TRANSFER_KEY, add)
 
 
-def start_nft_owners(
-    transfers: DataFrame, contracts: DataFrame, target: BucketTable, progress: Progress
-) -> StreamingQuery:
-    """Keep each item's last transfer in chain order, which an older or repeated one never beats."""
-
-    def handovers(rows: DataFrame) -> DataFrame:
-        return item_transfers(rows, contracts).drop("from_address")
+def owner_table(path: SharedPath, retention: timedelta | None = None) -> FoldedTable:
+    """Each item's last transfer in chain order, which an older or repeated one never beats."""
 
     def combine(rows: DataFrame) -> DataFrame:
         last = F.max(F.struct(*TRANSFER_ORDER, "owner")).alias("last")
         return rows.groupBy(*ITEM).agg(last).select(*ITEM, "last.*")
 
-    target.create(handovers(transfers).schema)
+    return FoldedTable(path, combine, retention)
+
+
+def start_nft_owners(
+    transfers: DataFrame, contracts: DataFrame, target: FoldedTable, progress: Progress
+) -> StreamingQuery:
+    """Upsert the items that each batch transfers into an `owner_table`."""
+    target.create(target.combine(item_transfers(transfers, contracts)).schema)
     return progress.start(
-        transfers, lambda batch, load_id: fold_into(target, handovers(batch), combine, load_id)
+        transfers, lambda batch, load_id: target.upsert(item_transfers(batch, contracts), load_id)
     )
 
 
@@ -112,13 +119,13 @@ def stream_hourly_token_activity(spark: SparkSession, data_dir: str) -> DataFram
 def stream_nft_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current owner of each NFT, maintained from transfers that arrive out of order."""
     feeds, work = Feeds(spark, data_dir), scratch_folder(spark, "stream")
-    target = BucketTable(work / "owners", ITEM, spark.sparkContext.defaultParallelism)
+    target = owner_table(work / "owners")
     stream = start_nft_owners(feeds.token_transfers, feeds.contracts, target, Progress(work))
     stream.awaitTermination()
     return current_owners(target)
 
 
-def current_owners(last_transfers: Table) -> DataFrame:
+def current_owners(last_transfers: FoldedTable) -> DataFrame:
     """The table that `start_nft_owners` keeps, as each item's owner, since when, and by what."""
     owners = last_transfers.read().select(*ITEM, "owner", "block_timestamp", "transaction_hash")
     return owners.toDF(*ITEM, "owner", "owned_since", "txn_hash")

@@ -1,5 +1,6 @@
 """Each stream ends in the table that its SQL states, despite disorder, repeats and a crash."""
 
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
@@ -7,14 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgermill.catalog import stated_sql
-from ledgermill.plans.tokens.nfts import ITEM
-from ledgermill.sinks.parquet import BucketTable, DayTable, ParquetTable
+from ledgermill.sinks.parquet import DayTable, ParquetTable
 from ledgermill.sources.csv_shards import ShardFormat
 from ledgermill.sources.schemas import SCHEMAS, TEXT, WHOLE, columns
 from ledgermill.streaming import ingest, job_status, sessions, tokens
 from ledgermill.streaming.batches import Progress
 from ledgermill.streaming.feeds import ARRIVING_TABLES, Feeds
-from tests.support import assert_matches_sql, assert_rows, stop_at_move
+from tests.awkward_tables import UNRULY_SHARDS
+from tests.support import assert_matches_sql, assert_rows, at, data_files, frame, stop_at_move
 
 DELIVERIES = 3
 
@@ -104,7 +105,7 @@ def test_hourly_activity(source, feeds, folder, progress, run_roughly):
 
 
 def test_nft_owners(source, feeds, folder, progress, run_roughly):
-    target = BucketTable(folder / "target", ITEM, 5)
+    target = tokens.owner_table(folder / "target")
     run_roughly(
         lambda: tokens.start_nft_owners(feeds.token_transfers, feeds.contracts, target, progress)
     )
@@ -127,7 +128,7 @@ def test_sessions(source, feeds, folder, progress, run_roughly):
 
 
 def test_status_board(source, feeds, folder, progress, run_roughly):
-    target = BucketTable(folder / "target", ["dag_id"], 3)
+    target = job_status.status_table(folder / "target")
     run_roughly(lambda: job_status.start_status_board(feeds.runs, feeds.tags, target, progress))
     assert_matches_sql(target.read(), source, stated_sql(job_status.stream_job_status))
 
@@ -148,3 +149,52 @@ def test_no_shard_is_imported_or_quarantined_twice(folder, progress):
     run()
     assert_rows(target.read(), [("a", 1, "a.csv"), ("b", 2, "later/b.csv")])
     assert_rows(quarantine.read(), [("a.csv", "short"), ("later/b.csv", "b,two")])
+
+
+def test_no_record_or_file_holds_up_the_good_records_around_it(folder, progress):
+    target, quarantine = ParquetTable(folder / "target"), ParquetTable(folder / "quarantine")
+    for name, text in (UNRULY_SHARDS | {"not zipped.csv.gz": "z,9\n"}).items():
+        (folder / "staging" / name).create(text)
+    pairs = ShardFormat(columns(name=TEXT, number=WHOLE))
+    stream = ingest.start_shard_import(folder / "staging", pairs, target, quarantine, progress)
+    stream.awaitTermination()
+    expected = [("a", 1), ("c", 1)] * 2 + [("b", n) for n in (1, 3, 4, 5)] + [("two\n\nlines", 1)]
+    assert_rows(target.read().drop("file_path"), expected)
+    assert_rows(quarantine.read().select("record"), zip(["", "", '"b,2', "," * 30_000, None]))
+
+
+def test_every_table_stream_reads_day_partitions_as_it_reads_one_file(spark, source, tmp_path):
+    for name in SCHEMAS:
+        rows, folder = pq.read_table(f"{source}/{name}.parquet"), tmp_path / f"{name}.parquet"
+        days = [f"2023-12-{10 + number % 3}" for number in range(len(rows))]
+        pq.write_to_dataset(rows.append_column("ds", [days]), folder, ["ds"])
+
+    def compare(query):
+        assert_matches_sql(query(spark.newSession(), str(tmp_path)), source, stated_sql(query))
+
+    queries = [
+        ingest.stream_ledger,
+        ingest.stream_dedupe_transactions,
+        tokens.stream_hourly_token_activity,
+        tokens.stream_nft_owners,
+        tokens.stream_transfer_initiators,
+        sessions.stream_sender_sessions,
+        job_status.stream_job_status,
+    ]
+    with ThreadPoolExecutor(len(queries)) as pool:
+        list(pool.map(compare, queries))
+
+
+def test_a_late_row_rewrites_only_the_day_of_its_session(spark, feeds, folder, progress, tmp_path):
+    target = DayTable(folder / "target", "last_ts")
+
+    def arrive(*times):
+        rows = [(time, "0xa", at(time)) for time in times]
+        sent = frame(spark, "hash string, from_address string, block_timestamp timestamp", rows)
+        sent.write.mode("append").parquet(str(feeds.location("chain_transactions")))
+        sessions.start_sessions(feeds.transactions, target, progress).awaitTermination()
+        return data_files(tmp_path / "target")
+
+    before = arrive("2023-12-01 10:00", "2023-12-01 11:00", "2023-12-02", "2023-12-03")
+    assert {file.parent.name for file in before ^ arrive("2023-12-01 10:30")} == {"ds=2023-12-01"}
+    assert_rows(target.read().select("txn_count"), [(3,), (1,), (1,)])
