@@ -7,7 +7,9 @@ propagation would be cheaper, but on a graph with hubs it floods everything with
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +22,8 @@ from ledgermill.operators.graph.edges import (
     without_loops,
 )
 from ledgermill.operators.joins import lookup
-from ledgermill.scratch import snapshot
+from ledgermill.scratch import Snapshot, passing_snapshots, snapshot
 
-_MOVES_PER_LEVEL = 2
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_PERCENT = 70
 
@@ -40,9 +41,9 @@ class _Graph:
     modularity: float
 
     @classmethod
-    def of(cls, edges: DataFrame) -> _Graph:
-        stored = snapshot(edges).rows
-        nodes = snapshot(
+    def of(cls, edges: DataFrame, keep: Callable[..., Snapshot]) -> _Graph:
+        stored = keep(edges).rows
+        nodes = keep(
             stored.groupBy(F.col("src").alias("node")).agg(
                 F.sum("weight").alias("volume"),
                 F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("inner"),
@@ -56,33 +57,37 @@ class _Graph:
         return cls(stored, nodes.rows.drop("inner"), volume, inner / volume - squares / volume**2)
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
     """Each `node` with the least node of its community, as `group`, and the community's `size`.
 
     Direction, repeats and loops are ignored. Each level moves nodes to the neighbouring community
-    that adds most modularity, and then merges every community into one node. That ends when a level
-    gains less than `min_gain`; last, the original nodes get to move once more.
+    that adds most modularity, and then merges every community into one node. Last, the original
+    nodes move again. Moves and levels go on until modularity, to that `precision`, stops rising.
     """
-    links = snapshot(undirected(without_loops(edges))).rows
-    # Hashes shuffle far better than text. Should two collide, they merely share a community.
-    numbered = links.select(*[F.xxhash64(end).alias(end) for end in ("src", "dst")])
-    graph = original = _Graph.of(both_ways(numbered).withColumn("weight", F.lit(1.0)))
-
-    members = original.nodes.withColumn("label", F.col("node"))
-    level, gain = 0, min_gain
-    while gain >= min_gain:
-        level += 1
-        labels = _improve(graph, _pair_up(graph), level)
-        merged = relabel(graph.edges, labels, "src", "dst").groupBy("src", "dst")
-        coarser = _Graph.of(merged.agg(F.sum("weight").alias("weight")))
-        gain = coarser.modularity - graph.modularity
-        log.info("level %d has modularity %.4f", level, coarser.modularity)
-        if gain > 0:
-            graph, members = coarser, relabel(members, labels, "label")
-
-    final = _improve(original, members, 0).select(F.col("node").alias("number"), "label")
-    names = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return name_groups(names.join(final, F.xxhash64("node") == F.col("number")).drop("number"))
+    with passing_snapshots() as keep:
+        links = keep(undirected(without_loops(edges))).rows
+        # Hashes shuffle far better than text. Should two collide, they merely share a community.
+        numbered = links.select(*[F.xxhash64(end).alias(end) for end in ("src", "dst")])
+        graph = original = _Graph.of(both_ways(numbered).withColumn("weight", F.lit(1.0)), keep)
+
+        members = original.nodes.withColumn("label", F.col("node"))
+        for level in count(1):
+            labels = _improve(graph, _pair_up(graph), level, precision)
+            merged = relabel(graph.edges, labels.rows, "src", "dst").groupBy("src", "dst")
+            finer, graph = graph, _Graph.of(merged.agg(F.sum("weight").alias("weight")), keep)
+            log.info("level %d has modularity %.4f", level, graph.modularity)
+            if graph.modularity > finer.modularity:
+                members = keep(relabel(members, labels.rows, "label")).rows
+            labels.discard()
+            if graph.modularity < finer.modularity + precision:
+                break
+
+        final = _improve(original, members, 0, precision)
+        labelled = final.rows.select(F.col("node").alias("number"), "label")
+        names = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        named = name_groups(names.join(labelled, F.xxhash64("node") == F.col("number")))
+        final.discard()
+        return named
 
 
 def _tie_breaker(label: str) -> Column:
@@ -107,20 +112,31 @@ def _pair_up(graph: _Graph) -> DataFrame:
     return graph.nodes.join(followed, "node", "left").select("node", "volume", label.alias("label"))
 
 
-def _improve(graph: _Graph, labels: DataFrame, seed: int) -> DataFrame:
-    state = snapshot(labels)
-    for step in range(_MOVES_PER_LEVEL):
+def _improve(graph: _Graph, labels: DataFrame, seed: int, precision: float) -> Snapshot:
+    """Move nodes until a step adds no modularity, and give the best labels that were met."""
+    state, best = snapshot(labels), -1.0
+    for step in count():
         may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "node"), 100) < _MOVING_PERCENT
-        state = state.advance(_move(graph, state.rows, may_move))
-    return state.rows
+        members = state.rows.select("node", "volume", "label")
+        moved = snapshot(_move(graph, members, may_move), merit=F.sum("merit"))
+        # A step measures the labels that it starts from, and passes them on as `own`.
+        modularity = (moved.totals["merit"] or 0.0) / graph.volume
+        if modularity < best + precision:
+            moved.discard()
+            chosen = F.col("label" if modularity >= best else "own").alias("label")
+            return replace(state, rows=state.rows.select("node", "volume", chosen))
+        state.discard()
+        state, best = moved, modularity
 
 
 def _move(graph: _Graph, members: DataFrame, may_move: Column) -> DataFrame:
-    """Each node that may move joins the community, its own included, where it adds most."""
+    """Each node that may move joins the community, its own included, where it adds most.
+
+    `merit` is what the node added where it was, so merits sum to the modularity before the step.
+    """
     neighbouring = (
         without_loops(graph.edges)
         .withColumnRenamed("src", "node")
-        .where(may_move)
         .join(members.select(F.col("node").alias("dst"), "label"), "dst")
         .select("node", "label", "weight")
     )
@@ -129,6 +145,7 @@ def _move(graph: _Graph, members: DataFrame, may_move: Column) -> DataFrame:
         .groupBy("node", "label")
         .agg(F.sum("weight").alias("weight"))
         .join(members.withColumnRenamed("label", "own"), "node")
+        .where(may_move | (F.col("label") == F.col("own")))
     )
     sizes = members.groupBy("label").agg(F.sum("volume").alias("community_volume"))
     stays = (F.col("label") == F.col("own")).cast("double")
@@ -136,6 +153,9 @@ def _move(graph: _Graph, members: DataFrame, may_move: Column) -> DataFrame:
     gain = F.col("weight") - F.col("volume") * others / graph.volume
     return (
         lookup(options, sizes, "label", "inner")
-        .groupBy("node", "volume")
-        .agg(F.max_by("label", gain + stays * 1e-8 + _tie_breaker("label")).alias("label"))
+        .groupBy("node", "volume", "own")
+        .agg(
+            F.max_by("label", gain + stays * 1e-8 + _tie_breaker("label")).alias("label"),
+            F.sum(stays * (gain - F.pow("volume", 2) / graph.volume)).alias("merit"),
+        )
     )

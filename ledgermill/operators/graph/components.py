@@ -16,7 +16,7 @@ from ledgermill.operators.graph.edges import (
     without_loops,
 )
 from ledgermill.operators.joins import lookup
-from ledgermill.scratch import snapshot
+from ledgermill.scratch import passing_snapshots, snapshot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,16 +27,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = snapshot(undirected(edges))
     levels: list[DataFrame] = []
-    while links.count or not levels:
-        leaders = snapshot(_leaders(links.rows, seed=len(levels))).rows
-        levels.append(leaders)
-        links = links.advance(undirected(without_loops(relabel(links.rows, leaders, "src", "dst"))))
-
-    # From the smallest level upward, so that only the last join sees all nodes.
-    labels = levels.pop()
-    while levels:
-        labels = relabel(levels.pop(), labels, "label")
-    return name_groups(labels)
+    with passing_snapshots() as keep:
+        while links.count or not levels:
+            levels.append(keep(_leaders(links.rows, seed=len(levels))).rows)
+            merged = relabel(links.rows, levels[-1], "src", "dst")
+            links = links.advance(undirected(without_loops(merged)))
+        links.discard()
+
+        # From the smallest level upward, so that only the last join sees all nodes.
+        labels = levels.pop()
+        while levels:
+            labels = relabel(levels.pop(), labels, "label")
+        return name_groups(labels)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

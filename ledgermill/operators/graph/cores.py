@@ -2,37 +2,84 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+from itertools import count
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermill.operators.graph.components import connected_components
 from ledgermill.operators.graph.edges import both_ways, undirected, without_loops
-from ledgermill.operators.joins import broadcast_if_few
-from ledgermill.scratch import snapshot
+from ledgermill.operators.joins import broadcast_if_few, lookup
+from ledgermill.scratch import Snapshot, snapshot
+from ledgermill.session import rows_per_task
+
+# Peeling that goes on for this many passes is following chains, and then gathers them.
+_PASSES_BETWEEN_GATHERINGS = 4
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set in which every `node` has `k` neighbours `inside`, of `overall` neighbours.
 
-    Nodes with too few are peeled off until none is left. The edges are never rewritten, and once
-    few nodes leave at a time, only the edges of those are shuffled.
+    In each pass the nodes are dealt into parts of bounded size. A task peels off its weak nodes,
+    and then those of its nodes that this weakens, until none is left. The edges shrink with every
+    pass. Now and then, connected nodes of low degree get the same part, so a chain goes at once.
     """
     links = snapshot(undirected(without_loops(edges)))
-    neighbours = both_ways(links.rows).withColumnRenamed("src", "node")
-    is_weak = F.col("inside") < k
-    state = snapshot(
-        neighbours.groupBy("node").agg(F.count("*").alias("inside"), F.count("*").alias("overall")),
-        weak=F.count_if(is_weak),
-    )
-    while weak := state.totals["weak"]:
-        leaving = broadcast_if_few(state.rows.where(is_weak), weak)
-        losses = neighbours.join(leaving, "node", "left_semi").select("dst", F.lit(-1), F.lit(None))
-        remaining = (
-            state.rows.where(~is_weak)
-            .union(losses)
-            .groupBy("node")
-            .agg(F.sum("inside").alias("inside"), F.max("overall").alias("overall"))
-            .where(F.col("overall").isNotNull())
-        )
-        state = state.advance(remaining, weak=F.count_if(is_weak))
+    degrees = overall = _degrees(links.rows, k)
+    for number in count(1):
+        if not degrees.totals["weak"]:
+            break
+        gather = number % _PASSES_BETWEEN_GATHERINGS == 0
+        leaving = snapshot(_peel(links.rows, _parts(links, degrees.rows, k, gather), k))
+        gone = broadcast_if_few(leaving.rows, leaving.count)
+        links = links.advance(_by_both_ends(links.rows, gone, "left_anti"))
+        leaving.discard()
+        if degrees is not overall:
+            degrees.discard()
+        degrees = _degrees(links.rows, k)
     links.discard()
-    return state.rows
+    return degrees.rows.toDF("node", "inside").join(overall.rows.toDF("node", "overall"), "node")
+
+
+def _degrees(links: DataFrame, k: int) -> Snapshot:
+    counted = both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    return snapshot(counted, weak=F.count_if(F.col("degree") < k))
+
+
+def _by_both_ends(links: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    for end in ("src", "dst"):
+        links = links.join(nodes.select(F.col("node").alias(end)), end, how)
+    return links
+
+
+def _parts(links: Snapshot, degrees: DataFrame, k: int, gather: bool) -> DataFrame:
+    """The `part` of each `node`. A hub that no task could hold waits until it has shrunk."""
+    limit = max(rows_per_task(degrees.sparkSession), k)
+    nodes, home = degrees.where(F.col("degree") <= limit), F.col("node")
+    if gather:
+        thin = _by_both_ends(links.rows, degrees.where(F.col("degree") <= 2 * k), "left_semi")
+        chains = connected_components(thin).where(F.col("size") <= limit)
+        nodes, home = nodes.join(chains, "node", "left"), F.coalesce("group", "node")
+    parts = math.ceil(2 * links.count / limit)
+    return nodes.select("node", F.pmod(F.xxhash64(home), parts).alias("part"))
+
+
+def _peel(links: DataFrame, parts: DataFrame, k: int) -> DataFrame:
+    """The nodes that must go even if all nodes of other parts stay."""
+
+    def peel_part(own_edges: pa.Table) -> pa.Table:
+        degrees, dependants = Counter(), defaultdict(list)
+        for node, neighbour in zip(own_edges["node"].to_pylist(), own_edges["dst"].to_pylist()):
+            degrees[node] += 1
+            dependants[neighbour].append(node)
+        leaving = [node for node, degree in degrees.items() if degree < k]
+        for node in leaving:
+            degrees.subtract(dependants[node])
+            leaving += [other for other in dependants[node] if degrees[other] == k - 1]
+        return pa.table({"node": pa.array(leaving, own_edges["node"].type)})
+
+    dealt = lookup(both_ways(links).withColumnRenamed("src", "node"), parts, "node", "inner")
+    return dealt.groupBy("part").applyInArrow(peel_part, parts.select("node").schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.graph.edges import name_groups, reversed_edges, without_loops
 from ledgermill.operators.joins import broadcast_if_few, lookup, union_all
-from ledgermill.scratch import snapshot
+from ledgermill.scratch import passing_snapshots, snapshot
 from ledgermill.session import rows_per_task, shuffle_partitions
 
 # Trimming is repeated, instead of the dearer split, while it keeps less than this share of edges.
@@ -36,19 +36,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     is_small = F.col("edges") <= rows_per_task(edges.sparkSession)
     pending = without_loops(edges).select("graph", F.lit(0).alias("part"), "src", "dst").distinct()
     found: list[DataFrame] = []
-    while True:
-        sizes = pending.groupBy(*_PART).agg(F.count("*").alias("edges"))
-        sized = snapshot(lookup(pending, sizes, _PART), large=F.count_if(~is_small))
-        large = sized.totals["large"]
-        found.append(_finish(sized.rows.where(is_small), sized.count - large))
-        if not large:
-            return name_groups(union_all(*found), ["graph"]).where(F.col("size") > 1)
-
-        trimmed = snapshot(_trim(sized.rows.where(~is_small).drop("edges")))
-        pending = trimmed.rows
-        if trimmed.count >= _WORTH_TRIMMING * large:
-            components, pending = _split(trimmed.rows.drop("part"), seed=len(found))
-            found.append(components)
+    with passing_snapshots() as keep:
+        while True:
+            sizes = pending.groupBy(*_PART).agg(F.count("*").alias("edges"))
+            sized = keep(lookup(pending, sizes, _PART), large=F.count_if(~is_small))
+            large = sized.totals["large"]
+            found.append(_finish(sized.rows.where(is_small), sized.count - large))
+            if not large:
+                return name_groups(union_all(*found), ["graph"]).where(F.col("size") > 1)
+
+            trimmed = keep(_trim(sized.rows.where(~is_small).drop("edges")))
+            pending = trimmed.rows
+            if trimmed.count >= _WORTH_TRIMMING * large:
+                components, pending = _split(trimmed.rows.drop("part"), seed=len(found))
+                found.append(components)
 
 
 def _trim(edges: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def earliest_arrivals(edges: DataFrame, origin: str | None) -> DataFrame:
         ),
         frontier=improved,
     )
-    leaps, steps = hops, 0
+    leaps, steps = None, 0
     while frontier := state.totals["frontier"]:
         offers = _open_to(broadcast_if_few(state.rows.where("improved"), frontier), hops)
         if (steps := steps + 1) > _STEPS_BEFORE_LEAPING:
-            leaps = snapshot(_doubled(leaps)).rows
-            offers = offers.unionByName(_open_to(state.rows, leaps))
+            leaps = leaps.advance(_doubled(leaps.rows)) if leaps else snapshot(_doubled(hops))
+            offers = offers.unionByName(_open_to(state.rows, leaps.rows))
         best = (
             state.rows.select("node", "reached", F.col("reached").alias("before"))
             .union(offers.select("dst", "at", F.lit(None)))
@@ -48,6 +48,8 @@ def earliest_arrivals(edges: DataFrame, origin: str | None) -> DataFrame:
             )
         )
         state = state.advance(best, frontier=improved)
+    if leaps:
+        leaps.discard()
 
     arrival = F.min(F.struct("at", "id"))
     return (

@@ -51,23 +51,28 @@ def fan_out_join(
 
     Spark judges skew by input bytes, and cannot see that a few rows on each side multiply into
     millions. So the work of each key is first forecast from counts. A heavy key is spread over
-    lanes: its largest side is dealt out among them, and the other sides are copied to each.
+    lanes: its largest side is dealt out among them, and the other sides are copied to each. All
+    other keys are joined plainly.
     """
-    heavy_keys = _heavy_keys([(first, "inner"), *others], key).toArrow()
+    sides = [(first, "inner"), *others]
+    heavy_keys = _heavy_keys(sides, key).toArrow()
+    is_heavy = F.col(key).isin(heavy_keys[key].to_pylist())
+    light = first.where(~is_heavy.eqNullSafe(True))
+    for side, how in others:
+        light = light.join(side.where(~is_heavy), key, how)
     if not len(heavy_keys):
-        for side, how in others:
-            first = first.join(side, key, how)
-        return first
+        return light
 
     heavy = F.broadcast(first.sparkSession.createDataFrame(heavy_keys))
-    joined = _in_lanes(first, 0, key, heavy)
+    joined = _in_lanes(first.where(is_heavy), 0, key, heavy)
     for number, (side, how) in enumerate(others, start=1):
-        partners = _in_lanes(side, number, key, heavy).withColumn("_matched", F.lit(True))
-        joined = joined.join(partners.drop("_largest").hint("merge"), [key, "_lane"], how)
+        partners = _in_lanes(side.where(is_heavy), number, key, heavy).drop("_largest")
+        partners = partners.withColumn("_matched", F.lit(True)).hint("merge")
+        joined = joined.join(partners, [key, "_lane"], how)
         # A lane that was dealt none of this side's rows does not make a row unmatched.
         was_dealt = F.col("_largest").eqNullSafe(number)
         joined = joined.where(F.col("_matched") | ~was_dealt).drop("_matched")
-    return joined.drop("_lane", "_largest")
+    return light.unionByName(joined.drop("_lane", "_largest"))
 
 
 def _heavy_keys(sides: Sequence[tuple[DataFrame, str]], key: str) -> DataFrame:
@@ -86,7 +91,7 @@ def _heavy_keys(sides: Sequence[tuple[DataFrame, str]], key: str) -> DataFrame:
         union_all(*marked)
         .groupBy(key)
         .agg(F.ceil(work / rows_per_task(spark)).alias("tasks"), largest.alias("_largest"))
-        .where(F.col("tasks") > 1)
+        .where((F.col("tasks") > 1) & F.col(key).isNotNull())
         .orderBy(F.desc("tasks"), key)
         .limit(partitions)
         .select(key, "_largest", F.least("tasks", F.lit(partitions)).alias("_lanes"))

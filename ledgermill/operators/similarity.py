@@ -1,4 +1,4 @@
-"""An exact similarity join of sets, by prefix filtering.
+"""A similarity join of sets, by prefix filtering, and by MinHash where prefixes do not filter.
 
 See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning"
 (2006), and Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
@@ -6,6 +6,8 @@ See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +15,17 @@ from ledgermill.operators.joins import fan_out_join, lookup
 from ledgermill.operators.running import Rows, running, total
 from ledgermill.scratch import snapshot
 
-# How much of the longest permissible tail is held back. A shorter tail proposes a few more pairs,
-# but their heads must then share several members, which rules out nearly all chance meetings.
-_TAIL_USE = 0.8
+# Sets with a crowded member in their heads are paired by bands of this many least hashes, and by
+# enough bands to miss only this share of the pairs that lie right on the threshold.
+_HASHES_PER_BAND = 3
+_MISSED = 0.01
 # Keeps rounding from ruling out a pair that lies exactly on a bound.
 _SLACK = 1 - 1e-9
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: float, min_size: int = 1, crowd: int = 200
+) -> DataFrame:
     """Every pair of sets of at least `min_size` whose Jaccard similarity reaches `threshold`.
 
     `members` has the columns `set` and `member`. The result has `set_a`, a greater `set_b`, their
@@ -29,14 +34,17 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     Each set is ordered from its rarest member to its commonest. Two similar sets overlap too much
     to do so only in their tails, so only heads are joined. A member that belongs to a great many
     sets lies in their tails and proposes no pairs, yet it counts when a pair is measured.
+
+    A member that is still in the heads of more than `crowd` sets would pair them all. Those sets
+    meet by MinHash bands instead, which find at least 99% of the pairs that depend on it.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not at {threshold}")
-    shared = snapshot(_shared_members(members, min_size)).rows
-    belongs = shared.select("set", "member")
+    ranked = snapshot(_ranked_members(members, min_size)).rows
+    belongs = ranked.where("is_shared").select("set", "member")
     small, large, overlap = F.col("small"), F.col("large"), F.col("count")
     measured = (
-        _candidates(shared, threshold)
+        _candidates(ranked, threshold, crowd)
         .withColumn("set", small["set"])
         .join(belongs, "set")
         .withColumn("set", large["set"])
@@ -57,8 +65,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     )
 
 
-def _shared_members(members: DataFrame, min_size: int) -> DataFrame:
-    """The members of more than one set, with each set's `size` and how many lie `behind` them."""
+def _ranked_members(members: DataFrame, min_size: int) -> DataFrame:
+    """Each member with its set's `size`, how many lie `behind` it, and whether it `is_shared`."""
     members = members.select("set", "member").distinct()
     commonness = members.groupBy("member").agg(F.count("*").alias("sets"))
     ordered = running(
@@ -71,31 +79,48 @@ def _shared_members(members: DataFrame, min_size: int) -> DataFrame:
     return (
         ordered.fillna(0, ["behind"])
         .withColumn("size", F.col("place") + F.col("behind"))
-        .where((F.col("size") >= min_size) & (F.col("sets") > 1))
-        .select("set", "member", "size", "behind")
+        .where(F.col("size") >= min_size)
+        .select("set", "member", "size", "behind", (F.col("sets") > 1).alias("is_shared"))
     )
 
 
-def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
+def _candidates(ranked: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """The pairs of a `small` and a `large` set whose heads overlap enough for them to match."""
 
     def heads(side: str, least_overlap: float) -> DataFrame:
-        longest_tail = F.ceil(F.col("size") * (least_overlap * _SLACK)) - 1
-        tail = F.ceil(longest_tail * _TAIL_USE)
-        described = F.struct("size", "set", tail.alias("tail")).alias(side)
-        return shared.where(F.col("behind") >= tail).select("member", described)
+        tail = F.ceil(F.col("size") * (least_overlap * _SLACK)) - 1
+        return ranked.where(F.col("is_shared") & (F.col("behind") >= tail)).select(
+            "member", F.struct("size", "set").alias(side), F.col("behind").alias(f"{side}_behind")
+        )
 
     # A match covers more of the smaller set than of the larger, so the smaller has a longer tail.
-    as_smaller = heads("small", 2 * threshold / (1 + threshold))
+    smaller, larger = heads("small", 2 * threshold / (1 + threshold)), heads("large", threshold)
+    crowded = snapshot(smaller.groupBy("member").count().where(F.col("count") > crowd))
     small, large = F.col("small"), F.col("large")
-    at_best = F.col("count") + F.greatest(small["tail"], large["tail"])
+    may_match = (small < large) & (small["size"] >= large["size"] * (threshold * _SLACK))
+    # Two sets share at most their first common member and what lies behind it in both.
+    at_best = 1 + F.least("small_behind", "large_behind")
+    sparse = lookup(smaller, crowded.rows, "member", "left_anti")
+    pairs = fan_out_join(sparse, "member", (larger, "inner"))
+    pairs = pairs.where(at_best >= _needed_overlap(threshold)).select("small", "large")
+    if crowded.count:
+        in_crowds = lookup(larger, crowded.rows, "member", "left_semi").select("large.set")
+        whole_sets = lookup(ranked, in_crowds.distinct(), "set", "left_semi")
+        bands = snapshot(_bands(whole_sets, threshold))
+        sides = [bands.rows.toDF("band", side) for side in ("small", "large")]
+        pairs = pairs.union(fan_out_join(sides[0], "band", (sides[1], "inner")).drop("band"))
+    return pairs.where(may_match).distinct()
+
+
+def _bands(ranked: DataFrame, threshold: float) -> DataFrame:
+    """The key of each MinHash band of each set, and that set with its size."""
+    bands = math.ceil(-math.log(_MISSED) / threshold**_HASHES_PER_BAND)
+    least = [F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(_HASHES_PER_BAND)]
     return (
-        fan_out_join(as_smaller, "member", (heads("large", threshold), "inner"))
-        .where((small < large) & (small["size"] >= large["size"] * (threshold * _SLACK)))
-        .groupBy("small", "large")
-        .count()
-        .where(at_best >= _needed_overlap(threshold))
-        .drop("count")
+        ranked.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set", "size", "band")
+        .agg(F.xxhash64(*least).alias("key"))
+        .select("key", F.struct("size", "set").alias("described"))
     )
 
 

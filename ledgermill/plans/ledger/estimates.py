@@ -92,12 +92,19 @@ def frequent_callees(traces: DataFrame, share: float = 0.002) -> DataFrame:
     a quarter of `share`. Cutting at three quarters of `share` therefore keeps both promises.
     """
     kept, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    frequent = F.call_function("approx_top_k", F.col("to_address"), F.lit(kept), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("to_address"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(kept))
+    # Sketches merge in two steps, so that the last task's share does not grow with the files.
+    group = F.spark_partition_id() % math.isqrt(shuffle_partitions(traces.sparkSession))
     return (
         traces.where(F.col("to_address").isNotNull())
-        # One task merges the sketches, so their number must not grow with the files.
-        .coalesce(shuffle_partitions(traces.sparkSession))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_calls"))
+        .withColumn("group", group)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("calls"))
+        # Spark cannot merge no sketches at all. As a group, no calls give no row.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("calls").alias("total_calls"))
         .select(F.inline("frequent").alias("address", "call_count"), "total_calls")
         .where(F.col("call_count") >= F.col("total_calls") * (0.75 * share))
     )

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -81,6 +81,19 @@ def snapshot(rows: DataFrame, **totals: Column) -> Snapshot:
     return Snapshot(stored, measured.pop("_rows"), measured, folder)
 
 
+@contextmanager
+def passing_snapshots() -> Iterator[Callable[..., Snapshot]]:
+    """Yield a form of `snapshot` whose results are discarded when the block ends."""
+    with ExitStack() as cleanup:
+
+        def take(rows: DataFrame, **totals: Column) -> Snapshot:
+            taken = snapshot(rows, **totals)
+            cleanup.callback(taken.discard)
+            return taken
+
+        yield take
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""

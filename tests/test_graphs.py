@@ -3,10 +3,13 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from ledgermill.files import WorkFolder
 from ledgermill.functions.addresses import ZERO_ADDRESS
+from ledgermill.operators.graph import cores
 from ledgermill.operators.graph.communities import find_communities
 from ledgermill.operators.graph.components import connected_components
 from ledgermill.operators.graph.cores import k_core
@@ -16,7 +19,8 @@ from ledgermill.operators.graph.paths import earliest_arrivals, find_roots
 from ledgermill.plans.network.payment_graph import address_clusters, payment_core
 from ledgermill.plans.network.transfer_graph import address_communities, address_influence
 from ledgermill.scratch import Snapshot
-from tests.support import assert_rows, frame, records
+from ledgermill.session import ROWS_PER_TASK
+from tests.support import assert_rows, frame, records, session_settings
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["sf0.01", "awkward", "empty"], indirect=True)
 
@@ -116,6 +120,24 @@ def test_a_strip_of_triangles_unravels_down_to_the_clique_it_hangs_on(spark):
     assert_rows(k_core(edges, 3), [(0, 3, 3), (1, 3, 3), (2, 3, 4), (3, 3, 5)])
 
 
+@pytest.mark.parametrize("clique", [4, 120], ids=["one part", "many parts"])
+def test_a_long_strip_unravels_in_few_passes(spark, clique):
+    strip = [(node, node - back) for node in range(clique, clique + 500) for back in (1, 2)]
+    edges = frame(spark, "src int, dst int", [*combinations(range(clique), 2), *strip])
+    with session_settings(spark, {ROWS_PER_TASK: 600}):
+        with patch.object(cores, "_peel", side_effect=cores._peel) as passes:
+            core = k_core(edges, 3)
+    assert_rows(core.drop("overall"), [(node, clique - 1) for node in range(clique)])
+    assert passes.call_count <= 5
+
+
+def test_components_keep_only_the_snapshot_of_their_result(spark):
+    with patch.object(WorkFolder, "remove_on_exit", autospec=True) as made:
+        connected_components(frame(spark, "src int, dst int", pairwise(range(99))))
+    (left,) = [call.args[0] for call in made.call_args_list if call.args[0].path.exists()]
+    left.remove()
+
+
 def test_a_long_early_trail_opens_edges_that_a_short_late_one_misses(spark):
     edges = [("o", "x", 9), ("o", "a", 1), ("a", "b", 2), ("b", "x", 3), ("x", "y", 5)]
     edges += [("y", "same time", 5), ("y", "o", 6), ("a", "too early", 0), ("b", "x", 3)]
@@ -184,7 +206,7 @@ def test_large_dense_communities_are_found(spark):
 
 @pytest.mark.parametrize(
     ("data_dir", "least"),
-    [("sf0.01", 0.42), ("awkward", 0), ("empty", None)],
+    [("sf0.01", 0.47), ("awkward", 0), ("empty", None)],
     indirect=["data_dir"],
 )
 def test_address_communities_cover_every_address_and_are_modular(spark, data_dir, least):

@@ -4,16 +4,19 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgermill.operators import joins, similarity
 from ledgermill.operators.gaps import find_gaps
 from ledgermill.operators.joins import as_of_join, fan_out_join, lookup
 from ledgermill.operators.ranking import exact_median, top_per_group
 from ledgermill.operators.running import Rows, greatest, nearest, running, total
 from ledgermill.operators.similarity import similar_sets
+from ledgermill.session import ROWS_PER_TASK
 from tests.support import assert_rows, final_plan, frame, session_settings
 
 pytestmark = pytest.mark.usefixtures("tiny_tasks")
@@ -137,6 +140,15 @@ def test_a_fan_out_join_spreads_even_identical_rows_of_one_key(spark):
     assert largest_task_share(fan_out_join(copies, "key", (partners, "inner"))) < 0.3
 
 
+def test_only_heavy_keys_go_through_lanes(spark):
+    sizes = {"heavy": 40, "light": 1}
+    rows = frame(spark, "key string", [(key,) for key, size in sizes.items() for _ in range(size)])
+    with patch.object(joins, "_in_lanes", side_effect=joins._in_lanes) as lanes:
+        assert fan_out_join(rows, "key", (rows, "inner")).count() == 40 * 40 + 1
+    for call in lanes.call_args_list:
+        assert_rows(call.args[0].distinct(), [("heavy",)])
+
+
 def test_keys_of_different_widths_still_match(spark):
     wide = spark.range(30).withColumn("key", F.col("id") % 2)
     narrow = frame(spark, "key int, name string", [(0, "even"), (1, "odd")])
@@ -168,9 +180,39 @@ def test_similar_sets_finds_exactly_the_pairs_that_comparing_all_finds(spark, th
     sets[70] = sets[3]
     rows = [(name, member) for name, members in sets.items() for member in members] * 2
     expected = [
-        (a, b, similarity, len(sets[a]), len(sets[b]))
+        (a, b, jaccard, len(sets[a]), len(sets[b]))
         for a, b in combinations([name for name in sets if len(sets[name]) >= 4], 2)
-        if (similarity := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
+        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
     assert expected
     assert_rows(similar_sets(frame(spark, "set int, member int", rows), threshold, 4), expected)
+
+
+def measured_pairs(spark, sets, **options):
+    """The similar pairs among the sets, and how many rows the search for candidates joined."""
+    rows = [(name, member) for name, members in enumerate(sets) for member in members]
+    joined = []
+
+    def count_join(*sides):
+        joined.append(fan_out_join(*sides))
+        return joined[-1]
+
+    with session_settings(spark, {ROWS_PER_TASK: 50_000}):
+        with patch.object(similarity, "fan_out_join", count_join):
+            found = similar_sets(frame(spark, "set int, member int", rows), 0.3, **options)
+        return {row[:2] for row in found.collect()}, sum(each.count() for each in joined)
+
+
+def test_members_of_every_set_propose_no_pairs(spark):
+    sets = [[*range(-10, 0), *range(15 * name, 15 * name + 15)] for name in range(4_000)]
+    pairs, joined = measured_pairs(spark, [*sets, sets[0]])
+    assert pairs == {(0, 4_000)} and joined < len(sets)
+
+
+def test_sets_with_crowded_heads_meet_by_bands(spark):
+    dice = Random(6)
+    sets = [dice.sample(range(400), 20) for _ in range(1_500)]
+    sets += [[*members[:10], *dice.sample(range(400), 10)] for members in sets[:100]]
+    pairs, joined = measured_pairs(spark, sets, crowd=10)
+    assert len(pairs & {(name, 1_500 + name) for name in range(100)}) >= 97
+    assert joined < len(sets) ** 2 / 5
