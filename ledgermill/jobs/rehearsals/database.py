@@ -18,19 +18,25 @@ from pyspark.sql import functions as F
 
 from ledgermill.days import DayRange
 from ledgermill.functions.times import day_key
+from ledgermill.jobs.migration import Profile, copy_from_database
 from ledgermill.jobs.refresh import refresh_served
 from ledgermill.jobs.rehearsals.serving import FROM_DATE, TO_DATE
 from ledgermill.jobs.run_export import read_ended_runs
 from ledgermill.plans.runs.history import with_tags
-from ledgermill.scratch import runs_in_one_process, snapshot
-from ledgermill.sinks.database import REFRESH_BATCH_SIZE, SERVED_CHUNKS, DatabaseTable
+from ledgermill.scratch import runs_in_one_process, scratch_folder, snapshot
+from ledgermill.sinks.database import REFRESH_BATCH_SIZE, DatabaseTable
+from ledgermill.sinks.parquet import ParquetTable
 from ledgermill.sources.database import Database
 from ledgermill.sources.tables import FolderTables
 
 JDBC_URL = "spark.ledgermill.rehearsal.jdbcUrl"
 
-# Addresses are hashes, so cuts by their first digit give chunks of even size.
-BALANCE_CHUNKS = ("address", ["0x2", "0x4", "0x6", "0x8", "0xa", "0xc", "0xe"])
+_ADDRESS = "VARCHAR(1024)"
+# Some databases pad texts before they compare them, so the lengths are compared too.
+_FLAGGED_TRANSFERS = """
+    SELECT t.*, c.{is_erc721} FROM {transfers} t LEFT JOIN {contracts} c
+    ON c.{address} = t.{token_address} AND LENGTH(c.{address}) = LENGTH(t.{token_address})
+"""
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +76,7 @@ def database_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balances, loaded into a database in batches and read back in chunks."""
     with _scratch_tables(spark) as load:
         balances = FolderTables(spark, data_dir).balances
-        table = load(balances, column_types={"address": "VARCHAR(1024)"}, chunks=BALANCE_CHUNKS)
+        table = load(balances, column_types={"address": _ADDRESS}, chunk_column="address")
         return snapshot(table.read()).rows
 
 
@@ -80,7 +86,7 @@ def database_range_refresh(
     """Daily totals of a serving table in a database, after one transaction refreshes a range."""
     tables = FolderTables(spark, data_dir)
     with _scratch_tables(spark) as load:
-        target = load(tables.served, batch_size=REFRESH_BATCH_SIZE, chunks=SERVED_CHUNKS)
+        target = load(tables.served, batch_size=REFRESH_BATCH_SIZE, chunk_column="txn_ts")
         refresh_served(tables, from_date, to_date, target)
         stored, day = target.read(), F.coalesce(day_key("txn_ts"), F.lit("none"))
         totals = stored.groupBy(day.alias("day_key")).agg(
@@ -101,3 +107,19 @@ def database_run_extract(
         wanted = runs.select("id", "dag_id", "run_id", "state", "start_date", "end_date")
         tagged = with_tags(wanted, load(tables.tags).read())
         return snapshot(tagged.withColumn("day_key", day_key("end_date"))).rows
+
+
+def database_query_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token transfers with their contracts' flags, joined in a database and copied out of it."""
+    tables, target = FolderTables(spark, data_dir), ParquetTable(scratch_folder(spark, "copy"))
+    with _scratch_tables(spark) as load:
+        transfers = load(tables.token_transfers, column_types={"token_address": _ADDRESS})
+        contracts = load(tables.contracts, column_types={"address": _ADDRESS})
+        database = transfers.database
+        names = {name: name for name in ("is_erc721", "address", "token_address")}
+        names |= {"transfers": transfers.name, "contracts": contracts.name, "index": uuid4().hex}
+        quoted = {key: database.quote(name) for key, name in names.items()}
+        with database.transaction() as execute:
+            execute("CREATE INDEX {index} ON {contracts} ({address})".format_map(quoted))
+        copy_from_database(database, [Profile(_FLAGGED_TRANSFERS.format_map(quoted), target)])
+    return target.read()

@@ -1,8 +1,11 @@
 """Stored tables: what both kinds promise, and how each survives a failure."""
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 from itertools import count
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -14,11 +17,11 @@ from pyspark.sql import functions as F
 from ledgermill.days import DayRange
 from ledgermill.jobs.rehearsals.database import rehearsal_database
 from ledgermill.sinks.database import DatabaseTable
+from ledgermill.sinks.folded import FoldedTable
 from ledgermill.sinks.parquet import BucketTable, DayTable
 from ledgermill.sinks.table import RowsOutsideRange, TableExists
-from ledgermill.sources.database import in_chunks
 from ledgermill.sources.schemas import INSTANT, NATIVE_AMOUNT, TEXT, SchemaMismatch, columns
-from tests.support import Stopped, assert_rows, at, data_files, frame, stop_at_move
+from tests.support import Stopped, assert_rows, at, data_files, final_plan, frame, stop_at_move
 
 SCHEMA = columns(note=TEXT, txn_ts=INSTANT)
 DAYS = DayRange.parse("2023-12-17", "2023-12-18")
@@ -188,6 +191,62 @@ def test_no_database_row_or_digit_is_lost_at_a_batch_or_chunk_boundary(spark):
         schema,
         batch_size=3,
         column_types={"address": "VARCHAR(9)"},
+        chunk_column="address",
     )
     assert table.write(frame(spark, schema, rows).coalesce(1)) == len(rows)
-    assert_rows(in_chunks(table.read(fetch_size=2), "address", ["b", "it's"]), rows)
+    assert_rows(table.read(fetch_size=2, chunk_rows=2), rows)
+
+
+def test_a_result_without_a_key_is_read_in_bounded_chunks(spark):
+    rows = [(n // 3, n % 2) for n in range(60)] + [(7, 0)] * 6 + [(None, 1), (-(2**63), None)]
+    database = replace(rehearsal_database(spark), max_connections=99)
+    table = DatabaseTable(rehearsal_database(spark), uuid4().hex)
+    table.write(frame(spark, "number long, parity int", rows))
+    chunks = database.read_in_chunks(f'SELECT * FROM "{table}"', chunk_rows=10, fetch_size=4)
+    assert_rows(chunks, rows)
+    assert max(count for _, count in chunks.groupBy(F.spark_partition_id()).count().collect()) <= 10
+
+
+def test_the_work_before_a_database_load_is_not_narrowed_to_its_connections(spark):
+    table = DatabaseTable(rehearsal_database(spark), uuid4().hex)
+    with patch.object(table, "_writer", side_effect=table._writer) as spy:
+        table.write(spark.range(0, 40, numPartitions=40))
+    assert "Exchange RoundRobinPartitioning(8)" in final_plan(spy.call_args_list[0].args[0])
+
+
+def test_a_retention_deletes_only_the_replaced_files_that_the_same_run_wrote(spark, folder):
+    def replaced_notes():
+        files = spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/_replaced/*")
+        return files.select("note")
+
+    def note(text):
+        return frame(spark, SCHEMA, [(text, at("2023-12-17"))])
+
+    DayTable(folder).write(note("earlier run"))
+    patient, hasty = (DayTable(folder, retention=timedelta(hours=hours)) for hours in (1, 0))
+    for table, text in zip([hasty] * 2 + [patient] * 2, ["expired", "theirs", "young", "new"]):
+        table.replace_partitions(note(text))
+    assert_rows(replaced_notes(), zip(["earlier run", "theirs", "young"]))
+
+
+def test_a_rewrite_with_other_rows_than_expected_changes_nothing(spark, folder):
+    table = DayTable(folder)
+    table.write(frame(spark, SCHEMA, NEW))
+    with pytest.raises(RuntimeError, match="1 rows were staged"):
+        table.replace_partitions(table.read().limit(1), expected_rows=2)
+    assert_rows(table.read(), NEW)
+
+
+def test_an_upsert_writes_its_own_keys_until_the_changes_outgrow_the_base(spark, folder, tmp_path):
+    table = FoldedTable(folder, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+    def upsert(keys, load_id):
+        return table.upsert(spark.range(keys).withColumn("n", F.lit(1)), load_id)
+
+    upsert(5_000, "first")
+    base = data_files(tmp_path)
+    assert [upsert(3, "small"), upsert(3, "small")] == [3, 0] and base < data_files(tmp_path)
+    assert spark.read.parquet(str(folder)).count() == 5_003
+    upsert(6_000, "large")
+    assert spark.read.parquet(str(folder)).count() == 6_000
+    assert_rows(table.read().groupBy("n").count(), [(3, 3), (2, 4_997), (1, 1_000)])
