@@ -28,7 +28,9 @@ def named_queries() -> dict[str, Query]:
 
 def stated_sql(query: Query) -> str | None:
     """The DuckDB SQL beside a query that states its result, if SQL can."""
-    file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    if not (package := inspect.getmodule(query).__package__):
+        return None
+    file = resources.files(package) / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 

@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import Any, get_args
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,21 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermill.catalog import named_queries
 from ledgermill.days import DayRange, parse_day
 from ledgermill.files import SharedPath
-from ledgermill.jobs import maintenance, migration, refresh, run_export, shard_import, staged_load
-from ledgermill.plans.tokens.nfts import ITEM
+from ledgermill.functions.amounts import DEFAULT_DECIMALS
+from ledgermill.jobs import (
+    compaction,
+    maintenance,
+    migration,
+    refresh,
+    run_export,
+    shard_import,
+    staged_load,
+)
+from ledgermill.jobs.directory import AddressDirectory
 from ledgermill.session import create_session
-from ledgermill.sinks.database import BATCH_SIZE, REFRESH_BATCH_SIZE, SERVED_CHUNKS, DatabaseTable
-from ledgermill.sinks.parquet import BucketTable, DayTable, ParquetTable
+from ledgermill.sinks.catalog import CatalogDayTable
+from ledgermill.sinks.database import BATCH_SIZE, REFRESH_BATCH_SIZE, DatabaseTable
+from ledgermill.sinks.parquet import MAX_ROWS_PER_FILE, DayTable, ParquetTable
 from ledgermill.sinks.table import Bounds, IfExists, Table
 from ledgermill.sources.csv_shards import DELIVERED_TRANSFERS, Shards
 from ledgermill.sources.database import Database
@@ -30,7 +41,8 @@ from ledgermill.streaming.batches import Progress
 from ledgermill.streaming.feeds import Feeds
 
 # Credentials come from the environment, so that they show in no process list or shell history.
-CREDENTIALS = {"user": "LEDGERMILL_JDBC_USER", "password": "LEDGERMILL_JDBC_PASSWORD"}
+CREDENTIALS = {"user": "LEDGERMILL_{}_USER", "password": "LEDGERMILL_{}_PASSWORD"}
+IN_CATALOG = "catalog:"
 
 
 class Invocation(Namespace):
@@ -40,9 +52,10 @@ class Invocation(Namespace):
 
     @property
     def tables(self) -> Tables:
-        if self.data.startswith("catalog:"):
-            return CatalogTables(self.spark, self.data.removeprefix("catalog:"))
-        return FolderTables(self.spark, self.data)
+        day_columns = dict(self.day_column)
+        if self.data.startswith(IN_CATALOG):
+            return CatalogTables(self.spark, self.data.removeprefix(IN_CATALOG), day_columns)
+        return FolderTables(self.spark, self.data, day_columns)
 
     @property
     def days(self) -> DayRange:
@@ -50,8 +63,12 @@ class Invocation(Namespace):
 
     @property
     def database(self) -> Database:
-        given = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-        return Database(self.spark, self.jdbc_url, given)
+        return self.connect(self.jdbc_url, "JDBC")
+
+    def connect(self, url: str, role: str) -> Database:
+        names = {key: name.format(role) for key, name in CREDENTIALS.items()}
+        given = {key: os.environ[name] for key, name in names.items() if name in os.environ}
+        return Database(self.spark, url, given)
 
     def path(self, location: str) -> SharedPath:
         return SharedPath(self.spark, location)
@@ -65,8 +82,8 @@ class Invocation(Namespace):
         return DayTable(path, time_column) if time_column else ParquetTable(path)
 
     def served(self, batch_size: int = BATCH_SIZE) -> Table:
-        options = {"schema": SERVED_TRANSFERS, "chunks": SERVED_CHUNKS, "batch_size": batch_size}
-        return self.table(self.target, self.time_column, **options)
+        options = {"schema": SERVED_TRANSFERS, "chunk_column": self.time_column}
+        return self.table(self.target, self.time_column, batch_size=batch_size, **options)
 
 
 def day(text: str) -> str:
@@ -74,8 +91,25 @@ def day(text: str) -> str:
     return parse_day(text).isoformat()
 
 
+def hours(text: str) -> timedelta:
+    """An argument that is a number of hours."""
+    return timedelta(hours=float(text))
+
+
+def pair(text: str) -> tuple[str, str]:
+    """An argument written NAME=VALUE."""
+    name, value = text.split("=")
+    return name, value
+
+
 OPTIONS: dict[str, dict[str, Any]] = {
     "data": {"required": True, "help": "folder of the source tables, or catalog:NAMESPACE"},
+    "day_column": {
+        "type": pair,
+        "action": "append",
+        "default": [],
+        "help": "TABLE=COLUMN, if that table lies in ds= partitions by the day of that column",
+    },
     "from_date": {"required": True, "type": day, "help": "first UTC day, as YYYY-MM-DD"},
     "to_date": {"required": True, "type": day, "help": "last UTC day, included"},
     "target": {"required": True, "help": "folder of the target, or its name in the database"},
@@ -83,8 +117,10 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "staging": {"required": True, "help": "root of the staging area"},
     "time_column": {"default": "txn_ts", "help": "the column that gives a row its day"},
     "if_exists": {"default": "append", "choices": get_args(IfExists)},
+    "decimals": {"type": int, "default": DEFAULT_DECIMALS, "help": "divide amounts by 10^this"},
+    "retention": {"type": hours, "help": "hours that the run keeps its own replaced files"},
 }
-_RANGE = ("data", "from_date", "to_date")
+_RANGE = ("data", "day_column", "from_date", "to_date")
 _SERVED = ("target", "jdbc_url", "time_column")
 
 Handler = Callable[[Invocation], object]
@@ -112,7 +148,7 @@ def load(run: Invocation) -> int:
     return result.loaded_rows
 
 
-@command("data", "from_date", *_SERVED, "staging", table_name={"default": staged_load.TABLE_NAME})
+@command(*_RANGE[:-1], *_SERVED, "staging", table_name={"default": staged_load.TABLE_NAME})
 def backfill(run: Invocation) -> int:
     """Append enriched transactions from a day onward, and clear the shards afterwards."""
     staging, target = run.path(run.staging), run.served()
@@ -129,7 +165,7 @@ def backfill(run: Invocation) -> int:
 )
 def import_shards(run: Invocation) -> int:
     """Import the delivered CSV shards that have not been imported yet."""
-    shards = Shards.find(run.path(run.folder), run.prefix)
+    shards = Shards(run.path(run.folder), run.prefix)
     journal, rejects = (ParquetTable(run.path(run.state) / name) for name in ("journal", "rejects"))
     result = shard_import.import_new_shards(
         shards, DELIVERED_TRANSFERS, run.served(), journal, rejects
@@ -147,11 +183,13 @@ def refresh_served(run: Invocation) -> int:
     return refresh.refresh_served(run.tables, run.from_date, run.to_date, target)
 
 
-@command(*_RANGE, "target", "jdbc_url")
+@command(*_RANGE, "target", "jdbc_url", "decimals")
 def refresh_ledger(run: Invocation) -> int:
     """Replace a range of days in the ledger table."""
     target = run.table(run.target, "txn_ts")
-    return refresh.refresh_ledger(run.tables, run.from_date, run.to_date, target)
+    return refresh.refresh_ledger(
+        run.tables, run.from_date, run.to_date, target, decimals=run.decimals
+    )
 
 
 @command(
@@ -181,10 +219,11 @@ def roll_balances(run: Invocation) -> int:
     return maintenance.roll_forward(run.tables, balances, run.days.label, run.days)
 
 
-@command(*_RANGE, "jdbc_url", balances={"required": True}, ledger={"required": True})
+@command(*_RANGE, "jdbc_url", "decimals", balances={"required": True}, ledger={"required": True})
 def migrate(run: Invocation) -> list[migration.LoadReport]:
     """Append all balances, and the ledger of a range of days, to their targets."""
-    profiles = migration.standard_profiles(run.table(run.balances), run.table(run.ledger, "txn_ts"))
+    targets = run.table(run.balances), run.table(run.ledger, "txn_ts")
+    profiles = migration.standard_profiles(*targets, run.decimals)
     return migration.migrate(run.tables, run.from_date, run.to_date, profiles)
 
 
@@ -196,9 +235,42 @@ def copy(run: Invocation) -> list[migration.LoadReport]:
 
 
 @command(
-    "from_date",
     "target",
+    "jdbc_url",
+    "if_exists",
+    source_url={"required": True, "help": "the database that runs the query"},
+    sql={"required": True},
+)
+def copy_from_database(run: Invocation) -> list[migration.LoadReport]:
+    """Load the result of a query in another database into a target, in chunks."""
+    profile = migration.Profile(run.sql, run.table(run.target), run.if_exists)
+    return migration.copy_from_database(run.connect(run.source_url, "SOURCE"), [profile])
+
+
+@command(
+    "target",
+    "time_column",
+    from_date=OPTIONS["from_date"] | {"required": False},
+    to_date=OPTIONS["to_date"] | {"required": False},
+    max_rows={"type": int, "default": MAX_ROWS_PER_FILE, "help": "the most rows in a file"},
+)
+def compact(run: Invocation) -> dict:
+    """Merge the small files in the day partitions of a Parquet table."""
+    table = DayTable(run.path(run.target), run.time_column)
+    return compaction.compact(table, run.days if run.from_date else None, run.max_rows)
+
+
+@command(*_RANGE, "target")
+def load_directory(run: Invocation) -> maintenance.MergeReport:
+    """Merge the events of a range of days into the directory of addresses."""
+    return AddressDirectory(run.path(run.target)).load(run.tables, run.days)
+
+
+@command(
+    "from_date",
+    "day_column",
     "staging",
+    target={"required": True, "help": "folder of the target, or catalog:TABLE"},
     data={"help": "folder of the scheduler's tables, unless they are in its database"},
     jdbc_url={"help": "the scheduler's database"},
     to_date=OPTIONS["to_date"] | {"required": False},
@@ -213,7 +285,11 @@ def export_runs(run: Invocation) -> int:
     else:
         runs = run_export.read_ended_runs(DatabaseTable(run.database, "dag_run"), run.days)
         tags = DatabaseTable(run.database, "dag_tag").read()
-    staging, target = run.path(run.staging), DayTable(run.path(run.target), "end_date")
+    if run.target.startswith(IN_CATALOG):
+        target = CatalogDayTable(run.spark, run.target.removeprefix(IN_CATALOG), "end_date")
+    else:
+        target = DayTable(run.path(run.target), "end_date")
+    staging = run.path(run.staging)
     report = run_export.export_runs(runs, tags, run.days, staging, target, run.project_id)
     return report.exported_runs
 
@@ -231,19 +307,19 @@ def _start_stream(run: Invocation) -> StreamingQuery:
             good, bad = DayTable(target), ParquetTable(progress.folder / "quarantine")
             return ingest.start_shard_import(feeds.folder, DELIVERED_TRANSFERS, good, bad, progress)
         case "token-activity":
-            table = DayTable(target, "hour_start")
+            table = DayTable(target, "hour_start", run.retention)
             return tokens.start_hourly_activity(feeds.token_transfers, table, progress)
         case "nft-owners":
-            table = BucketTable(target, ITEM, run.buckets)
+            table = tokens.owner_table(target, run.retention)
             return tokens.start_nft_owners(feeds.token_transfers, feeds.contracts, table, progress)
         case "initiators":
             sources = feeds.token_transfers, feeds.transactions
             return tokens.start_initiators(*sources, DayTable(target, "block_timestamp"), progress)
         case "sessions":
-            table = DayTable(target, "last_ts")
+            table = DayTable(target, "last_ts", run.retention)
             return sessions.start_sessions(feeds.transactions, table, progress)
         case _:
-            table = BucketTable(target, ["dag_id"], run.buckets)
+            table = job_status.status_table(target, run.retention)
             return job_status.start_status_board(feeds.runs, feeds.tags, table, progress)
 
 
@@ -251,12 +327,12 @@ STREAMS = "ledger transactions shards token-activity nft-owners initiators sessi
 
 
 @command(
+    "retention",
     name={"required": True, "choices": STREAMS.split()},
     data={"required": True, "help": "folder of the arriving tables or shards"},
     target={"required": True, "help": "folder of the table to keep current"},
     state={"required": True, "help": "folder in which the stream keeps its place"},
     interval={"help": "keep running, and look for input this often, such as '1 minute'"},
-    buckets={"type": int, "default": 64, "help": "partitions of a table that is kept by key"},
 )
 def stream(run: Invocation) -> None:
     """Bring a table up to date with the files that have arrived since the last run."""

@@ -78,8 +78,13 @@ def roll_forward(
     """Add the native flows of `days` to stored balances. A `load_id` is applied only once.
 
     The column `outcome` tells whether this load 'updated' an address, 'inserted' it, or left it
-    'unchanged'. An unknown opening balance counts as zero once the address has a flow.
+    'unchanged'. An unknown opening balance counts as zero once the address has a flow. Days that
+    an earlier load names in its id, as the label of its range, are refused.
     """
+    for earlier in balances.loads():
+        if earlier != load_id and (applied := DayRange.of_label(earlier)):
+            if days is None or days.overlaps(applied):
+                raise ValueError(f"{balances} already holds the flows {earlier}")
     flows = net_flows(
         within(tables.traces, "block_timestamp", days), within(tables.blocks, "timestamp", days)
     )

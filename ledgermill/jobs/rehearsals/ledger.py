@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.days import DayRange
 from ledgermill.functions.times import utc_day
+from ledgermill.jobs.directory import AddressDirectory
 from ledgermill.jobs.maintenance import roll_forward
 from ledgermill.jobs.migration import all_balances, migrate, standard_profiles
 from ledgermill.jobs.refresh import refresh_ledger
@@ -84,3 +86,11 @@ def roll_balances_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     target.write(tables.balances)
     roll_forward(tables, target, load_id="all-flows")
     return target.read()
+
+
+def maintain_address_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address with its activity, first funder and balance, after two overlapping loads."""
+    tables, directory = FolderTables(spark, data_dir), scratch_folder(spark, "directory")
+    for days in (DayRange.parse("1970-01-01", "2023-12-20"), DayRange.parse("2023-12-17")):
+        AddressDirectory(directory).load(tables, days)
+    return AddressDirectory(directory).entries.read()

@@ -62,6 +62,19 @@ def test_runs_export_alike_from_a_folder_and_from_the_schedulers_database(spark,
     assert_rows(*[spark.read.parquet(str(folder / name)) for name in "ab"])
 
 
+def test_copying_out_of_a_database(spark, run, data, folder):
+    database, tags = rehearsal_database(spark), FolderTables(spark, data).tags
+    DatabaseTable(database, "tags to copy").write(tags)
+    sql = 'SELECT * FROM "tags to copy"'
+    run("copy-from-database", source_url=database.url, sql=sql, target=folder)
+    assert_rows(spark.read.parquet(str(folder)), tags)
+
+
+def test_loading_the_directory_and_compacting_its_days(run, data, folder):
+    assert "replaced=0" in run("load-directory", data=data, **DAYS, target=folder)
+    assert "ds=2023-12-14" in run("compact", target=folder / "activity", time_column="ds")
+
+
 def test_copying_balances_and_rolling_them_forward_once(run, data, folder):
     run("copy", data=data, **DAYS, sql="SELECT * FROM chain_balances", target=folder)
     written = [int(run("roll-balances", data=data, **DAYS, target=folder)) for _ in range(2)]

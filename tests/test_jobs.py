@@ -1,26 +1,34 @@
 """What the jobs do besides producing rows: their folders, reports, reruns and restarts."""
 
+import gzip
 import logging
 from contextlib import suppress
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from ledgermill.days import DayRange
-from ledgermill.jobs import staged_load
+from ledgermill.jobs import shard_import, staged_load
+from ledgermill.jobs.compaction import compact
+from ledgermill.jobs.directory import AddressDirectory
 from ledgermill.jobs.maintenance import MergeReport, merge_by_key, remove_repeats, roll_forward
 from ledgermill.jobs.migration import Profile, migrate, standard_profiles
 from ledgermill.jobs.refresh import refresh_ledger
-from ledgermill.jobs.rehearsals.serving import copy_of_served
+from ledgermill.jobs.rehearsals.serving import compact_served, copy_of_served
 from ledgermill.jobs.run_export import export_runs
 from ledgermill.jobs.shard_import import ShardsFailed, import_new_shards, import_shards
+from ledgermill.plans.ledger.settled import settled_transfers
+from ledgermill.plans.ledger.summaries import daily_transfer_volume
 from ledgermill.plans.ledger.transfers import all_transfers, unified_ledger
+from ledgermill.sinks.catalog import CatalogDayTable
 from ledgermill.sinks.parquet import DayTable, ParquetTable
 from ledgermill.sources.csv_shards import ShardFormat, Shards
 from ledgermill.sources.schemas import LEDGER, TEXT, WHOLE, columns
 from ledgermill.sources.tables import FolderTables
+from tests.awkward_tables import UNRULY_SHARDS
 from tests.support import Stopped, assert_rows, at, data_files, frame, stop_at_move, write_tables
 
 PAIRS = ShardFormat(columns(name=TEXT, number=WHOLE))
@@ -43,12 +51,13 @@ def delivery(folder):
 def test_a_staged_load_clears_exactly_its_folder_and_leaves_its_shards(tables, folder):
     own = folder / "eth_from_2023-12-14_to_2023-12-23"
     sibling = folder / f"{own.name}_retry" / "part-old.csv"
-    for leftover in (own / "part-old.csv", sibling):
+    for leftover in (own / "part-old.csv", own / "transfers_000000000000.csv", sibling):
         leftover.create("left over\n")
     target = DayTable(folder / "served")
     result = staged_load.load_range(tables, "2023-12-14", "2023-12-23", folder, target, "eth")
-    assert not result.failed and result.loaded_rows == target.read().count() > 0
-    assert sibling.exists() and Shards.find(own).files and not (own / "part-old.csv").exists()
+    assert not result.failed_shards and result.loaded_rows == target.read().count() > 0
+    names = [file.name for file in own.data_files()]
+    assert sibling.exists() and names and all(name.startswith("part-0") for name in names)
 
 
 @pytest.mark.parametrize(
@@ -74,7 +83,7 @@ def test_a_backfill_clears_its_folder_only_if_no_shard_failed(tables, folder, mo
         monkeypatch.setattr(staged_load, "export_csv", export_with_damage)
     target = DayTable(folder / "served")
     result = staged_load.backfill(tables, "2018-01-01", folder, target)
-    assert result.failed == ({"part-damaged.csv"} if damaged else set())
+    assert_rows(result.failed, [("part-damaged.csv",)] * damaged)
     assert (folder / "transfers_from_2018-01-01").exists() == damaged
     assert target.read().count() == result.loaded_rows > 0
 
@@ -82,7 +91,7 @@ def test_a_backfill_clears_its_folder_only_if_no_shard_failed(tables, folder, mo
 def test_an_import_keeps_bad_records_and_can_fail_after_loading_the_rest(folder, delivery):
     target, rejects = ParquetTable(folder / "target"), ParquetTable(folder / "rejects")
     with pytest.raises(ShardsFailed, match="b.csv"):
-        import_shards(Shards.find(delivery), PAIRS, target, rejects, fail_at_end=True)
+        import_shards(Shards(delivery), PAIRS, target, rejects, fail_at_end=True)
     assert_rows(target.read(), [("a", 1), ("a", 1), ("d", 4)])
     assert_rows(rejects.read(), [("b.csv", "b,two")])
 
@@ -91,19 +100,49 @@ def test_an_import_carries_on_past_files_that_cannot_be_read_at_all(folder, deli
     (delivery / "not zipped.csv.gz").create("z,9\n")
     (delivery / "wide.csv").create("w,1\n" + "," * 30_000)
     target, rejects = ParquetTable(folder / "target"), ParquetTable(folder / "rejects")
-    result = import_shards(Shards.find(delivery), PAIRS, target, rejects)
-    assert result.failed == {"b.csv", "not zipped.csv.gz", "wide.csv"}
+    result = import_shards(Shards(delivery), PAIRS, target, rejects)
+    assert_rows(result.failed, zip(["b.csv", "not zipped.csv.gz", "wide.csv"]))
     assert result.report.where("status = 'failed' AND loaded_rows = 0").count() == 3
     assert_rows(target.read(), [("a", 1), ("a", 1), ("d", 4)])
 
 
+def test_damaged_files_are_all_found_in_one_pass(folder, tmp_path):
+    zipped = gzip.compress("".join(f"name{n},{n}\n" for n in range(50_000)).encode())
+    (tmp_path / "in").mkdir()
+    for cut in (0, 5, 5_000, 50_000):
+        (tmp_path / "in" / f"cut{cut}.csv.gz").write_bytes(zipped[: len(zipped) - cut])
+    with patch.object(Shards, "records", autospec=True, side_effect=Shards.records) as passes:
+        result = import_shards(Shards(folder / "in"), PAIRS, ParquetTable(folder / "target"))
+    assert (result.loaded_rows, result.failed_shards, passes.call_count) == (50_000, 3, 2)
+
+
+def test_every_line_is_a_record_unless_a_closed_quote_spans_it(folder):
+    for name, text in UNRULY_SHARDS.items():
+        (folder / "in" / name).create(text)
+    shards, stores = Shards(folder / "in"), [ParquetTable(folder / name) for name in "abc"]
+    expected = [("blank.csv", 3), ("only blank.csv", 1), ("open.csv", 5), ("wide.csv", 3)]
+    assert_rows(
+        import_shards(shards, PAIRS, stores[0]).report,
+        [*[(*shard, 1, "failed", 0) for shard in expected], ("quoted.csv", 1, 0, "loaded", 1)],
+    )
+    assert import_new_shards(shards, PAIRS, *stores[1:]).failed_shards == 4
+    assert_rows(stores[1].read(), [("two\n\nlines", 1)])
+
+
+def test_many_new_shards_are_imported_in_several_loads(folder, delivery, monkeypatch):
+    monkeypatch.setattr(shard_import, "SHARDS_PER_LOAD", 3)
+    target, journal = ParquetTable(folder / "target"), ParquetTable(folder / "journal")
+    result = import_new_shards(Shards(delivery), PAIRS, target, journal)
+    assert (result.loaded_rows, result.failed_shards, len(target.loads())) == (3, 1, 2)
+
+
 def test_an_import_that_stops_at_any_step_loads_each_good_shard_once(folder, delivery):
     for step in count():
         stores = [ParquetTable(folder / f"{n}{step}") for n in ("target", "journal", "rejects")]
         with suppress(Stopped), stop_at_move(step):
-            import_new_shards(Shards.find(delivery), PAIRS, *stores)
+            import_new_shards(Shards(delivery), PAIRS, *stores)
             break
-        import_new_shards(Shards.find(delivery), PAIRS, *stores)
+        import_new_shards(Shards(delivery), PAIRS, *stores)
         assert_rows(stores[0].read(), [("a", 1), ("a", 1), ("d", 4)])
         assert_rows(stores[2].read(), [("b.csv", "b,two")])
     assert step > 9
@@ -111,14 +150,14 @@ def test_an_import_that_stops_at_any_step_loads_each_good_shard_once(folder, del
 
 def test_an_import_writes_nothing_until_a_failed_shard_is_mended(folder, delivery, tmp_path):
     stores = ParquetTable(folder / "target"), ParquetTable(folder / "journal")
-    import_new_shards(Shards.find(delivery), PAIRS, *stores)
+    import_new_shards(Shards(delivery), PAIRS, *stores)
     files = set(tmp_path.rglob("*"))
-    assert import_new_shards(Shards.find(delivery), PAIRS, *stores) is None
+    assert import_new_shards(Shards(delivery), PAIRS, *stores) is None
     assert set(tmp_path.rglob("*")) == files
 
     (delivery / "b.csv").move_to(folder / "b.broken")
     (delivery / "b.csv").create("b,2\n")
-    assert import_new_shards(Shards.find(delivery), PAIRS, *stores).loaded_rows == 1
+    assert import_new_shards(Shards(delivery), PAIRS, *stores).loaded_rows == 1
     assert_rows(stores[0].read(), [("a", 1), ("a", 1), ("b", 2), ("d", 4)])
 
 
@@ -126,7 +165,7 @@ def test_one_journal_tells_apart_shards_of_the_same_name_in_two_folders(folder):
     stores = ParquetTable(folder / "target"), ParquetTable(folder / "journal")
     for day in ("monday", "tuesday"):
         (folder / day / "0.csv").create(f"{day},1\n")
-        import_new_shards(Shards.find(folder / day), PAIRS, *stores)
+        import_new_shards(Shards(folder / day), PAIRS, *stores)
     assert_rows(stores[0].read(), [("monday", 1), ("tuesday", 1)])
 
 
@@ -152,6 +191,30 @@ def test_a_bad_withdrawal_amount_fails_the_ledger(spark, tmp_path):
         all_transfers(spark, write_tables(tmp_path, chain_blocks=[block])).collect()
 
 
+def test_the_daily_volume_counts_a_bad_withdrawal_without_its_amount(spark, tmp_path):
+    withdrawals = [{"address": "0xa", "amount": amount} for amount in ("n/a", "3000000")]
+    block = {"hash": "0xb", "timestamp": at("2023-12-17"), "withdrawals": withdrawals}
+    volume = daily_transfer_volume(spark, write_tables(tmp_path, chain_blocks=[block]))
+    assert_rows(volume.select("transfer_type", "transfers", "total_quantity"), [(3, 2, 3.0)])
+
+
+def test_rewards_and_payouts_settle_but_nothing_below_a_failed_call(spark, tmp_path):
+    fields = ("to_address", "transaction_hash", "trace_address", "call_type", "status")
+    traces = [
+        ("reward", None, None, None, 1),
+        ("repeat of the transaction", "0x1", None, "call", 1),
+        ("payout", "0x1", "0", None, 1),
+        ("failed", "0x1", "1", "call", 0),
+        ("undone", "0x1", "1,0,2", "call", 1),
+        ("sibling", "0x1", "10", "call", 1),
+        ("failed at the top", "0x2", None, "call", 0),
+        ("undone from the top", "0x2", "0", "call", 1),
+    ]
+    rows = [dict(zip(fields, trace), value=10**6) for trace in traces * 2]
+    settled = settled_transfers(spark, write_tables(tmp_path, chain_traces=rows))
+    assert_rows(settled.select("to_address"), zip(["reward", "payout", "sibling"]))
+
+
 def test_a_merge_moves_keys_between_days_and_rewrites_no_other_day(spark, folder, tmp_path):
     schema = "key string, txn_ts timestamp"
     first, second, third = at("2023-12-01"), at("2023-12-02"), at("2023-12-03")
@@ -181,6 +244,40 @@ def test_rolling_balances_forward_in_parts_and_again_equals_rolling_once(tables,
     for days in parts * 2:
         roll_forward(tables, in_parts, days.label, days)
     assert_rows(in_parts.read().drop("outcome"), whole.read().drop("outcome"))
+    overlapping = DayRange.parse("2023-12-17", "2023-12-17")
+    with pytest.raises(ValueError, match="from_2017-01-01_to_2023-12-17"):
+        roll_forward(tables, in_parts, overlapping.label, overlapping)
+
+
+def test_compaction_rewrites_only_the_days_that_break_a_limit(spark, folder, tmp_path):
+    table = DayTable(folder)
+    for day, count in [(1, 4), (2, 1), (2, 1), (2, 1), (3, 11), (4, 1), (4, 1)]:
+        rows = [(number, at(f"2023-12-0{day}")) for number in range(count)]
+        table.write(frame(spark, "number int, txn_ts timestamp", rows))
+    content, files = table.read().toArrow(), data_files(tmp_path)
+    report = compact(table, DayRange.parse("2023-12-01", "2023-12-03"), max_rows=5)
+    assert [(old.files, new.files) for old, new in report.values()] == [(1, 1), (3, 1), (1, 3)]
+    assert {file.parent.name[-1] for file in files & data_files(tmp_path)} == {"1", "4"}
+    assert_rows(table.read(), content)
+
+
+@pytest.mark.parametrize("data_dir", ["sf0.01", "awkward", "empty"], indirect=True)
+def test_the_compacted_serving_table_has_its_rows_in_few_files(spark, data_dir):
+    stored = compact_served(spark, data_dir, max_rows=40)
+    assert_rows(stored.drop("file_id"), FolderTables(spark, data_dir).served)
+    files = stored.groupBy("file_id", F.floor(F.unix_seconds("txn_ts") / 86_400).alias("day"))
+    days = files.count().groupBy("day").agg(F.count("*"), F.sum("count"), F.max("count"))
+    assert all(n <= -(-rows // 20) and most <= 40 for _, n, rows, most in days.collect())
+
+
+def test_a_directory_load_that_stopped_can_be_run_again(tables, folder):
+    once, twice = AddressDirectory(folder / "once", 2), AddressDirectory(folder / "twice", 2)
+    inserted = once.load(tables, days := DayRange.parse("2023-12-17")).inserted
+    with pytest.raises(Stopped), stop_at_move(3):
+        twice.load(tables, days)
+    assert twice.load(tables, days) == MergeReport(replaced=0, inserted=inserted)
+    assert twice.load(tables, days) == MergeReport(replaced=inserted, inserted=0)
+    assert_rows(twice.entries.read(), once.entries.read())
 
 
 def test_a_migration_reports_true_counts(tables, folder):
@@ -201,15 +298,27 @@ def test_a_failed_profile_is_logged_and_fails_the_migration(tables, folder, capl
     assert f"loading {folder} failed" in caplog.text
 
 
-def test_a_run_export_spares_days_without_runs_and_reports_bad_settings(spark, folder, tmp_path):
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_run_export_spares_days_without_runs_and_reports_bad_settings(
+    spark, folder, tmp_path, in_catalog
+):
     def export(name, *runs):
         source = FolderTables(spark, write_tables(tmp_path / name, dag_run=list(runs)))
         days = DayRange.parse("2023-12-01", "2023-12-02")
         return export_runs(source.runs, source.tags, days, folder / "staging", target)
 
     target = DayTable(folder / "history", "end_date")
+    if in_catalog:
+        target = CatalogDayTable(spark, "run_history", "end_date")
     export("old", {"id": 1, "end_date": at("2023-12-01")}, {"id": 2, "end_date": at("2023-12-02")})
     report = export("new", {"id": 3, "end_date": at("2023-12-02"), "conf": b"made-up junk"})
     assert_rows(target.read().select("id"), [(1,), (3,)])
     assert (report.exported_runs, report.rejected_settings) == (1, 1)
     assert_rows(report.rejected.select("id"), [(3,)])
+
+
+def test_a_catalog_table_without_day_partitions_is_not_overwritten(spark):
+    rows = frame(spark, "end_date timestamp", [(at("2023-12-01"),)])
+    rows.withColumn("ds", F.lit(None).cast("date")).write.saveAsTable("flat_history")
+    with pytest.raises(ValueError, match="not partitioned"):
+        CatalogDayTable(spark, "flat_history", "end_date").replace_partitions(rows)
