@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgermill.llm.batches import as_batches, in_chunks, rows_of
+from ledgermill.llm.batches import as_batches, rows_of
 from ledgermill.llm.corpus import or_empty, read_table
 from ledgermill.llm.tokens import TOKEN, Encoder, tokenizer_file
 from ledgermill.scratch import snapshot
@@ -136,11 +136,9 @@ def pack_sequences(
     arrow_schema = to_arrow_schema(schema)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for chunk in in_chunks(rows_of(batches), lambda row: len(row[1])):
-            doc_ids, texts = zip(*chunk)
-            for doc_id, encoded in zip(doc_ids, encoder.encode(texts)):
-                ids = np.frombuffer(encoded + ending, TOKEN)
-                yield Piece(doc_id, 0, len(ids), ids)
+        for doc_id, text in rows_of(batches):
+            ids = np.frombuffer(encoder.encode(text) + ending, TOKEN)
+            yield Piece(doc_id, 0, len(ids), ids)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, numbers = Packer(length, open_windows, max_padding), _sequence_ids(merged=False)

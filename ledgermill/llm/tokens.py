@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Sequence
-from itertools import islice
+import re
+import struct
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TOKEN = np.dtype("<u4")
 
-_WORDS_REMEMBERED = 700_000
-_WORDS_PER_CALL = 256
-_PROBE = "A probe,\twith  odd\n\nspacing: it's 2048 é\r\n"
+# Latin and Cyrillic letters and common punctuation. Normal forms leave them alone, and all versions
+# of Unicode agree on their classes and cases.
+_SETTLED_RANGES = ((0x20, 0x7E), (0xA0, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
+SETTLED = "\t\n\r" + "".join(chr(n) for low, high in _SETTLED_RANGES for n in range(low, high + 1))
+
+_WORDS_REMEMBERED = 1_000_000
+_LONGEST_REMEMBERED = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -24,47 +33,68 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class Encoder:
-    """A tokenizer that travels to the tasks, so only the application needs its file.
-
-    If the tokenizer ignores white space, a text's ids are those of its words in turn. Each Python
-    worker then remembers the ids of a bounded number of words, and only tokenises new ones.
-    """
+    """A tokenizer that travels to the tasks, so only the application needs its file."""
 
     def __init__(self, spark: SparkSession, file: Path) -> None:
         # A worker keeps a broadcast value from task to task, and with it what it stores there.
         self._worker = spark.sparkContext.broadcast({"json": file.read_text(encoding="utf-8")})
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each whole text, without special tokens being added."""
+    def encode(self, text: str) -> bytes:
+        """The ids of the whole text, without special tokens being added."""
         worker = self._worker.value
-        if "tokenizer" not in worker:
-            tokenizer = Tokenizer.from_str(worker["json"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            by_word = b"".join(_word_ids(tokenizer, _PROBE.encode().split()))
-            words = {} if by_word == _text_ids(tokenizer, _PROBE) else None
-            worker.update(tokenizer=tokenizer, words=words)
-        if worker["words"] is None:
-            return [_text_ids(worker["tokenizer"], text) for text in texts]
-
-        if len(worker["words"]) > _WORDS_REMEMBERED:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            worker["words"] = dict(islice(worker["words"].items(), _WORDS_REMEMBERED // 2))
-        known, split = worker["words"], [text.encode().split() for text in texts]
-        new = list(set().union(*split).difference(known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            known.update(zip(some, _word_ids(worker["tokenizer"], some)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-def _text_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-
-def _word_ids(tokenizer: Tokenizer, words: Sequence[bytes]) -> list[bytes]:
-    decoded = [word.decode() for word in words]
-    encoding = tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, TOKEN).tobytes()
-    cuts = (TOKEN.itemsize * np.searchsorted(encoding.word_ids, range(len(words) + 1))).tolist()
-    return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+        if "encode" not in worker:
+            worker["encode"] = _fastest_encoding(worker["json"])
+        return worker["encode"](text)
+
+
+def _fastest_encoding(definition: str) -> Callable[[str], bytes]:
+    """Encoding word by word if that gives the tokenizer's own ids on a probe, or else its own."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    if pattern := steps[0].get("pattern", {}).get("Regex"):
+        by_word = _KnownWords(tokenizer, pattern)
+        probe = " ".join(f"a{each}{each}B {each}12{each}'s\n" for each in SETTLED)
+        if by_word.encode(probe) == _own_ids(tokenizer, probe):
+            return by_word.encode
+    return partial(_own_ids, tokenizer)
+
+
+class _KnownWords(dict):
+    """The ids of the first words met, for a tokenizer that cuts lower-case words up by a pattern.
+
+    The library spends most of its time on tracking offsets through those two steps. So they are
+    done here for words of settled characters, and its model is asked only for parts that are new.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, pattern: str) -> None:
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._cut_up = regex.compile(pattern).findall
+        added = [re.escape(each.content) for each in tokenizer.get_added_tokens_decoder().values()]
+        self._is_unusual = re.compile("|".join([f"[^{re.escape(SETTLED)}]", *added])).search
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._as_bytes = {ord(each): spell(each)[0][0] for each in SETTLED}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._is_unusual(text):
+            ids = _own_ids(self._tokenizer, text)
+        elif (parts := self._cut_up(text.lower())) == [text]:
+            ids = _packed([token.id for token in self._tokenize(text.translate(self._as_bytes))])
+        else:
+            ids = b"".join([self[part.encode()] for part in parts])
+        if len(self) < _WORDS_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+
+def _own_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from ledgermill.llm.packing import (
     piece_index,
     training_sequences,
 )
-from ledgermill.llm.tokens import TOKEN, Encoder, tokenizer_file
+from ledgermill.llm.tokens import SETTLED, TOKEN, Encoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, numbered, prose
 from tests.support import records
 
@@ -59,10 +60,11 @@ def test_space_stays_bounded_and_only_one_window_ends_too_empty(lengths, max_ope
 
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 @settings(max_examples=3)
-@given(st.lists(st.text() | st.text("aΣ'sİé \x1c\x85 \n\x0b1."), min_size=80))
+@given(st.lists(st.text() | st.text(SETTLED) | st.text("aΣ'sİ\u0301 \x1c\x85\n1."), min_size=80))
 def test_remembering_words_changes_no_id(spark, name, texts):
-    texts = [*texts, "a<|endoftext|> b", "x" * 3_000] * 2
-    encoded = Encoder(spark, tokenizer_file(name)).encode(texts)
+    mixed = "".join(Random(len(texts)).choices(SETTLED, k=20_000))
+    texts = [*texts, mixed, "a<|endoftext|> b\nc", "x" * 3_000] * 2
+    encoded = map(Encoder(spark, tokenizer_file(name)).encode, texts)
     assert [np.frombuffer(each, TOKEN).tolist() for each in encoded] == plain_ids(name, texts)
 
 
