@@ -172,7 +172,7 @@ def _date(layout: str) -> tuple[str, Callable[[str, Permutation], str | None]]:
 _FORMATS = (
     ("email", r"[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", _email),
     ("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)\b", _iban),
-    ("card", r"[1-9](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})\b", _card),
+    ("card", r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})\b", _card),
     ("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)", _ip_address),
     ("ssn", r"\d{3}-\d\d-\d{4}\b", _ssn),
     ("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}\b", _phone),

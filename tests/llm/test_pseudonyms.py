@@ -66,6 +66,7 @@ def test_under_any_key_a_pseudonym_has_the_format_and_leads_back(kind, value):
     "text",
     [
         "4111111111111112",
+        "9000000000000001",
         "GB83WEST12345698765432",
         "666-45-6789",
         "192.0.2.256",
