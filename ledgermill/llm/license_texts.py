@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from itertools import product
 
@@ -103,18 +104,16 @@ _OPENINGS = (
 def known_licenses(spark: SparkSession) -> DataFrame:
     """A row for each known wording: its `license_id`, the licence's `terms` and the `text`."""
     rows = [
-        f"{license_id}|{terms}|{text}"
+        (license_id, terms, text)
         for license_id, (terms, name, version) in LICENSES.items()
         for text in _wordings(license_id, name, version)
     ]
-    rows.append("LicenseRef-All-Rights-Reserved|restricted|All rights reserved.")
+    rows.append(("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."))
     # As one literal, the table needs no Python on the executors.
-    fields = F.split(F.col("entry"), r"\|")
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.split(F.lit("\f".join(rows)), "\f")).alias("entry"))
-        .select(fields[0].alias("license_id"), fields[1].alias("terms"), fields[2].alias("text"))
-    )
+    entries = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
+    names = ("license_id", "terms", "text")
+    return listed.select(*[F.get("entry", at).alias(name) for at, name in enumerate(names)])
 
 
 def _wordings(license_id: str, name: str, version: int | None) -> Iterator[str]:
