@@ -11,7 +11,6 @@ is a connected set of links. No bucket is capped, and yet no list of pairs is ev
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +23,14 @@ from ledgermill.llm.shingles import HASH, WEIGHT, weighted_shingles
 from ledgermill.llm.weighted_minhash import Sampler
 from ledgermill.operators.graph.components import connected_components
 from ledgermill.operators.joins import broadcast_if_few, lookup
-from ledgermill.scratch import freeing_shuffles, snapshot
+from ledgermill.scratch import freeing_shuffles, passing_snapshots, snapshot
 
 # Rounding must not decide a similarity that is exactly the threshold.
 _ROUNDING = 1e-7
 # What a text adds to a tile besides its shingles, counted in shingles.
 _COST_OF_A_TEXT = 500
+# The texts that one task compares: those of a tile, and of a party that visits it.
+_MEETING = ("leader", "tile", "party")
 
 
 @dataclass(frozen=True)
@@ -81,63 +82,34 @@ def _text_key() -> Column:
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document's id and text `key`, with its class's size and first document, the `keeper`."""
     texts = docs.select("doc_id", _text_key(), or_empty("text").alias("text"))
-    keys = snapshot(texts.select("doc_id", "key", F.octet_length("text").alias("bytes"))).rows
-    count, size = keys.select("key", "bytes").distinct().agg(F.count("*"), F.sum("bytes")).first()
-    vectors = weighted_shingles(
-        texts, count, size or 0, likeness.shingle_words, likeness.threshold - _ROUNDING
-    )
     # The shuffles behind the vectors are several times the size of the corpus.
-    with freeing_shuffles(docs.sparkSession):
-        classes = _link(snapshot(_with_bands(vectors, likeness)).rows, likeness)
-
-    members = snapshot(_with_class(keys.drop("bytes"), classes)).rows
+    with passing_snapshots() as keep, freeing_shuffles(docs.sparkSession):
+        keys = keep(texts.select("doc_id", "key", F.octet_length("text").alias("bytes"))).rows
+        count, size = keys.drop("doc_id").distinct().agg(F.count("*"), F.sum("bytes")).first()
+        width, least_shared = likeness.shingle_words, likeness.threshold - _ROUNDING
+        sketch = Sampler(likeness.bands, likeness.rows_per_band).band_keys
+        vectors = weighted_shingles(texts, count, size or 0, width, least_shared, sketch)
+        cost = (F.octet_length("shingles") / HASH.itemsize).cast("long") + _COST_OF_A_TEXT
+        classes = _link(keep(vectors.withColumn("cost", cost)).rows, likeness)
+        members = snapshot(_with_class(keys.drop("bytes"), classes)).rows
     summaries = members.groupBy("class").agg(
         F.min(F.struct(*by_id(), "key")).alias("keeper"), F.count("*").alias("class_size")
     )
     return lookup(members, summaries, "class", "inner")
 
 
-def _with_bands(vectors: DataFrame, likeness: Likeness) -> DataFrame:
-    @F.arrow_udf("array<long>")
-    def band_keys(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        sampler = Sampler(likeness.bands, likeness.rows_per_band)
-
-        def keys(key: bytes, shingles: bytes, weights: bytes, private: float) -> np.ndarray:
-            elements, amounts = np.frombuffer(shingles, HASH), np.frombuffer(weights, WEIGHT)
-            if private:
-                # No other text has the private shingles, so one element can stand for them all.
-                elements = np.append(elements, np.frombuffer(key, HASH, count=1))
-                amounts = np.append(amounts, WEIGHT.type(private))
-            return sampler.band_keys(elements, amounts)
-
-        for columns in batches:
-            found = [keys(*(value.as_py() for value in row)) for row in zip(*columns)]
-            yield pa.array(found, pa.list_(pa.int64()))
-
-    cost = (F.octet_length("shingles") / HASH.itemsize).cast("long") + _COST_OF_A_TEXT
-    return vectors.withColumns({"bands": band_keys(*vectors.columns), "cost": cost})
-
-
 def _link(vectors: DataFrame, likeness: Likeness) -> DataFrame:
     """The connected components of the texts that are linked to any other."""
-    members = snapshot(_in_tiles(_neighbourhoods(vectors), likeness), tiles=F.max("tiles"))
-    is_leader = F.col("key") == F.col("leader")
-    own_tiles = members.rows.select(
-        "leader",
-        "key",
-        F.explode(F.when(is_leader, _below("tiles")).otherwise(F.array("tile"))).alias("tile"),
-        F.lit(0).alias("visit"),
-        F.col("key").alias("class"),
-        *_role(asks=True, answers=True),
-    )
-    links = snapshot(_verify(own_tiles, vectors, likeness)).rows
-    classes = connected_components(links)
-    if (members.totals["tiles"] or 0) > 1:
-        divided = snapshot(_with_class(members.rows.where(F.col("tiles") > 1), classes)).rows
-        more = snapshot(_verify(_visits_of_strays(divided, likeness), vectors, likeness))
-        if more.count:
-            classes = connected_components(links.unionByName(more.rows))
-    return classes
+    with passing_snapshots() as keep:
+        members = keep(_in_tiles(_neighbourhoods(vectors), likeness), tiles=F.max("tiles"))
+        links = keep(_verify(_own_tiles(members.rows), vectors, likeness)).rows
+        classes = connected_components(links)
+        if (members.totals["tiles"] or 0) > 1:
+            divided = keep(_with_class(members.rows.where(F.col("tiles") > 1), classes)).rows
+            more = keep(_verify(_visits_of_strays(divided, likeness), vectors, likeness))
+            if more.count:
+                classes = connected_components(links.unionByName(more.rows))
+        return classes
 
 
 def _neighbourhoods(vectors: DataFrame) -> DataFrame:
@@ -150,54 +122,41 @@ def _neighbourhoods(vectors: DataFrame) -> DataFrame:
     return led.select("leader", "key", "cost").distinct()
 
 
-def _in_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add the number of `tiles` that each leader's members need, and each member's `tile`."""
-    needed = F.ceil(F.sum("cost") / likeness.shingles_per_tile).alias("tiles")
+def _in_tiles(
+    members: DataFrame, likeness: Likeness, number: str = "tile", count: str = "tiles"
+) -> DataFrame:
+    """Add the `count` of bounded shares that each leader's members need, and each one's share."""
+    needed = F.ceil(F.sum("cost") / likeness.shingles_per_tile).alias(count)
     sized = lookup(members, members.groupBy("leader").agg(needed), "leader", "inner")
-    return sized.withColumn("tile", F.pmod(F.xxhash64("key"), F.col("tiles")))
+    return sized.withColumn(number, F.pmod(F.xxhash64("key"), F.col(count)))
+
+
+def _own_tiles(members: DataFrame) -> DataFrame:
+    """A meeting for each tile, of its members and their leader."""
+    tiles = F.when(F.col("key") == F.col("leader"), _below("tiles")).otherwise(F.array("tile"))
+    alone = members.withColumns({"class": F.col("key"), "party": F.lit(0)})
+    return _attending(alone.withColumn("tile", F.explode(tiles)), asks=True, answers=True)
 
 
 def _visits_of_strays(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Parties of the texts outside a neighbourhood's largest class, each with each of its tiles."""
+    """Meetings of each tile with each party of the texts outside the leader's largest class."""
     sizes = members.groupBy("leader", "class").count()
     largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "class"))["class"].alias("main"))
     strays = lookup(members, largest, "leader").where(F.col("class") != F.col("main"))
-    parties = _in_tiles(strays.select("leader", "key", "cost", "class"), likeness)
-    visitors = parties.select(
-        "leader",
-        "key",
-        "class",
-        F.col("tile").alias("visit"),
-        F.col("tiles").alias("visits"),
-    )
-    plans = visitors.select("leader", "visits").distinct()
-    hosts = lookup(members, plans, "leader", "inner")
-    routes = hosts.select("leader", "tiles").distinct()
-    asking = lookup(visitors, routes, "leader", "inner").select(
-        "leader",
-        "key",
-        "class",
-        "visit",
-        F.explode(_below("tiles")).alias("tile"),
-        *_role(asks=True, answers=False),
-    )
-    answering = hosts.select(
-        "leader",
-        "key",
-        "class",
-        F.explode(_below("visits")).alias("visit"),
-        "tile",
-        *_role(asks=False, answers=True),
-    )
-    return asking.unionByName(answering)
+    visitors = _in_tiles(strays, likeness, "party", "parties")
+    hosts = lookup(members, visitors.select("leader", "parties").distinct(), "leader", "inner")
+    asking = visitors.withColumn("tile", F.explode(_below("tiles")))
+    answering = hosts.withColumn("party", F.explode(_below("parties")))
+    return _attending(asking, asks=True).union(_attending(answering, answers=True))
 
 
 def _below(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _role(asks: bool, answers: bool) -> list[Column]:
-    return [F.lit(asks).alias("asks"), F.lit(answers).alias("answers")]
+def _attending(texts: DataFrame, asks: bool = False, answers: bool = False) -> DataFrame:
+    roles = F.lit(asks).alias("asks"), F.lit(answers).alias("answers")
+    return texts.select(*_MEETING, "key", "class", *roles)
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -213,7 +172,7 @@ def _verify(meetings: DataFrame, vectors: DataFrame, likeness: Likeness) -> Data
 
     return (
         meetings.join(vectors.drop("cost"), "key")
-        .groupBy("leader", "tile", "visit")
+        .groupBy(*_MEETING)
         .applyInArrow(link_meeting, "src binary, dst binary")
     )
 

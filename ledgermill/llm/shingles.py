@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import string
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,8 @@ _COUNTS = pa.schema(
     {"block": pa.int64(), "range": pa.int64(), "shingles": pa.binary(), "texts": pa.binary()}
 )
 _VECTORS = pa.schema(
-    {"key": pa.binary(), "shingles": pa.binary(), "weights": pa.binary(), "private": pa.float64()}
+    dict.fromkeys(("key", "shingles", "weights"), pa.binary())
+    | {"private": pa.float64(), "bands": pa.list_(pa.int64())}
 )
 
 
@@ -53,13 +54,19 @@ def shingle_words(text: str) -> list[bytes]:
 
 
 def weighted_shingles(
-    texts: DataFrame, distinct_texts: int, total_bytes: int, width: int, least_shared: float
+    texts: DataFrame,
+    distinct_texts: int,
+    total_bytes: int,
+    width: int,
+    least_shared: float,
+    sketch: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
     """The vector of each different text that shares at least that part of its weight with others.
 
     `texts` has a `text` and a `key` that tells it from all other texts. A shingle that occurs tf
     times in a text, and in df of the n different texts, weighs tf * (1 + ln((1 + n) / (1 + df))). A
-    vector lists the shared `shingles` and their `weights`, and sums the others as `private`.
+    vector lists the shared `shingles` and their `weights`, and sums the others as `private`. Its
+    `bands` are what `sketch` makes of all its shingles and weights.
     """
     fair_share = total_bytes / (4 * shuffle_partitions(texts.sparkSession))
     block_bytes = min(max(fair_share, _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
@@ -84,7 +91,7 @@ def weighted_shingles(
             private = weights[~is_shared].sum(dtype=float)
             if private <= (1 - least_shared) * weights.sum(dtype=float):
                 vector = shingles[is_shared].tobytes(), weights[is_shared].tobytes(), private
-                rows.append((key, *vector))
+                rows.append((key, *vector, sketch(shingles, weights)))
         return pa.Table.from_batches(as_batches(rows, _VECTORS, lambda row: len(row[1])), _VECTORS)
 
     by_block = (

@@ -6,6 +6,8 @@ Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching" (2010).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from ledgermill.llm.shingles import HASH, scrambled
@@ -14,31 +16,39 @@ _TABLE_BITS = 12
 _ELEMENTS_AT_ONCE = 1_024
 
 
+@dataclass
 class Sampler:
-    """The random variates of `bands` times `rows` samples.
+    """Draws `bands` times `rows` samples.
 
     Every element needs two Gamma(2, 1) variates and a uniform one for each sample. They are looked
     up by five separate parts of its hash, a gamma variate as the sum of two exponential ones.
     """
 
-    def __init__(self, bands: int, rows: int, seed: int = 0) -> None:
-        random = np.random.default_rng(seed)
-        shape = (2**_TABLE_BITS, bands * rows)
-        self._exponential = random.standard_exponential((4, *shape), np.float32) + np.float32(1e-9)
-        self._uniform = random.random(shape, np.float32)
-        self._salts = random.integers(2**64, size=(bands, rows), dtype=np.uint64)
+    bands: int
+    rows: int
+    seed: int = 0
+    _tables: tuple | None = None
+
+    def _variates(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tables are drawn where they are first used, so that they need not travel."""
+        if self._tables is None:
+            random = np.random.default_rng(self.seed)
+            shape = (2**_TABLE_BITS, self.bands * self.rows)
+            exponential = random.standard_exponential((4, *shape), np.float32) + np.float32(1e-9)
+            self._tables = exponential, random.random(shape, np.float32)
+        return self._tables
 
     def samples(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A hash of each sample: the chosen element, and the step that its weight falls on."""
-        columns = np.arange(self._salts.size)
+        (exponential, uniform), columns = self._variates(), np.arange(self.bands * self.rows)
         least, chosen = np.full(len(columns), np.inf), np.zeros(len(columns), HASH)
         for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
             some = slice(start, start + _ELEMENTS_AT_ONCE)
             hashes = scrambled(elements[some])
             parts = [(hashes >> (_TABLE_BITS * part)) % 2**_TABLE_BITS for part in range(5)]
-            r = self._exponential[0][parts[0]] + self._exponential[1][parts[1]]
-            c = self._exponential[2][parts[2]] + self._exponential[3][parts[3]]
-            beta = self._uniform[parts[4]]
+            r = exponential[0][parts[0]] + exponential[1][parts[1]]
+            c = exponential[2][parts[2]] + exponential[3][parts[3]]
+            beta = uniform[parts[4]]
             step = np.floor(np.log(weights[some], dtype=np.float32)[:, None] / r + beta)
             log_a = np.log(c) - r * (step - beta + 1)
 
@@ -50,5 +60,6 @@ class Sampler:
 
     def band_keys(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each band, a key that two vectors share if all of the band's samples agree."""
-        banded = self.samples(elements, weights).reshape(self._salts.shape)
-        return scrambled(banded ^ self._salts).sum(axis=1).view(np.int64)
+        samples = self.samples(elements, weights)
+        placed = scrambled(samples ^ scrambled(np.arange(len(samples), dtype=HASH)))
+        return placed.reshape(self.bands, self.rows).sum(axis=1).view(np.int64)

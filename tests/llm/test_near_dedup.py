@@ -28,14 +28,16 @@ def classes_by_brute_force(rows):
         for shingle in counts[text]:
             holders[shingle].append(text)
 
-    def weight(shingles):
-        rarity = {each: (1 + len(counts)) / (1 + len(holders[each])) for each in shingles}
-        return sum(count * (1 + math.log(rarity[each])) for each, count in shingles.items())
+    rarity = {each: 1 + math.log((1 + len(counts)) / (1 + len(holders[each]))) for each in holders}
 
+    def weight(a, b):
+        return sum(min(a[each], b[each]) * rarity[each] for each in a.keys() & b.keys())
+
+    totals = {text: weight(own, own) for text, own in counts.items()}
     group = {text: frozenset([text]) for text in counts}
     sharing = set(map(tuple, holders.values()))
     for a, b in {pair for texts in sharing for pair in combinations(texts, 2)}:
-        if weight(counts[a] & counts[b]) >= 0.8 * weight(counts[a] | counts[b]):
+        if (common := weight(counts[a], counts[b])) >= 0.8 * (totals[a] + totals[b] - common):
             group |= dict.fromkeys(merged := group[a] | group[b], merged)
     ids = defaultdict(list)
     for key, text in rows:
