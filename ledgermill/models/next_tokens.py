@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.addresses import is_party
 from ledgermill.models.fitting import report_quality
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import fan_out_join, lookup
 from ledgermill.operators.ranking import top_per_group
 from ledgermill.operators.running import running, total
 from ledgermill.scratch import scratch_folder, snapshot
@@ -55,9 +55,12 @@ def recommend_tokens(history: DataFrame, contracts: DataFrame, places: int = 5)
     # Of a circle's best `owned + places` tokens, at least `places` are new to the wallet. Nothing
     # further down can make its list, so these nominations lose nothing.
     ranks = F.explode(F.sequence(F.lit(1), F.col("owned") + places)).alias("rank")
+    seat = F.to_json(F.struct("circle", "rank")).alias("seat")
+    asked = circles.select("address", "circle", ranks).select("address", seat)
+    ranked = _rankings(history, received, circles).select(seat, *_BEST_FIRST)
+    # All wallets ask for the first ranks of the same circle, so those keys are spread over lanes.
     nominated = (
-        circles.select("address", "circle", ranks)
-        .join(_rankings(history, received, circles), ["circle", "rank"])
+        fan_out_join(asked, "seat", (snapshot(ranked).rows, "inner"))
         .groupBy(*_PAIR)
         .agg(F.min("by_share").alias("by_share"), F.min("by_popularity").alias("by_popularity"))
         .join(received, _PAIR, "left_anti")

@@ -204,3 +204,11 @@ def test_every_party_gets_one_finite_score(spark, data_dir):
     """
     scored = score_unusual_addresses(spark, data_dir)
     assert_rows(scored.select("address", F.col("score").between(0, 99)), run_sql(data_dir, parties))
+
+
+def test_addresses_that_analysts_found_unusual_score_higher(spark, datasets):
+    scored = score_unusual_addresses(spark, datasets["sf0.1"])
+    scores = dict(scored.select("address", "score").collect())
+    closed = [each for each in records(datasets["sf0.1"], "address_reviews") if each["verdict"]]
+    pairs = [(scores.get(each["address"], 0.0), each["verdict"] == "unusual") for each in closed]
+    assert area_under_roc(pairs) > 0.8
