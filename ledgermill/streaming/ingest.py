@@ -72,8 +72,8 @@ def start_shard_import(
     def sort_out(batch: DataFrame, load_id: str) -> None:
         # A batch names at most MAX_FILES_PER_BATCH files.
         shards = Shards(staging_root, recursive=True).only([path for (path,) in batch.collect()])
-        parsed = snapshot(shards.records(shard_format, past_damage=True))
-        damaged = snapshot(shards.tally(parsed.rows).where(~F.col("is_whole")).select("file_path"))
+        parsed = shards.parse(shard_format)
+        damaged = snapshot(shards.tally(parsed).where(~F.col("is_whole")).select("file_path"))
         records = parsed.rows.join(F.broadcast(damaged.rows), "file_path", "left_anti")
         bad = records.where(~F.col("is_good")).select("file_path", "record")
         quarantine.write(bad.unionByName(damaged.rows, allowMissingColumns=True), load_id=load_id)

@@ -113,7 +113,7 @@ def test_damaged_files_are_all_found_in_one_pass(folder, tmp_path):
         (tmp_path / "in" / f"cut{cut}.csv.gz").write_bytes(zipped[: len(zipped) - cut])
     with patch.object(Shards, "records", autospec=True, side_effect=Shards.records) as passes:
         result = import_shards(Shards(folder / "in"), PAIRS, ParquetTable(folder / "target"))
-    assert (result.loaded_rows, result.failed_shards, passes.call_count) == (50_000, 3, 2)
+    assert (result.loaded_rows, result.failed_shards, passes.call_count) == (50_000, 3, 1)
 
 
 def test_every_line_is_a_record_unless_a_closed_quote_spans_it(folder):
