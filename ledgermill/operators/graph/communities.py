@@ -23,9 +23,12 @@ from ledgermill.operators.graph.edges import (
 )
 from ledgermill.operators.joins import lookup
 from ledgermill.scratch import Snapshot, passing_snapshots, snapshot
+from ledgermill.session import tasks_for
 
 # If all nodes moved at once, neighbours would keep trading places.
 _MOVING_PERCENT = 70
+# One step may fail because of who happened to move together. This many in a row mean the end.
+_IDLE_STEPS = 2
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +45,7 @@ class _Graph:
 
     @classmethod
     def of(cls, edges: DataFrame, keep: Callable[..., Snapshot]) -> _Graph:
-        stored = keep(edges).rows
+        stored = _unshuffled_if_few(keep(edges))
         nodes = keep(
             stored.groupBy(F.col("src").alias("node")).agg(
                 F.sum("weight").alias("volume"),
@@ -61,28 +64,33 @@ def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
     """Each `node` with the least node of its community, as `group`, and the community's `size`.
 
     Direction, repeats and loops are ignored. Each level moves nodes to the neighbouring community
-    that adds most modularity, and then merges every community into one node. Last, the original
-    nodes move again. Moves and levels go on until modularity, to that `precision`, stops rising.
+    that adds most modularity, and then merges every community into one node. On the way back, the
+    nodes of each level move again. Both go on until modularity, to that `precision`, stops rising.
     """
     with passing_snapshots() as keep:
         links = keep(undirected(without_loops(edges))).rows
         # Hashes shuffle far better than text. Should two collide, they merely share a community.
         numbered = links.select(*[F.xxhash64(end).alias(end) for end in ("src", "dst")])
-        graph = original = _Graph.of(both_ways(numbered).withColumn("weight", F.lit(1.0)), keep)
-
-        members = original.nodes.withColumn("label", F.col("node"))
-        for level in count(1):
-            labels = _improve(graph, _pair_up(graph), level, precision)
-            merged = relabel(graph.edges, labels.rows, "src", "dst").groupBy("src", "dst")
-            finer, graph = graph, _Graph.of(merged.agg(F.sum("weight").alias("weight")), keep)
-            log.info("level %d has modularity %.4f", level, graph.modularity)
-            if graph.modularity > finer.modularity:
-                members = keep(relabel(members, labels.rows, "label")).rows
-            labels.discard()
-            if graph.modularity < finer.modularity + precision:
+        graph = _Graph.of(both_ways(numbered).withColumn("weight", F.lit(1.0)), keep)
+
+        levels: list[tuple[_Graph, Snapshot]] = []
+        while True:
+            final = _improve(graph, _pair_up(graph), len(levels), precision)
+            merged = relabel(graph.edges, final.rows, "src", "dst").groupBy("src", "dst")
+            coarser = _Graph.of(merged.agg(F.sum("weight").alias("weight")), keep)
+            log.info("level %d has modularity %.4f", len(levels), coarser.modularity)
+            if coarser.modularity < graph.modularity + precision:
                 break
+            levels.append((graph, final))
+            graph = coarser
+
+        final = final.advance(graph.nodes.withColumn("label", F.col("node")))
+        for number, (finer, labels) in enumerate(reversed(levels), start=1):
+            coarse = final
+            final = _improve(finer, relabel(labels.rows, coarse.rows, "label"), -number, precision)
+            coarse.discard()
+            labels.discard()
 
-        final = _improve(original, members, 0, precision)
         labelled = final.rows.select(F.col("node").alias("number"), "label")
         names = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         named = name_groups(names.join(labelled, F.xxhash64("node") == F.col("number")))
@@ -90,6 +98,12 @@ def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
         return named
 
 
+def _unshuffled_if_few(stored: Snapshot) -> DataFrame:
+    """If the counted rows fit one task, one partition of them, which needs no shuffles."""
+    fits = tasks_for(stored.rows.sparkSession, stored.count) == 1
+    return stored.rows.coalesce(1) if fits else stored.rows
+
+
 def _tie_breaker(label: str) -> Column:
     return F.pmod(F.xxhash64(label), F.lit(1 << 20)) * 1e-15
 
@@ -113,20 +127,25 @@ def _pair_up(graph: _Graph) -> DataFrame:
 
 
 def _improve(graph: _Graph, labels: DataFrame, seed: int, precision: float) -> Snapshot:
-    """Move nodes until a step adds no modularity, and give the best labels that were met."""
-    state, best = snapshot(labels), -1.0
+    """Move nodes until steps add no more modularity, and give the best labels that were met."""
+    best = state = snapshot(labels)
+    highest, idle = -1.0, 0
     for step in count():
-        may_move = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "node"), 100) < _MOVING_PERCENT
-        members = state.rows.select("node", "volume", "label")
+        # Unlike a number, a text is not compiled into the generated code, which can so be reused.
+        may_move = F.pmod(F.xxhash64(F.lit(f"{seed} {step}"), "node"), 100) < _MOVING_PERCENT
+        members = _unshuffled_if_few(state).drop("merit")
         moved = snapshot(_move(graph, members, may_move), merit=F.sum("merit"))
-        # A step measures the labels that it starts from, and passes them on as `own`.
-        modularity = (moved.totals["merit"] or 0.0) / graph.volume
-        if modularity < best + precision:
+        # A step measures the labels that it starts from.
+        modularity, spent = (moved.totals["merit"] or 0.0) / graph.volume, state
+        idle = 0 if modularity >= highest + precision else idle + 1
+        if modularity > highest:
+            spent, best, highest = best, state, modularity
+        if spent is not best:
+            spent.discard()
+        if idle == _IDLE_STEPS:
             moved.discard()
-            chosen = F.col("label" if modularity >= best else "own").alias("label")
-            return replace(state, rows=state.rows.select("node", "volume", chosen))
-        state.discard()
-        state, best = moved, modularity
+            return replace(best, rows=best.rows.drop("merit"))
+        state = moved
 
 
 def _move(graph: _Graph, members: DataFrame, may_move: Column) -> DataFrame:
@@ -153,7 +172,7 @@ def _move(graph: _Graph, members: DataFrame, may_move: Column) -> DataFrame:
     gain = F.col("weight") - F.col("volume") * others / graph.volume
     return (
         lookup(options, sizes, "label", "inner")
-        .groupBy("node", "volume", "own")
+        .groupBy("node", "volume")
         .agg(
             F.max_by("label", gain + stays * 1e-8 + _tie_breaker("label")).alias("label"),
             F.sum(stays * (gain - F.pow("volume", 2) / graph.volume)).alias("merit"),
