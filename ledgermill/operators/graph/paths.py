@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.operators.joins import as_of_join, broadcast_if_few
-from ledgermill.scratch import snapshot
+from ledgermill.scratch import passing_snapshots, snapshot
 
 # A search that has not ended after this many steps is on a long trail, and starts to leap.
 _STEPS_BEFORE_LEAPING = 16
@@ -32,24 +32,23 @@ def earliest_arrivals(edges: DataFrame, origin: str | None) -> DataFrame:
         ),
         frontier=improved,
     )
-    leaps, steps = None, 0
-    while frontier := state.totals["frontier"]:
-        offers = _open_to(broadcast_if_few(state.rows.where("improved"), frontier), hops)
-        if (steps := steps + 1) > _STEPS_BEFORE_LEAPING:
-            leaps = leaps.advance(_doubled(leaps.rows)) if leaps else snapshot(_doubled(hops))
-            offers = offers.unionByName(_open_to(state.rows, leaps.rows))
-        best = (
-            state.rows.select("node", "reached", F.col("reached").alias("before"))
-            .union(offers.select("dst", "at", F.lit(None)))
-            .groupBy("node")
-            .agg(
-                F.min("reached").alias("reached"),
-                (~F.min("reached").eqNullSafe(F.min("before"))).alias("improved"),
+    leaps, steps = hops, 0
+    with passing_snapshots() as keep:
+        while frontier := state.totals["frontier"]:
+            offers = _open_to(broadcast_if_few(state.rows.where("improved"), frontier), hops)
+            if (steps := steps + 1) > _STEPS_BEFORE_LEAPING:
+                leaps = keep(_doubled(leaps)).rows
+                offers = offers.unionByName(_open_to(state.rows, leaps))
+            best = (
+                state.rows.select("node", "reached", F.col("reached").alias("before"))
+                .union(offers.select("dst", "at", F.lit(None)))
+                .groupBy("node")
+                .agg(
+                    F.min("reached").alias("reached"),
+                    (~F.min("reached").eqNullSafe(F.min("before"))).alias("improved"),
+                )
             )
-        )
-        state = state.advance(best, frontier=improved)
-    if leaps:
-        leaps.discard()
+            state = state.advance(best, frontier=improved)
 
     arrival = F.min(F.struct("at", "id"))
     return (
