@@ -17,6 +17,13 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 MARKUP_SYMBOL = r"[#*$%&|<>]"
 
+# Settings for jobs over whole texts. Small Arrow batches keep the memory outside the heap low, and
+# a query's shuffle files go when it ends, not at a later garbage collection.
+FRUGAL = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables `documents`, `labels` and `pages`, with whatever columns it has."""

@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.llm.corpus import by_id, or_empty, read_table, restored, whole_row
+from ledgermill.llm.corpus import FRUGAL, by_id, or_empty, read_table, restored, whole_row
 from ledgermill.llm.shingles import HASH, WEIGHT, weighted_shingles
 from ledgermill.llm.weighted_minhash import Sampler
 from ledgermill.operators.graph.components import connected_components
 from ledgermill.operators.joins import broadcast_if_few, lookup
-from ledgermill.scratch import freeing_shuffles, passing_snapshots, snapshot
+from ledgermill.scratch import passing_snapshots, snapshot
+from ledgermill.session import tuned
 
 # Rounding must not decide a similarity that is exactly the threshold.
 _ROUNDING = 1e-7
@@ -82,8 +83,7 @@ def _text_key() -> Column:
 def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document's id and text `key`, with its class's size and first document, the `keeper`."""
     texts = docs.select("doc_id", _text_key(), or_empty("text").alias("text"))
-    # The shuffles behind the vectors are several times the size of the corpus.
-    with passing_snapshots() as keep, freeing_shuffles(docs.sparkSession):
+    with passing_snapshots() as keep, tuned(docs.sparkSession, FRUGAL):
         keys = keep(texts.select("doc_id", "key", F.octet_length("text").alias("bytes"))).rows
         count, size = keys.drop("doc_id").distinct().agg(F.count("*"), F.sum("bytes")).first()
         width, least_shared = likeness.shingle_words, likeness.threshold - _ROUNDING

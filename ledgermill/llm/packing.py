@@ -26,9 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgermill.llm.batches import as_batches, rows_of
-from ledgermill.llm.corpus import or_empty, read_table
+from ledgermill.llm.corpus import FRUGAL, or_empty, read_table
 from ledgermill.llm.tokens import TOKEN, Encoder, tokenizer_file
 from ledgermill.scratch import snapshot
+from ledgermill.session import tuned
 
 _WINDOWS_PER_MERGE = 2_048
 _SEQUENCES_PER_TASK = 2**32
@@ -149,10 +150,9 @@ def pack_sequences(
         windows = merge_leftovers(_loaded(batches), length, max_padding)
         yield from _stored(windows, _sequence_ids(merged=True), arrow_schema, is_open=False)
 
-    packed = snapshot(
-        docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(pack_partition, schema),
-        leftovers=F.count_if("is_open"),
-    )
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    with tuned(docs.sparkSession, FRUGAL):
+        packed = snapshot(texts.mapInArrow(pack_partition, schema), leftovers=F.count_if("is_open"))
     merges = max(1, math.ceil(packed.totals["leftovers"] / _WINDOWS_PER_MERGE))
     merged = snapshot(
         packed.rows.where("is_open")

@@ -23,7 +23,8 @@ TOKEN = np.dtype("<u4")
 _SETTLED_RANGES = ((0x20, 0x7E), (0xA0, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
 SETTLED = "\t\n\r" + "".join(chr(n) for low, high in _SETTLED_RANGES for n in range(low, high + 1))
 
-_WORDS_REMEMBERED = 1_000_000
+# A dictionary of this many words takes about 100 MB, and would double its table soon after.
+_WORDS_REMEMBERED = 690_000
 _LONGEST_REMEMBERED = 32
 
 
