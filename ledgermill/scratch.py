@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgermill.files import NO_SUCCESS_MARKER, SharedPath, WorkFolder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks share the application's process, and with it its disk and memory."""
@@ -92,14 +90,3 @@ def passing_snapshots() -> Iterator[Callable[..., Snapshot]]:
             return taken
 
         yield take
-
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
