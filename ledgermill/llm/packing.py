@@ -31,7 +31,7 @@ from ledgermill.llm.tokens import TOKEN, Encoder, tokenizer_file
 from ledgermill.scratch import snapshot
 from ledgermill.session import tuned
 
-_WINDOWS_PER_MERGE = 2_048
+_WINDOWS_PER_MERGE = 512
 _SEQUENCES_PER_TASK = 2**32
 
 
