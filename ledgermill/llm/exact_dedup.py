@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgermill.files import SharedPath
 from ledgermill.llm.corpus import by_id, or_empty, restored, whole_row, without_white_space
-from ledgermill.operators.joins import broadcast_if_few, lookup
+from ledgermill.operators.joins import lookup
 from ledgermill.scratch import Snapshot, scratch_folder, snapshot
 from ledgermill.session import with_settings
 from ledgermill.sinks.parquet import ParquetTable
@@ -39,6 +39,9 @@ _STATE_ON_DISK = {
     # Otherwise every store reserves megabytes of disk before it holds anything.
     f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
+# Spark's bitmaps have 4 KiB, so that many pages take at most 128 MiB in two of them.
+_PAGE_ROWS = 32_768
+_MAX_BROADCAST_PAGES = 16_384
 
 
 def sha256(content: Column) -> Column:
@@ -112,9 +115,8 @@ class Deduplication:
 
     def kept(self) -> DataFrame:
         """The documents that stay, with all their columns."""
-        dropped = snapshot(self.decisions().where(~F.col("kept")).select("locator"))
-        docs = self._files_of(self.links.read())
-        return restored(docs.join(broadcast_if_few(dropped.rows, dropped.count), "locator", "anti"))
+        pages = _bitmaps(self.decisions(), stays=F.col("kept"))
+        return restored(self._fetch(pages).where("stays"))
 
     def _link(self, batch: DataFrame, load_id: str) -> None:
         # A stateful stream's own session has no adaptive execution, which splits hot digests.
@@ -123,38 +125,39 @@ class Deduplication:
         entries = both.rows.where(is_entry).select("digest", "first")
         linked = both.advance(lookup(both.rows.where(~is_entry).drop("first"), entries, "digest"))
         hits = linked.rows.where(F.col("locator") != F.col("first.locator"))
-        wanted = snapshot(
-            hits.select("digest", "locator", F.lit(False).alias("is_first")).union(
-                hits.select("digest", "first.locator", F.lit(True)).distinct()
-            )
-        )
-        self.links.write(self._with_variants(linked.rows, wanted), load_id=load_id)
+        wanted = hits.select(F.posexplode(F.array("first.locator", "locator"))).toDF("n", "locator")
+        pages = _bitmaps(wanted, is_first=F.col("n") == 0, is_hit=F.col("n") == 1)
+        self.links.write(self._with_variants(linked.rows, pages), load_id=load_id)
         linked.discard()
-        wanted.discard()
+        pages.discard()
 
-    def _with_variants(self, linked: DataFrame, wanted: Snapshot) -> DataFrame:
+    def _with_variants(self, linked: DataFrame, pages: Snapshot) -> DataFrame:
         """Compare the bytes. Each task passes on a text once, however many copies of it it read."""
         contents = (
-            self._files_of(wanted.rows)
-            .join(broadcast_if_few(wanted.rows, wanted.count), "locator")
-            .select(*wanted.rows.columns, without_white_space("row.text").alias("variant"))
+            self._fetch(pages)
+            .where(F.col("is_first") | F.col("is_hit"))
+            .select("locator", "is_first", without_white_space("row.text").alias("variant"))
         )
-        versions = contents.groupBy("digest", "variant").agg(F.bool_or("is_first").alias("same"))
-        collisions = versions.where(~F.col("same"))
+        versions = contents.groupBy("variant").agg(F.bool_or("is_first").alias("equals_a_first"))
+        collisions = versions.where(~F.col("equals_a_first"))
         if not collisions.count():
             return linked.withColumn("variant", F.lit(None).cast("string"))
-        variants = contents.join(collisions, ["digest", "variant"], "semi")
+        variants = contents.join(collisions, "variant", "semi")
         return linked.join(variants.select("locator", "variant"), "locator", "left")
 
-    def _files_of(self, located: DataFrame) -> DataFrame:
-        """Every `row` and `locator` of the files that these locators name."""
-        # Only the names of files come back, which the stream's own log holds already.
-        (files,) = located.agg(F.collect_set("locator.file")).first()
-        spark = located.sparkSession
-        paths = [SharedPath.of_uri(spark, file) for file in files] or [self.source]
+    def _fetch(self, pages: Snapshot) -> DataFrame:
+        """Each `row` and `locator` on these pages, with a flag in place of each bitmap."""
+        spark = pages.rows.sparkSession
+        paths = [SharedPath.of_uri(spark, file) for file in pages.totals["files"]] or [self.source]
         reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        docs = reader.parquet(*[path.pattern for path in paths])
-        return docs.select(whole_row(), _locator(docs)).where(F.lit(bool(files)))
+        docs = reader.parquet(*[path.pattern for path in paths]).where(F.lit(pages.count > 0))
+        marks = F.broadcast(pages.rows) if pages.count <= _MAX_BROADCAST_PAGES else pages.rows
+        return (
+            docs.select(whole_row(), _locator(docs))
+            .withColumn("page", _page())
+            .join(marks, "page")
+            .withColumns({name: _is_marked_in(name) for name in marks.columns[1:]})
+        )
 
 
 def _locator(docs: DataFrame) -> Column:
@@ -163,6 +166,28 @@ def _locator(docs: DataFrame) -> Column:
     return place.alias("locator")
 
 
+def _page() -> Column:
+    return F.struct("locator.file", F.floor(F.col("locator.row") / _PAGE_ROWS).alias("number"))
+
+
+def _bitmaps(located: DataFrame, **conditions: Column) -> Snapshot:
+    """For each page of rows, a bitmap of the locators that meet each condition.
+
+    At one bit a document these can be broadcast where a list could not, so no text is shuffled
+    just to be passed over. Only the names of the files come back, as they do to the stream's log.
+    """
+    bit = F.col("locator.row") % _PAGE_ROWS
+    maps = [F.bitmap_construct_agg(F.when(met, bit)).alias(key) for key, met in conditions.items()]
+    pages = located.groupBy(_page().alias("page")).agg(*maps)
+    return snapshot(pages, files=F.collect_set("page.file"))
+
+
+def _is_marked_in(bitmap: str) -> Column:
+    bit = (F.col("locator.row") % _PAGE_ROWS).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1
+
+
 def deduplicate_files(source: SharedPath) -> Deduplication:
     """Run the stream once over the files that are there, with its state in a scratch folder."""
     schema = source.spark.read.parquet(source.pattern).schema

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill.catalog import stated_sql
+from ledgermill.llm import exact_dedup
 from ledgermill.llm.exact_dedup import Deduplication, exact_copies, without_exact_copies
 from ledgermill.streaming.batches import Progress
 from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, prose, with_extras
@@ -87,3 +88,11 @@ def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(folder, landi
     cats = [(1, 3, 3, False), (3, 3, 3, True), (6, 3, 3, False)]
     expected = [*cats, (2, 4, 2, False), (4, 4, 2, True), (5, 5, 1, True)]
     assert_rows(verdicts(stream.catch_up()), expected)
+
+
+@pytest.mark.parametrize("broadcast_pages", [0, 9])
+def test_a_file_of_several_pages(spark, landing, deliver, monkeypatch, broadcast_pages):
+    monkeypatch.setattr(exact_dedup, "_MAX_BROADCAST_PAGES", broadcast_pages)
+    deliver(*[(key, "hot" if key % 3 == 0 else str(key)) for key in range(40_000)])
+    kept = without_exact_copies(spark.read.parquet(landing.pattern)).select("doc_id")
+    assert_rows(kept, [(key,) for key in range(40_000) if key % 3 or key == 0])
