@@ -188,22 +188,24 @@ def _is_marked_in(bitmap: str) -> Column:
     return F.getbit(byte, bit % 8) == 1
 
 
-def deduplicate_files(source: SharedPath) -> Deduplication:
+def deduplicate_files(source: SharedPath, schema: StructType | None = None) -> Deduplication:
     """Run the stream once over the files that are there, with its state in a scratch folder."""
-    schema = source.spark.read.parquet(source.pattern).schema
+    schema = schema or source.spark.read.parquet(source.pattern).schema
     return Deduplication(source, schema, Progress(scratch_folder(source.spark, "dedup"))).catch_up()
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """One document of each text. Rows that are not simply a folder of files are first made one."""
     spark = docs.sparkSession
-    if files := [file for file in docs.inputFiles() if file.endswith(".parquet")]:
-        folder = SharedPath.of_uri(spark, files[0]).parent
-        if docs.sameSemantics(spark.read.schema(docs.schema).parquet(folder.pattern)):
-            return deduplicate_files(folder).kept()
+    is_bare_scan = docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    if is_bare_scan and (files := set(docs.inputFiles())) and min(files).endswith(".parquet"):
+        folder = SharedPath.of_uri(spark, min(files)).parent
+        whole = spark.read.schema(docs.schema).parquet(folder.pattern, recursiveFileLookup=True)
+        if set(whole.inputFiles()) == files and "=" not in folder.name:
+            return deduplicate_files(folder, docs.schema).kept()
     folder = scratch_folder(spark, "documents") / "rows"
     docs.write.parquet(str(folder))
-    return deduplicate_files(folder).kept()
+    return deduplicate_files(folder, docs.schema).kept()
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_no_rows_give_no_rows(spark):
 
 def test_a_folder_is_streamed_where_it_lies_but_a_part_of_it_is_not(spark, landing, deliver):
     deliver((1, "a"), (2, "a"), (3, "b"))
-    docs = spark.read.parquet(landing.pattern)
+    docs = spark.read.parquet(landing.pattern.removeprefix("file:"))
     assert set(docs.inputFiles()) < set(without_exact_copies(docs).inputFiles())
     assert_rows(without_exact_copies(docs.where("doc_id > 1")).select("doc_id"), [(2,), (3,)])
 
