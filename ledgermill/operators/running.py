@@ -75,15 +75,20 @@ def nearest(value: Column, rows: Rows) -> Measure:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows_per_slice: int | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add a column for each measure, taken within groups of equal `keys` in ascending `order`.
 
     Without keys the whole table is one group. Rows that tie in `order` stay in one slice and come
-    in any order. The input is computed once, at the time of the call.
+    in any order. The input is computed once, at the time of the call. There is a slice for every
+    `rows_per_slice` rows, by default a task's worth, up to the number of shuffle partitions.
     """
     stored = snapshot(rows)
-    slices = min(tasks_for(rows.sparkSession, stored.count), _MAX_SLICES)
+    slices = min(tasks_for(rows.sparkSession, stored.count, rows_per_slice), _MAX_SLICES)
     if slices == 1:
         return stored.rows.withColumns(_within(keys, order, measures))
 

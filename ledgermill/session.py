@@ -62,6 +62,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, each: int | None = None) -> int:
     """How many tasks that many rows are worth: at least one, and at most those of a shuffle."""
-    return max(1, min(math.ceil(rows / rows_per_task(spark)), shuffle_partitions(spark)))
+    return max(1, min(math.ceil(rows / (each or rows_per_task(spark))), shuffle_partitions(spark)))
