@@ -28,6 +28,8 @@ Weights = Callable[[DataFrame], DataFrame]
 Quality = Callable[[Column, Column], Column]
 
 _LEAST_QUALITY = 0.01
+# Few enough that a hot source is sorted by many tasks even in a small corpus.
+_KEYS_PER_SLICE = 1_000
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weights:
@@ -149,7 +151,7 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> Snapshot:
 def _with_cut_offs(measured: DataFrame, targets: Snapshot) -> DataFrame:
     """Add each source's greatest key that brings its last, partial epoch nearer to the target."""
     lots = measured.groupBy(F.col("source").alias("of"), "key").agg(F.sum("size").alias("size"))
-    summed = running(lots, ["of"], ["key"], so_far=total(F.col("size")))
+    summed = running(lots, ["of"], ["key"], _KEYS_PER_SLICE, so_far=total(F.col("size")))
     same_source = F.col("source").eqNullSafe(F.col("of"))
     left_over = F.col("target") - F.col("epochs") * F.col("source_size")
     cut_offs = (
