@@ -11,6 +11,7 @@ is a connected set of links. No bucket is capped, and yet no list of pairs is ev
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,14 @@ from ledgermill.llm.weighted_minhash import Sampler
 from ledgermill.operators.graph.components import connected_components
 from ledgermill.operators.joins import broadcast_if_few, lookup
 from ledgermill.scratch import passing_snapshots, snapshot
-from ledgermill.session import tuned
+from ledgermill.session import shuffle_partitions, tuned
 
 # Rounding must not decide a similarity that is exactly the threshold.
 _ROUNDING = 1e-7
 # What a text adds to a tile besides its shingles, counted in shingles.
 _COST_OF_A_TEXT = 500
+# No tile is made smaller than a full one over this.
+_FINEST_CUT = 8
 # The texts that one task compares: those of a tile, and of a party that visits it.
 _MEETING = ("leader", "tile", "party")
 
@@ -125,8 +128,14 @@ def _neighbourhoods(vectors: DataFrame) -> DataFrame:
 def _in_tiles(
     members: DataFrame, likeness: Likeness, number: str = "tile", count: str = "tiles"
 ) -> DataFrame:
-    """Add the `count` of bounded shares that each leader's members need, and each one's share."""
-    needed = F.ceil(F.sum("cost") / likeness.shingles_per_tile).alias(count)
+    """Add the `count` of bounded shares that each leader's members need, and each one's share.
+
+    While there are tasks to spare for all pairs of shares, a crowd is cut finer than it must be.
+    """
+    load = F.sum("cost") / likeness.shingles_per_tile
+    affordable = math.isqrt(shuffle_partitions(members.sparkSession))
+    finer = F.least(F.ceil(load * _FINEST_CUT), F.lit(affordable))
+    needed = F.greatest(F.ceil(load), finer).alias(count)
     sized = lookup(members, members.groupBy("leader").agg(needed), "leader", "inner")
     return sized.withColumn(number, F.pmod(F.xxhash64("key"), F.col(count)))
 
