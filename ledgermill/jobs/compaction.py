@@ -38,7 +38,7 @@ def compact(
     Returns each partition as it was and as it is. The old files stay until the new ones are
     complete and hold as many rows. The table's `retention` decides when they are deleted.
     """
-    before = _survey(table, None if days is None else table.partitions_in(days))
+    before = _measure(table, None if days is None else table.partitions_in(days))
     due = {name: found.rows for name, found in before.items() if not found.is_compact(max_rows)}
     after = dict(before)
     if due:
@@ -52,13 +52,13 @@ def compact(
         table.with_files(deal, max_rows).replace_partitions(
             table.read_partitions(due), expected_rows=sum(due.values())
         )
-        after |= _survey(table, due)
+        after |= _measure(table, due)
     for name in sorted(due):
         log.info("compacted %s of %s from %s to %s", name, table, before[name], after[name])
     return {name: (before[name], after[name]) for name in sorted(before)}
 
 
-def _survey(table: DayTable, partitions: Collection[str] | None) -> dict[str, DayFiles]:
+def _measure(table: DayTable, partitions: Collection[str] | None) -> dict[str, DayFiles]:
     rows = table.read() if partitions is None else table.read_partitions(partitions)
     size = F.col("_metadata.file_size").alias("bytes")
     per_day = (
