@@ -2,15 +2,15 @@
 
 Best fit is sequential, and a corpus has far more groups than one task can hold. So tasks first pack
 bounded shares of the groups into parcels, each a small part of a shard. Parcels are packed again in
-the same way until one task can pack them all into shards. Only sizes take part in this; the texts
-are shuffled once, to meet their places.
+the same way until a shard has at most a few hundred, and then into shards. Only sizes take part in
+this; the texts are shuffled once, to meet their places.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,16 +20,35 @@ from ledgermill.files import SharedPath
 from ledgermill.llm.bins import best_fit_decreasing, even_capacity
 from ledgermill.llm.corpus import or_empty, read_table, restored, whole_row
 from ledgermill.operators.joins import lookup
-from ledgermill.scratch import snapshot
-from ledgermill.session import rows_per_task
+from ledgermill.operators.running import running, total
+from ledgermill.scratch import Snapshot, snapshot
+from ledgermill.session import rows_per_task, shuffle_partitions
 
-# The rows of a group are numbered in this many strands, so a hot group spreads over as many tasks.
-_STRANDS = 65_536
-_PARCELS_PER_SHARD = 64
+_PARCELS_PER_SHARD = 256
+# A task that fills shards to a capacity leaves one short, so it is given the parcels of this many.
+_SHARDS_PER_TASK = 256
 
 Packer = Callable[[Sequence[int]], list[int]]
 
 
+@dataclass(frozen=True)
+class _Goal:
+    """The shards that are wanted, and the most items that may be packed straight into them."""
+
+    capacity: int | None
+    shards: int | None
+    all_bytes: int
+    max_items: int
+
+    def into_parcels(self, sizes: Sequence[int]) -> list[int]:
+        # All parcels of a task but one are over half full, so they soon are few enough.
+        return best_fit_decreasing(sizes, math.ceil(4 * self.all_bytes / self.max_items))
+
+    def into_shards(self, sizes: Sequence[int]) -> list[int]:
+        capacity = self.capacity or even_capacity(sizes, self.shards)
+        return best_fit_decreasing(sizes, capacity, self.shards)
+
+
 def stored_size(text: Column | str) -> Column:
     """The UTF-8 bytes of a text, and one that ends it."""
     return F.octet_length(or_empty(text)).cast("long") + 1
@@ -45,8 +64,8 @@ def assign_shards(
     """The documents with their `shard`, and their `slot` in it, which is gapless from 0.
 
     Give a `capacity` in bytes, to fill few shards of that size. Or give the number of `shards`, to
-    fill them with sizes no further apart than the largest group. Rows with equal `group`, by
-    default equal texts, share a shard; a group above the capacity gets one to itself.
+    fill them with sizes no further apart than the largest group or parcel. Rows with equal `group`,
+    by default equal texts, share a shard; a group above the capacity gets one to itself.
 
     A null text has size 1 and joins the empty texts. Null ids and repeated rows each get a slot.
     Groups of equal size are taken in the order of their hashes. No rows give no shards. Columns
@@ -54,25 +73,21 @@ def assign_shards(
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
-    # Groups whose hashes collide merely share a shard.
+    # Groups whose hashes collide merely share a shard. A group's rows are numbered in strands, so
+    # that a hot one spreads over all tasks.
+    spark = docs.sparkSession
     keyed = docs.select(
         whole_row(),
         F.xxhash64(or_empty("text") if group is None else group).alias("item"),
-        F.pmod(F.xxhash64("doc_id"), _STRANDS).alias("strand"),
+        F.pmod(F.xxhash64("doc_id"), shuffle_partitions(spark)).alias("strand"),
         stored_size("text").alias("bytes"),
         F.lit(1).alias("rows"),
     )
     strands = snapshot(_summed(keyed, "item", "strand"), bytes=F.sum("bytes"))
-    total = strands.totals["bytes"] or 0
-
-    def into_shards(sizes: Sequence[int]) -> list[int]:
-        return best_fit_decreasing(sizes, capacity or even_capacity(sizes, shards), shards)
-
-    # All parcels of a task but one are over half full, so they soon number less than `limit`.
-    least_parcels = _PARCELS_PER_SHARD * (shards or math.ceil(total / capacity))
-    limit = max(rows_per_task(docs.sparkSession), 4 * least_parcels)
-    into_parcels = partial(best_fit_decreasing, capacity=math.ceil(4 * total / limit))
-    places = _place(_summed(strands.rows, "item"), strands.count, limit, into_parcels, into_shards)
+    all_bytes = strands.totals["bytes"] or 1
+    parcels = _PARCELS_PER_SHARD * (shards or math.ceil(all_bytes / capacity))
+    goal = _Goal(capacity, shards, all_bytes, max(parcels, rows_per_task(spark)))
+    places = _place(_summed(strands.rows, "item"), strands.count, goal)
 
     earlier = F.sum("rows").over(Window.partitionBy("item").orderBy("strand")) - F.col("rows")
     starts = strands.rows.join(places, "item").select(
@@ -98,24 +113,27 @@ def _summed(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
 
 
-def _place(
-    items: DataFrame, count: int, limit: int, into_parcels: Packer, into_shards: Packer
-) -> DataFrame:
+def _place(items: DataFrame, count: int, goal: _Goal) -> DataFrame:
     """For at most `count` items, each one's shard, as `bin`, and its `first` slot there."""
-    if count <= limit:
-        return snapshot(_pack(items, 1, into_shards)).rows.select("item", "bin", "first")
-    packed = snapshot(
-        _pack(items, math.ceil(count / limit), into_parcels),
-        parcels=F.count_if(F.col("first") == 0),
-    )
-    parcels = _summed(packed.rows, F.col("bin").alias("item"))
-    placed = _place(parcels, packed.totals["parcels"], limit, into_parcels, into_shards)
+    per_task = rows_per_task(items.sparkSession)
+    if count > goal.max_items:
+        packed = _pack(items, math.ceil(count / per_task), goal.into_parcels)
+        parcels = _summed(packed.rows, F.col("bin").alias("item"))
+        placed = _place(parcels, packed.totals["bins"], goal)
+    else:
+        # Evening out a fixed number of shards takes one task; filling shards takes any number.
+        shares = math.ceil(count / max(per_task, _SHARDS_PER_TASK * _PARCELS_PER_SHARD))
+        if goal.shards or shares <= 1:
+            return _pack(items, 1, goal.into_shards).rows.select("item", "bin", "first")
+        packed = _pack(items, shares, goal.into_shards)
+        bins = running(packed.rows.where("first = 0"), [], ["bin"], number=total(F.lit(1)))
+        placed = bins.select("bin", F.col("number") - 1, "first")
     return lookup(packed.rows, placed.toDF("bin", "shard", "offset"), "bin", "inner").select(
         "item", F.col("shard").alias("bin"), (F.col("offset") + F.col("first")).alias("first")
     )
 
 
-def _pack(items: DataFrame, shares: int, packer: Packer) -> DataFrame:
+def _pack(items: DataFrame, shares: int, packer: Packer) -> Snapshot:
     """Pack each share of the items on its own; `first` counts the rows ahead in an item's bin."""
 
     def pack_share(key: tuple, share: pd.DataFrame) -> pd.DataFrame:
@@ -123,11 +141,12 @@ def _pack(items: DataFrame, shares: int, packer: Packer) -> DataFrame:
         share["bin"] = [number * shares + key[0] for number in packer(share["bytes"].tolist())]
         return share.assign(first=share.groupby("bin")["rows"].cumsum() - share["rows"])
 
-    return (
+    packed = (
         items.withColumn("share", F.pmod(F.xxhash64("item"), shares))
         .groupBy("share")
         .applyInPandas(pack_share, "item long, bytes long, rows long, bin long, first long")
     )
+    return snapshot(packed, bins=F.count_if(F.col("first") == 0))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

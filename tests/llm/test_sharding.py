@@ -9,10 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgermill.llm import sharding
 from ledgermill.llm.bins import best_fit_decreasing, even_capacity
 from ledgermill.llm.sharding import assign_shards, shard_documents, write_shards
+from ledgermill.session import ROWS_PER_TASK
 from tests.llm.support import ODD_ROWS, documents, numbered, with_extras
-from tests.support import assert_rows, records
+from tests.support import TINY_TASKS, assert_rows, records, session_settings
 
 sizes = st.lists(st.integers(1, 120), max_size=80)
 
@@ -56,23 +58,36 @@ def shard_sizes(rows):
     return sorted(loads.values())
 
 
+@pytest.fixture
+def small_tasks(spark):
+    with session_settings(spark, TINY_TASKS | {ROWS_PER_TASK: 500}):
+        yield
+
+
 def many_texts():
     dice = Random(1)
     return [f"{number}" + "x" * dice.randrange(200) for number in range(5_000)]
 
 
-def test_parcels_fill_shards_evenly_beside_a_hot_group(spark, tiny_tasks):
+def test_parcels_fill_shards_evenly_beside_a_hot_group(spark, small_tasks):
     docs = documents(spark, numbered(many_texts() + ["hot" * 40] * 2_500), clashing=False)
     *others, hot = shard_sizes(assign_shards(docs, shards=4).collect())
     assert hot == 2_500 * 121 and len(others) == 3 and others[-1] < 1.02 * others[0]
 
 
-def test_a_capacity_is_kept_with_the_fewest_shards(spark, tiny_tasks):
+def test_a_capacity_is_kept_with_the_fewest_shards(spark, small_tasks):
     docs = documents(spark, numbered(many_texts()), clashing=False)
     loads = shard_sizes(assign_shards(docs, capacity=90_000).collect())
     assert loads[-1] <= 90_000 and len(loads) == -(-sum(loads) // 90_000)
 
 
+def test_several_tasks_fill_shards_that_are_numbered_without_gaps(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(sharding, "_SHARDS_PER_TASK", 5)
+    docs = documents(spark, numbered(many_texts()), clashing=False)
+    loads = shard_sizes(assign_shards(docs, capacity=5_000).collect())
+    assert loads[-1] <= 5_000 and 1 < sum(load < 4_900 for load in loads) <= 4
+
+
 def test_odd_rows_each_get_a_slot_and_keep_their_columns(spark):
     docs = documents(spark, ODD_ROWS).withColumn("shard", F.lit("old"))
     sharded = assign_shards(docs, shards=3)
