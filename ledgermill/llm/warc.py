@@ -1,15 +1,20 @@
 """Web archives compressed with Zstandard: reading and validating them, and writing pages as such.
 
 Files pass through Spark's own reader and writer, so they may lie in any store that Spark reaches,
-and a task that is run twice leaves no second copy. A task holds one archive at a time in memory.
+and a task that is run twice leaves no second copy. That reader hands over whole files, so a large
+archive is instead split between frames, and its stretches are streamed by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+import re
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,7 +22,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ledgermill.files import SharedPath
 from ledgermill.llm.batches import as_batches, rows_of
 from ledgermill.llm.corpus import or_empty, read_table
-from ledgermill.llm.warc_frames import Damaged, build_archives, read_archive
+from ledgermill.llm.warc_frames import (
+    Damaged,
+    FileBytes,
+    Record,
+    build_archives,
+    read_archive,
+    split_archive,
+)
 from ledgermill.operators.joins import broadcast_if_few, lookup
 from ledgermill.scratch import scratch_folder, snapshot
 
@@ -34,31 +46,80 @@ _RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
+_STRETCHES = pa.schema(
+    {"path": pa.string(), "uri": pa.string(), "start": pa.int64(), "stop": pa.int64()}
+)
 
 
 def read_records(
-    folder: SharedPath, *, strict: bool = False, max_record_bytes: int = 2**30
+    folder: SharedPath,
+    *,
+    strict: bool = False,
+    max_record_bytes: int = 2**30,
+    split_bytes: int = 2**27,
 ) -> DataFrame:
     """A row for each record of the archives below a folder: its place, `headers` and `payload`.
 
     A damaged frame, or a record with bad headers, length or digests, gives a row with an `error`,
     or with `strict` fails the job. So does a frame that would expand beyond `max_record_bytes`.
     Header names are in lower case. Empty files and folders give no rows.
+
+    An archive above `split_bytes` is decoded in stretches of about that size, through Arrow's file
+    systems. For a store that only Spark reaches, raise it, up to Spark's limit of 2 GB a file.
     """
 
-    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for path, content in rows_of(batches):
-            for record in read_archive(content, max_record_bytes):
-                if strict and record.error:
-                    raise Damaged(f"{path}, byte {record.offset}: {record.error}")
-                yield path, *record
+    def decoded(sources: DataFrame, read: Callable[..., Iterator[Record]]) -> DataFrame:
+        def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+            for path, *source in rows_of(batches):
+                for record in read(*source):
+                    if strict and record.error:
+                        raise Damaged(f"{path}, byte {record.offset}: {record.error}")
+                    yield path, *record
+
+        def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return as_batches(records(batches), _RECORDS, lambda row: 1_024 + len(row[3] or b""))
+
+        return sources.mapInArrow(decode, from_arrow_schema(_RECORDS))
+
+    def read_whole(content: bytes) -> Iterator[Record]:
+        return read_archive(content, max_record_bytes)
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return as_batches(records(batches), _RECORDS, lambda row: 1_024 + len(row[3] or b""))
+    def read_stretch(uri: str, start: int, stop: int) -> Iterator[Record]:
+        with _opened(uri) as data:
+            yield from read_archive(data, max_record_bytes, start, stop)
 
     reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(folder.pattern).select("path", "content")
-    return files.mapInArrow(decode, from_arrow_schema(_RECORDS))
+    files, is_large = reader.load(folder.pattern), F.col("length") > split_bytes
+    small = decoded(files.where(~is_large).select("path", "content"), read_whole)
+    (large_bytes,) = files.where(is_large).agg(F.sum("length")).first()
+    if not large_bytes:
+        return small
+    stretches = _stretches(files.where(is_large), split_bytes, max_record_bytes)
+    tasks = math.ceil(large_bytes / split_bytes)
+    return small.unionByName(decoded(stretches.repartition(tasks), read_stretch))
+
+
+def _stretches(files: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """The places at which each file can be split. Only these are shuffled, not the bytes."""
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for path, uri in rows_of(batches):
+            with _opened(uri) as data:
+                for start, stop in split_archive(data, split_bytes, max_record_bytes):
+                    yield path, uri, start, stop
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_batches(places(batches), _STRETCHES, lambda row: len(row[0]) + len(row[1]))
+
+    located = files.select("path", "_metadata.file_path")
+    return located.mapInArrow(split, from_arrow_schema(_STRETCHES))
+
+
+@contextmanager
+def _opened(uri: str) -> Iterator[FileBytes]:
+    system, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    with system.open_input_file(path) as file:
+        yield FileBytes(file)
 
 
 def write_pages(

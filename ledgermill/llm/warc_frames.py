@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
+import pyarrow as pa
 import zstandard
 
 from ledgermill.llm.batches import in_chunks
@@ -24,6 +25,7 @@ _DICTIONARY_FRAME = 0x184D2A5D
 _SKIPPABLE_HEADER = "<II"
 _LONGEST_FRAME_HEADER = 18
 _DICTIONARY_BYTES = 2**16
+_SEARCH_BYTES = 2**12
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -50,6 +52,33 @@ class Record(NamedTuple):
     error: str | None = None
 
 
+class FileBytes:
+    """A file that is sliced and searched like bytes, with only a window of it in memory."""
+
+    def __init__(self, file: pa.NativeFile, window_bytes: int = 2**23) -> None:
+        self._file, self._size, self._window_bytes = file, file.size(), window_bytes
+        self._start, self._window = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> bytes:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._window):
+            self._window = self._file.read_at(max(stop - start, self._window_bytes), start)
+            self._start = start
+        return self._window[start - self._start : stop - self._start]
+
+    def find(self, wanted: bytes, start: int) -> int:
+        for at in range(start, self._size, _SEARCH_BYTES):
+            if (place := self[at : at + _SEARCH_BYTES + len(wanted) - 1].find(wanted)) >= 0:
+                return at + place
+        return -1
+
+
+Archive = bytes | FileBytes
+
+
 def build_archives(records: Iterable[bytes], archive_bytes: int) -> Iterator[bytes]:
     """Archives of about that size, each with a dictionary trained on its first records.
 
@@ -74,50 +103,99 @@ def build_archives(records: Iterable[bytes], archive_bytes: int) -> Iterator[byt
         yield bytes(archive + struct.pack(_SKIPPABLE_HEADER, _SKIPPABLE_FRAMES[0], 1))
 
 
-def read_archive(data: bytes, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of an archive. After damage, reading goes on at the next frame."""
-    decompressor, at = zstandard.ZstdDecompressor(), 0
-    while at < len(data):
-        magic, end = int.from_bytes(data[at : at + 4], "little"), None
+def read_archive(
+    data: Archive, max_record_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Record]:
+    """Every record whose frame begins from `start` on and before `stop`.
+
+    After damage, reading goes on at the next frame.
+    """
+    decompressor, at = zstandard.ZstdDecompressor(), start
+    if _magic(data, 0) == _DICTIONARY_FRAME:
+        try:
+            at = max(at, _frame_end(data, 0, max_record_bytes))
+            decompressor = _with_dictionary(data, max_record_bytes)
+        except (Damaged, zstandard.ZstdError) as error:
+            if start == 0:
+                yield Record(0, error=str(error))
+                at = at or _next_data_frame(data, 0)
+    while at < (len(data) if stop is None else stop):
+        end = None
         try:
-            if magic not in _SKIPPABLE_FRAMES:
+            if _magic(data, at) in _SKIPPABLE_FRAMES:
+                end = _frame_end(data, at, max_record_bytes)
+            else:
                 content, end = _decode_frame(decompressor, data, at, max_record_bytes)
                 yield Record(at, *_parse_record(content))
-            else:
-                start = at + struct.calcsize(_SKIPPABLE_HEADER)
-                if start + (size := int.from_bytes(data[at + 4 : start], "little")) > len(data):
-                    raise Damaged("a skippable frame is cut short")
-                end = start + size
-                if at == 0 and magic == _DICTIONARY_FRAME:
-                    decompressor = _with_dictionary(data[start:end], max_record_bytes)
         except (Damaged, zstandard.ZstdError) as error:
             yield Record(at, error=str(error))
-        following = data.find(_DATA_FRAME, at + 1) if end is None else end
-        at = len(data) if following < 0 else following
+        at = end or _next_data_frame(data, at)
+
 
+def split_archive(
+    data: Archive, split_bytes: int, max_record_bytes: int
+) -> Iterator[tuple[int, int]]:
+    """The `start` and `stop` of stretches of whole frames, found without decoding any.
 
-def _with_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+    Searching for the magic number would not do, since a payload may itself hold frames.
+    """
+    start = at = 0
+    while at < len(data):
+        if at - start >= split_bytes and data[at : at + len(_DATA_FRAME)] == _DATA_FRAME:
+            yield start, at
+            start = at
+        try:
+            at = _frame_end(data, at, max_record_bytes)
+        except (Damaged, zstandard.ZstdError):
+            at = _next_data_frame(data, at)
+    yield start, len(data)
+
+
+def _magic(data: Archive, at: int) -> int:
+    return int.from_bytes(data[at : at + 4], "little")
+
+
+def _next_data_frame(data: Archive, after: int) -> int:
+    found = data.find(_DATA_FRAME, after + 1)
+    return len(data) if found < 0 else found
+
+
+def _with_dictionary(data: Archive, max_bytes: int) -> zstandard.ZstdDecompressor:
+    content = data[struct.calcsize(_SKIPPABLE_HEADER) : _frame_end(data, 0, max_bytes)]
     if content.startswith(_DATA_FRAME):
         content, _ = _decode_frame(zstandard.ZstdDecompressor(), content, 0, max_bytes)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
-def _decode_frame(
-    decompressor: zstandard.ZstdDecompressor, data: bytes, start: int, max_bytes: int
-) -> tuple[bytes, int]:
-    """A data frame's content and its end, which only the headers of its blocks reveal."""
-    header = data[start : start + _LONGEST_FRAME_HEADER]
-    parameters = zstandard.get_frame_parameters(header)
-    if zstandard.frame_content_size(header) > max_bytes:
-        raise Damaged(f"the frame claims {parameters.content_size} bytes")
-    end, is_last = start + zstandard.frame_header_size(header), False
-    while not is_last and end < len(data):
-        block = int.from_bytes(data[end : end + 3], "little")
-        is_last, is_one_byte_repeated, size = block & 1, block >> 1 & 3 == 1, block >> 3
-        end += 3 + (1 if is_one_byte_repeated else size)
-    end += 4 * parameters.has_checksum
+def _frame_end(data: Archive, start: int, max_bytes: int) -> int:
+    """A skippable frame states its size. That of a data frame only its blocks' headers reveal."""
+    if _magic(data, start) in _SKIPPABLE_FRAMES:
+        content = start + struct.calcsize(_SKIPPABLE_HEADER)
+        end, is_last = content + int.from_bytes(data[start + 4 : content], "little"), True
+    else:
+        header = data[start : start + _LONGEST_FRAME_HEADER]
+        checksum_bytes = 4 * zstandard.get_frame_parameters(header).has_checksum
+        end, is_last = start + zstandard.frame_header_size(header), False
+        while not is_last and end < len(data):
+            if end - start > 2 * max_bytes:
+                raise Damaged(f"the frame claims over {max_bytes} bytes")
+            block = int.from_bytes(data[end : end + 3], "little")
+            is_last, is_one_byte_repeated, size = block & 1, block >> 1 & 3 == 1, block >> 3
+            end += 3 + (1 if is_one_byte_repeated else size)
+        end += checksum_bytes
     if not is_last or end > len(data):
         raise Damaged("the frame is cut short")
+    return end
+
+
+def _decode_frame(
+    decompressor: zstandard.ZstdDecompressor, data: Archive, start: int, max_bytes: int
+) -> tuple[bytes, int]:
+    """A data frame's content and its end."""
+    size = zstandard.frame_content_size(data[start : start + _LONGEST_FRAME_HEADER])
+    if size > max_bytes:
+        raise Damaged(f"the frame claims {size} bytes")
+    end = _frame_end(data, start, max_bytes)
     return decompressor.decompress(data[start:end], max_output_size=max_bytes), end
 
 

@@ -4,7 +4,9 @@ import base64
 import hashlib
 import io
 import struct
+from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.catalog import stated_sql
 from ledgermill.llm.warc import archive_pages, read_records, write_pages
-from ledgermill.llm.warc_frames import read_archive
+from ledgermill.llm.warc_frames import FileBytes, read_archive, split_archive
 from tests.llm.support import prose
 from tests.support import assert_matches_sql, assert_rows, at, frame
 
@@ -51,6 +53,12 @@ def skippable(magic, content):
     return struct.pack("<II", magic, len(content)) + content
 
 
+def read_in_stretches(archive, split_bytes=1):
+    data = FileBytes(pa.BufferReader(archive), window_bytes=64)
+    stretches = split_archive(data, split_bytes, LIMIT)
+    return [found for stretch in stretches for found in read_archive(data, LIMIT, *stretch)]
+
+
 @pytest.mark.parametrize("pack_dictionary", [bytes, compressed])
 def test_an_archive_made_elsewhere_is_read(pack_dictionary):
     blocks = [b"\0" * 300_000, *(prose(seed).encode() for seed in range(200))]
@@ -63,6 +71,7 @@ def test_an_archive_made_elsewhere_is_read(pack_dictionary):
     assert [each.payload for each in found] == blocks
     assert (found[0].offset, found[0].headers["note"]) == (len(opening), "folded line")
     assert all(each.error for each in read_archive(body, LIMIT))
+    assert read_in_stretches(opening + body, 2_000) == found
 
 
 @pytest.mark.parametrize(
@@ -91,6 +100,7 @@ def test_damage_is_reported_and_spares_the_records_around_it(damaged, complaint)
     first, broken, last = read_archive(sound + damaged + sound, LIMIT)
     assert first.payload == last.payload == b"hello"
     assert broken.offset == len(sound) and broken.payload is None and complaint in broken.error
+    assert read_in_stretches(sound + damaged + sound) == [first, broken, last]
 
 
 def test_an_archive_that_is_cut_anywhere_reports_it():
@@ -100,6 +110,45 @@ def test_an_archive_that_is_cut_anywhere_reports_it():
         assert cut.error and not first.error
 
 
+@pytest.mark.parametrize(
+    "opening", [struct.pack("<II", 0x184D2A5D, 9_999), skippable(0x184D2A5D, compressed(b"x")[:-1])]
+)
+def test_a_damaged_dictionary_is_reported_once(opening):
+    found = read_in_stretches(opening + compressed(record()) * 2)
+    assert [each.payload for each in found] == [None, b"hello", b"hello"]
+
+
+def test_an_archive_inside_a_payload_is_not_split_open():
+    noise = Random(0).randbytes
+    block = noise(50_000) + compressed(record(noise(500))) + noise(50_000)
+    outer = compressed(record(block), level=-5)
+    assert outer.count(zstandard.FRAME_HEADER) == 2
+    assert [each.payload for each in read_in_stretches(outer * 3)] == [block] * 3
+
+
+def test_large_archives_are_read_by_many_tasks_with_the_same_result(folder, tmp_path):
+    records = [record(prose(seed).encode()) for seed in range(200)]
+    dictionary = zstandard.train_dictionary(4_096, records)
+    frames = [compressed(each, dict_data=dictionary) for each in records]
+    large = skippable(0x184D2A5D, dictionary.as_bytes()) + b"".join(frames) + b"junk" * 3_000
+    (tmp_path / "large [a+b] 100%.warc.zst").write_bytes(large + frames[0])
+    (tmp_path / "small.warc.zst").write_bytes(compressed(record()))
+    whole, split = read_records(folder), read_records(folder, split_bytes=10_000)
+    assert split.sort("archive", "offset").collect() == whole.sort("archive", "offset").collect()
+    sizes = [size for _, size in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 203 and max(sizes) < 60
+
+
+def test_an_archive_may_exceed_what_spark_can_hand_over(folder, tmp_path):
+    sound, hole = compressed(record()), 3 * 2**30
+    with open(tmp_path / "sparse.warc.zst", "wb") as file:
+        file.write(sound + struct.pack("<II", 0x184D2A50, hole))
+        last = file.seek(hole, io.SEEK_CUR)
+        file.write(sound)
+    found = read_records(folder, strict=True).select("offset", "payload")
+    assert_rows(found, [(0, b"hello"), (last, b"hello")])
+
+
 def test_written_archives_hold_the_pages_and_suit_any_decoder(spark, folder, tmp_path):
     pages = [(n, f"http://a.example/{n}", f"<p>\0雾 {prose(n)}</p>") for n in range(900)]
     rows = frame(spark, PAGES, pages).coalesce(1)
