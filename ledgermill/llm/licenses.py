@@ -57,15 +57,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     its line from 1; all `licenses`; and the strictest of their `terms`.
 
     A null text is empty, and a text without letters or digits matches nothing. A wording that is
-    known under two ids gives both, and the lesser as `text_license`. Null ids and repeated rows
+    known under two ids gives both, and the lesser as `text_license`. One that is known without
+    an id is left out, and one under several terms has the strictest. Null ids and repeated rows
     each give their row. No rows give no rows, and columns other than id and text are not read.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     wordings = known.select("license_id", "terms", _entire(canonical_lines("text")).alias("text"))
+    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
+    strictest = F.max_by("terms", strictness).alias("terms")
     digests = snapshot(
-        wordings.where(F.col("text") != "")
-        .select("license_id", "terms", _digest("text"), F.octet_length("text").alias("bytes"))
-        .distinct(),
+        wordings.where((F.col("text") != "") & F.col("license_id").isNotNull())
+        .groupBy("license_id", _digest("text"), F.octet_length("text").alias("bytes"))
+        .agg(strictest),
         longest=F.max("bytes"),
     )
     # Line 0 is the entire text. A line longer than every known wording cannot equal one.
@@ -85,7 +88,6 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
     found = units.join(broadcast_if_few(digests.rows, digests.count), "digest", "left")
     notice = F.when(~is_entire, F.struct(line, "license_id"))
-    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
     summaries = (
         found.where(is_entire | F.col("license_id").isNotNull())
         .groupBy(*document)
@@ -93,7 +95,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
             F.collect_set(F.when(is_entire, F.col("license_id"))).alias("entire"),
             F.sort_array(F.collect_set(notice)).alias("notices"),
             F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.max_by("terms", strictness).alias("terms"),
+            strictest,
             F.count_if(is_entire).alias("lookups"),
         )
     )

@@ -53,6 +53,12 @@ def test_odd_rows_and_an_odd_list_of_licences(spark, tiny_tasks):
     assert scanned.where("doc_id = 1").first().text_digest == hashlib.sha256().hexdigest()
 
 
+def test_a_wording_that_is_listed_several_ways_does_not_multiply_documents(spark):
+    known = [("A", "permissive", "one"), ("A", "copyleft", "One."), (None, "restricted", "one")]
+    scanned = scan_licenses(documents(spark, numbered(["one"])), frame(spark, KNOWN, known))
+    assert_rows(scanned.select("doc_id", "licenses", "terms"), [(0, ["A"], "copyleft")])
+
+
 def test_no_rows_and_no_known_licences(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     unmatched = scan_licenses(documents(spark, ODD_ROWS), frame(spark, KNOWN, []))
