@@ -194,18 +194,18 @@ def rewrite_text(text: str | None, permute: Permutation) -> tuple[str | None, li
     """The text with its valid values permuted, and each new value's kind, start and end."""
     if not text or not _ANY_SIGN.search(text):
         return text, []
-    spans, grown = [], 0
-
-    def replace(found: re.Match) -> str:
-        nonlocal grown
+    parts, spans, copied, grown, at = [], [], 0, 0, 0
+    while found := _CANDIDATE.search(text, at):
         kind, _, rewrite = _FORMATS[found.lastindex - 1]
         if (new := rewrite(found[0], permute)) is None:
-            return found[0]
+            # A valid value may begin inside it, as a card in groups of four does after a year.
+            at = found.start() + 1
+            continue
+        parts += text[copied : found.start()], new
         spans.append((kind, found.start() + grown, found.start() + grown + len(new)))
         grown += len(new) - len(found[0])
-        return new
-
-    return _CANDIDATE.sub(replace, text), spans
+        at = copied = found.end()
+    return "".join(parts) + text[copied:], spans
 
 
 def pseudonymise(docs: DataFrame, key: bytes, *, inverse: bool = False) -> DataFrame:
@@ -213,7 +213,8 @@ def pseudonymise(docs: DataFrame, key: bytes, *, inverse: bool = False) -> DataF
 
     It covers payment cards, IBANs, social security and phone numbers, IPv4 addresses, dates from
     1900 to 2099, and the mailboxes of e-mail addresses. With `inverse`, the same key brings the
-    values back. A value is its own pseudonym with one chance in the size of its format.
+    values back, unless a pseudonym happens to form a valid value with the digits just before it.
+    A value is its own pseudonym with one chance in the size of its format.
 
     A null or empty text stays as it is, without spans. Each row is rewritten on its own, so null
     ids, repeated rows and empty tables need no rule. A column named `spans` is replaced, and all

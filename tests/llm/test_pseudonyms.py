@@ -81,6 +81,13 @@ def test_what_is_not_valid_is_left_alone(text):
     assert rewrite_text(text, FORWARD) == (text, [])
 
 
+@pytest.mark.parametrize("before", ["paid in 2024 ", "ref XX00 "])
+def test_an_invalid_candidate_does_not_hide_a_valid_value_inside_it(before):
+    card = "4111 1111 1111 1111"
+    span = "card", len(before), len(before + card)
+    assert rewrite_text(before + card, FORWARD) == (before + pseudonym(card), [span])
+
+
 def test_a_value_stays_linked_however_it_is_written():
     def digits(text):
         return re.sub(r"\D", "", pseudonym(text))
