@@ -3,7 +3,8 @@
 The stream's state lives in RocksDB, on disk and without a watermark. For each digest it holds the
 id and the locator, a file and a row number, of the first document that had it. Every later arrival
 with that digest is a hit. The texts of a batch's hits and of their first documents are fetched by
-locator and compared byte for byte, so not even a collision can merge two different texts.
+locator and compared byte for byte, so not even a collision can merge two different texts. The one
+exception is an arrival that displaces a first document because the clock was set back.
 
 A batch costs what it brings, and the older files that its hits point to. Files must not change.
 """
@@ -99,17 +100,18 @@ class Deduplication:
 
     def decisions(self) -> DataFrame:
         """Each document so far, with the id of the one that stays for it and their number."""
-        links = self.links.read().withColumn("class", F.struct("first.locator", "variant"))
+        # A restart on a slower clock elects a new first, so the digest names the class instead.
+        links = self.links.read().withColumn("class", F.struct("digest", "variant"))
         rank = F.struct(-F.col("code_points"), *by_id(), "locator")
         classes = links.groupBy("class").agg(
             F.min(rank).alias("keeper"), F.count("*").alias("group_size")
         )
-        return lookup(links, classes, "class", "inner").select(
+        return lookup(links.drop("digest"), classes, "class", "inner").select(
             "doc_id",
             F.col("keeper.doc_id").alias("keep_id"),
             "group_size",
             (F.col("locator") == F.col("keeper.locator")).alias("kept"),
-            "digest",
+            "class.digest",
             "locator",
         )
 

@@ -81,6 +81,16 @@ def test_the_state_outlives_runs_and_a_crash(spark, folder, landing, deliver, ti
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_copies_are_found_after_the_clock_was_set_back(folder, landing, deliver, monkeypatch):
+    stream = stream_of(landing, folder)
+    deliver((1, "a b"))
+    stream.catch_up()
+    yesterday = F.current_timestamp() - F.expr("INTERVAL 1 DAY")
+    monkeypatch.setattr(F, "current_timestamp", lambda: yesterday)
+    deliver((2, "ab"))
+    assert_rows(verdicts(stream.catch_up()), [(1, 1, 2, True), (2, 1, 2, False)])
+
+
 def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(folder, landing, deliver):
     stream = stream_of(landing, folder, digest=F.length, files_per_batch=1)
     deliver((1, "cat"), (2, "dog"), (3, "c at"))
