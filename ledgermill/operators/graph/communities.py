@@ -2,15 +2,22 @@
 
 See Blondel et al., "Fast Unfolding of Communities in Large Networks" (2008). Plain label
 propagation would be cheaper, but on a graph with hubs it floods everything with one label.
+
+In each step the nodes are dealt anew into parts of bounded size. A task moves its own nodes one
+after another until they rest, and takes all other nodes to stay where they are. A hub with more
+edges than a part holds is moved by aggregation instead.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +28,18 @@ from ledgermill.operators.graph.edges import (
     undirected,
     without_loops,
 )
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import broadcast_if_few, lookup
 from ledgermill.scratch import Snapshot, passing_snapshots, snapshot
-from ledgermill.session import tasks_for
+from ledgermill.session import rows_per_task
 
-# If all nodes moved at once, neighbours would keep trading places.
+# If all nodes moved at once, neighbours in different parts would keep trading places.
 _MOVING_PERCENT = 70
 # One step may fail because of who happened to move together. This many in a row mean the end.
 _IDLE_STEPS = 2
+# Edges are narrow rows, so a part holds several tasks' worth.
+_TASKS_PER_PART = 4
+# A node moves only for more than this, so that rounding cannot keep it moving.
+_LEAST_GAIN = 1e-8
 
 log = logging.getLogger(__name__)
 
@@ -42,22 +53,33 @@ class _Graph:
     volume: float
     # With each node as a community of its own.
     modularity: float
+    parts: int
+    hubs: DataFrame | None
 
     @classmethod
     def of(cls, edges: DataFrame, keep: Callable[..., Snapshot]) -> _Graph:
-        stored = _unshuffled_if_few(keep(edges))
+        stored, part_size = keep(edges), _TASKS_PER_PART * rows_per_task(edges.sparkSession)
         nodes = keep(
-            stored.groupBy(F.col("src").alias("node")).agg(
+            stored.rows.groupBy(F.col("src").alias("node")).agg(
                 F.sum("weight").alias("volume"),
                 F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))).alias("inner"),
+                (F.count("*") > part_size).alias("is_hub"),
             ),
             all=F.sum("volume"),
             inner=F.sum("inner"),
             squares=F.sum(F.pow("volume", 2)),
+            hubs=F.count_if("is_hub"),
         )
         volume, inner, squares = (nodes.totals[name] or 0 for name in ("all", "inner", "squares"))
-        volume = volume or 1.0
-        return cls(stored, nodes.rows.drop("inner"), volume, inner / volume - squares / volume**2)
+        volume, hubs = volume or 1.0, nodes.rows.where("is_hub").select("node")
+        return cls(
+            stored.rows,
+            nodes.rows.select("node", "volume"),
+            volume,
+            modularity=inner / volume - squares / volume**2,
+            parts=max(1, math.ceil(stored.count / part_size)),
+            hubs=broadcast_if_few(hubs, nodes.totals["hubs"]) if nodes.totals["hubs"] else None,
+        )
 
 
 def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
@@ -75,7 +97,8 @@ def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
 
         levels: list[tuple[_Graph, Snapshot]] = []
         while True:
-            final = _improve(graph, _pair_up(graph), len(levels), precision)
+            first = _pair_up(graph) if graph.parts > 1 else _each_alone(graph)
+            final = _improve(graph, first, len(levels), precision)
             merged = relabel(graph.edges, final.rows, "src", "dst").groupBy("src", "dst")
             coarser = _Graph.of(merged.agg(F.sum("weight").alias("weight")), keep)
             log.info("level %d has modularity %.4f", len(levels), coarser.modularity)
@@ -84,7 +107,7 @@ def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
             levels.append((graph, final))
             graph = coarser
 
-        final = final.advance(graph.nodes.withColumn("label", F.col("node")))
+        final = final.advance(_each_alone(graph))
         for number, (finer, labels) in enumerate(reversed(levels), start=1):
             coarse = final
             final = _improve(finer, relabel(labels.rows, coarse.rows, "label"), -number, precision)
@@ -98,18 +121,19 @@ def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
         return named
 
 
-def _unshuffled_if_few(stored: Snapshot) -> DataFrame:
-    """If the counted rows fit one task, one partition of them, which needs no shuffles."""
-    fits = tasks_for(stored.rows.sparkSession, stored.count) == 1
-    return stored.rows.coalesce(1) if fits else stored.rows
-
-
 def _tie_breaker(label: str) -> Column:
     return F.pmod(F.xxhash64(label), F.lit(1 << 20)) * 1e-15
 
 
+def _each_alone(graph: _Graph) -> DataFrame:
+    return graph.nodes.withColumn("label", F.col("node"))
+
+
 def _pair_up(graph: _Graph) -> DataFrame:
-    """First labels: each node follows its best neighbour, and a mutual pair its lesser node."""
+    """First labels: each node follows its best neighbour, and a mutual pair its lesser node.
+
+    Lone neighbours in different parts would otherwise just take each other's labels.
+    """
     ends = [graph.nodes.toDF(end, f"{end}_volume") for end in ("src", "dst")]
     gain = F.col("weight") - F.col("src_volume") * F.col("dst_volume") / graph.volume
     picks = (
@@ -128,13 +152,17 @@ def _pair_up(graph: _Graph) -> DataFrame:
 
 def _improve(graph: _Graph, labels: DataFrame, seed: int, precision: float) -> Snapshot:
     """Move nodes until steps add no more modularity, and give the best labels that were met."""
+    if graph.parts == 1:
+        # No other part can disturb this one, so its nodes rest after a single step.
+        return snapshot(_move(graph, labels, F.lit(0), F.lit(True)).drop("merit"))
     best = state = snapshot(labels)
     highest, idle = -1.0, 0
     for step in count():
         # Unlike a number, a text is not compiled into the generated code, which can so be reused.
         may_move = F.pmod(F.xxhash64(F.lit(f"{seed} {step}"), "node"), 100) < _MOVING_PERCENT
-        members = _unshuffled_if_few(state).drop("merit")
-        moved = snapshot(_move(graph, members, may_move), merit=F.sum("merit"))
+        part = F.pmod(F.xxhash64("node", F.lit(f"{seed} {step}")), graph.parts)
+        members = state.rows.drop("merit")
+        moved = snapshot(_move(graph, members, part, may_move), merit=F.sum("merit"))
         # A step measures the labels that it starts from.
         modularity, spent = (moved.totals["merit"] or 0.0) / graph.volume, state
         idle = 0 if modularity >= highest + precision else idle + 1
@@ -148,33 +176,105 @@ def _improve(graph: _Graph, labels: DataFrame, seed: int, precision: float) -> S
         state = moved
 
 
-def _move(graph: _Graph, members: DataFrame, may_move: Column) -> DataFrame:
+def _move(graph: _Graph, members: DataFrame, part: Column, may_move: Column) -> DataFrame:
     """Each node that may move joins the community, its own included, where it adds most.
 
     `merit` is what the node added where it was, so merits sum to the modularity before the step.
     """
-    neighbouring = (
+    sizes = members.groupBy("label").agg(F.sum("volume").alias("community_volume"))
+    placed = lookup(members, sizes, "label", "inner").withColumnRenamed("node", "dst")
+    # A weightless loop tells each node its own volume and community.
+    ties = (
         without_loops(graph.edges)
-        .withColumnRenamed("src", "node")
-        .join(members.select(F.col("node").alias("dst"), "label"), "dst")
-        .select("node", "label", "weight")
+        .select(F.col("src").alias("node"), "dst", "weight")
+        .union(graph.nodes.select("node", "node", F.lit(0.0)))
+        .join(placed, "dst")
     )
-    options = (
-        neighbouring.union(members.select("node", "label", F.lit(0.0)))
-        .groupBy("node", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .join(members.withColumnRenamed("label", "own"), "node")
-        .where(may_move | (F.col("label") == F.col("own")))
+    total = graph.volume
+
+    def settle(own_ties: pa.Table) -> pa.Table:
+        return _Part(own_ties, total).settled()
+
+    light = ties if graph.hubs is None else ties.join(graph.hubs, "node", "anti")
+    moved = (
+        light.withColumns({"part": part, "may_move": may_move})
+        .groupBy("part")
+        .applyInArrow(settle, "node long, volume double, label long, merit double")
     )
-    sizes = members.groupBy("label").agg(F.sum("volume").alias("community_volume"))
+    if graph.hubs is None:
+        return moved
+    heavy = ties.join(graph.hubs, "node", "semi")
+    return moved.unionByName(_move_hubs(heavy, members, total, may_move))
+
+
+class _Part:
+    """Some nodes with all their edges, and the communities at both ends of these."""
+
+    def __init__(self, ties: pa.Table, total: float) -> None:
+        self._total, self._neighbours, self._movable = total, defaultdict(list), set()
+        self._volume, self._label, self._community_volume = {}, {}, {}
+        names = ("node", "dst", "weight", "volume", "label", "community_volume", "may_move")
+        ordered = ties.sort_by([("node", "ascending"), ("dst", "ascending")])
+        columns = [ordered[name].to_numpy().tolist() for name in names]
+        for node, dst, weight, volume, label, community_volume, may_move in zip(*columns):
+            self._label[dst], self._community_volume[label] = label, community_volume
+            if node != dst:
+                self._neighbours[node].append((dst, weight))
+                continue
+            self._volume[node] = volume
+            if may_move:
+                self._movable.add(node)
+
+    def settled(self) -> pa.Table:
+        """Each node with its label once no move adds modularity, and its merit before all moves."""
+        nodes, volumes = list(self._volume), list(self._volume.values())
+        merits = [
+            self._gains(node)[self._label[node]] - volume**2 / self._total
+            for node, volume in zip(nodes, volumes)
+        ]
+        while disturbed := self._sweep(self._movable):
+            while disturbed:
+                disturbed = self._sweep(disturbed & self._movable)
+        labels = [self._label[node] for node in nodes]
+        return pa.table({"node": nodes, "volume": volumes, "label": labels, "merit": merits})
+
+    def _sweep(self, nodes: set[int]) -> set[int]:
+        """Let each of the nodes move in turn, and give the neighbours of those that did."""
+        disturbed = set()
+        for node in sorted(nodes):
+            own, gains = self._label[node], self._gains(node)
+            if gains[best := max(gains, key=gains.get)] > gains[own] + _LEAST_GAIN:
+                self._label[node] = best
+                self._community_volume[own] -= self._volume[node]
+                self._community_volume[best] += self._volume[node]
+                disturbed.update(other for other, _ in self._neighbours[node])
+        return disturbed
+
+    def _gains(self, node: int) -> dict[int, float]:
+        """What the node adds to its own community, and would add to each neighbouring one."""
+        own, share = self._label[node], self._volume[node] / self._total
+        gains = {own: -share * (self._community_volume[own] - self._volume[node])}
+        for other, weight in self._neighbours[node]:
+            label = self._label[other]
+            if label in gains:
+                gains[label] += weight
+            else:
+                gains[label] = weight - share * self._community_volume[label]
+        return gains
+
+
+def _move_hubs(ties: DataFrame, members: DataFrame, total: float, may_move: Column) -> DataFrame:
+    """One move for each hub. Its edges are summed by community in the tasks that read them."""
     stays = (F.col("label") == F.col("own")).cast("double")
     others = F.col("community_volume") - stays * F.col("volume")
-    gain = F.col("weight") - F.col("volume") * others / graph.volume
+    gain = F.col("weight") - F.col("volume") * others / total
+    options = ties.groupBy("node", "label", "community_volume").agg(F.sum("weight").alias("weight"))
     return (
-        lookup(options, sizes, "label", "inner")
+        lookup(options, members.withColumnRenamed("label", "own"), "node", "inner")
+        .where(may_move | (F.col("label") == F.col("own")))
         .groupBy("node", "volume")
         .agg(
-            F.max_by("label", gain + stays * 1e-8 + _tie_breaker("label")).alias("label"),
-            F.sum(stays * (gain - F.pow("volume", 2) / graph.volume)).alias("merit"),
+            F.max_by("label", gain + stays * _LEAST_GAIN + _tie_breaker("label")).alias("label"),
+            F.sum(stays * (gain - F.pow("volume", 2) / total)).alias("merit"),
         )
     )

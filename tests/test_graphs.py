@@ -197,6 +197,13 @@ def test_planted_communities_are_found_despite_a_hub(spark, tiny_tasks):
     assert_rows(found.drop("size"), [(node, clique[0]) for clique in cliques for node in clique])
 
 
+def test_a_hub_too_large_for_a_part_joins_the_community_that_it_deals_with(spark, tiny_tasks):
+    stars = {hub: range(hub + 1, hub + 41) for hub in (0, 100)}
+    edges = [(hub, leaf) for hub, leaves in stars.items() for leaf in leaves] + [(0, 100)]
+    found = find_communities(frame(spark, "src int, dst int", edges))
+    assert_rows(found, [(node, hub, 41) for hub in stars for node in (hub, *stars[hub])])
+
+
 def test_large_dense_communities_are_found(spark):
     cliques = [range(300), range(300, 600)]
     edges = [edge for clique in cliques for edge in combinations(clique, 2)] + [(0, 300)]
