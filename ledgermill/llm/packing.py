@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgermill.llm.batches import as_batches, rows_of
+from ledgermill.llm.batches import as_batches, in_chunks, rows_of
 from ledgermill.llm.corpus import FRUGAL, or_empty, read_table
 from ledgermill.llm.tokens import TOKEN, Encoder, tokenizer_file
 from ledgermill.scratch import snapshot
 from ledgermill.session import tuned
 
+_CHARACTERS_AT_ONCE = 2**23
+# The memory that a row takes besides its text, counted in characters.
+_COST_OF_A_ROW = 100
 _WINDOWS_PER_MERGE = 512
 _SEQUENCES_PER_TASK = 2**32
 
@@ -137,9 +140,11 @@ def pack_sequences(
     arrow_schema = to_arrow_schema(schema)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for doc_id, text in rows_of(batches):
-            ids = np.frombuffer(encoder.encode(text) + ending, TOKEN)
-            yield Piece(doc_id, 0, len(ids), ids)
+        for chunk in in_chunks(rows_of(batches), _characters, _CHARACTERS_AT_ONCE):
+            doc_ids, texts = zip(*chunk)
+            for doc_id, encoded in zip(doc_ids, encoder.encode_all(texts)):
+                ids = np.frombuffer(encoded + ending, TOKEN)
+                yield Piece(doc_id, 0, len(ids), ids)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, numbers = Packer(length, open_windows, max_padding), _sequence_ids(merged=False)
@@ -164,6 +169,10 @@ def pack_sequences(
     return packed.rows.where(~F.col("is_open")).unionByName(merged.rows).drop("is_open")
 
 
+def _characters(row: tuple) -> int:
+    return len(row[1]) + _COST_OF_A_ROW
+
+
 def _sequence_ids(merged: bool) -> Iterator[int]:
     first = (2 * TaskContext.get().partitionId() + merged) * _SEQUENCES_PER_TASK
     return iter(range(first, first + _SEQUENCES_PER_TASK))

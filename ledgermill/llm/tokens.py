@@ -7,11 +7,13 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -22,9 +24,11 @@ TOKEN = np.dtype("<u4")
 # of Unicode agree on their classes and cases.
 _SETTLED_RANGES = ((0x20, 0x7E), (0xA0, 0x17F), (0x400, 0x45F), (0x2010, 0x2027))
 SETTLED = "\t\n\r" + "".join(chr(n) for low, high in _SETTLED_RANGES for n in range(low, high + 1))
+# Arrow does not take the no-break space for a space, and lowers the dotted capital I to a plain i.
+_PLAIN = SETTLED.replace("\u00a0", "").replace("\u0130", "")
 
-# A dictionary of this many words takes about 100 MB, and would double its table soon after.
-_WORDS_REMEMBERED = 690_000
+# This many words and their ids take about 35 MB.
+_WORDS_REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -42,55 +46,97 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text, without special tokens being added."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text. Several megabytes at once cost far less than one text at a time."""
         worker = self._worker.value
         if "encode" not in worker:
             worker["encode"] = _fastest_encoding(worker["json"])
-        return worker["encode"](text)
+        return worker["encode"](texts)
 
 
-def _fastest_encoding(definition: str) -> Callable[[str], bytes]:
+def _fastest_encoding(definition: str) -> Callable[[Sequence[str]], list[bytes]]:
     """Encoding word by word if that gives the tokenizer's own ids on a probe, or else its own."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [{}])
     if pattern := steps[0].get("pattern", {}).get("Regex"):
-        by_word = _KnownWords(tokenizer, pattern)
+        by_word = _WordEncoder(tokenizer, pattern)
         probe = " ".join(f"a{each}{each}B {each}12{each}'s\n" for each in SETTLED)
-        if by_word.encode(probe) == _own_ids(tokenizer, probe):
-            return by_word.encode
-    return partial(_own_ids, tokenizer)
+        # Arrow rejects patterns that look ahead or behind.
+        with suppress(pa.ArrowInvalid):
+            if by_word.encode([probe]) == [_own_ids(tokenizer, probe)]:
+                return by_word.encode
+    return lambda texts: [_own_ids(tokenizer, text) for text in texts]
 
 
-class _KnownWords(dict):
-    """The ids of the first words met, for a tokenizer that cuts lower-case words up by a pattern.
+class _WordEncoder:
+    """Encodes each different word once, for a tokenizer that cuts lower-case words up by a pattern.
 
-    The library spends most of its time on tracking offsets through those two steps. So they are
-    done here for words of settled characters, and its model is asked only for parts that are new.
+    The library spends most of its time on tracking offsets through those two steps. So Arrow does
+    them for words of plain characters, and the library's model is asked only for new parts.
     """
 
     def __init__(self, tokenizer: Tokenizer, pattern: str) -> None:
-        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
-        self._cut_up = regex.compile(pattern).findall
         added = [re.escape(each.content) for each in tokenizer.get_added_tokens_decoder().values()]
-        self._is_unusual = re.compile("|".join([f"[^{re.escape(SETTLED)}]", *added])).search
+        self._pattern, self._unusual = pattern, "|".join([f"[^{re.escape(_PLAIN)}]", *added])
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._as_bytes = {ord(each): spell(each)[0][0] for each in SETTLED}
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self._is_unusual(text):
-            ids = _own_ids(self._tokenizer, text)
-        elif (parts := self._cut_up(text.lower())) == [text]:
-            ids = _packed([token.id for token in self._tokenize(text.translate(self._as_bytes))])
-        else:
-            ids = b"".join([self[part.encode()] for part in parts])
-        if len(self) < _WORDS_REMEMBERED and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        as_bytes = {ord(each): spell(each)[0][0] for each in _PLAIN}
+        tokenize = tokenizer.model.tokenize
+
+        def model_ids(part: str) -> bytes:
+            spelled = part if part.isascii() else part.translate(as_bytes)
+            return _packed([token.id for token in tokenize(spelled)])
+
+        self._parts = _KnownWords(model_ids)
+        self._unusual_words = _KnownWords(partial(_own_ids, tokenizer))
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        return _word_by_word(pa.array(texts, pa.string()), self._word_ids).to_pylist()
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        is_unusual = pc.match_substring_regex(words, self._unusual)
+        lowered = pc.utf8_lower(pc.if_else(is_unusual, "", words))
+        cut_up = pc.replace_substring_regex(lowered, self._pattern, r"\0 ")
+        ids = _word_by_word(cut_up, self._parts.ids)
+        unusual_ids = self._unusual_words.ids(words.filter(is_unusual))
+        return pc.replace_with_mask(ids, is_unusual, unusual_ids)
+
+
+class _KnownWords:
+    """The ids of the first words met. Arrays hold them in a quarter of a dictionary's memory."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        self._encode = encode
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some words, which must all differ."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        places = np.full(len(words), -1)
+        places[asked[known]] = known
+        is_new = places < 0
+        new = words.filter(is_new)
+        new_ids = pa.array([self._encode(word) for word in new.to_pylist()], pa.binary())
+        self._remember(new, new_ids)
+        return pc.replace_with_mask(self._ids.take(pa.array(places, mask=is_new)), is_new, new_ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(fitting := short[: _WORDS_REMEMBERED - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, words.take(fitting)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(fitting)])
+
+
+def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text's words in a row. `ids_of` is given every different word once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = ids_of(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
 def _own_ids(tokenizer: Tokenizer, text: str) -> bytes:

@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ledgermill.llm import tokens
 from ledgermill.llm.packing import (
     Packer,
     Piece,
@@ -68,6 +70,17 @@ def test_remembering_words_changes_no_id(spark, name, texts):
     assert [np.frombuffer(each, TOKEN).tolist() for each in encoded] == plain_ids(name, texts)
 
 
+def test_a_word_is_encoded_once_for_many_texts_even_if_no_more_are_remembered(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_REMEMBERED", 10)
+    encoder = Encoder(spark, tokenizer_file(WORD_BPE))
+    assert encoder.encode("") == b""
+    monkeypatch.setattr(tokens, "_packed", encodings := Mock(wraps=tokens._packed))
+    texts = ["Ledgers, ledgers", " LEDGERS\n", "", "λόγος ledgers,"] * 50
+    ids = [np.frombuffer(each, TOKEN).tolist() for each in encoder.encode_all(texts)]
+    assert ids == plain_ids(WORD_BPE, texts)
+    assert sum(bool(call.args[0]) for call in encodings.call_args_list) <= 3
+
+
 def sequence_lengths(pieces, rows):
     """The length of each sequence, once every id is found in exactly one piece."""
     texts = [text or "" for _, text in rows]
