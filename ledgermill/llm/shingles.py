@@ -64,9 +64,9 @@ def weighted_shingles(
     """The vector of each different text that shares at least that part of its weight with others.
 
     `texts` has a `text` and a `key` that tells it from all other texts. A shingle that occurs tf
-    times in a text, and in df of the n different texts, weighs tf * (1 + ln((1 + n) / (1 + df))). A
-    vector lists the shared `shingles` and their `weights`, and sums the others as `private`. Its
-    `bands` are what `sketch` makes of all its shingles and weights.
+    times in a text weighs tf times its rarity there, as `_rarities` gives it. A vector lists the
+    shared `shingles` and their `weights`, and sums the others as `private`. Its `bands` are what
+    `sketch` makes of all its shingles and weights.
     """
     fair_share = total_bytes / (4 * shuffle_partitions(texts.sparkSession))
     block_bytes = min(max(fair_share, _LEAST_BLOCK_BYTES), _MOST_BLOCK_BYTES)
@@ -87,7 +87,7 @@ def weighted_shingles(
             places = np.searchsorted(shared[:-1], shingles)
             is_shared = shared[places] == shingles
             df = np.where(is_shared, frequencies[places], 1)
-            weights = (counts * (1 + np.log((1 + distinct_texts) / (1 + df)))).astype(WEIGHT)
+            weights = (counts * _rarities(df, distinct_texts)).astype(WEIGHT)
             private = weights[~is_shared].sum(dtype=float)
             if private <= (1 - least_shared) * weights.sum(dtype=float):
                 vector = shingles[is_shared].tobytes(), weights[is_shared].tobytes(), private
@@ -109,6 +109,21 @@ def weighted_shingles(
     return paired.applyInArrow(weigh_block, from_arrow_schema(_VECTORS))
 
 
+def _rarities(df: np.ndarray, n: int) -> np.ndarray:
+    """1 + ln((1 + n) / (1 + df)) for each shingle of a text, but at most what is usual in it.
+
+    Every copy of a text makes its shingles commoner, while each copy's edits stay rare. Without the
+    ceiling the same edit would weigh the more, the more copies there are. Usual is the mean of the
+    middle half, which unlike a median cannot jump from one copy to the next. Shingles that most of
+    the `n` texts hold are boilerplate, and have no say in it.
+    """
+    rarities = 1 + np.log((1 + n) / (1 + df))
+    if not len(telling := np.sort(rarities[2 * df <= n])):
+        return rarities
+    quarter = len(telling) // 4
+    return np.minimum(rarities, telling[quarter : len(telling) - quarter].mean())
+
+
 def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as the hashes of its words. A task passes on one of the copies that it reads."""
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -30,14 +31,21 @@ def classes_by_brute_force(rows):
 
     rarity = {each: 1 + math.log((1 + len(counts)) / (1 + len(holders[each]))) for each in holders}
 
+    def vector(own):
+        telling = sorted(rarity[each] for each in own if len(holders[each]) <= len(counts) / 2)
+        middle = telling[len(telling) // 4 : len(telling) - len(telling) // 4]
+        usual = fmean(middle) if middle else math.inf
+        return {each: count * min(rarity[each], usual) for each, count in own.items()}
+
     def weight(a, b):
-        return sum(min(a[each], b[each]) * rarity[each] for each in a.keys() & b.keys())
+        return sum(min(a[each], b[each]) for each in a.keys() & b.keys())
 
-    totals = {text: weight(own, own) for text, own in counts.items()}
+    vectors = {text: vector(own) for text, own in counts.items()}
+    totals = {text: weight(own, own) for text, own in vectors.items()}
     group = {text: frozenset([text]) for text in counts}
     sharing = set(map(tuple, holders.values()))
     for a, b in {pair for texts in sharing for pair in combinations(texts, 2)}:
-        if (common := weight(counts[a], counts[b])) >= 0.8 * (totals[a] + totals[b] - common):
+        if (common := weight(vectors[a], vectors[b])) >= 0.8 * (totals[a] + totals[b] - common):
             group |= dict.fromkeys(merged := group[a] | group[b], merged)
     ids = defaultdict(list)
     for key, text in rows:
@@ -79,6 +87,17 @@ def test_no_link_is_lost_in_a_hot_neighbourhood_of_many_tiles(spark, tiny_tasks)
     assert_rows(classes, expected)
 
 
+def test_an_edit_weighs_no_more_in_a_large_group_of_copies_than_in_a_small_one(spark):
+    def group(seed, size):
+        dice, base = Random(seed), prose(seed, 200)
+        copies = [edited(base, *dice.sample(range(200), 3), mark=f"v{n}x") for n in range(size - 1)]
+        return [base, *copies]
+
+    rows = numbered([*group(1, 300), *group(2, 3), *map(prose, range(10, 510))])
+    classes = near_duplicate_classes(documents(spark, rows)).where("class_size > 1")
+    assert_rows(classes.select("class_id", "class_size").distinct(), [(0, 300), (300, 3)])
+
+
 def test_a_passage_that_all_share_counts_for_little(spark):
     # Without weights, any two of these texts would be 82% alike.
     texts = [f"{prose(0, 96)} {prose(seed, 10)}" for seed in range(1, 60)]
