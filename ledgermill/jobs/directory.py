@@ -6,6 +6,7 @@ first replaces its days in a table of daily activity, and then sums that up anew
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,15 @@ from ledgermill.days import DAY_COLUMN, DayRange, within
 from ledgermill.files import SharedPath
 from ledgermill.functions.times import utc_day
 from ledgermill.jobs.maintenance import MergeReport, merge_by_key
-from ledgermill.operators.joins import lookup
+from ledgermill.operators.joins import are_few, broadcast_if_few
+from ledgermill.scratch import Snapshot, passing_snapshots
 from ledgermill.sinks.parquet import BucketTable, DayTable
 from ledgermill.sources.tables import Tables
 
+# A load of up to this many days lets each task write a file for each day. A longer one is first
+# shuffled by day, because its files would be too many and too small.
+_FEW_DAYS = 31
+
 
 @dataclass(frozen=True)
 class AddressDirectory:
@@ -38,13 +44,31 @@ class AddressDirectory:
     def load(self, tables: Tables, days: DayRange) -> MergeReport:
         """Take in the events of `days`. Running it again, also after a stop, changes nothing."""
         activity = self.activity
-        activity.replace_days(_daily_activity(tables, days), days)
-        active = activity.read_partitions(activity.partitions_in(days)).select("address").distinct()
-        history = lookup(activity.read(), active, "address", "left_semi")
-        return merge_by_key(self.entries, _described(history, tables), "address")
+        if _days_with_events(tables, days) <= _FEW_DAYS:
+            activity = activity.with_files(lambda rows: rows)
+        with passing_snapshots() as keep:
+            activity.replace_days(_daily_activity(tables, days, keep), days)
+        return merge_by_key(self.entries, _described(_history(activity, days), tables), "address")
+
+
+def _days_with_events(tables: Tables, days: DayRange) -> int:
+    transactions, transfers = (
+        within(events, "block_timestamp", days).select(utc_day("block_timestamp"))
+        for events in (tables.transactions, tables.token_transfers)
+    )
+    return transactions.union(transfers).distinct().count()
+
+
+def _each_once(events: DataFrame, keep: Callable[..., Snapshot]) -> DataFrame:
+    """The distinct events. Only those whose hash occurs twice are shuffled to be compared."""
+    marked = events.withColumn("mark", F.xxhash64(*events.columns))
+    repeated = keep(marked.groupBy("mark").count().where(F.col("count") > 1).select("mark"))
+    marks = broadcast_if_few(repeated.rows, repeated.count)
+    suspects = marked.join(marks, "mark", "semi").drop("mark")
+    return marked.join(marks, "mark", "anti").drop("mark").unionByName(suspects.distinct())
 
 
-def _daily_activity(tables: Tables, days: DayRange) -> DataFrame:
+def _daily_activity(tables: Tables, days: DayRange, keep: Callable[..., Snapshot]) -> DataFrame:
     """What each address did on each day with each token; null stands for the native coin."""
     time, sender, receiver = map(F.col, ("block_timestamp", "from_address", "to_address"))
     funds = F.when((F.col("value") > 0) & (sender != receiver), F.struct(time, "hash", sender))
@@ -56,8 +80,8 @@ def _daily_activity(tables: Tables, days: DayRange) -> DataFrame:
     )
     is_receipt = F.col("side") == 1
     return (
-        transactions.distinct()
-        .unionByName(transfers.distinct(), allowMissingColumns=True)
+        _each_once(transactions, keep)
+        .unionByName(_each_once(transfers, keep), allowMissingColumns=True)
         .select("*", F.posexplode(F.array(sender, receiver)).alias("side", "address"))
         .where(F.col("address").isNotNull())
         .groupBy("address", utc_day(time).alias(DAY_COLUMN), "token_address")
@@ -71,18 +95,52 @@ def _daily_activity(tables: Tables, days: DayRange) -> DataFrame:
     )
 
 
-def _described(activity: DataFrame, tables: Tables) -> DataFrame:
+def _history(activity: DayTable, days: DayRange) -> DataFrame:
+    """The activity of at least the addresses that were active on `days`, which are `is_loaded`.
+
+    Other addresses are left out here only if a broadcast can do it. A join by shuffle would cost
+    more than summing them up too.
+    """
+    stored, loaded = activity.read(), activity.partitions_in(days)
+    history = stored.withColumn("is_loaded", activity.partition_name(stored).isin(sorted(loaded)))
+    active = activity.read_partitions(loaded).select("address")
+    (count,) = active.agg(F.approx_count_distinct("address")).first()
+    if are_few(stored.sparkSession, count):
+        return history.join(F.broadcast(active.distinct()), "address", "semi")
+    return history
+
+
+def _described(history: DataFrame, tables: Tables) -> DataFrame:
+    """The entry of each address with loaded activity."""
     deployed = tables.contracts.select("address", F.lit(True).alias("is_contract")).distinct()
+    # An address's days fit a set, but its tokens need not.
+    tokens = (
+        history.where(F.col("token_address").isNotNull())
+        .groupBy("address")
+        .agg(F.count_distinct("token_address").alias("token_count"))
+    )
     return (
-        activity.groupBy("address")
+        history.groupBy("address")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
-            F.count_distinct(DAY_COLUMN).alias("active_days"),
-            F.count_distinct("token_address").alias("token_count"),
+            F.size(F.collect_set(DAY_COLUMN)).cast("long").alias("active_days"),
             F.sum("sent").alias("sent"),
             F.sum("received").alias("received"),
             F.min("funding")["from_address"].alias("funded_by"),
+            F.bool_or("is_loaded").alias("is_loaded"),
+        )
+        .where("is_loaded")
+        .join(tokens, "address", "left")
+        .select(
+            "address",
+            "first_seen",
+            "last_seen",
+            "active_days",
+            F.coalesce("token_count", F.lit(0)).alias("token_count"),
+            "sent",
+            "received",
+            "funded_by",
         )
         .join(deployed, "address", "left")
         .fillna(False, ["is_contract"])

@@ -104,6 +104,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows all shuffles write while the result is computed."""
+
+    def below(step: Any) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(place)) for place in range(inputs.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermill.days import DayRange
 from ledgermill.jobs import shard_import, staged_load
 from ledgermill.jobs.compaction import compact
-from ledgermill.jobs.directory import AddressDirectory
+from ledgermill.jobs.directory import AddressDirectory, _each_once
 from ledgermill.jobs.maintenance import MergeReport, merge_by_key, remove_repeats, roll_forward
 from ledgermill.jobs.migration import Profile, migrate, standard_profiles
 from ledgermill.jobs.refresh import refresh_ledger
@@ -23,13 +23,25 @@ from ledgermill.jobs.shard_import import ShardsFailed, import_new_shards, import
 from ledgermill.plans.ledger.settled import settled_transfers
 from ledgermill.plans.ledger.summaries import daily_transfer_volume
 from ledgermill.plans.ledger.transfers import all_transfers, unified_ledger
+from ledgermill.scratch import passing_snapshots
 from ledgermill.sinks.catalog import CatalogDayTable
 from ledgermill.sinks.parquet import DayTable, ParquetTable
 from ledgermill.sources.csv_shards import ShardFormat, Shards
 from ledgermill.sources.schemas import LEDGER, TEXT, WHOLE, columns
 from ledgermill.sources.tables import FolderTables
 from tests.awkward_tables import UNRULY_SHARDS
-from tests.support import Stopped, assert_rows, at, data_files, frame, stop_at_move, write_tables
+from tests.support import (
+    TINY_TASKS,
+    Stopped,
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    session_settings,
+    shuffled_rows,
+    stop_at_move,
+    write_tables,
+)
 
 PAIRS = ShardFormat(columns(name=TEXT, number=WHOLE))
 
@@ -280,6 +292,25 @@ def test_a_directory_load_that_stopped_can_be_run_again(tables, folder):
     assert_rows(twice.entries.read(), once.entries.read())
 
 
+def test_a_directory_load_shuffles_only_repeated_events_to_count_each_once(spark):
+    events = [(f"0x{number:064x}", None if number % 2 else "0xa") for number in range(2_000)]
+    delivered = frame(spark, "hash string, to_address string", [*events, *events[:5], events[0]])
+    with passing_snapshots() as keep:
+        once = _each_once(delivered, keep)
+        assert 0 < shuffled_rows(once) <= 11
+        assert_rows(once, events)
+
+
+def test_a_directory_load_of_many_addresses_replaces_only_its_own(spark, tables, folder):
+    few, many = AddressDirectory(folder / "few", 2), AddressDirectory(folder / "many", 2)
+    loads = DayRange.parse("2023-12-14", "2023-12-18"), DayRange.parse("2023-12-18", "2023-12-19")
+    reports = [few.load(tables, days) for days in loads]
+    with session_settings(spark, TINY_TASKS):
+        assert [many.load(tables, days) for days in loads] == reports
+    assert 0 < reports[1].replaced < reports[0].inserted
+    assert_rows(many.entries.read(), few.entries.read())
+
+
 def test_a_migration_reports_true_counts(tables, folder):
     targets = [ParquetTable(folder / name) for name in ("balances", "ledger", "hashes")]
     sql = """
