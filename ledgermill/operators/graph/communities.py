@@ -3,9 +3,10 @@
 See Blondel et al., "Fast Unfolding of Communities in Large Networks" (2008). Plain label
 propagation would be cheaper, but on a graph with hubs it floods everything with one label.
 
-In each step the nodes are dealt anew into parts of bounded size. A task moves its own nodes one
-after another until they rest, and takes all other nodes to stay where they are. A hub with more
-edges than a part holds is moved by aggregation instead.
+The nodes of a level are dealt into parts of bounded size. In each step a task moves its own nodes
+one after another until they rest, and takes all other nodes to stay where they are. The edges stay
+in their parts, and only labels travel between steps. A hub with more edges than a part holds is
+moved by aggregation instead.
 """
 
 from __future__ import annotations
@@ -14,20 +15,16 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from contextlib import ExitStack
+from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.operators.graph.edges import (
-    both_ways,
-    name_groups,
-    relabel,
-    undirected,
-    without_loops,
-)
+from ledgermill.operators.graph.edges import both_ways, name_groups, relabel, without_loops
+from ledgermill.operators.graph.parts import Parts, packed
 from ledgermill.operators.joins import broadcast_if_few, lookup
 from ledgermill.scratch import Snapshot, passing_snapshots, snapshot
 from ledgermill.session import rows_per_task
@@ -89,28 +86,33 @@ def find_communities(edges: DataFrame, precision: float = 1e-4) -> DataFrame:
     that adds most modularity, and then merges every community into one node. On the way back, the
     nodes of each level move again. Both go on until modularity, to that `precision`, stops rising.
     """
-    with passing_snapshots() as keep:
-        links = keep(undirected(without_loops(edges))).rows
+    with passing_snapshots() as keep, ExitStack() as held:
+        links = without_loops(edges)
         # Hashes shuffle far better than text. Should two collide, they merely share a community.
-        numbered = links.select(*[F.xxhash64(end).alias(end) for end in ("src", "dst")])
+        ends = F.least("src", "dst"), F.greatest("src", "dst")
+        numbered = links.select(*map(F.xxhash64, ends)).toDF("src", "dst").distinct()
         graph = _Graph.of(both_ways(numbered).withColumn("weight", F.lit(1.0)), keep)
 
-        levels: list[tuple[_Graph, Snapshot]] = []
+        levels: list[tuple[_Graph, Parts | None, Snapshot]] = []
         while True:
-            first = _pair_up(graph) if graph.parts > 1 else _each_alone(graph)
-            final = _improve(graph, first, len(levels), precision)
+            parts, first = None, _each_alone(graph)
+            if graph.parts > 1:
+                parts = Parts(_ties(graph), graph.parts, graph.hubs)
+                held.callback(parts.release)
+                first = _renumbered(keep(_pair_up(graph)).rows, graph.parts)
+            final = _improve(graph, parts, first, len(levels), precision)
             merged = relabel(graph.edges, final.rows, "src", "dst").groupBy("src", "dst")
             coarser = _Graph.of(merged.agg(F.sum("weight").alias("weight")), keep)
             log.info("level %d has modularity %.4f", len(levels), coarser.modularity)
             if coarser.modularity < graph.modularity + precision:
                 break
-            levels.append((graph, final))
+            levels.append((graph, parts, final))
             graph = coarser
 
         final = final.advance(_each_alone(graph))
-        for number, (finer, labels) in enumerate(reversed(levels), start=1):
-            coarse = final
-            final = _improve(finer, relabel(labels.rows, coarse.rows, "label"), -number, precision)
+        for number, (finer, parts, labels) in enumerate(reversed(levels), start=1):
+            coarse, first = final, relabel(labels.rows, final.rows, "label")
+            final = _improve(finer, parts, first, -number, precision)
             coarse.discard()
             labels.discard()
 
@@ -150,61 +152,102 @@ def _pair_up(graph: _Graph) -> DataFrame:
     return graph.nodes.join(followed, "node", "left").select("node", "volume", label.alias("label"))
 
 
-def _improve(graph: _Graph, labels: DataFrame, seed: int, precision: float) -> Snapshot:
+def _renumbered(members: DataFrame, lanes: int) -> DataFrame:
+    """The same communities under small numbers, which take fewer bytes to send than hashes."""
+    lane = F.pmod(F.xxhash64("label"), lanes)
+    number = F.row_number().over(Window.partitionBy(lane).orderBy("label")).cast("long")
+    numbers = members.select("label").distinct().withColumn("number", number * lanes + lane)
+    numbered = lookup(members, numbers, "label", "inner")
+    return numbered.select("node", "volume", F.col("number").alias("label"))
+
+
+def _ties(graph: _Graph) -> DataFrame:
+    """The edges of each node, and a weightless loop that tells it its own volume and community."""
+    edges = without_loops(graph.edges).select("src", "dst", "weight", F.lit(0.0))
+    loops = graph.nodes.select("node", "node", F.lit(0.0), "volume")
+    return edges.union(loops).toDF("node", "dst", "weight", "volume")
+
+
+def _with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """The ties with the `label` and `community_volume` at their far end."""
+    sizes = members.groupBy("label").agg(F.sum("volume").alias("community_volume"))
+    ends = members.select(F.col("node").alias("dst"), "label")
+    return ties.join(lookup(ends, sizes, "label", "inner"), "dst")
+
+
+def _improve(
+    graph: _Graph, parts: Parts | None, labels: DataFrame, seed: int, precision: float
+) -> Snapshot:
     """Move nodes until steps add no more modularity, and give the best labels that were met."""
-    if graph.parts == 1:
-        # No other part can disturb this one, so its nodes rest after a single step.
-        return snapshot(_move(graph, labels, F.lit(0), F.lit(True)).drop("merit"))
-    best = state = snapshot(labels)
+    if parts is None:
+        return snapshot(_settle_whole(graph, labels))
+    best = state = first = snapshot(packed(parts.placed(labels)))
     highest, idle = -1.0, 0
     for step in count():
         # Unlike a number, a text is not compiled into the generated code, which can so be reused.
         may_move = F.pmod(F.xxhash64(F.lit(f"{seed} {step}"), "node"), 100) < _MOVING_PERCENT
-        part = F.pmod(F.xxhash64("node", F.lit(f"{seed} {step}")), graph.parts)
-        members = state.rows.drop("merit")
-        moved = snapshot(_move(graph, members, part, may_move), merit=F.sum("merit"))
+        moves = _move(parts, state.rows, first.rows, graph.volume, may_move)
+        moved = snapshot(moves, merit=F.sum("merit"))
         # A step measures the labels that it starts from.
         modularity, spent = (moved.totals["merit"] or 0.0) / graph.volume, state
+        log.debug("step %d starts from modularity %.4f", step, modularity)
         idle = 0 if modularity >= highest + precision else idle + 1
         if modularity > highest:
             spent, best, highest = best, state, modularity
-        if spent is not best:
+        if spent is not best and spent is not first:
             spent.discard()
         if idle == _IDLE_STEPS:
-            moved.discard()
-            return replace(best, rows=best.rows.drop("merit"))
+            break
         state = moved
+    moved.discard()
+    final = first.advance(_members(best.rows, first.rows))
+    if best is not first:
+        best.discard()
+    return final
 
 
-def _move(graph: _Graph, members: DataFrame, part: Column, may_move: Column) -> DataFrame:
-    """Each node that may move joins the community, its own included, where it adds most.
-
-    `merit` is what the node added where it was, so merits sum to the modularity before the step.
-    """
-    sizes = members.groupBy("label").agg(F.sum("volume").alias("community_volume"))
-    placed = lookup(members, sizes, "label", "inner").withColumnRenamed("node", "dst")
-    # A weightless loop tells each node its own volume and community.
-    ties = (
-        without_loops(graph.edges)
-        .select(F.col("src").alias("node"), "dst", "weight")
-        .union(graph.nodes.select("node", "node", F.lit(0.0)))
-        .join(placed, "dst")
-    )
+def _settle_whole(graph: _Graph, members: DataFrame) -> DataFrame:
+    """Move the nodes of a graph that is one part. Nothing disturbs them, so one step is enough."""
     total = graph.volume
 
-    def settle(own_ties: pa.Table) -> pa.Table:
-        return _Part(own_ties, total).settled()
+    def settle(ties: pa.Table) -> pa.Table:
+        return _Part(ties, total).settled().drop_columns("merit")
 
-    light = ties if graph.hubs is None else ties.join(graph.hubs, "node", "anti")
-    moved = (
-        light.withColumns({"part": part, "may_move": may_move})
+    return (
+        _with_communities(_ties(graph), members)
+        .withColumns({"part": F.lit(0), "may_move": F.lit(True)})
         .groupBy("part")
-        .applyInArrow(settle, "node long, volume double, label long, merit double")
+        .applyInArrow(settle, "node long, volume double, label long")
     )
-    if graph.hubs is None:
+
+
+def _members(state: DataFrame, roster: DataFrame) -> DataFrame:
+    """A row for each node. Steps leave the nodes out of a packed state, so `roster` names them."""
+    named = state.select("part", "volume", "label").join(roster.select("part", "node"), "part")
+    return named.select(F.inline(F.arrays_zip("node", "volume", "label")))
+
+
+def _move(
+    parts: Parts, state: DataFrame, roster: DataFrame, total: float, may_move: Column
+) -> DataFrame:
+    """Each node that may move joins the community, its own included, where it adds most.
+
+    `merit` is what a part's nodes added where they were, so it sums to the modularity before.
+    """
+
+    def settle(ties: pa.Table) -> pa.Table:
+        nodes = _Part(ties, total).settled().to_pydict()
+        lists = {name: [nodes[name]] for name in ("volume", "label")}
+        return pa.table({"part": ties["part"][:1], **lists, "merit": [sum(nodes["merit"])]})
+
+    schema = "part long, volume array<double>, label array<long>, merit double"
+    moved = parts.apply(settle, schema, state, may_move=may_move)
+    if parts.hub_ties is None:
         return moved
-    heavy = ties.join(graph.hubs, "node", "semi")
-    return moved.unionByName(_move_hubs(heavy, members, total, may_move))
+    ties = _with_communities(parts.hub_ties, _members(state, roster))
+    hubs = _members(state.where(F.col("part") == parts.count), roster)
+    moved_hubs = _move_hubs(ties, hubs, total, may_move).withColumn("part", F.lit(parts.count))
+    return moved.unionByName(packed(moved_hubs, F.sum("merit").alias("merit")).drop("node"))
 
 
 class _Part:

@@ -15,12 +15,13 @@ from ledgermill.operators.graph.components import connected_components
 from ledgermill.operators.graph.cores import k_core
 from ledgermill.operators.graph.cycles import strong_components
 from ledgermill.operators.graph.page_rank import page_rank
+from ledgermill.operators.graph.parts import Parts, packed
 from ledgermill.operators.graph.paths import earliest_arrivals, find_roots
 from ledgermill.plans.network.payment_graph import address_clusters, payment_core
 from ledgermill.plans.network.transfer_graph import address_communities, address_influence
-from ledgermill.scratch import Snapshot
+from ledgermill.scratch import Snapshot, snapshot
 from ledgermill.session import ROWS_PER_TASK
-from tests.support import assert_rows, frame, records, session_settings
+from tests.support import assert_rows, frame, records, session_settings, shuffled_rows
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["sf0.01", "awkward", "empty"], indirect=True)
 
@@ -204,6 +205,29 @@ def test_a_hub_too_large_for_a_part_joins_the_community_that_it_deals_with(spark
     assert_rows(found, [(node, hub, 41) for hub in stars for node in (hub, *stars[hub])])
 
 
+@pytest.mark.parametrize("hubs", [[], [0, 7]])
+def test_a_step_learns_all_neighbouring_communities_without_shuffling_edges(spark, hubs):
+    nodes = range(-150, 150)
+    ties = [(a, b, 1.0) for a in nodes for b in nodes if (a - b) % 7 in (0, 1, 6)]
+    members = [(node, float(node**2 + 1), node % 11 * 2**40 - 3) for node in nodes]
+    labels, sizes = {node: label for node, _, label in members}, Counter()
+    for _, volume, label in members:
+        sizes[label] += volume
+
+    hub_rows = frame(spark, "node long", zip(hubs)) if hubs else None
+    parts = Parts(frame(spark, "node long, dst long, weight double", ties), 3, hub_rows)
+    state = packed(parts.placed(frame(spark, "node long, volume double, label long", members)))
+    learned = parts.apply(
+        lambda own: own.select(["node", "dst", "label", "community_volume"]),
+        "node long, dst long, label long, community_volume double",
+        snapshot(state).rows,
+    )
+    assert 0 < shuffled_rows(learned) < len(nodes)
+    expected = [(a, b, labels[b], sizes[labels[b]]) for a, b, _ in ties if a not in hubs]
+    assert_rows(learned, expected)
+    parts.release()
+
+
 def test_large_dense_communities_are_found(spark):
     cliques = [range(300), range(300, 600)]
     edges = [edge for clique in cliques for edge in combinations(clique, 2)] + [(0, 300)]
