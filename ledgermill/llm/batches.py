@@ -41,3 +41,14 @@ def as_batches(
     """The rows as batches; `size` tells roughly how many bytes a row has."""
     for chunk in in_chunks(rows, size):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Allocators keep it, so the working memory of a task's steps adds up, and a reused worker carries
+    that sum into the tasks of later jobs.
+    """
+    pa.default_memory_pool().release_unused()
+    # This trims the C heap, which Python, NumPy and the tokenizer allocate from.
+    pa.system_memory_pool().release_unused()

@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgermill.llm.batches import as_batches, in_chunks, rows_of
+from ledgermill.llm.batches import as_batches, in_chunks, release_memory, rows_of
 from ledgermill.llm.corpus import FRUGAL, or_empty, read_table
 from ledgermill.llm.tokens import TOKEN, Encoder, tokenizer_file
 from ledgermill.scratch import snapshot
 from ledgermill.session import tuned
 
-_CHARACTERS_AT_ONCE = 2**23
-# The memory that a row takes besides its text, counted in characters.
+_BYTES_AT_ONCE = 2**23
+# The bytes that a row takes besides its text.
 _COST_OF_A_ROW = 100
 _WINDOWS_PER_MERGE = 512
 _SEQUENCES_PER_TASK = 2**32
@@ -140,9 +140,10 @@ def pack_sequences(
     arrow_schema = to_arrow_schema(schema)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for chunk in in_chunks(rows_of(batches), _characters, _CHARACTERS_AT_ONCE):
-            doc_ids, texts = zip(*chunk)
-            for doc_id, encoded in zip(doc_ids, encoder.encode_all(texts)):
+        for chunk in in_chunks(batches, _bytes, _BYTES_AT_ONCE):
+            doc_ids, texts = map(pa.concat_arrays, zip(*(batch.columns for batch in chunk)))
+            chunk.clear()
+            for doc_id, encoded in zip(doc_ids.to_pylist(), encoder.encode_all(texts)):
                 ids = np.frombuffer(encoded + ending, TOKEN)
                 yield Piece(doc_id, 0, len(ids), ids)
 
@@ -150,6 +151,7 @@ def pack_sequences(
         packer, numbers = Packer(length, open_windows, max_padding), _sequence_ids(merged=False)
         yield from _stored(packer.pack(documents(batches)), numbers, arrow_schema, is_open=False)
         yield from _stored(packer.open, numbers, arrow_schema, is_open=True)
+        release_memory()
 
     def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = merge_leftovers(_loaded(batches), length, max_padding)
@@ -169,8 +171,8 @@ def pack_sequences(
     return packed.rows.where(~F.col("is_open")).unionByName(merged.rows).drop("is_open")
 
 
-def _characters(row: tuple) -> int:
-    return len(row[1]) + _COST_OF_A_ROW
+def _bytes(batch: pa.RecordBatch) -> int:
+    return batch.nbytes + _COST_OF_A_ROW * len(batch)
 
 
 def _sequence_ids(merged: bool) -> Iterator[int]:

@@ -18,6 +18,8 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from ledgermill.llm.batches import release_memory
+
 TOKEN = np.dtype("<u4")
 
 # Latin and Cyrillic letters and common punctuation. Normal forms leave them alone, and all versions
@@ -48,15 +50,19 @@ class Encoder:
         """The ids of the whole text, without special tokens being added."""
         return self.encode_all([text])[0]
 
-    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+    def encode_all(self, texts: Sequence[str] | pa.Array) -> list[bytes]:
         """The ids of each text. Several megabytes at once cost far less than one text at a time."""
         worker = self._worker.value
         if "encode" not in worker:
             worker["encode"] = _fastest_encoding(worker["json"])
-        return worker["encode"](texts)
+        texts = pa.array(texts, pa.string())
+        release_memory()
+        ids = worker["encode"](texts)
+        release_memory()
+        return ids
 
 
-def _fastest_encoding(definition: str) -> Callable[[Sequence[str]], list[bytes]]:
+def _fastest_encoding(definition: str) -> Callable[[pa.Array], list[bytes]]:
     """Encoding word by word if that gives the tokenizer's own ids on a probe, or else its own."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -67,9 +73,9 @@ def _fastest_encoding(definition: str) -> Callable[[Sequence[str]], list[bytes]]
         probe = " ".join(f"a{each}{each}B {each}12{each}'s\n" for each in SETTLED)
         # Arrow rejects patterns that look ahead or behind.
         with suppress(pa.ArrowInvalid):
-            if by_word.encode([probe]) == [_own_ids(tokenizer, probe)]:
+            if by_word.encode(pa.array([probe])) == [_own_ids(tokenizer, probe)]:
                 return by_word.encode
-    return lambda texts: [_own_ids(tokenizer, text) for text in texts]
+    return lambda texts: [_own_ids(tokenizer, text.as_py()) for text in texts]
 
 
 class _WordEncoder:
@@ -93,8 +99,10 @@ class _WordEncoder:
         self._parts = _KnownWords(model_ids)
         self._unusual_words = _KnownWords(partial(_own_ids, tokenizer))
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        return _word_by_word(pa.array(texts, pa.string()), self._word_ids).to_pylist()
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        ids = _word_by_word(texts, self._word_ids)
+        release_memory()
+        return ids.to_pylist()
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         is_unusual = pc.match_substring_regex(words, self._unusual)
@@ -115,6 +123,7 @@ class _KnownWords:
     def ids(self, words: pa.Array) -> pa.Array:
         """The ids of each of some words, which must all differ."""
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        release_memory()
         known = np.flatnonzero(asked >= 0)
         places = np.full(len(words), -1)
         places[asked[known]] = known
@@ -128,15 +137,24 @@ class _KnownWords:
         short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
         if len(fitting := short[: _WORDS_REMEMBERED - len(self._words)]):
             self._words = pa.concat_arrays([self._words, words.take(fitting)])
+            release_memory()
             self._ids = pa.concat_arrays([self._ids, ids.take(fitting)])
 
 
 def _word_by_word(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """The ids of each text's words in a row. `ids_of` is given every different word once."""
+    offsets, coded = _coded_words(texts)
+    release_memory()
+    ids = ids_of(coded.dictionary)
+    release_memory()
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(coded.indices)), b"")
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.Array, pa.DictionaryArray]:
+    """Where each text's words begin, and all words as places among the different ones."""
     words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    ids = ids_of(coded.dictionary).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+    release_memory()
+    return words.offsets, words.flatten().dictionary_encode()
 
 
 def _own_ids(tokenizer: Tokenizer, text: str) -> bytes:

@@ -1,5 +1,6 @@
 """The deduplicating stream: its rules, its memory across runs, and its check of the bytes."""
 
+import psutil
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from ledgermill.catalog import stated_sql
 from ledgermill.llm import exact_dedup
 from ledgermill.llm.exact_dedup import Deduplication, exact_copies, without_exact_copies
 from ledgermill.streaming.batches import Progress
-from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, prose, with_extras
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, numbered, prose, with_extras
 from tests.support import assert_matches_sql, assert_rows, session_settings, stop_at_move
 
 
@@ -64,6 +65,17 @@ def test_a_folder_is_streamed_where_it_lies_but_a_part_of_it_is_not(spark, landi
     assert_rows(without_exact_copies(docs.where("doc_id > 1")).select("doc_id"), [(2,), (3,)])
 
 
+def test_a_single_run_leaves_no_state_store_open(spark):
+    def locks():
+        jvm = psutil.Process(spark.sparkContext._gateway.proc.pid)
+        return {file.path for file in jvm.open_files() if file.path.endswith("/LOCK")}
+
+    before = locks()
+    kept = without_exact_copies(documents(spark, numbered(["a b", "ab", "c"])))
+    assert locks() <= before
+    assert_rows(kept.select("doc_id"), [(0,), (2,)])
+
+
 def test_the_state_outlives_runs_and_a_crash(spark, folder, landing, deliver, tiny_tasks):
     stream = stream_of(landing, folder)
     deliver((5, "a b"), (6, "other"))

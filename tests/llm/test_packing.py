@@ -6,6 +6,8 @@ from random import Random
 from unittest.mock import Mock
 
 import numpy as np
+import psutil
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,7 +25,7 @@ from ledgermill.llm.packing import (
 )
 from ledgermill.llm.tokens import SETTLED, TOKEN, Encoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, numbered, prose
-from tests.support import records
+from tests.support import records, session_settings
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -81,6 +83,19 @@ def test_a_word_is_encoded_once_for_many_texts_even_if_no_more_are_remembered(sp
     assert sum(bool(call.args[0]) for call in encodings.call_args_list) <= 3
 
 
+def test_encoding_gives_its_working_memory_back(spark):
+    texts = [prose(n, 1_200, vocabulary=200_000) for n in range(1_000)]
+    encoder, process = Encoder(spark, tokenizer_file(WORD_BPE)), psutil.Process()
+    encoder.encode_all(texts[:5])
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    before = process.memory_info().rss
+    ids = encoder.encode_all(texts)
+    held = process.memory_info().rss - before - sum(map(len, ids))
+    assert held < 4 * sum(map(len, texts))
+    assert [np.frombuffer(ids[-1], TOKEN).tolist()] == plain_ids(WORD_BPE, texts[-1:])
+
+
 def sequence_lengths(pieces, rows):
     """The length of each sequence, once every id is found in exactly one piece."""
     texts = [text or "" for _, text in rows]
@@ -113,6 +128,13 @@ def test_odd_rows_over_many_partitions(spark):
     assert sequence_lengths(pieces, [row[:2] for row in rows])[1] >= 2_048 - 16
 
 
+def test_ids_stay_with_their_texts_over_many_batches(spark):
+    rows = [*ODD_ROWS, *[(100 + n, prose(n, 10 + n), None) for n in range(30)]]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        pieces = piece_index(training_sequences(documents(spark, rows).coalesce(1))).collect()
+    assert sequence_lengths(pieces, [row[:2] for row in rows])[1] >= 2_048 - 16
+
+
 def test_documents_that_fit_can_be_kept_whole(spark):
     docs = documents(spark, numbered(prose(n, 5 + n) for n in range(30)))
     options = {"end_id": 50_256, "length": 128, "open_windows": 2, "max_padding": 128}
